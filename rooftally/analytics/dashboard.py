@@ -80,7 +80,9 @@ def facet_values(star: Star, countries: Sequence[str] | None = None) -> DataFram
     values = offered.unpivot([], list(FACETS), "facet", "value").dropna().distinct()
     ends = zip(("price_min", "price_max"), map(str, price_range or ()), strict=False)
     choices = values.unionByName(local_frame(spark, ends, schema(facet=TEXT, value=TEXT)))
-    return number_sorted(choices, ["value"], "position", ["facet"]).withColumn("position", F.col("position").cast("int"))
+    return number_sorted(
+        choices, ["value"], "position", ["facet"]
+    ).withColumn("position", F.col("position").cast("int"))
 
 
 def headline_figures(totals: DataFrame) -> DataFrame:
@@ -108,7 +110,9 @@ def refresh_dashboard(star: Star, workspace: Workspace, selection: Selection = E
     totals, points = run_together(
         workspace.spark,
         lambda: pin(total_by(facts, *FACETS, plotted.alias("plotted"))),
-        lambda: workspace.store(facts.where(plotted).select(FACT_KEY, *FACETS, *MEASURES, THRESHOLD), "dashboard", "points"),
+        lambda: workspace.store(
+            facts.where(plotted).select(FACT_KEY, *FACETS, *MEASURES, THRESHOLD), "dashboard", "points"
+        ),
     )
     panels = workspace.store_all(
         "dashboard",

@@ -67,5 +67,8 @@ def estimate_cardinalities(listings: DataFrame, columns: Sequence[str]) -> DataF
         years.selectExpr("array_compact(array('all', string(year))) AS periods", "inline(sketches)")
         .withColumn("period", F.explode("periods"))
         .groupBy("column_name", "period")
-        .agg(F.sum("n_values").alias("n_values"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"))
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
+        )
     )

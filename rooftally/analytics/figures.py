@@ -97,7 +97,7 @@ def write_figure_tables(star: Star, workspace: Workspace) -> dict[str, DataFrame
     The thresholds, the trimming limits and the totals behind the bar charts are each computed once.
     """
     labelled, kept = _labelled_with_trim(star)
-    facts = labelled.where(kept)
+    facts, segmented = star.wide(CITY).where(kept), labelled.where(kept)
     keys = "country", "city", "property_type", "luxury_label", kept.alias("kept")
     totals = pin(total_by(star.describe(labelled, PROPERTY_TYPE), *keys))
     kept_totals = totals.where("kept")
@@ -105,11 +105,11 @@ def write_figure_tables(star: Star, workspace: Workspace) -> dict[str, DataFrame
         "figures",
         {
             "box_price_by_bedrooms": lambda: bedroom_price_boxes(facts),
-            "box_unit_price_by_segment": lambda: unit_price_boxes(facts),
+            "box_unit_price_by_segment": lambda: unit_price_boxes(segmented),
             "price_density": lambda: price_density(facts),
             "price_histogram": lambda: price_histogram(facts),
-            "correlation_matrix": lambda: correlations(facts),
-            "scatter_sample": lambda: scatter_points(facts),
+            "correlation_matrix": lambda: correlations(segmented),
+            "scatter_sample": lambda: scatter_points(segmented),
             "null_mask": lambda: null_mask(sample_exactly(star.facts, SAMPLE_POINTS, FACT_KEY), FACT_KEY),
             "country_price": lambda: country_prices(kept_totals),
             "top_cities": lambda: top_cities(kept_totals),

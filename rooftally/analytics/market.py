@@ -45,7 +45,9 @@ def luxury_position(star: Star, min_listings: int = MIN_CITY_LISTINGS) -> DataFr
         "round(luxury_median_m2, 3) AS _level",
     )
     ranked = rank_descending(cities, "_level", {"overall_rank": [], "country_rank": ["country"]})
-    return ranked.drop("_level").withColumns({name: F.col(name).cast("int") for name in ("overall_rank", "country_rank")})
+    return ranked.drop("_level").withColumns(
+        {name: F.col(name).cast("int") for name in ("overall_rank", "country_rank")}
+    )
 
 
 def luxury_growth(star: Star) -> DataFrame:
@@ -81,8 +83,16 @@ def adjust_to_latest_index(listings: DataFrame, price_index: DataFrame) -> DataF
     )
     filled, latest = run_together(
         listings.sparkSession,
-        lambda: pin(known.where("_from <= _to").selectExpr("country", "explode(sequence(_from, _to)) AS _quarter", "index_value")),
-        lambda: pin(known.groupBy("country").agg(F.max("_quarter").alias("_last"), F.max_by("index_value", "_quarter").alias("_latest"))),
+        lambda: pin(
+            known.where("_from <= _to").selectExpr(
+                "country", "explode(sequence(_from, _to)) AS _quarter", "index_value"
+            )
+        ),
+        lambda: pin(
+            known.groupBy("country").agg(
+                F.max("_quarter").alias("_last"), F.max_by("index_value", "_quarter").alias("_latest")
+            )
+        ),
     )
     dated = listings.withColumn("_quarter", F.expr("4L * year(scraping_date) + quarter(scraping_date) - 1"))
     return (

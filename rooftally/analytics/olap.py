@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rooftally.analytics.totals import COUNT, statistics, summarize, total_by
 from rooftally.domain import LUXURY, MIN_CITY_LISTINGS
 from rooftally.operators.stacking import union_all
-from rooftally.plans.staging import materialize
+from rooftally.plans.staging import local_frame, materialize
+from rooftally.schemas import LONG, schema
 from rooftally.warehouse.layout import PROPERTY_TYPE, TIME
 from rooftally.warehouse.star import Star
 
@@ -48,7 +49,10 @@ def segment_comparison(totals: DataFrame) -> DataFrame:
 
 def segment_rollup(totals: DataFrame) -> DataFrame:
     """Country and segment with subtotals; ``grouping_level`` tells a subtotal from an unknown country."""
-    report = totals.rollup(*SEGMENT_KEYS).agg(_grouping_level(), *statistics("avg_price", "avg_price_m2", COUNT))
+    # A rollup of no rows has no rows. One that counts for nothing keeps the grand total of an empty star.
+    padded = union_all([totals, local_frame(totals.sparkSession, [(0,)], schema(**{COUNT: LONG}))])
+    report = padded.rollup(*SEGMENT_KEYS).agg(_grouping_level(), *statistics("avg_price", "avg_price_m2", COUNT))
+    report = report.where(f"{COUNT} > 0 OR grouping_level = {2 ** len(SEGMENT_KEYS) - 1}")
     return report.orderBy(*SEGMENT_KEYS, F.desc("grouping_level"))
 
 

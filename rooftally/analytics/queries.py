@@ -82,7 +82,9 @@ def kpi_filtered(spark: SparkSession, data_dir: str, selection: Selection = EVER
 
 def trim_after_filter(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The points of the dashboard's area and price chart: a selection without its own top percent of prices."""
-    plotted = trim_upper_quantile(dashboard.selected_facts(Star.from_data_dir(spark, data_dir), selection), ["price_eur"])
+    plotted = trim_upper_quantile(
+        dashboard.selected_facts(Star.from_data_dir(spark, data_dir), selection), ["price_eur"]
+    )
     return plotted.select(FACT_KEY, *dashboard.FACETS, "area_m2", "price_eur", "price_per_m2")
 
 
@@ -226,7 +228,9 @@ def city_luxury_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price restated at its country's latest house price index."""
-    prices = null_non_finite(load_table(spark, data_dir, "listings").select(ROW_NO, "country", "scraping_date", "price_eur"))
+    prices = null_non_finite(
+        load_table(spark, data_dir, "listings").select(ROW_NO, "country", "scraping_date", "price_eur")
+    )
     return market.adjust_to_latest_index(prices, load_table(spark, data_dir, "price_index"))
 
 

@@ -46,7 +46,9 @@ def flatten_logs(logs: DataFrame) -> DataFrame:
 
 def funnel(steps: DataFrame) -> DataFrame:
     """The total output rows of each phase, with ``position`` 1 for the smallest."""
-    totals = steps.dropna(subset=["phase", "output_rows"]).groupBy("phase").agg(F.sum("output_rows").alias("output_rows"))
+    totals = steps.dropna(subset=["phase", "output_rows"]).groupBy("phase").agg(
+        F.sum("output_rows").alias("output_rows")
+    )
     ranked = number_sorted(totals, ["output_rows", "phase"], "position")
     return ranked.withColumn("position", F.col("position").cast("int"))
 

@@ -147,7 +147,9 @@ def _first_known(*places: str) -> Column:
     return F.coalesce(*places, F.lit(UNKNOWN_PLACE))
 
 
-def _as_listings(records: DataFrame, feed: Feed, record_id: Column, keep: Sequence[str] = (), **mapped: Column) -> DataFrame:
+def _as_listings(
+    records: DataFrame, feed: Feed, record_id: Column, keep: Sequence[str] = (), **mapped: Column
+) -> DataFrame:
     """Apply a feed's column mapping and add what all feeds derive in the same way."""
     common = {
         "property_id": F.concat(F.lit(feed.id_prefix), record_id),

@@ -85,7 +85,10 @@ class _Stages:
     def extract(self) -> None:
         run_together(
             self.workspace.spark,
-            *(partial(extract.save_extract, listings, name, self.workspace) for name, listings in self.extracts.items()),
+            *(
+                partial(extract.save_extract, listings, name, self.workspace)
+                for name, listings in self.extracts.items()
+            ),
             partial(extract.save_raw_price_index, self.feeds.price_index, self.workspace),
         )
 

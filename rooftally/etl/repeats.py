@@ -3,92 +3,128 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.hashing import fingerprint
 from rooftally.functions.numbers import finite
 from rooftally.functions.text import strip_to_null
 from rooftally.operators.components import connected_components
-from rooftally.operators.periods import MAX_ROWS_PER_WINDOW, value_periods
-from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import broadcast_if_small, materialize
+from rooftally.operators.missing import null_non_finite
+from rooftally.operators.periods import value_periods
+from rooftally.operators.skew import HOT_KEY_ROWS, lookup_salted
+from rooftally.plans.staging import lookup, materialize, pin
 from rooftally.schemas import LISTING_KEY, ROW_NO
 
 HOME_NAMES = ("country", "city", "neighborhood", "property_type")
 HOME_SIZES = ("area_m2", "bedrooms", "bathrooms")
 PRICE_TOLERANCE_PCT = 3
 
-_HOME = [*HOME_NAMES, *HOME_SIZES]
+_ID = ["id_high", "id_low"]
+_DESCRIPTION = ["description_high", "description_low"]
 
 
-def price_history(listings: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
+def price_history(listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per period in which a listing kept its price, from its dated and priced sightings."""
     keyed = listings.withColumns({name: strip_to_null(F.col(name)) for name in LISTING_KEY})
     usable = keyed.dropna(subset=[*LISTING_KEY, "scraping_date"]).where(finite(F.col("price_eur")) > 0)
-    periods = value_periods(usable, LISTING_KEY, "price_eur", "scraping_date", ROW_NO, max_rows_per_window)
+    periods = value_periods(usable, LISTING_KEY, "price_eur", "scraping_date", ROW_NO, hot_rows)
     return periods.withColumnRenamed("previous_value", "previous_price")
 
 
-def same_home_clusters(listings: DataFrame, tolerance_pct: float = PRICE_TOLERANCE_PCT) -> DataFrame:
-    """Give every row its ``cluster_id``, the lowest ``row_no`` it is linked to, and its ``cluster_size``.
+def same_home_clusters(
+    listings: DataFrame, tolerance_pct: float = PRICE_TOLERANCE_PCT, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Give every row its ``cluster_id``, the lowest ``row_no`` it is connected to, and its ``cluster_size``.
 
-    Rows are linked if they share source and id, or if they describe the same home at prices within the
-    tolerance. No pairs are formed for that. Each row is tied only to the first row of its group, and
-    each price band only to the band below it, which connects the same rows with a linear number of edges.
+    Rows are linked if they share source and id, or if they have the same description and prices within
+    the tolerance. No pairs of rows are formed. The second kind of link is settled by sorting prices, which
+    merges rows into *homes*; only ids that occur in several homes then make edges of a graph.
     """
-    rows = materialize(_comparable(listings, tolerance_pct))
-    same_id, same_home = run_together(
-        listings.sparkSession, lambda: _same_id_edges(rows), lambda: _same_home_edges(rows, tolerance_pct)
+    if tolerance_pct <= 0:
+        raise ValueError("the price tolerance must be positive")
+    rows = materialize(_fingerprinted(listings, tolerance_pct))
+    bands = materialize(_shared_price_bands(rows, tolerance_pct))
+    homes = materialize(
+        lookup_salted(_unmatchable_if_null(rows), bands, [*_DESCRIPTION, "band"], "band_size", ROW_NO, hot_rows)
+        .selectExpr(ROW_NO, *_ID, f"coalesce(home, {ROW_NO}) AS home", "coalesce(home_size, 1) AS home_size")
     )
-    components = connected_components(same_id.unionByName(same_home))
-    clusters = materialize(
-        components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = materialize(_homes_joined_by_ids(homes, hot_rows))
+    return lookup_salted(homes, clusters, ["home"], "uses", ROW_NO, hot_rows).selectExpr(
+        ROW_NO, "coalesce(cluster_id, home) AS cluster_id", "coalesce(cluster_size, home_size) AS cluster_size"
     )
-    return (
-        rows.join(broadcast_if_small(components).withColumnRenamed("node", ROW_NO), ROW_NO, "left")
-        .withColumn("component", F.coalesce("component", ROW_NO))
-        .join(clusters, "component", "left")
-        .selectExpr(ROW_NO, f"coalesce(cluster_id, {ROW_NO}) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+
+
+def _fingerprinted(listings: DataFrame, tolerance_pct: float) -> DataFrame:
+    """Each row's id and description, null if incomplete, and a price band narrower than the tolerance."""
+    folded = null_non_finite(listings).withColumns(
+        {name: F.lower(strip_to_null(F.col(name))) for name in (*LISTING_KEY, *HOME_NAMES)}
     )
 
+    def if_complete(columns: Sequence[str], names: Sequence[str], condition: str = "true") -> list[Column]:
+        complete = F.expr(" AND ".join([condition, *(f"{column} IS NOT NULL" for column in columns)]))
+        return [F.when(complete, half).alias(name) for half, name in zip(fingerprint(columns), names, strict=True)]
 
-def _comparable(listings: DataFrame, tolerance_pct: float) -> DataFrame:
-    """The compared values, and a price band narrow enough that all prices in it are within the tolerance."""
-    if tolerance_pct <= 0:
-        raise ValueError("the price tolerance must be positive")
-    price = F.col("price_eur")
-    band_width = 0.9 * math.log1p(tolerance_pct / 100)
-    return listings.select(
+    return folded.select(
         ROW_NO,
-        *(F.lower(strip_to_null(F.col(name))).alias(name) for name in (*LISTING_KEY, *HOME_NAMES)),
-        *(finite(F.col(name)).alias(name) for name in HOME_SIZES),
-        price,
-        F.when(finite(price) > 0, F.floor(F.ln(price) / band_width)).alias("band"),
+        *if_complete(LISTING_KEY, _ID),
+        *if_complete([*HOME_NAMES, *HOME_SIZES], _DESCRIPTION, "price_eur > 0"),
+        "price_eur",
+        F.floor(F.ln("price_eur") / (0.9 * math.log1p(tolerance_pct / 100))).alias("band"),
     )
 
 
-def _same_id_edges(rows: DataFrame) -> DataFrame:
-    keyed = rows.dropna(subset=list(LISTING_KEY))
-    firsts = keyed.groupBy(*LISTING_KEY).agg(F.min(ROW_NO).alias("b"), F.count("*").alias("members"))
-    return keyed.join(materialize(firsts.where("members > 1")), list(LISTING_KEY)).selectExpr(f"{ROW_NO} AS a", "b")
+def _unmatchable_if_null(rows: DataFrame) -> DataFrame:
+    """Rows without a description match nothing, but would all be shuffled to one task to find that out."""
+    return rows.withColumn(_DESCRIPTION[0], F.coalesce(_DESCRIPTION[0], ROW_NO))
+
 
+def _shared_price_bands(rows: DataFrame, tolerance_pct: float) -> DataFrame:
+    """The bands of every home that has several rows, with the home's lowest row and its size.
 
-def _same_home_edges(rows: DataFrame, tolerance_pct: float) -> DataFrame:
-    """Tie rows to their chain of price bands. The window is over bands, of which a home has a bounded number."""
-    described = rows.dropna(subset=[*_HOME, "band"])
-    bands = described.groupBy(*_HOME, "band").agg(
-        F.min(ROW_NO).alias("first_row"),
-        F.count("*").alias("members"),
-        F.min("price_eur").alias("lowest"),
-        F.max("price_eur").alias("highest"),
+    A home is a chain of bands, each within the tolerance of the one below. The window is over bands, of
+    which even the commonest description has a bounded number.
+    """
+    bands = (
+        rows.dropna(subset=_DESCRIPTION)
+        .groupBy(*_DESCRIPTION, "band")
+        .agg(
+            F.min(ROW_NO).alias("first_row"),
+            F.count("*").alias("band_size"),
+            F.min("price_eur").alias("lowest"),
+            F.max("price_eur").alias("highest"),
+        )
     )
-    upwards = Window.partitionBy(*_HOME).orderBy("band")
+    upwards = Window.partitionBy(*_DESCRIPTION).orderBy("band")
+    chain = Window.partitionBy(*_DESCRIPTION, "chain")
     continues = 100 * F.col("lowest") <= (100 + tolerance_pct) * F.lag("highest").over(upwards)
-    chains = (
-        bands.withColumn("chain_start", F.when(continues, None).otherwise(F.col("first_row")))
-        .withColumn("b", F.last("chain_start", ignorenulls=True).over(upwards))
-        .where("members > 1 OR chain_start IS NULL")
-        .select(*_HOME, "band", "b")
+    return (
+        bands.withColumn("breaks", F.when(continues, 0).otherwise(1))
+        .withColumn("chain", F.sum("breaks").over(upwards))
+        .withColumns({"home": F.min("first_row").over(chain), "home_size": F.sum("band_size").over(chain)})
+        .where("home_size > 1")
+        .select(*_DESCRIPTION, "band", "band_size", "home", "home_size")
+    )
+
+
+def _homes_joined_by_ids(homes: DataFrame, hot_rows: int) -> DataFrame:
+    """The cluster of every home that shares an id with another home."""
+    identified = homes.dropna(subset=_ID)
+    ids = identified.groupBy(*_ID).agg(F.min("home").alias("anchor"), F.max("home"), F.count("*").alias("id_size"))
+    bridges = materialize(ids.where("anchor < `max(home)`").select(*_ID, "anchor", "id_size"))
+    edges = materialize(
+        lookup_salted(identified, bridges, _ID, "id_size", ROW_NO, hot_rows)
+        .dropna(subset="anchor")
+        .selectExpr("home AS a", "anchor AS b", "home_size")
+        .distinct()
+    )
+    sized = edges.selectExpr("a AS node", "home_size").distinct()
+    members = pin(lookup(sized, connected_components(edges), ["node"]))
+    clusters = members.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.sum("home_size").alias("cluster_size")
+    )
+    return lookup(members, pin(clusters), ["component"]).selectExpr(
+        "node AS home", "home_size AS uses", "cluster_id", "cluster_size"
     )
-    return described.join(materialize(chains), [*_HOME, "band"]).selectExpr(f"{ROW_NO} AS a", "b")

@@ -20,12 +20,12 @@ def parse_number(text: Column) -> Column:
 
     The pattern keeps out what a bare cast would accept, such as ``"3d"``, ``"NaN"`` and ``"inf"``.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    return _without_overflow(F.when(text.rlike(_DECIMAL_NUMBER), text).cast("double"))
 
 
 def parse_amount(text: Column) -> Column:
     """Read a whole amount from free text by keeping its digits: ``"€ 525.000 k.k."`` gives 525000."""
-    return finite(F.regexp_replace(text, "[^0-9]+", "").try_cast("double"))
+    return _without_overflow(F.regexp_replace(text, "[^0-9]+", "").try_cast("double"))
 
 
 def round_to_cents(amount: Column) -> Column:
@@ -54,5 +54,14 @@ def round_mean(mean: Column) -> Column:
 
 def exact_percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another: a decimal with two places, exact halves to even; 0 of 0 is 0."""
-    share = F.try_divide(part.cast("decimal(19,0)") * 100, whole.cast("decimal(19,0)"))
-    return F.coalesce(F.bround(share, 2), F.lit(0))
+    divisor = F.greatest(whole, F.lit(1))
+    hundredths = part.cast("decimal(19,0)") * 10_000
+    rest = hundredths % divisor
+    # Only the side of one half on which the rest lies matters, and that needs no inexact division.
+    fraction = ((2 + F.signum(2 * rest - divisor)) / 4).cast("decimal(2,2)")
+    return F.bround(((hundredths - rest) / divisor + fraction) / 100, 2)
+
+
+def _without_overflow(parsed: Column) -> Column:
+    """Like :func:`finite` for a value that cannot be NaN, but without parsing it a second time."""
+    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))

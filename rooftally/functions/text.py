@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Whole values that spreadsheets and data tools write into CSV files to mean "missing".
@@ -37,7 +37,8 @@ MISSING_MARKERS = (
 )
 
 _ALREADY_TITLED = r"\A(?:\P{L}++|\p{Lu}\p{Ll}*+(?!\p{L}))*+\z"
-_LETTERS_AND_SPACES = r"\A[\p{L} ]*+\z"
+_ONLY_WORDS = r"\A[\p{L} ]*+\z"
+_WORDS_OR_OTHER = r"[\p{L} ]++|[^\p{L} ]++"
 
 
 def strip(text: Column) -> Column:
@@ -66,19 +67,21 @@ def marker_to_null(text: Column, markers: Iterable[str] = MISSING_MARKERS) -> Co
     return F.when(~text.isin(*markers), text)
 
 
-def title_case(text: Column, common: Iterable[str] = ()) -> Column:
+def title_case(text: Column, common: Sequence[str] = ()) -> Column:
     """Capitalise every run of letters: ``"KING'S 3rd semi-detached"`` gives ``"King'S 3Rd Semi-Detached"``.
 
-    ``initcap`` starts words only after a space, so one is put before each run and taken out afterwards.
-    That is the slow way; text that is already right or has no punctuation skips it, and ``common``
+    ``initcap`` starts words only after a space, so text with punctuation is cut into runs of words first.
+    That is the slow way. Text that is already right or has no punctuation skips it, and ``common``
     spellings are looked up without any pattern matching.
     """
-    spaced_runs = F.regexp_replace(text, r"\p{L}+", " $0")
+    runs = F.regexp_extract_all(text, F.lit(_WORDS_OR_OTHER), 0)
+    titled_runs = F.transform(runs, lambda run: F.when(run.rlike(_ONLY_WORDS), F.initcap(run)).otherwise(run))
     titled = (
         F.when(text.rlike(_ALREADY_TITLED), text)
-        .when(text.rlike(_LETTERS_AND_SPACES), F.initcap(text))
-        .otherwise(F.regexp_replace(F.initcap(spaced_runs), r" (?=\p{L})", ""))
+        .when(text.rlike(_ONLY_WORDS), F.initcap(text))
+        .otherwise(F.array_join(titled_runs, ""))
     )
-    for spelling in common:
-        titled = F.when(text == spelling, spelling.title()).otherwise(titled)
-    return titled
+    if not common:
+        return titled
+    known = F.map_from_arrays(F.lit(list(common)), F.lit([spelling.title() for spelling in common]))
+    return F.coalesce(known[text], titled)

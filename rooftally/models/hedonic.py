@@ -41,13 +41,15 @@ def fit_hedonic_prices(facts: DataFrame) -> DataFrame:
         "aa * rr - ar * ar AS c_bb",
     )
     determinant = "aa * c_aa + ar * c_ar + ab * c_ab"
-    solvable = f"n_values > 3 AND varies_a AND varies_r AND varies_b AND {determinant} > {_MIN_DETERMINANT} * aa * rr * bb"
+    independent = f"{determinant} > {_MIN_DETERMINANT} * aa * rr * bb"
+    solvable = f"n_values > 3 AND varies_a AND varies_r AND varies_b AND {independent}"
     slopes = cofactors.withColumn("determinant", F.expr(f"if({solvable}, {determinant}, NULL)")).selectExpr(
         "*",
         "(c_aa * ap + c_ar * rp + c_ab * bp) / determinant AS coef_log_area",
         "(c_ar * ap + c_rr * rp + c_rb * bp) / determinant AS coef_bedrooms",
         "(c_ab * ap + c_rb * rp + c_bb * bp) / determinant AS coef_bathrooms",
     )
+    explained = "coef_log_area * ap + coef_bedrooms * rp + coef_bathrooms * bp"
     return slopes.selectExpr(
         "country",
         "n_values",
@@ -55,5 +57,5 @@ def fit_hedonic_prices(facts: DataFrame) -> DataFrame:
         "coef_log_area",
         "coef_bedrooms",
         "coef_bathrooms",
-        "if(varies_p, try_divide(coef_log_area * ap + coef_bedrooms * rp + coef_bathrooms * bp, pp), NULL) AS r_squared",
+        f"if(varies_p, try_divide({explained}, pp), NULL) AS r_squared",
     )

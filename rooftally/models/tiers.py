@@ -26,7 +26,11 @@ def city_points(facts: DataFrame, min_listings: int = MIN_CITY_LISTINGS) -> Data
     cities = (
         facts.where("price_per_m2 > 0 AND area_m2 > 0")
         .groupBy("country", "city")
-        .agg(F.expr("avg(ln(price_per_m2)) AS log_price_m2"), F.expr("avg(ln(area_m2)) AS log_area"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr("avg(ln(price_per_m2)) AS log_price_m2"),
+            F.expr("avg(ln(area_m2)) AS log_area"),
+            F.expr("count(*) AS n"),
+        )
     )
     return cities.where(F.col("n") >= min_listings).drop("n")
 

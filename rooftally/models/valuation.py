@@ -1,8 +1,11 @@
 """Learning from a home's place, type, size and date what it is worth, or whether it is luxury.
 
-Both models have the same two parts. MLlib fits a generalised linear model to the few attributes that all
-homes share. Cities and neighborhoods are far too many to be columns of it, so each gets an offset from one
-shrunken Newton step on its own residuals, which is a plain aggregation. An unseen place has no offset.
+Both models have the same two parts, and each part costs one aggregation of the facts:
+
+1. A generalised linear model of the attributes that all homes share. Homes that agree in these, to one
+   decimal, become one weighted example, so MLlib iterates over a table that stops growing with the facts.
+2. An offset per city and per neighborhood, of which there are far too many to be columns of that model.
+   Each is one shrunken Newton step on the place's own residuals. An unseen place has no offset.
 """
 
 from __future__ import annotations
@@ -16,25 +19,24 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.staging import lookup, pin
+from rooftally.plans.staging import lookup, materialize, pin
 
 Family = Literal["gaussian", "binomial"]
 
-# An area beyond 1,000 m² is a plot size and says little about the home, and so do over ten rooms.
-_NUMERIC_FEATURES = (
-    "if(area_m2 BETWEEN 10 AND 1000, ln(area_m2 / 100), 0)",
-    "area_m2 NOT BETWEEN 10 AND 1000",
-    "if(bedrooms BETWEEN 0 AND 10, bedrooms - 3, 0)",
-    "if(bathrooms BETWEEN 0 AND 10, bathrooms - 2, 0)",
-    "if(year BETWEEN 1950 AND 2100, (year - 2015) / 10, 0)",
-    "if(year BETWEEN 1950 AND 2100, pow((year - 2015) / 10, 2), 0)",
-)
+# An area beyond 1,000 m² is a plot size and says little about the home, and so do more than ten rooms.
+_NUMERIC_FEATURES = {
+    "_log_area": "if(area_m2 BETWEEN 10 AND 1000, ln(area_m2 / 100), 0)",
+    "_odd_area": "if(area_m2 BETWEEN 10 AND 1000, 0D, 1D)",
+    "_bedrooms": "if(bedrooms BETWEEN 0 AND 10, bedrooms - 3, 0)",
+    "_bathrooms": "if(bathrooms BETWEEN 0 AND 10, bathrooms - 2, 0)",
+    "_decades": "if(year BETWEEN 1950 AND 2100, (year - 2015) / 10, 0)",
+}
 _CATEGORIES = ("country", "property_type_id", "source_id")
 _MAX_CATEGORY_FEATURES = 64
-_PLACES = (("city_id",), ("city_id", "neighborhood_id"))
+_CITY, _NEIGHBORHOOD = ["city_id"], ["city_id", "neighborhood_id"]
 
 _RIDGE = 1e-4
-# How much information a place needs before half of its own residual is believed.
+# The information at which half of a place's own residual is believed, and the largest offset allowed.
 _SHRINKAGE = {"gaussian": 5.0, "binomial": 1.0}
 _MAX_OFFSET = 3.0
 # Sums come out slightly different when rows are added in another order; rounding makes reruns agree.
@@ -43,7 +45,7 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class HomeModel:
-    """A fitted model: a linear score and tables of offsets per place."""
+    """A fitted model: a linear score, and tables of offsets with the keys of their places."""
 
     family: Family
     linear_score: Column
@@ -51,7 +53,7 @@ class HomeModel:
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``prediction``: the expected label, which for a binomial model is a probability."""
-        scored = homes.withColumn("prediction", self.linear_score)
+        scored = _with_features(homes).withColumn("prediction", self.linear_score).drop(*_NUMERIC_FEATURES)
         for keys, table in self.offsets:
             shifted = F.expr("prediction + coalesce(_offset, 0)")
             scored = lookup(scored, table, keys).withColumn("prediction", shifted).drop("_offset")
@@ -63,24 +65,18 @@ class HomeModel:
 def fit_home_model(homes: DataFrame, label: Column, family: Family) -> HomeModel:
     """Fit to facts that carry ``country`` and ``year``. No feature is derived from a price or an identifier."""
     training = homes.withColumn("label", label.cast("double"))
-    levels = _commonest_levels(training)
-    if not levels:
-        return HomeModel(family, F.lit(0.0))
-
-    features = [F.expr(f"double({feature})") for feature in _NUMERIC_FEATURES]
-    features += [F.col(name).eqNullSafe(value).cast("double") for name, value in levels]
-    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-2)
-    examples = training.select("label", array_to_vector(F.array(*features)).alias("features")).persist()
-    try:
-        fitted = regression.fit(examples)
-    finally:
-        examples.unpersist()
+    shared = HomeModel(family, _fit_linear_score(training, family))
 
-    terms = [round(float(weight), _DECIMALS) * x for weight, x in zip(fitted.coefficients, features, strict=True)]
-    model = HomeModel(family, sum(terms, F.lit(round(fitted.intercept, _DECIMALS))))
-    for keys in _PLACES:
-        model = replace(model, offsets=(*model.offsets, (keys, _place_offsets(model, training, keys))))
-    return model
+    information = "prediction * (1 - prediction)" if family == "binomial" else "1D"
+    places = materialize(
+        shared.predict(training)
+        .groupBy(*_NEIGHBORHOOD)
+        .agg(F.expr("sum(label - prediction) AS residual"), F.expr(f"sum({information}) AS information"))
+    )
+    cities = pin(places.groupBy(*_CITY).agg(_offset("sum(residual)", "sum(information)", family)))
+    unexplained = _offset("residual - information * _offset", "information", family)
+    neighborhoods = materialize(lookup(places, cities, _CITY).select(*_NEIGHBORHOOD, unexplained))
+    return replace(shared, offsets=[(_CITY, cities), (_NEIGHBORHOOD, neighborhoods)])
 
 
 def estimate_prices(facts: DataFrame, is_holdout: Column) -> DataFrame:
@@ -98,15 +94,35 @@ def estimate_luxury_odds(facts: DataFrame, is_luxury: Column, is_holdout: Column
     return model.predict(homes).withColumnRenamed("prediction", "luxury_probability")
 
 
-def _commonest_levels(training: DataFrame) -> list[tuple[str, object]]:
+def _with_features(homes: DataFrame) -> DataFrame:
+    return homes.withColumns({name: F.expr(feature) for name, feature in _NUMERIC_FEATURES.items()})
+
+
+def _fit_linear_score(training: DataFrame, family: Family) -> Column:
+    examples = materialize(
+        _with_features(training)
+        .groupBy(*_CATEGORIES, *(F.expr(f"rint({name} * 10) / 10 AS {name}") for name in _NUMERIC_FEATURES))
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    )
+    lowest, highest = examples.selectExpr("coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
+    if highest - lowest < 10**-_DECIMALS:
+        return F.lit(lowest if family == "gaussian" else 2 * _MAX_OFFSET * (2 * lowest - 1))
+
+    features = [F.col(name) for name in _NUMERIC_FEATURES] + [F.expr("_decades * _decades")]
+    features += [F.col(name).eqNullSafe(value).cast("double") for name, value in _commonest_levels(examples)]
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, maxIter=10, tol=1e-2)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    terms = [round(float(weight), _DECIMALS) * x for weight, x in zip(fitted.coefficients, features, strict=True)]
+    return sum(terms, F.lit(round(fitted.intercept, _DECIMALS)))
+
+
+def _commonest_levels(examples: DataFrame) -> list[tuple[str, object]]:
     """The category values that get a coefficient of their own; rarer ones share the intercept."""
-    counts = training.groupingSets([[name] for name in _CATEGORIES], *_CATEGORIES).count()
-    commonest = counts.orderBy(F.desc("count"), *_CATEGORIES).take(_MAX_CATEGORY_FEATURES)
+    counts = examples.groupingSets([[name] for name in _CATEGORIES], *_CATEGORIES).agg(F.sum("weight").alias("homes"))
+    commonest = counts.orderBy(F.desc("homes"), *_CATEGORIES).take(_MAX_CATEGORY_FEATURES)
     return [(name, row[name]) for row in commonest for name in _CATEGORIES if row[name] is not None]
 
 
-def _place_offsets(model: HomeModel, training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    information = "prediction * (1 - prediction)" if model.family == "binomial" else "1"
-    step = f"sum(label - prediction) / (sum({information}) + {_SHRINKAGE[model.family]}D)"
-    offset = F.expr(f"round(least(greatest({step}, -{_MAX_OFFSET}D), {_MAX_OFFSET}D), {_DECIMALS}) AS _offset")
-    return pin(model.predict(training).groupBy(*keys).agg(offset))
+def _offset(residual: str, information: str, family: Family) -> Column:
+    step = f"({residual}) / ({information} + {_SHRINKAGE[family]}D)"
+    return F.expr(f"round(least(greatest({step}, -{_MAX_OFFSET}D), {_MAX_OFFSET}D), {_DECIMALS}) AS _offset")

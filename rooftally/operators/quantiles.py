@@ -26,6 +26,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _DOUBLE_BITS = 53
 _BITS_PER_SCAN = (9, 28, 41, _DOUBLE_BITS)
+# With so few open groups, their cells' ranges also go into the next scan as a literal filter.
+_FEW_GROUPS = 8
 
 
 def group_quantiles(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
@@ -65,8 +67,12 @@ def _locate(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, f
     group_size = f"sum(_size) OVER (PARTITION BY {', '.join(keys)})"
     summary = pin(_summarize(_histogram(values, keys, _BITS_PER_SCAN[0], "0", group_size), keys, wanted))
     for coarse, fine in pairwise(_BITS_PER_SCAN):
-        if summary.where("_open").isEmpty():
+        open_groups = summary.where("_open").select("_cells").take(_FEW_GROUPS + 1)
+        if not open_groups:
             break
+        if len(open_groups) <= _FEW_GROUPS:
+            cells = [cell for group in open_groups for cell in group["_cells"] if cell["_open"]]
+            values = values.where(" OR ".join(f"_value BETWEEN {c['_low']!r}D AND {c['_high']!r}D" for c in cells))
         parents = (
             _cells_of(broadcast_if_small(summary), keys)
             .where("_open")

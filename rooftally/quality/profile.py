@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from rooftally.functions.hashing import fingerprint
 from rooftally.functions.numbers import exact_percent
 from rooftally.functions.text import is_blank
 from rooftally.operators.distributions import FIVE_NUMBERS, automatic_histograms
@@ -28,15 +28,15 @@ from rooftally.schemas import (
     NUMERIC_COLUMNS,
     ROW_NO,
     TEXT,
-    columns_of_type,
     schema,
 )
 
-# The analytical role of each listing column, under the names that existing reports use.
+# The analytical roles, under the names that existing reports use, and the role of each listing column.
+QUANTITATIVE, QUALITATIVE, TEMPORAL = "Cuantitativa", "Cualitativa", "Temporal"
 COLUMN_ROLES = {
-    **dict.fromkeys(MEASURES, "Cuantitativa"),
-    **dict.fromkeys(CATEGORY_COLUMNS, "Cualitativa"),
-    "scraping_date": "Temporal",
+    **dict.fromkeys(MEASURES, QUANTITATIVE),
+    **dict.fromkeys(CATEGORY_COLUMNS, QUALITATIVE),
+    "scraping_date": TEMPORAL,
 }
 
 
@@ -52,41 +52,39 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_sheet(df: DataFrame, counted_values: DataFrame, roles: Mapping[str, str] = COLUMN_ROLES) -> DataFrame:
-    """Per column: its type, role, nulls and blanks, and its distinct count if it is among the frequencies given."""
-    df = null_non_finite(df)
-    text = columns_of_type(df.schema, StringType)
-    totals, distinct = run_together(
-        df.sparkSession,
-        df.agg(
-            F.count("*").alias("n_rows"),
-            F.struct(*(F.count(name).alias(name) for name in df.columns)).alias("present"),
-            F.struct(*(F.count_if(is_blank(F.col(name))).alias(name) for name in text)).alias("blank"),
-        ).first,
-        counted_values.groupBy("column_name").count().collect,
+    """Per column: its type, role, nulls and blanks, and for qualitative ones the number of distinct values.
+
+    ``counted_values`` are the :func:`frequencies` of the qualitative columns.
+    """
+
+    def line(name: str, data_type: str) -> Column:
+        blanks = F.count_if(is_blank(F.col(name))) if data_type == "string" else F.lit(None).cast("long")
+        labels = F.lit(name), F.lit(data_type), F.lit(roles.get(name)).cast("string")
+        return F.struct(*labels, F.count("*"), F.count_if(F.isnull(name)), blanks)
+
+    lines = null_non_finite(df).agg(F.array(*(line(*column) for column in df.dtypes)).alias("lines"))
+    sheet = lines.select(F.inline("lines")).toDF(
+        "column_name", "data_type", "role", "n_rows", "null_count", "blank_count"
     )
-    blanks, distinct = totals.blank.asDict(), dict(distinct)
-    sheet = local_frame(
-        df.sparkSession,
-        [
-            (name, kind, roles.get(name), totals.n_rows, totals.n_rows - totals.present[name], blanks.get(name), distinct.get(name))
-            for name, kind in df.dtypes
-        ],
-        schema(
-            column_name=TEXT, data_type=TEXT, role=TEXT, n_rows=LONG, null_count=LONG, blank_count=LONG, distinct_count=LONG
-        ),
+    return sheet.join(counted_values.groupBy("column_name").count(), "column_name", "left").select(
+        *sheet.drop("blank_count").columns,
+        exact_percent(F.col("null_count"), F.col("n_rows")).cast("double").alias("null_pct"),
+        "blank_count",
+        F.when(F.col("role") == QUALITATIVE, F.zeroifnull("count")).alias("distinct_count"),
     )
-    null_pct = exact_percent(F.col("null_count"), F.col("n_rows")).cast("double").alias("null_pct")
-    return sheet.select("column_name", "data_type", "role", "n_rows", "null_count", null_pct, "blank_count", "distinct_count")
 
 
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``n_rows`` and the rows beyond the first among equal rows and among equal keys."""
-    distinct_rows = null_non_finite(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    keys = distinct_rows.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
+    prints = null_non_finite(df).select(
+        *fingerprint(key), *fingerprint(df.columns)
+    ).toDF("key_1", "key_2", "row_1", "row_2")
+    distinct_rows = prints.groupBy(*prints.columns).agg(F.count("*").alias("copies"))
+    keys = distinct_rows.groupBy("key_1", "key_2").agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
     return keys.selectExpr(
-        "coalesce(sum(_rows), 0) AS n_rows",
-        "coalesce(sum(_rows - _variants), 0) AS exact_duplicates",
-        "coalesce(sum(_rows - 1), 0) AS key_duplicates",
+        "coalesce(sum(rows), 0) AS n_rows",
+        "coalesce(sum(rows - variants), 0) AS exact_duplicates",
+        "coalesce(sum(rows - 1), 0) AS key_duplicates",
     )
 
 
@@ -94,13 +92,18 @@ def describe(df: DataFrame, columns: Sequence[str], summaries: Mapping[str, Row]
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
     moments, summaries = run_together(
         df.sparkSession,
-        null_non_finite(df).selectExpr(*(f"array(avg({name}), stddev_samp({name})) AS {name}" for name in columns)).first,
+        null_non_finite(df).selectExpr(
+            *(f"array(avg({name}), stddev_samp({name})) AS {name}" for name in columns)
+        ).first,
         lambda: summaries or column_quantiles(df, columns, FIVE_NUMBERS),
     )
     numbers = dict.fromkeys(("mean", "std", "min_value", "q1", "median", "q3", "max_value"), DOUBLE)
     return local_frame(
         df.sparkSession,
-        [(name, summaries[name].n_values, *moments[name], *(summaries[name][each] for each in FIVE_NUMBERS)) for name in columns],
+        [
+            (name, summaries[name].n_values, *moments[name], *(summaries[name][each] for each in FIVE_NUMBERS))
+            for name in columns
+        ],
         schema(column_name=TEXT, n_values=LONG, **numbers),
     )
 
@@ -134,7 +137,10 @@ def write_profile(listings: DataFrame, workspace: Workspace) -> dict[str, DataFr
         return {"value_counts": counts, "columns": workspace.store(column_sheet(data, counts), "profile", "columns")}
 
     def row_tables() -> dict[str, DataFrame]:
-        tables = {"duplicates": lambda: duplicate_counts(data, LISTING_KEY), "null_mask": lambda: null_mask(listings, ROW_NO)}
+        tables = {
+            "duplicates": lambda: duplicate_counts(data, LISTING_KEY),
+            "null_mask": lambda: null_mask(listings, ROW_NO),
+        }
         return workspace.store_all("profile", tables)
 
     numeric, columns, rows = run_together(workspace.spark, numeric_tables, column_tables, row_tables)

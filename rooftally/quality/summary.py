@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from rooftally.functions.hashing import fingerprint
 from rooftally.functions.numbers import exact_percent
 from rooftally.functions.text import is_blank
 from rooftally.operators.missing import null_non_finite
@@ -32,18 +33,13 @@ def count_defects(df: DataFrame) -> Row:
         "blanks": [is_blank(F.col(name)) for name in columns_of_type(cells.schema, StringType)],
         "outliers": outlier_flags(cells, columns_of_type(cells.schema, NumericType)).values(),
     }
-
-    def weighted_total(per_row: Column) -> Column:
-        return F.zeroifnull(F.sum(F.col("copies") * per_row))
-
-    distinct_rows = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
-    return distinct_rows.agg(
-        weighted_total(F.lit(1)).alias("n_rows"),
-        *(
-            weighted_total(sum((F.when(flag, 1).otherwise(0) for flag in flags), F.lit(0))).alias(name)
-            for name, flags in defects.items()
-        ),
-        F.count("*").alias("distinct_rows"),
+    per_row = [sum((F.when(flag, 1).otherwise(0) for flag in flags), F.lit(0)) for flags in defects.values()]
+    rows = cells.select(*fingerprint(cells.columns), *per_row).toDF("row_1", "row_2", *defects)
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return distinct_rows.selectExpr(
+        "coalesce(sum(copies), 0) AS n_rows",
+        *(f"coalesce(sum(copies * {name}), 0) AS {name}" for name in defects),
+        "count(*) AS distinct_rows",
     ).first()
 
 

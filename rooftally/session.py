@@ -13,8 +13,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A report job compiles a few hundred plan fragments, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only ever interprets a method of more than 8,000 bytes; have Spark generate smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state for every listing ever seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

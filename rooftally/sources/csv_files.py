@@ -22,7 +22,7 @@ from rooftally.schemas import TEXT, schema
 SOURCE_FILE = "source_file"
 
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _SPARE_FIELDS = 4
 _SPLIT = ["_file", "_split"]
@@ -90,7 +90,8 @@ def scan_by_header(
     found in its own file's header. ``number_as`` is as in :func:`scan_by_position`.
     """
     reader = _reader(spark, multiline=True).option("pathGlobFilter", file_pattern)
-    width = len(reader.csv(path).columns) + _SPARE_FIELDS
+    some_header = reader.text(path).first()
+    width = max(some_header.value.count(",") + 1 if some_header else 0, len(columns)) + _SPARE_FIELDS
     while True:
         records = _stored_with_origin(_positional_fields(reader, path, width))
         headers = _header_positions(records, columns, width)

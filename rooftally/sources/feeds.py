@@ -1,7 +1,7 @@
 """The national feeds and the staged listings, from Parquet tables or from the CSV files as delivered.
 
-A path that ends in ``.parquet`` is a table; any other is a CSV file or a folder of them. Either way the
-result has the feed's declared schema, with ``row_no`` giving the order of the records.
+A ``.parquet`` file or a folder of them is a table; any other path is taken as CSV. Either way the result
+has the feed's declared schema, with ``row_no`` giving the order of the records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,13 @@ from rooftally.functions.dates import parse_date
 from rooftally.functions.listings import province_of
 from rooftally.functions.numbers import parse_number
 from rooftally.schemas import BRITISH_REGISTER, DUTCH_ADS, LISTINGS, NUMERIC_COLUMNS, PRICE_INDEX, ROW_NO, SPANISH_ADS
-from rooftally.sources.csv_files import SOURCE_FILE, read_csv, scan_by_header, scan_by_position
+from rooftally.sources.csv_files import (
+    SOURCE_FILE,
+    read_csv,
+    read_csv_inferring_types,
+    scan_by_header,
+    scan_by_position,
+)
 from rooftally.sources.tables import load_table
 
 PROVINCE_FILES = "houses_*.csv"
@@ -59,26 +65,28 @@ def scan_province_files(spark: SparkSession, folder: str, stored_row_no: bool =
         ads = scan_by_header(spark, folder, [ROW_NO, *fields], PROVINCE_FILES)
     else:
         ads = scan_by_header(spark, folder, fields, PROVINCE_FILES, number_as=ROW_NO)
-    return ads.select(F.col(ROW_NO).cast("long"), SOURCE_FILE, province_of(F.col(SOURCE_FILE)).alias("province"), *fields)
+    return ads.select(
+        F.col(ROW_NO).cast("long"), SOURCE_FILE, province_of(F.col(SOURCE_FILE)).alias("province"), *fields
+    )
 
 
 def read_spanish_ads(spark: SparkSession, path: str) -> DataFrame:
     """Spanish ads from a table or from a folder of province files."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return spark.read.schema(SPANISH_ADS).parquet(path)
     return scan_province_files(spark, path).drop("province")
 
 
 def read_british_register(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Register records from a table or from CSV whose eleven columns are known by position only."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return spark.read.schema(BRITISH_REGISTER).parquet(path)
     return scan_by_position(spark, path, StructType(BRITISH_REGISTER.fields[1:]), multiline, number_as=ROW_NO)
 
 
 def read_dutch_ads(spark: SparkSession, path: str) -> DataFrame:
     """Dutch ads from a table or from CSV with the feed's own headers."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return spark.read.schema(DUTCH_ADS).parquet(path)
     ads = scan_by_header(spark, path, list(DUTCH_HEADERS), number_as=ROW_NO)
     return ads.withColumnsRenamed(DUTCH_HEADERS).select(*DUTCH_ADS.names)
@@ -86,7 +94,9 @@ def read_dutch_ads(spark: SparkSession, path: str) -> DataFrame:
 
 def read_price_index(spark: SparkSession, path: str) -> DataFrame:
     """The quarterly house price index from a table or from CSV."""
-    return spark.read.schema(PRICE_INDEX).parquet(path) if _is_table(path) else read_csv(spark, path, PRICE_INDEX)
+    return spark.read.schema(PRICE_INDEX).parquet(path) if _is_table(spark, path) else read_csv(
+        spark, path, PRICE_INDEX
+    )
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +105,7 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     The files' own ``row_no`` is kept if every record has a different one. Otherwise, as when extracts of
     several feeds lie side by side, the records are numbered in file order.
     """
-    if _is_table(path):
+    if _is_table(spark, path):
         return spark.read.schema(LISTINGS).parquet(path)
     text = scan_by_header(spark, path, LISTINGS.names, number_as="_record")
     stored = F.col(ROW_NO).try_cast("long")
@@ -108,5 +118,12 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     return text.withColumns(typed).select(*LISTINGS.names)
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """A table or CSV of unknown layout."""
+    return spark.read.parquet(path) if _is_table(spark, path) else read_csv_inferring_types(spark, path)
+
+
+def _is_table(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return not spark.read.format("binaryFile").load(path, pathGlobFilter="*.parquet").select("path").isEmpty()

@@ -46,8 +46,8 @@ class RegisterIngest:
         writer = routed.writeStream.format("parquet").partitionBy(OUTCOME).option("path", self._table)
         return arrivals.start(writer, self.home)
 
-    def accepted(self) -> DataFrame:
-        """The canonical listings so far."""
+    def read(self) -> DataFrame:
+        """The accepted listings so far."""
         return self._with_outcome(ACCEPTED).select(*LISTINGS.names)
 
     def quarantined(self) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.stacking import union_all
+from rooftally.plans.staging import local_frame
+from rooftally.schemas import LONG, TEXT, schema
 from rooftally.warehouse.layout import FACTS, MAX_LENGTHS, OPTIONAL_COLUMNS, foreign_keys, primary_keys
 from rooftally.warehouse.star import Star
 
@@ -18,7 +20,8 @@ class ConstraintError(ValueError):
 
 def violations(star: Star) -> DataFrame:
     """One row per declared constraint: ``table_name``, ``column_name``, ``rule`` and ``violations``."""
-    return union_all([*(_own_violations(star, table) for table in star.layout), _orphans(star)])
+    within_tables = union_all(_violations_within(star, table, MAX_LENGTHS) for table in star.layout)
+    return within_tables.drop("n_rows").unionByName(_orphans(star))
 
 
 def enforce(star: Star) -> dict[str, int]:
@@ -26,10 +29,10 @@ def enforce(star: Star) -> dict[str, int]:
 
     Orphaned keys and overlong text are reported by :func:`violations` but do not stop a load.
     """
-    checks = union_all(_own_violations(star, table, lengths={}, with_size=True) for table in star.layout).collect()
-    if broken := [check for check in checks if check.violations]:
-        details = (f"{each.table_name}.{each.column_name} breaks {each.rule} in {each.violations} rows" for each in broken)
-        raise ConstraintError("; ".join(details))
+    checks = union_all(_violations_within(star, table, lengths={}) for table in star.layout).collect()
+    broken = [f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count, _ in checks if count]
+    if broken:
+        raise ConstraintError("; ".join(broken))
     return {check.table_name: check.n_rows for check in checks}
 
 
@@ -38,49 +41,67 @@ def key_summary(star: Star) -> DataFrame:
 
     ``price_total`` is a control total for comparing two loads of the facts.
     """
-    return union_all(
-        star.table(table).selectExpr(
+
+    def summary(table: str, key: str) -> DataFrame:
+        prices = "sum(price_eur)" if table == FACTS else "double(NULL)"
+        return _key_blocks(star.table(table), key, highest=f"max({key})", prices=prices).selectExpr(
             f"'{table}' AS table_name",
-            "count(*) AS n_rows",
-            f"count(DISTINCT {key}) AS distinct_keys",
-            f"coalesce(max({key}), 0) AS max_key",
-            f"{'sum(price_eur)' if table == FACTS else 'double(NULL)'} AS price_total",
+            "coalesce(sum(n_rows), 0) AS n_rows",
+            "coalesce(sum(n_keys), 0) AS distinct_keys",
+            "coalesce(max(highest), 0) AS max_key",
+            "sum(prices) AS price_total",
         )
-        for table, key in primary_keys(star.layout).items()
-    )
 
+    return union_all(summary(table, key) for table, key in primary_keys(star.layout).items())
+
+
+def _key_blocks(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Per block of 64 consecutive keys: ``n_rows``, the number ``n_keys`` of distinct keys, and any aggregates.
+
+    A block's keys are the bits of one long, so counting dense keys exactly shuffles a 64th of the rows.
+    """
+    distinct_keys = f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 1)"
+    named = {"n_rows": "count(*)", "n_keys": distinct_keys, **aggregates}
+    return rows.groupBy(F.shiftright(key, 6)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
 
-def _own_violations(
-    star: Star, table: str, lengths: Mapping[str, int] = MAX_LENGTHS, with_size: bool = False
-) -> DataFrame:
-    """The rules that need no other table, all counted in one aggregation."""
+
+def _violations_within(star: Star, table: str, lengths: Mapping[str, int]) -> DataFrame:
+    """The rules that need no other table, all counted in one scan, each with the table's ``n_rows``."""
     columns = star.layout[table].names
-    key = columns[0]
-    counts = {
-        (key, "primary_key"): f"count(*) - count(DISTINCT {key}) - least(count(*) - count({key}), 1)",
-        **{(name, "not_null"): f"count(*) - count({name})" for name in columns if name not in OPTIONAL_COLUMNS},
-        **{(name, "max_length"): f"count_if(length({name}) > {lengths[name]})" for name in columns if name in lengths},
+    breaches = {
+        **{(name, "not_null"): f"{name} IS NULL" for name in columns if name not in OPTIONAL_COLUMNS},
+        **{(name, "max_length"): f"length({name}) > {lengths[name]}" for name in columns if name in lengths},
     }
+    counts = {f"{column}_{rule}": f"count_if({breach})" for (column, rule), breach in breaches.items()}
+    blocks = _key_blocks(star.table(table), columns[0], **counts)
     checks = ", ".join(
-        f"struct('{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, {count} AS violations)"
-        for (column, rule), count in counts.items()
+        f"struct('{column}' AS column_name, '{rule}' AS rule, coalesce(sum({column}_{rule}), 0) AS violations)"
+        for column, rule in [(columns[0], "primary_key"), *breaches]
+    )
+    return (
+        blocks.withColumn(f"{columns[0]}_primary_key", F.expr("n_rows - n_keys"))
+        .selectExpr(f"array({checks}) AS checks", "coalesce(sum(n_rows), 0) AS n_rows")
+        .selectExpr(f"'{table}' AS table_name", "inline(checks)", "n_rows")
     )
-    totals = star.table(table).selectExpr(f"array({checks}) AS checks", "count(*) AS n_rows")
-    return totals.selectExpr("inline(checks)", *(["n_rows"] if with_size else []))
 
 
 def _orphans(star: Star) -> DataFrame:
     """Foreign key violations. Uses are counted per value first, so the join never sees a hot key."""
-    per_key = []
-    for table in star.layout:
-        for column, owner in foreign_keys(star.layout, table).items():
-            uses = star.table(table).where(F.col(column).isNotNull()).groupBy(column).count()
-            per_key.append(
-                uses.join(star.table(owner), column, "left_anti").selectExpr(
-                    f"'{table}' AS table_name",
-                    f"'{column}' AS column_name",
-                    "'foreign_key' AS rule",
-                    "coalesce(sum(count), 0) AS violations",
-                )
-            )
-    return union_all(per_key)
+    pointers = {table: keys for table in star.layout if (keys := foreign_keys(star.layout, table))}
+    owners = {column: owner for keys in pointers.values() for column, owner in keys.items()}
+    uses = union_all(
+        star.table(table).unpivot([], list(keys), "column_name", "value").withColumn("table_name", F.lit(table))
+        for table, keys in pointers.items()
+    )
+    members = union_all(
+        star.table(owner).unpivot([], column, "column_name", "value") for column, owner in owners.items()
+    )
+    counted = uses.dropna().groupBy("table_name", "column_name", "value").count()
+    declared = [(table, column, 0) for table, keys in pointers.items() for column in keys]
+    return (
+        counted.join(members, ["column_name", "value"], "left_anti")
+        .drop("value")
+        .unionByName(local_frame(uses.sparkSession, declared, schema(table_name=TEXT, column_name=TEXT, count=LONG)))
+        .groupBy("table_name", "column_name")
+        .agg(F.lit("foreign_key").alias("rule"), F.sum("count").alias("violations"))
+    )

@@ -25,7 +25,9 @@ def sightings(listings: DataFrame, dimension: Dimension) -> DataFrame:
     return _compute_once(seen, dimension)
 
 
-def number_members(seen: DataFrame, dimension: Dimension, layout: Layout = SEGMENTED_LAYOUT, after: int = 0) -> DataFrame:
+def number_members(
+    seen: DataFrame, dimension: Dimension, layout: Layout = SEGMENTED_LAYOUT, after: int = 0
+) -> DataFrame:
     """Turn sightings into dimension rows whose keys continue ``after`` a given one."""
     if seen.isLocal():
         numbered = number_sorted(seen, [ROW_NO], dimension.key)

@@ -12,7 +12,7 @@ from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.staging import observed
 from rooftally.plans.storage import absolute_path, is_complete, join_path
 from rooftally.warehouse.constraints import enforce
-from rooftally.warehouse.layout import FACTS, SEGMENTED_LAYOUT, Layout, dimensions_of
+from rooftally.warehouse.layout import FACTS, SEGMENT, SEGMENTED_LAYOUT, STANDING_LAYOUT, Layout, dimensions_of
 from rooftally.warehouse.star import Star
 
 DEFAULT_DATABASE = "listing_warehouse"
@@ -34,6 +34,12 @@ class Warehouse:
     layout: Layout = field(default_factory=lambda: SEGMENTED_LAYOUT)
     database: str = DEFAULT_DATABASE
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> Warehouse:
+        """An existing warehouse, with or without stored segments."""
+        segmented = is_complete(spark, join_path(location, SEGMENT.table))
+        return cls(spark, location, SEGMENTED_LAYOUT if segmented else STANDING_LAYOUT, database)
+
     def star(self) -> Star:
         """The tables as they are stored now."""
         return Star.from_folder(self.spark, self.location, self.layout)

@@ -6,12 +6,18 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rooftally.sources.tables import TABLE_SCHEMAS
 
 
+def read_table(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """A table of a data folder, read without Spark."""
+    return pd.read_parquet(Path(data_dir, f"{name}.parquet"))
+
+
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of a data folder are views."""
     connection = duckdb.connect()
