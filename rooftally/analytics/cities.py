@@ -62,7 +62,7 @@ def type_mix(typed_facts: DataFrame) -> DataFrame:
 
 def city_unit_price_boxes(star: Star) -> DataFrame:
     """Box statistics of the unit price in every city."""
-    return box_statistics(star.matched(CITY), "price_per_m2", ["city"])
+    return box_statistics(star.matched(CITY), "price_per_m2", ["city"], many_groups=True)
 
 
 def pair_plot(star: Star, bins: int = PAIR_PLOT_BINS) -> DataFrame:

@@ -134,4 +134,4 @@ def export_selection(star: Star, folder: str, selection: Selection = EVERYTHING)
     """Write the selected rows of the wide view as CSV and return the export as read back."""
     rows = selected_facts(star, selection, all_columns=True)
     write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    return read_csv(rows.sparkSession, folder, rows.schema, keep_markers=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement, product
 
-from rooftally.functions.duckdb_sql import finite, quantile, unmarked
+from rooftally.functions.duckdb_sql import finite, quantile
 from rooftally.schemas import CATEGORY_COLUMNS, LONG_TAILED_MEASURES, MEASURES
 
 LABELLED_FACTS = f"""
@@ -146,7 +146,7 @@ PLOTTED_POINTS = f"""{_WITH_TYPED_FACTS}
     SELECT fact_id, country, city, property_type, luxury_label, area_m2, price_eur, price_per_m2 FROM plotted
 """
 
-_EXPORTED_TEXT = ", ".join(f"{unmarked(name)} AS {name}" for name in ("source_record_id", *CATEGORY_COLUMNS))
+_EXPORTED_TEXT = ", ".join(f"nullif({name}, '') AS {name}" for name in ("source_record_id", *CATEGORY_COLUMNS))
 EXPORTED_SELECTION = f"""{_WITH_TYPED_FACTS}
     SELECT fact_id, {_EXPORTED_TEXT}, luxury_label, scraping_date, {", ".join(MEASURES)}
     FROM selected

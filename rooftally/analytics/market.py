@@ -33,7 +33,9 @@ def luxury_position(star: Star, min_listings: int = MIN_CITY_LISTINGS) -> DataFr
     luxury = F.col("luxury_label") == LUXURY
     medians, counts = run_together(
         facts.sparkSession,
-        lambda: group_quantiles(facts.where(luxury), "price_per_m2", _CITY, {"luxury_median_m2": 0.5}),
+        lambda: group_quantiles(
+            facts.where(luxury), "price_per_m2", _CITY, {"luxury_median_m2": 0.5}, many_groups=True
+        ),
         lambda: pin(facts.groupBy(*_CITY).agg(F.count("*").alias(COUNT)).where(F.col(COUNT) >= min_listings)),
     )
     cities = lookup(counts, medians, _CITY, "inner").selectExpr(

@@ -88,7 +88,7 @@ class AuditLog:
         with self._lock:
             if pending := self._entries[self._flushed :]:
                 folder = join_path(self.path, f"{self.run_id}-{self._flushed + 1:03d}")
-                local_frame(self.spark, pending, AUDIT_ENTRIES).coalesce(1).write.mode("overwrite").parquet(folder)
+                local_frame(self.spark, pending, AUDIT_ENTRIES).coalesce(1).write.mode("append").parquet(folder)
                 self._flushed = len(self._entries)
 
     def read(self) -> DataFrame:

@@ -53,13 +53,13 @@ def funnel(steps: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-def summarize_runs(steps: DataFrame, log: str = "log_id") -> DataFrame:
+def summarize_runs(steps: DataFrame) -> DataFrame:
     """Split each log into runs and tell which finished, what they discarded and where counts disagree.
 
-    A run begins wherever extraction follows another phase. The window is over one log, which came from
-    a single JSON value and so fits one task.
+    A run begins wherever extraction follows another phase. The window is over one log, which is a
+    single JSON value or a single run and so fits one task.
     """
-    in_order = Window.partitionBy(log).orderBy("step_no")
+    in_order = Window.partitionBy("log_id").orderBy("step_no")
     phase = F.col("phase")
     before = F.lag(phase).over(in_order)
     starts_run = before.isNull() | ((phase == Phase.EXTRACT.value) & (before != phase))
@@ -69,7 +69,7 @@ def summarize_runs(steps: DataFrame, log: str = "log_id") -> DataFrame:
         steps.where(phase.isNotNull())
         .withColumn("starts_run", starts_run)
         .withColumn("run_no", F.count_if("starts_run").over(in_order).cast("int"))
-        .groupBy(log, "run_no")
+        .groupBy("log_id", "run_no")
         .agg(
             F.count("*").alias("n_steps"),
             F.min("logged_at").alias("started_at"),

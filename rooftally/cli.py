@@ -16,20 +16,24 @@ from rooftally.audit import reports as audit_reports
 from rooftally.catalog import named_queries
 from rooftally.etl.clean import CleaningRules, run_cleaning
 from rooftally.etl.job import StageFailed, run_etl
+from rooftally.etl.register import SalesRegister
+from rooftally.operators.sampling import sample_exactly
 from rooftally.operators.segments import luxury_thresholds
-from rooftally.plans.storage import exists, join_path
+from rooftally.plans.concurrency import run_together
+from rooftally.plans.storage import join_path, list_names
 from rooftally.plans.workspace import Workspace
 from rooftally.quality.profile import write_profile
 from rooftally.quality.summary import write_quality_report
 from rooftally.schemas import ROW_NO
 from rooftally.session import build_session
 from rooftally.sources import feeds
+from rooftally.sources.csv_files import write_csv
 from rooftally.streaming.aggregates import DailyCounts, UniqueListings
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.ingest import LuxuryAlerts, RegisterIngest
 from rooftally.warehouse.deliveries import append_delivery
 from rooftally.warehouse.explorer import SqlExplorer
-from rooftally.warehouse.layout import CITY, FACTS
+from rooftally.warehouse.layout import CITY, FACTS, SEGMENT, SEGMENTED_LAYOUT, STANDING_LAYOUT
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.star import Star
 
@@ -58,12 +62,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the batch job from the raw feeds to a loaded warehouse and its figure tables."""
-    raw = feeds.RawFeeds(
-        feeds.read_spanish_ads(spark, options.spain),
-        feeds.read_british_register(spark, options.uk, multiline=options.uk_multiline),
-        feeds.read_dutch_ads(spark, options.netherlands),
-        feeds.read_price_index(spark, options.price_index),
+    spain, register, netherlands = run_together(
+        spark,
+        lambda: feeds.read_spanish_ads(spark, options.spain),
+        lambda: feeds.read_british_register(spark, options.uk, multiline=options.uk_multiline),
+        lambda: feeds.read_dutch_ads(spark, options.netherlands),
     )
+    if options.uk_sample is not None:
+        register = sample_exactly(register, options.uk_sample, ROW_NO)
+    raw = feeds.RawFeeds(spain, register, netherlands, feeds.read_price_index(spark, options.price_index))
     try:
         return run_etl(raw, _workspace(spark, options), rules=_rules(), resume=options.resume).row_counts()
     except StageFailed as failure:
@@ -79,13 +86,27 @@ def _append(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.star().row_counts()
 
 
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply a batch of the register's add, change and delete records to the table of current sales."""
+    register = SalesRegister(spark, join_path(options.output, "sales"))
+    register.merge(feeds.read_british_register(spark, options.uk, multiline=options.uk_multiline), options.batch)
+    return register.current()
+
+
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Export all tables of a warehouse as CSV."""
+    star = _star(spark, options.warehouse)
+    star.to_csv(options.output)
+    return star.row_counts()
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the tables of a report on a warehouse and show its main one."""
     star, workspace = _star(spark, options.warehouse), _workspace(spark, options)
     selection = dashboard.Selection(options.country, options.city, options.type, options.segment, options.price)
     reports = {
         "dashboard": lambda: dashboard.refresh_dashboard(star, workspace, selection)["headline"],
-        "export": lambda: dashboard.export_selection(star, workspace.path("exports", "selection"), selection),
+        "selection": lambda: dashboard.export_selection(star, workspace.path("exports", "selection"), selection),
         "cities": lambda: cities.refresh_city_dashboard(star, workspace, options.city, options.type)["kpi"],
         "exploration": lambda: cities.write_exploration(star, workspace)["sections"],
         "figures": lambda: figures.write_figure_tables(star, workspace)["top_cities"],
@@ -115,10 +136,16 @@ def _quality(spark: SparkSession, options: Namespace) -> DataFrame:
     return write_quality_report(datasets, _workspace(spark, options))
 
 
-def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Summarise the runs in an output folder's audit log."""
-    steps = _workspace(spark, options).audit.read()
-    return audit_reports.summarize_runs(steps, log="run_id").drop("run_no").orderBy("started_at")
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the step table and funnel of the output folder's audit log, or of JSON logs, and show the runs."""
+    workspace = _workspace(spark, options)
+    if options.json_logs:
+        steps = audit_reports.flatten_logs(audit_reports.read_json_logs(spark, options.json_logs))
+    else:
+        steps = workspace.audit.read().withColumnRenamed("run_id", "log_id")
+    write_csv(steps, workspace.path("reports", "audit_steps"))
+    workspace.store(audit_reports.funnel(steps), "reports", "audit_funnel")
+    return audit_reports.summarize_runs(steps).orderBy("started_at")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -157,9 +184,13 @@ def _rules() -> CleaningRules:
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    """A warehouse that the jobs have loaded, or the standing one of a data folder."""
-    loaded = exists(spark, join_path(folder, FACTS))
-    return Warehouse.open(spark, folder).star() if loaded else Star.from_data_dir(spark, folder)
+    """A warehouse that the jobs have loaded, its CSV export, or the standing one of a data folder."""
+    names = list_names(spark, folder)
+    if FACTS in names:
+        return Warehouse.open(spark, folder).star()
+    if f"{FACTS}.csv" in names:
+        return Star.from_csv(spark, folder, SEGMENTED_LAYOUT if f"{SEGMENT.table}.csv" in names else STANDING_LAYOUT)
+    return Star.from_data_dir(spark, folder)
 
 
 def _parser() -> ArgumentParser:
@@ -179,12 +210,16 @@ def _parser() -> ArgumentParser:
 
     etl = command(_etl, "--spain", "--uk", "--netherlands", "--price-index", "--output")
     etl.add_argument("--resume", action="store_true", help="continue an unfinished attempt for this run date")
-    etl.add_argument("--uk-multiline", action="store_true", help="register values may hold line breaks")
+    etl.add_argument("--uk-sample", type=int, metavar="N", help="use a repeatable sample of the register")
+    merge = command(_merge, "--uk", "--output")
+    merge.add_argument("--batch", type=int, required=True, metavar="N", help="rising number of this batch")
+    for sub in (etl, merge):
+        sub.add_argument("--uk-multiline", action="store_true", help="register values may hold line breaks")
 
     command(_append, "--listings", "--warehouse", "--output").add_argument("--delivery", required=True, metavar="NAME")
 
     report = command(_report, "--warehouse", "--output")
-    report.add_argument("report", choices="dashboard export cities exploration figures olap daily pairs".split())
+    report.add_argument("report", choices="dashboard selection cities exploration figures olap daily pairs".split())
     for facet in ("--country", "--city", "--type", "--segment"):
         report.add_argument(facet, nargs="*", metavar="NAME")
     report.add_argument("--price", nargs=2, type=float, metavar=("LOW", "HIGH"))
@@ -192,7 +227,8 @@ def _parser() -> ArgumentParser:
     command(_sql, "--warehouse").add_argument("statement")
     command(_profile, "--listings", "--output")
     command(_quality, "--output").add_argument("paths", nargs="+")
-    command(_runs, "--output")
+    command(_audit, "--output").add_argument("--json-logs", metavar="PATH")
+    command(_export, "--warehouse", "--output")
 
     stream = command(_stream, "--arrivals", "--output")
     stream.add_argument("job", choices=["register", "unique", "daily", "alerts"])

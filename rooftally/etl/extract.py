@@ -26,6 +26,7 @@ from rooftally.functions.text import marker_to_null, title_case
 from rooftally.operators.missing import null_markers
 from rooftally.operators.numbering import number_by_key
 from rooftally.operators.stacking import stack_in_order
+from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LISTINGS, PRICE_INDEX, ROW_NO
 from rooftally.sources.csv_files import read_csv, write_csv
@@ -102,11 +103,12 @@ def normalize_netherlands(ads: DataFrame, run_date: date) -> DataFrame:
 
 def normalize_feeds(spain: DataFrame, uk: DataFrame, netherlands: DataFrame, run_date: date) -> dict[str, DataFrame]:
     """The listings of all three feeds by name, in the order in which they are stacked."""
-    return {
-        "spain": normalize_spain(spain, run_date),
-        "uk": normalize_uk(uk, run_date),
-        "netherlands": normalize_netherlands(netherlands, run_date),
+    normalizers = {
+        "spain": lambda: normalize_spain(spain, run_date),
+        "uk": lambda: normalize_uk(uk, run_date),
+        "netherlands": lambda: normalize_netherlands(netherlands, run_date),
     }
+    return run_for_each(spain.sparkSession, normalizers, lambda name: normalizers[name]())
 
 
 def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:

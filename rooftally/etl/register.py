@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.functions.text import marker_to_null
 from rooftally.operators.dedup import keep_last
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.storage import join_path
-from rooftally.schemas import BRITISH_REGISTER, ROW_NO
+from rooftally.schemas import BRITISH_REGISTER, LONG, ROW_NO, schema
 from rooftally.sources.keyed_table import KeyedTable
 
 DELETED = "D"
+
 _KEY = "transaction_id"
+# Every delivered file numbers its records from 1, so a record's place is its batch and then its number.
+_PLACE = "place"
+_STORED = StructType([*BRITISH_REGISTER, *schema(place=schema(batch=LONG, row_no=LONG))])
 
 
 class SalesRegister:
@@ -25,22 +30,23 @@ class SalesRegister:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._records = KeyedTable(spark, join_path(path, "records"), BRITISH_REGISTER, [_KEY], ROW_NO)
-        self._quarantine = KeyedTable(spark, join_path(path, "quarantine"), BRITISH_REGISTER, [ROW_NO], ROW_NO)
+        self._records = KeyedTable(spark, join_path(path, "records"), _STORED, [_KEY], _PLACE)
+        self._quarantine = KeyedTable(spark, join_path(path, "quarantine"), _STORED, [_PLACE], ROW_NO)
 
     def merge(self, records: DataFrame, batch: int) -> None:
         """Apply one numbered batch. Records without an id cannot be matched and are quarantined."""
+        placed = records.withColumn(_PLACE, F.struct(F.lit(batch).cast("long").alias("batch"), ROW_NO))
         has_id = marker_to_null(F.col(_KEY)).isNotNull()
         run_together(
             self._spark,
-            lambda: self._records.upsert(keep_last(records.where(has_id), [_KEY], ROW_NO), batch),
-            lambda: self._quarantine.upsert(records.where(~has_id), batch),
+            lambda: self._records.upsert(keep_last(placed.where(has_id), [_KEY], ROW_NO), batch),
+            lambda: self._quarantine.upsert(placed.where(~has_id), batch),
         )
 
     def current(self) -> DataFrame:
         """The sales whose latest record is not a delete."""
-        return self._records.read().where(~F.col("record_status").eqNullSafe(DELETED))
+        return self._records.read().where(~F.col("record_status").eqNullSafe(DELETED)).drop(_PLACE)
 
     def quarantined(self) -> DataFrame:
         """The records that came without an id."""
-        return self._quarantine.read()
+        return self._quarantine.read().drop(_PLACE)

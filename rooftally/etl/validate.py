@@ -13,7 +13,7 @@ from rooftally.audit.log import Phase
 from rooftally.domain import ALLOWED_SOURCES
 from rooftally.functions.numbers import finite
 from rooftally.functions.text import strip
-from rooftally.plans.staging import observed
+from rooftally.plans.staging import observed, store
 from rooftally.plans.workspace import Workspace
 
 POSITIVE_MEASURES = ("price_eur", "area_m2", "price_per_m2")
@@ -60,8 +60,7 @@ def quarantine_invalid(
     """
     routed = judge(listings, allowed_sources).withColumn(OUTCOME, outcome(F.col("accepted")))
     counted, observation = observed(routed, in_range=F.count_if(in_range()), accepted=F.count_if("accepted"))
-    folder = workspace.path("validated")
-    counted.write.partitionBy(OUTCOME).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    stored = store(counted, workspace.path("validated"), partition_by=[OUTCOME])
 
     counts = observation.get
     for phase, before, after, reason in (
@@ -69,4 +68,4 @@ def quarantine_invalid(
         (Phase.SOURCES, counts["in_range"], counts["accepted"], "Quarantined listings from unknown sources"),
     ):
         workspace.audit.record(phase, "listings", before, after, reason, before - after)
-    return workspace.spark.read.schema(routed.schema).parquet(folder)
+    return stored

@@ -19,6 +19,7 @@ TIERS = 4
 
 _GRID_CELLS_PER_SIDE = 128
 _SETTLED = 1e-9
+_MAX_STEPS = 1_000
 
 
 def city_points(facts: DataFrame, min_listings: int = MIN_CITY_LISTINGS) -> DataFrame:
@@ -47,11 +48,12 @@ def assign_tiers(cities: DataFrame, tiers: int = TIERS) -> DataFrame:
         return points.drop("x", "y").withColumn("cluster", F.lit(1))
 
     centres = _settle_on_grid(points, k, extent.n, extent.side / _GRID_CELLS_PER_SIDE)
-    while True:
+    for _ in range(_MAX_STEPS):
         moved = _lloyd_step(points, centres, k)
         if moved.shape == centres.shape and np.abs(moved - centres).max() <= _SETTLED:
             return points.withColumn("cluster", _nearest(moved)["tier"]).drop("x", "y")
         centres = moved
+    raise RuntimeError(f"the tiers did not settle in {_MAX_STEPS} steps")
 
 
 def _settle_on_grid(points: DataFrame, k: int, n: int, cell_width: float) -> np.ndarray:
@@ -67,12 +69,13 @@ def _settle_on_grid(points: DataFrame, k: int, n: int, cell_width: float) -> np.
     )
     table = np.array(sorted(cells))
     members, weights, places = table[:, 0].astype(int), table[:, 1], table[:, 2:]
-    while True:
+    for _ in range(_MAX_STEPS):
         centres = np.array([np.average(places[members == m], 0, weights[members == m]) for m in np.unique(members)])
         nearest = np.linalg.norm(places[:, None] - centres, axis=2).argmin(axis=1)
         if (nearest == members).all():
-            return _by_price(centres)
+            break
         members = nearest
+    return _by_price(centres)
 
 
 def _lloyd_step(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:

@@ -119,13 +119,13 @@ def density(df: DataFrame, value: str, by: Sequence[str], points: int = 200) ->
     )
 
 
-def box_statistics(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def box_statistics(df: DataFrame, value: str, by: Sequence[str], many_groups: bool = False) -> DataFrame:
     """Per group: its count, exact quartiles, the extreme values inside the fences, and its outlier count."""
     number = F.col(value)
     values = df.select(*by, value).where(finite(number).isNotNull())
     outside = is_outlier(number, F.col("q1"), F.col("q3"))
     return (
-        lookup(values, group_quantiles(values, value, by, QUARTILES), by)
+        lookup(values, group_quantiles(values, value, by, QUARTILES, many_groups), by)
         .groupBy(*by)
         .agg(
             *(F.first(name).alias(name) for name in ("n_values", *QUARTILES)),

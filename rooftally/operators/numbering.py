@@ -8,37 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import broadcast_if_small, localize, lookup, materialize, pin
+from rooftally.plans.staging import broadcast_if_small, collect_if_small, localize, lookup, materialize, pin
+
+Order = Sequence[Column | str]
 
 # Keys that agree in all but this many low bits share a block, so a block has at most 16,384 rows.
 _BLOCK_BITS = 14
 
 
-def running_total(
-    df: DataFrame, order: Sequence[Column | str], weight: Column, name: str, by: Sequence[str] = ()
-) -> DataFrame:
+def running_total(df: DataFrame, order: Order, weight: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the earlier rows of the group. ``order`` must have no ties."""
+    small = localize(df)
+    if small is None:
+        return _running_total_in_ranges(df, order, weight, name, by)
+    one_range = small.withColumn("_range", F.lit(0)).coalesce(1)
+    return one_range.withColumn(name, _total_before(weight, [*by, "_range"], order)).drop("_range")
 
-    def total_before(amount: Column, partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(amount).over(so_far) - amount
-
-    ranged = localize(df.withColumns({"_range": F.lit(0), "_range_start": F.lit(0)}))
-    if ranged is None:
-        # Range boundaries come from a sample, so the assignment is stored before anything relies on it.
-        ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-        totals = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_total"))
-        starts = totals.select(*by, "_range", total_before(F.col("_total"), by, ["_range"]).alias("_range_start"))
-        ranged = lookup(ranged, pin(starts), [*by, "_range"])
-    total = F.col("_range_start") + total_before(weight, [*by, "_range"], order)
-    return ranged.withColumn(name, total).drop("_range", "_range_start")
 
-
-def number_sorted(df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_sorted(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 in any ``order`` that has no ties."""
     return running_total(df, order, F.lit(1), name, by).withColumn(name, F.col(name) + 1)
 
@@ -59,9 +52,7 @@ def rank_descending(df: DataFrame, value: str, rankings: Mapping[str, Sequence[s
     return ranked
 
 
-def number_by_key(
-    df: DataFrame, key: str, name: str, start: int = 1, same_keys: DataFrame | None = None
-) -> DataFrame:
+def number_by_key(df: DataFrame, key: str, name: str, start: int = 1, same_keys: DataFrame | None = None) -> DataFrame:
     """Number the rows from ``start`` in the order of a unique integer ``key``, which may have any gaps.
 
     The key's high bits define the ranges, so nothing is sampled or stored and the rows are shuffled once.
@@ -69,8 +60,7 @@ def number_by_key(
     keys as ``same_keys`` if ``df`` is costly to compute.
     """
     block = F.shiftright(F.col(key).cast("long"), _BLOCK_BITS).alias("_block")
-    sizes = (df if same_keys is None else same_keys).groupBy(block).agg(F.count("*").alias("_size"))
-    starts = pin(running_total(sizes, ["_block"], F.col("_size"), "_block_start").drop("_size"))
+    starts = _block_starts((df if same_keys is None else same_keys).groupBy(block).agg(F.count("*").alias("_size")))
     within = F.row_number().over(Window.partitionBy("_block").orderBy(key))
     return (
         df.select("*", block)
@@ -78,3 +68,28 @@ def number_by_key(
         .withColumn(name, F.col("_block_start") + within + (start - 1))
         .drop("_block", "_block_start")
     )
+
+
+def _block_starts(sizes: DataFrame) -> DataFrame:
+    blocks = collect_if_small(sizes)
+    if blocks is None:
+        return materialize(_running_total_in_ranges(sizes, ["_block"], F.col("_size"), "_block_start").drop("_size"))
+    blocks = blocks.sort_by("_block")
+    starts = pc.subtract(pc.cumulative_sum(blocks["_size"]), blocks["_size"])
+    return sizes.sparkSession.createDataFrame(pa.table({"_block": blocks["_block"], "_block_start": starts}))
+
+
+def _running_total_in_ranges(
+    df: DataFrame, order: Order, weight: Column, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    # Range boundaries come from a sample, so the assignment is stored before anything relies on it.
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_total"))
+    starts = totals.select(*by, "_range", _total_before(F.col("_total"), by, ["_range"]).alias("_range_start"))
+    total = F.col("_range_start") + _total_before(weight, [*by, "_range"], order)
+    return lookup(ranged, pin(starts), [*by, "_range"]).withColumn(name, total).drop("_range", "_range_start")
+
+
+def _total_before(amount: Column, partition: Sequence[str], order: Order) -> Column:
+    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - amount

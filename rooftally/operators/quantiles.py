@@ -9,34 +9,52 @@ hold half of all listings. Here the wanted ranks are located by histograms inste
    known if the cell has one distinct value, or if the rank is the cell's first or last.
 3. Otherwise the cell stays *open*, and the next scan splits only the open cells by more bits.
 
-A double has 53 bits, so four scans always suffice; amounts in cents need two.
+A double has 53 bits, so four scans always suffice; amounts in cents need two. The histograms of a few
+groups have some thousand cells whatever the number of rows, so they are collected for step 2. When they
+are measured as too large for that, step 2 is a window over each group's cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+import math
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rooftally.plans.staging import broadcast_if_small, lookup, pin
+from rooftally.plans.staging import broadcast_if_small, collect_if_small, local_frame, lookup, pin
+from rooftally.schemas import DOUBLE, LONG, schema
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _DOUBLE_BITS = 53
-_BITS_PER_SCAN = (9, 28, 41, _DOUBLE_BITS)
-# With so few open groups, their cells' ranges also go into the next scan as a literal filter.
-_FEW_GROUPS = 8
+# The significant bits kept in each scan. Many groups start coarser, so that their counts still combine.
+_BITS_FOR_FEW_GROUPS = (10, 28, 41, _DOUBLE_BITS)
+_BITS_FOR_MANY_GROUPS = (7, 26, 41, _DOUBLE_BITS)
 
 
-def group_quantiles(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+class _Cell(NamedTuple):
+    low: float
+    high: float
+    size: int
+    label: float
+    group: tuple
+
+
+def group_quantiles(
+    df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, float], many_groups: bool = False
+) -> DataFrame:
     """One row per group having finite values: its keys, ``n_values`` and a column per wanted quantile.
 
     ``wanted`` maps output names to probabilities. Null is a key like any other. The result is already
-    computed and ready to be joined back.
+    computed and ready to be joined back. ``many_groups`` saves the attempt to collect the histograms.
     """
-    return broadcast_if_small(_locate(df, value, by, wanted)).select(*by, "n_values", *wanted)
+    located = _locate(df, value, by, wanted, many_groups)
+    return broadcast_if_small(located).select(*by, "n_values", *wanted)
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], wanted: Mapping[str, float]) -> dict[str, Row]:
@@ -48,31 +66,95 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], wanted: Mapping[str,
         return {}
     doubles = ", ".join(f"CAST(`{column}` AS DOUBLE)" for column in columns)
     stacked = df.selectExpr(f"posexplode(array({doubles})) AS (_column, _number)")
-    located = _locate(stacked, "_number", ["_column"], wanted)
+    located = _locate(stacked, "_number", ["_column"], wanted, many_groups=False)
     found = {columns[row["_column"]]: row for row in located.collect()}
     missing = Row(n_values=0, **dict.fromkeys(wanted))
     return {
-        column: Row(**{name: found.get(column, missing)[name] for name in ("n_values", *wanted)})
-        for column in columns
+        column: Row(**{name: found.get(column, missing)[name] for name in ("n_values", *wanted)}) for column in columns
     }
 
 
-def _locate(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
-    """Narrow the cells until none is open, and return the pinned summary of every group."""
+def _locate(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, float], many_groups: bool) -> DataFrame:
     if not all(0 <= probability <= 1 for probability in wanted.values()):
         raise ValueError(f"probabilities must lie between 0 and 1: {dict(wanted)}")
     keys = [f"`{key}`" for key in by]
     values = df.selectExpr(*keys, f"CAST(`{value}` AS DOUBLE) AS _value").where("abs(_value) < double('inf')")
+    rows = None if many_groups else _locate_in_collected_cells(values, keys, list(wanted.values()))
+    if rows is None:
+        return _locate_with_windows(values, by, wanted)
+    columns = [*values.schema[:-1], *schema(n_values=LONG, **dict.fromkeys(wanted, DOUBLE))]
+    return local_frame(df.sparkSession, rows, StructType(columns))
+
+
+def _leading_bits(bits: int) -> str:
+    """SQL that rounds ``_value`` to ``bits`` significant bits (Veltkamp's splitting), keeping the order."""
+    if bits == _DOUBLE_BITS:
+        return "_value"
+    bounded = "greatest(least(_value, 1e290D), -1e290D)"
+    scaled = f"{bounded} * {2 ** (_DOUBLE_BITS - bits) + 1}D"
+    return f"{scaled} - ({scaled} - {bounded})"
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    return values.groupBy(*keys, F.expr(f"{_leading_bits(bits)} AS _cell")).agg(
+        F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+    )
+
 
-    group_size = f"sum(_size) OVER (PARTITION BY {', '.join(keys)})"
-    summary = pin(_summarize(_histogram(values, keys, _BITS_PER_SCAN[0], "0", group_size), keys, wanted))
-    for coarse, fine in pairwise(_BITS_PER_SCAN):
-        open_groups = summary.where("_open").select("_cells").take(_FEW_GROUPS + 1)
-        if not open_groups:
+def _locate_in_collected_cells(values: DataFrame, keys: list[str], probabilities: list[float]) -> list[tuple] | None:
+    """Each group's keys, size and quantiles, or None as soon as a histogram is too large to collect."""
+    cells: list[_Cell] = []
+    for bits in _BITS_FOR_FEW_GROUPS:
+        histogram = collect_if_small(_histogram(values, keys, bits))
+        if histogram is None:
+            return None
+        for *group, label, size, low, high in zip(*histogram.to_pydict().values(), strict=True):
+            cells.append(_Cell(low, high, size, label, tuple(group)))
+
+        cells.sort(key=lambda cell: (repr(cell.group), cell.low))
+        readings = [_read_off(list(group), probabilities) for _, group in groupby(cells, lambda cell: repr(cell.group))]
+        open_labels = {cell.label for _, open_cells in readings for cell in open_cells}
+        if not open_labels:
+            break
+        # A cell that is open in one group is split in all, so that a plain filter can select its values.
+        reopened = [cell for cell in cells if cell.label in open_labels]
+        cells = [cell for cell in cells if cell.label not in open_labels]
+        values = values.where(
+            f"_value >= {min(cell.low for cell in reopened)!r}D AND _value <= {max(cell.high for cell in reopened)!r}D"
+            f" AND {_leading_bits(bits)} IN ({', '.join(f'{label!r}D' for label in sorted(open_labels))})"
+        )
+    return [row for row, _ in readings]
+
+
+def _read_off(cells: list[_Cell], probabilities: Iterable[float]) -> tuple[tuple, list[_Cell]]:
+    """One group's result row from its sorted cells, and the open cells that make that row provisional."""
+    ends = list(accumulate(cell.size for cell in cells))
+    open_cells = []
+
+    def value_at(rank: int) -> float:
+        index = bisect_right(ends, rank)
+        cell, last = cells[index], ends[index] - 1
+        if cell.low < cell.high and last - cell.size + 1 < rank < last:
+            open_cells.append(cell)
+        return cell.high if rank == last else cell.low
+
+    def interpolated(position: float) -> float:
+        below, above = value_at(math.floor(position)), value_at(math.ceil(position))
+        return below + (above - below) * (position - math.floor(position))
+
+    quantiles = [interpolated(probability * (ends[-1] - 1)) for probability in probabilities]
+    return (*cells[0].group, ends[-1], *quantiles), open_cells
+
+
+def _locate_with_windows(values: DataFrame, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+    """Narrow the cells until none is open, and return the pinned summary of every group."""
+    keys = [f"`{key}`" for key in by]
+    group_size = f"sum(_size) OVER ({_partition_by(keys)})"
+    cells = _histogram(values, keys, _BITS_FOR_MANY_GROUPS[0])
+    summary = pin(_summarize(_ranked(cells, keys, keys, "0", group_size), keys, wanted))
+    for coarse, fine in pairwise(_BITS_FOR_MANY_GROUPS):
+        if summary.where("_open").isEmpty():
             break
-        if len(open_groups) <= _FEW_GROUPS:
-            cells = [cell for group in open_groups for cell in group["_cells"] if cell["_open"]]
-            values = values.where(" OR ".join(f"_value BETWEEN {c['_low']!r}D AND {c['_high']!r}D" for c in cells))
         parents = (
             _cells_of(broadcast_if_small(summary), keys)
             .where("_open")
@@ -80,32 +162,23 @@ def _locate(df: DataFrame, value: str, by: Sequence[str], wanted: Mapping[str, f
         )
         located = values.withColumn("_cell", F.expr(_leading_bits(coarse)))
         inside = lookup(located, parents, [*by, "_cell"], "inner").where("_value BETWEEN _from AND _to")
-        split = _histogram(inside, keys, fine, "_base", "n_values", parent=["_base", "n_values"])
+        parent = [*keys, "n_values", "_base"]
+        split = _ranked(_histogram(inside, parent, fine), keys, parent, "_base", "n_values")
         settled = _cells_of(summary, keys).where("NOT _open").drop("_open")
         summary = pin(_summarize(split.unionByName(settled), keys, wanted))
     return summary
 
 
-def _leading_bits(bits: int) -> str:
-    """SQL that rounds ``_value`` to ``bits`` significant bits (Veltkamp's splitting), keeping the order."""
-    if bits == _DOUBLE_BITS:
-        return "_value"
-    bounded = "greatest(least(_value, 1e290D), -1e290D)"
-    scaled = f"{bounded} * {2 ** (_DOUBLE_BITS - bits) + 1}D"
-    return f"{scaled} - ({scaled} - {bounded})"
+def _partition_by(keys: list[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
 
-def _histogram(
-    values: DataFrame, keys: list[str], bits: int, first_rank: str, total: str, parent: Sequence[str] = ()
-) -> DataFrame:
-    """Count values into cells and give each cell the ranks ``_first`` to ``_last`` that it holds."""
-    counted = values.groupBy(*keys, *parent, F.expr(f"{_leading_bits(bits)} AS _cell")).agg(
-        F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
-    )
-    so_far = f"PARTITION BY {', '.join([*keys, *parent])} ORDER BY _cell ROWS UNBOUNDED PRECEDING"
+def _ranked(cells: DataFrame, keys: list[str], within: list[str], first_rank: str, group_size: str) -> DataFrame:
+    """Give each cell the ranks ``_first`` to ``_last`` that it holds, counting on from ``first_rank``."""
+    so_far = f"{_partition_by(within)} ORDER BY _cell ROWS UNBOUNDED PRECEDING"
     end = f"{first_rank} + sum(_size) OVER ({so_far})"
-    return counted.selectExpr(
-        *keys, f"{total} AS n_values", "_cell", f"{end} - _size AS _first", f"{end} - 1 AS _last", "_low", "_high"
+    return cells.selectExpr(
+        *keys, f"{group_size} AS n_values", "_cell", f"{end} - _size AS _first", f"{end} - 1 AS _last", "_low", "_high"
     )
 
 

@@ -10,34 +10,57 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from rooftally.plans.storage import scratch_path
+from rooftally.plans.storage import require_replaceable, scratch_path
+from rooftally.schemas import columns_of_type
 
 MAX_LOCAL_ROWS = 50_000
 MAX_LOCAL_BYTES = 16 << 20
+MAX_LOCAL_TEXT = 2 << 10
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table, replacing an earlier one, and return that table."""
-    df.write.mode("overwrite").parquet(path)
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table, in place of an earlier version of it, and return that table."""
+    require_replaceable(df.sparkSession, path)
+    df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by storing it in the shared scratch folder."""
-    return store(df, scratch_path(df.sparkSession, "stage"))
+    """Cut the lineage of ``df`` by writing it to the shared scratch folder."""
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def localize(df: DataFrame) -> DataFrame | None:
-    """Compute ``df`` into an in-plan copy, or return None if it has too many rows or bytes for that."""
-    rows = df.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_LOCAL_ROWS or rows.nbytes > MAX_LOCAL_BYTES:
+def collect_if_small(df: DataFrame) -> pa.Table | None:
+    """All rows of ``df``, or None if it has too many rows or bytes to be held in one place.
+
+    Finding that out fetches a bounded amount: one row more than fits, and no overlong text.
+    """
+    overlong = {name: f"octet_length(`{name}`) > {MAX_LOCAL_TEXT}" for name in columns_of_type(df.schema, StringType)}
+    guarded = df.selectExpr(
+        *(
+            f"if({overlong[name]}, '', `{name}`) AS `{name}`" if name in overlong else f"`{name}`"
+            for name in df.columns
+        ),
+        f"{' OR '.join(['false', *overlong.values()])} AS _overlong",
+    )
+    rows = guarded.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_LOCAL_ROWS or rows.nbytes > MAX_LOCAL_BYTES or pc.any(rows["_overlong"]).as_py():
         return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return rows.drop_columns("_overlong")
+
+
+def localize(df: DataFrame) -> DataFrame | None:
+    """Compute ``df`` into an in-plan copy, or return None if it is not small."""
+    rows = collect_if_small(df)
+    return None if rows is None else df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def pin(df: DataFrame) -> DataFrame:

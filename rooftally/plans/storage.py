@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -11,7 +12,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+|_temporary$|\.spark-staging-|\w+=")
+
+_scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -39,6 +42,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let a write replace anything but a table that Spark wrote, or began to write."""
+    if not is_complete(spark, folder):
+        foreign = [name for name in list_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]
+        if foreign:
+            raise FileExistsError(f"{folder} holds {foreign[0]}, which is not earlier output, so it is not replaced")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, creating its folders, without starting a Spark job."""
     file_system, location = _resolve(spark, path)
@@ -61,15 +72,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     All such paths lie in one uniquely named folder, which is created here inside the shared checkpoint
     folder and removed when the application's JVM exits.
     """
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
     with _scratch_lock:
-        if application not in _scratch_roots:
-            root = join_path(shared_folder(spark), f"rooftally-{uuid.uuid4().hex}")
+        if owner not in _scratch_roots:
+            root = join_path(shared, f"rooftally-{uuid.uuid4().hex}")
             file_system, location = _resolve(spark, root)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
-            _scratch_roots[application] = root
-    return join_path(_scratch_roots[application], f"{label}-{uuid.uuid4().hex}")
+            _scratch_roots[owner] = root
+    return join_path(_scratch_roots[owner], f"{label}-{uuid.uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:

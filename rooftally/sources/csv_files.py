@@ -17,11 +17,12 @@ from rooftally.functions.text import marker_to_null
 from rooftally.operators.missing import null_markers, null_non_finite
 from rooftally.operators.numbering import running_total
 from rooftally.plans.staging import lookup, materialize, observed, pin
+from rooftally.plans.storage import require_replaceable
 from rooftally.schemas import TEXT, schema
 
 SOURCE_FILE = "source_file"
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_DIALECT = {"encoding": "UTF-8", "escape": '"'}
 _BYTE_ORDER_MARK = "\ufeff"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _SPARE_FIELDS = 4
@@ -31,21 +32,32 @@ _SPLIT = ["_file", "_split"]
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer for this dialect, which keeps all white space."""
     return df.write.format("csv").options(
-        **_DIALECT, header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_DIALECT,
+        header=True,
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
 
 
 def write_csv(df: DataFrame, folder: str) -> int:
     """Write ``df`` in place of an earlier export and return its row count."""
+    require_replaceable(df.sparkSession, folder)
     counted, observation = observed(df)
     csv_writer(counted).mode("overwrite").save(folder)
     return observation.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType, multiline: bool = True) -> DataFrame:
-    """Read files whose headers name exactly the declared columns; other headers are an error."""
-    rows = _reader(spark, multiline).schema(declared).csv(path, header=True, enforceSchema=False)
-    return null_non_finite(null_markers(rows))
+def read_csv(
+    spark: SparkSession, path: str, declared: StructType, multiline: bool = True, keep_markers: bool = False
+) -> DataFrame:
+    """Read files whose headers name exactly the declared columns; other headers are an error.
+
+    With ``keep_markers`` only an empty field is null, which suits files of values that are already clean.
+    """
+    rows = null_non_finite(_reader(spark, multiline).schema(declared).csv(path, header=True, enforceSchema=False))
+    return rows if keep_markers else null_markers(rows)
 
 
 def read_csv_inferring_types(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftally.operators.dedup import keep_last
-from rooftally.plans.staging import local_frame
+from rooftally.plans.staging import local_frame, store
 from rooftally.plans.storage import is_complete, join_path, list_names
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -44,7 +44,7 @@ class KeyedTable:
         kind, rows = _CHANGES, rows.select(*self.schema.names)
         if len(earlier) >= self.snapshot_every:
             kind, rows = _SNAPSHOT, keep_last(self._scan(earlier).unionByName(rows), self.keys, self.version)
-        rows.write.mode("overwrite").parquet(join_path(self.path, f"{label}-{kind}"))
+        store(rows, join_path(self.path, f"{label}-{kind}"))
 
     def read(self) -> DataFrame:
         """The table as of the latest complete batch."""

@@ -20,9 +20,17 @@ from rooftally.functions.text import strip_to_null
 from rooftally.operators.dedup import keep_first
 from rooftally.plans.storage import join_path
 from rooftally.schemas import DATE, DOUBLE, LISTING_KEY, LISTINGS, LONG, ROW_NO, TEXT, schema
+from rooftally.session import session_settings
 from rooftally.sources.keyed_table import KeyedTable
 from rooftally.streaming.arrivals import Arrivals
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RunningAggregate(ABC):
     """An aggregate of all listings that have arrived, stored in ``<home>/table``."""
@@ -42,9 +50,11 @@ class RunningAggregate(ABC):
         """The aggregation, valid for a stream and for a table alike."""
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
-        """Start or resume the stream."""
+        """Start or resume the stream. Its state goes to RocksDB unless the session has chosen a store itself."""
         changes = self.aggregate(arrivals.read(self.spark, LISTINGS)).writeStream.outputMode("update")
-        return arrivals.start(changes.foreachBatch(self._table.upsert), self.home)
+        unchosen = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+        with session_settings(self.spark, unchosen):
+            return arrivals.start(changes.foreachBatch(self._table.upsert), self.home)
 
     def read(self) -> DataFrame:
         """The table as of the latest batch."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.stacking import union_all
+from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.staging import local_frame
 from rooftally.schemas import LONG, TEXT, schema
 from rooftally.warehouse.layout import FACTS, MAX_LENGTHS, OPTIONAL_COLUMNS, foreign_keys, primary_keys
@@ -29,7 +30,9 @@ def enforce(star: Star) -> dict[str, int]:
 
     Orphaned keys and overlong text are reported by :func:`violations` but do not stop a load.
     """
-    checks = union_all(_violations_within(star, table, lengths={}) for table in star.layout).collect()
+    spark = star.facts.sparkSession
+    per_table = run_for_each(spark, star.layout, lambda table: _violations_within(star, table, lengths={}).collect())
+    checks = [check for table in per_table.values() for check in table]
     broken = [f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count, _ in checks if count]
     if broken:
         raise ConstraintError("; ".join(broken))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftally.audit.log import AuditLog, Phase
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import observed
+from rooftally.plans.staging import observed, store
 from rooftally.plans.storage import absolute_path, is_complete, join_path
 from rooftally.warehouse.constraints import enforce
 from rooftally.warehouse.layout import FACTS, SEGMENT, SEGMENTED_LAYOUT, STANDING_LAYOUT, Layout, dimensions_of
@@ -108,7 +108,7 @@ class Warehouse:
         return [dimension.table for dimension in dimensions_of(self.layout)]
 
     def _replace(self, table: str, rows: DataFrame) -> None:
-        self._conform(rows, table).write.mode("overwrite").parquet(self.folder(table))
+        store(self._conform(rows, table), self.folder(table))
 
     def _conform(self, rows: DataFrame, table: str) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.layout[table]))

@@ -98,11 +98,17 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.violations(Star.from_data_dir(spark, data_dir)).replace(STORED_NAMES, subset="table_name")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fully refresh the catalog's warehouse from the stored star, and compare the row counts."""
+def warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "standing_warehouse"
+) -> DataFrame:
+    """Fully refresh a catalog database from the stored star, and compare the row counts.
+
+    For the rest of the session the tables also answer to their names without the database.
+    """
     with Workspace(spark, output_dir) as workspace:
-        warehouse = Warehouse(spark, workspace.path("warehouse"), STANDING_LAYOUT)
+        warehouse = Warehouse(spark, workspace.path("warehouse"), STANDING_LAYOUT, database)
         counts = warehouse.refresh(Star.from_data_dir(spark, data_dir), workspace.audit)
+    SqlExplorer(spark, warehouse.star()).offer(*STANDING_LAYOUT)
     rows = [(table, *numbers) for table, numbers in counts.items()]
     return local_frame(spark, rows, schema(table_name=TEXT, input_rows=LONG, loaded_rows=LONG))
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import calendar_attributes
 from rooftally.operators.segments import label_luxury, luxury_thresholds
 from rooftally.operators.stacking import union_all
+from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.storage import join_path
+from rooftally.sources.csv_files import read_csv, write_csv
 from rooftally.sources.tables import STORED_NAMES, load_table
 from rooftally.warehouse.layout import (
     CITY,
@@ -54,6 +56,20 @@ class Star:
         """A star stored as one Parquet table ``<folder>/<table>`` per table, as the batch job writes it."""
         return cls(layout, lambda table: spark.read.schema(layout[table]).parquet(join_path(folder, table)))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, layout: Layout = SEGMENTED_LAYOUT) -> Star:
+        """A star delivered as ``<folder>/<table>.csv``, each a file or a folder of files."""
+
+        def read(table: str) -> DataFrame:
+            return read_csv(spark, join_path(folder, f"{table}.csv"), layout[table], keep_markers=True)
+
+        return cls(layout, read)
+
+    def to_csv(self, folder: str) -> None:
+        """Export every table as ``<folder>/<table>.csv``, for tools that cannot read Parquet."""
+        spark = self.facts.sparkSession
+        run_for_each(spark, self.layout, lambda table: write_csv(self.table(table), join_path(folder, f"{table}.csv")))
+
     @property
     def facts(self) -> DataFrame:
         """The fact table."""

@@ -65,12 +65,12 @@ def test_the_batch_job_loads_delivered_files_once_however_often_it_runs(spark, o
 
 
 def test_both_runs_are_logged_as_complete_and_balanced(run, output, capsys):
-    assert run("runs", "--output", output) == 0
+    assert run("audit", "--output", output) == 0
 
     cells = [
         [cell.strip() for cell in line.split("|")] for line in capsys.readouterr().out.splitlines() if "true" in line
     ]
-    assert [(row[2], row[5], row[7]) for row in cells] == [("32", "2", "0")] * 2
+    assert [(row[3], row[6], row[8]) for row in cells] == [("32", "2", "0")] * 2
 
 
 def test_sql_prints_rows_or_fails_with_the_reason(run, output, capsys):
@@ -83,12 +83,31 @@ def test_sql_prints_rows_or_fails_with_the_reason(run, output, capsys):
 
 def test_a_report_takes_a_selection(run, output, capsys):
     selection = "--country", "Spain", "Netherlands", "--price", 0, 200_000
-    assert run("report", "export", "--warehouse", output / "warehouse", "--output", output, *selection) == 0
+    assert run("report", "selection", "--warehouse", output / "warehouse", "--output", output, *selection) == 0
 
     printed = capsys.readouterr().out
     assert "Ciudad Real" in printed and "Urk" not in printed and "Kent" not in printed
 
 
+def test_a_warehouse_survives_export_as_csv(spark, run, output, tmp_path, capsys):
+    assert run("export", "--warehouse", output / "warehouse", "--output", tmp_path) == 0
+    assert run("sql", "--warehouse", tmp_path, "SELECT max(city) FROM real_estate") == 0
+
+    assert "Urk" in capsys.readouterr().out
+    loaded, exported = Star.from_folder(spark, str(output / "warehouse")), Star.from_csv(spark, str(tmp_path))
+    assert rows_of(exported.wide_view()) == rows_of(loaded.wide_view())
+
+
+def test_a_later_register_file_overrides_an_earlier_one(run, tmp_path, capsys):
+    for batch, records in enumerate([["{A},111,,,,,,,,,A", "{B},222,,,,,,,,,A"], ["{B},333,,,,,,,,,C"]]):
+        (tmp_path / f"{batch}.csv").write_text("\n".join(["header", *records]))
+        capsys.readouterr()
+        assert run("merge", "--uk", tmp_path / f"{batch}.csv", "--batch", batch, "--output", tmp_path) == 0
+
+    printed = capsys.readouterr().out
+    assert "111" in printed and "333" in printed and "222" not in printed
+
+
 def test_quality_reads_csv_and_parquet_alike(run, output, capsys):
     assert run("quality", "--output", output, output / "raw" / "spain", output / "processed" / "listings") == 0
 

@@ -57,6 +57,12 @@ def test_whiskers_end_at_the_last_values_inside_the_fences(frame):
     ]
 
 
+def test_a_box_without_groups(frame, either_size):
+    df = frame(grouped({"a": [1, 2, 3, 4, 100]}), GROUPED)
+
+    assert rows_of(box_statistics(df, "x", [])) == [(5, 2, 3, 4, 1, 4, 1)]
+
+
 def test_density_stays_close_to_the_exact_curve(frame):
     rng = np.random.default_rng(2)
     groups = {

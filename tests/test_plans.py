@@ -14,8 +14,8 @@ from rooftally.operators.skew import lookup_salted
 from rooftally.plans import staging, storage
 from rooftally.plans.concurrency import run_together
 from rooftally.quality import queries as quality
+from rooftally.session import session_settings
 from rooftally.warehouse import queries as warehouse
-from tests.settings import session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -83,6 +83,7 @@ def test_only_a_measured_small_result_is_broadcast(spark, skewed, plan_of, monke
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         assert "BroadcastHashJoin" in joined_to(spark.range(staging.MAX_LOCAL_ROWS).toDF("key"))
         assert "Broadcast" not in joined_to(spark.range(staging.MAX_LOCAL_ROWS + 1).toDF("key"))
+        assert "Broadcast" not in joined_to(spark.range(2).selectExpr("id AS key", "repeat('x', 5000) AS overlong"))
         monkeypatch.setattr(staging, "MAX_LOCAL_BYTES", 1_000)
         assert "Broadcast" not in joined_to(spark.range(2).selectExpr("id AS key", "repeat('x', 1000) AS wide"))
 

@@ -34,12 +34,13 @@ def hard_groups():
     }
 
 
-def test_group_quantiles_equal_those_of_a_full_sort(frame, either_size):
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_group_quantiles_equal_those_of_a_full_sort(frame, either_size, many_groups):
     groups = {name: values.tolist() for name, values in hard_groups().items()}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, math.nan, -math.inf]]
     df = frame([*rows, ("no values", None)], "name string, value double").repartition(5)
 
-    found = {row.name: tuple(row[1:]) for row in group_quantiles(df, "value", ["name"], WANTED).collect()}
+    found = {row.name: tuple(row[1:]) for row in group_quantiles(df, "value", ["name"], WANTED, many_groups).collect()}
 
     assert found == {
         name: (len(values), *(sorted_quantile(values, probability) for probability in WANTED.values()))

@@ -10,6 +10,7 @@ from rooftally.audit import duckdb_sql as audit_sql
 from rooftally.audit import queries as audit
 from rooftally.etl import duckdb_sql as etl_sql
 from rooftally.etl import queries as etl
+from rooftally.plans.concurrency import run_for_each
 from rooftally.quality import duckdb_sql as quality_sql
 from rooftally.quality import queries as quality
 from rooftally.warehouse import duckdb_sql as warehouse_sql
@@ -97,6 +98,15 @@ EXPECTED = {
     audit.audit_run_summary: audit_sql.RUN_SUMMARIES,
 }
 
+# These register tables or views under fixed names, so two runs cannot share a session at the same time.
+USING_TABLE_NAMES = [
+    etl.etl_end_to_end,
+    warehouse.warehouse_load,
+    warehouse.sql_explorer,
+    warehouse.sql_country_segment,
+    warehouse.sql_city_summary,
+]
+
 SIZE_CHECKED = [
     etl.union_sources,
     etl.luxury_segment,
@@ -127,9 +137,15 @@ def _name(query) -> str:
 
 @pytest.mark.parametrize("query", EXPECTED, ids=_name)
 def test_on_generated_and_awkward_tables(spark, data_dir, awkward_dir, query):
-    for folder in (data_dir, awkward_dir):
+    def compare(folder):
         assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
 
+    if query in USING_TABLE_NAMES:
+        for folder in (data_dir, awkward_dir):
+            compare(folder)
+    else:
+        run_for_each(spark, (data_dir, awkward_dir), compare)
+
 
 @pytest.mark.parametrize("query", SIZE_CHECKED, ids=_name)
 def test_beyond_the_size_checks(spark, awkward_dir, nothing_is_small, query):

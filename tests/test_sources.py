@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rooftally.schemas import LISTINGS
+from rooftally.session import session_settings
 from rooftally.sources import csv_files, feeds
 from rooftally.sources.keyed_table import KeyedTable
 from tests.builders import listing, rows_of, sale
-from tests.settings import session_settings
 
 # Text made up to trip a CSV parser.
 HOSTILE_TEXT = [
@@ -51,6 +51,22 @@ def test_an_export_keeps_every_value_and_replaces_the_one_before(spark, frame, t
     assert [tuple(row) for row in found] == kept + [(None, n, None, None, None) for n in (100, 101)]
 
 
+def test_a_row_of_nulls_survives_an_export(spark, frame, tmp_path):
+    df = frame([(None, None)] * 2, "text string, x double")
+    csv_files.write_csv(df, str(tmp_path))
+
+    assert rows_of(csv_files.read_csv(spark, str(tmp_path), df.schema)) == [(None, None)] * 2
+
+
+def test_an_export_never_replaces_other_files(frame, tmp_path):
+    other = write_file(tmp_path / "accounts.csv", [["keep me"]])
+
+    for target in (str(tmp_path), other):
+        with pytest.raises(FileExistsError, match="accounts.csv"):
+            csv_files.write_csv(frame([(1,)], "n int"), target)
+    assert (tmp_path / "accounts.csv").read_text() == "keep me\n"
+
+
 def test_a_declared_schema_refuses_swapped_columns(spark, tmp_path):
     path = write_file(tmp_path / "swapped.csv", [["b", "a"], ["1", "2"]])
 
