@@ -58,11 +58,11 @@ def default_price_range(star: Star) -> tuple[int, int] | None:
     return (int(round(prices.low, 4)), int(round(prices.high, 4))) if prices.n_values else None
 
 
-def selected_facts(star: Star, selection: Selection = EVERYTHING, all_columns: bool = False) -> DataFrame:
-    """The labelled facts that match a selection, with their type or with ``all_columns`` of the wide view."""
+def selected_facts(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """The labelled facts that match a selection, with their city and type."""
     facts, price_range = run_together(
         star.facts.sparkSession,
-        lambda: star.wide_view(labelled=True) if all_columns else star.labelled(PROPERTY_TYPE),
+        lambda: star.labelled(PROPERTY_TYPE),
         lambda: selection.price_range or default_price_range(star),
     )
     choices = selection.countries, selection.cities, selection.property_types, selection.segments
@@ -132,6 +132,6 @@ def refresh_dashboard(star: Star, workspace: Workspace, selection: Selection = E
 
 def export_selection(star: Star, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Write the selected rows of the wide view as CSV and return the export as read back."""
-    rows = selected_facts(star, selection, all_columns=True)
+    rows = star.wide_view(selected_facts(star, selection))
     write_csv(rows, folder)
     return read_csv(rows.sparkSession, folder, rows.schema, keep_markers=True)

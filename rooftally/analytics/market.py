@@ -30,12 +30,10 @@ def daily_counts(star: Star) -> DataFrame:
 def luxury_position(star: Star, min_listings: int = MIN_CITY_LISTINGS) -> DataFrame:
     """Per sizeable city: its luxury share, its median luxury unit price, and that price's ranks."""
     facts = star.labelled()
-    luxury = F.col("luxury_label") == LUXURY
+    luxury = facts.where(F.col("luxury_label") == LUXURY)
     medians, counts = run_together(
         facts.sparkSession,
-        lambda: group_quantiles(
-            facts.where(luxury), "price_per_m2", _CITY, {"luxury_median_m2": 0.5}, many_groups=True
-        ),
+        lambda: group_quantiles(luxury, "price_per_m2", _CITY, {"luxury_median_m2": 0.5}, many_groups=True),
         lambda: pin(facts.groupBy(*_CITY).agg(F.count("*").alias(COUNT)).where(F.col(COUNT) >= min_listings)),
     )
     cities = lookup(counts, medians, _CITY, "inner").selectExpr(
@@ -46,10 +44,9 @@ def luxury_position(star: Star, min_listings: int = MIN_CITY_LISTINGS) -> DataFr
         "luxury_median_m2",
         "round(luxury_median_m2, 3) AS _level",
     )
-    ranked = rank_descending(cities, "_level", {"overall_rank": [], "country_rank": ["country"]})
-    return ranked.drop("_level").withColumns(
-        {name: F.col(name).cast("int") for name in ("overall_rank", "country_rank")}
-    )
+    rankings = {"overall_rank": [], "country_rank": ["country"]}
+    ranked = rank_descending(cities, "_level", rankings).drop("_level")
+    return ranked.withColumns({name: F.col(name).cast("int") for name in rankings})
 
 
 def luxury_growth(star: Star) -> DataFrame:
@@ -77,25 +74,18 @@ def adjust_to_latest_index(listings: DataFrame, price_index: DataFrame) -> DataF
     lookup and leaves the listings unshuffled.
     """
     in_time = Window.partitionBy("country").orderBy("_quarter")
-    known = _quarterly_index(price_index).withColumns(
-        {
-            "_from": F.expr("greatest(_quarter, 0)"),
-            "_to": F.least(F.coalesce(F.lead("_quarter").over(in_time) - 1, "_quarter"), F.lit(_LAST_CALENDAR_QUARTER)),
-        }
+    known = _quarterly_index(price_index)
+    valid_until = F.coalesce(F.lead("_quarter").over(in_time) - 1, "_quarter")
+    every_quarter = (
+        known.withColumn("_from", F.greatest("_quarter", F.lit(0)))
+        .withColumn("_to", F.least(valid_until, F.lit(_LAST_CALENDAR_QUARTER)))
+        .where("_from <= _to")
+        .selectExpr("country", "explode(sequence(_from, _to)) AS _quarter", "index_value")
     )
-    filled, latest = run_together(
-        listings.sparkSession,
-        lambda: pin(
-            known.where("_from <= _to").selectExpr(
-                "country", "explode(sequence(_from, _to)) AS _quarter", "index_value"
-            )
-        ),
-        lambda: pin(
-            known.groupBy("country").agg(
-                F.max("_quarter").alias("_last"), F.max_by("index_value", "_quarter").alias("_latest")
-            )
-        ),
+    last_quarter = known.groupBy("country").agg(
+        F.max("_quarter").alias("_last"), F.max_by("index_value", "_quarter").alias("_latest")
     )
+    filled, latest = run_together(listings.sparkSession, lambda: pin(every_quarter), lambda: pin(last_quarter))
     dated = listings.withColumn("_quarter", F.expr("4L * year(scraping_date) + quarter(scraping_date) - 1"))
     return (
         lookup(lookup(dated, filled, ["country", "_quarter"]), latest, ["country"])

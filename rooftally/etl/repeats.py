@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.hashing import fingerprint
@@ -14,7 +14,7 @@ from rooftally.functions.text import strip_to_null
 from rooftally.operators.components import connected_components
 from rooftally.operators.missing import null_non_finite
 from rooftally.operators.periods import value_periods
-from rooftally.operators.skew import HOT_KEY_ROWS, lookup_salted
+from rooftally.operators.skew import lookup_salted
 from rooftally.plans.staging import lookup, materialize, pin
 from rooftally.schemas import LISTING_KEY, ROW_NO
 
@@ -26,17 +26,15 @@ _ID = ["id_high", "id_low"]
 _DESCRIPTION = ["description_high", "description_low"]
 
 
-def price_history(listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def price_history(listings: DataFrame) -> DataFrame:
     """One row per period in which a listing kept its price, from its dated and priced sightings."""
     keyed = listings.withColumns({name: strip_to_null(F.col(name)) for name in LISTING_KEY})
     usable = keyed.dropna(subset=[*LISTING_KEY, "scraping_date"]).where(finite(F.col("price_eur")) > 0)
-    periods = value_periods(usable, LISTING_KEY, "price_eur", "scraping_date", ROW_NO, hot_rows)
+    periods = value_periods(usable, LISTING_KEY, "price_eur", "scraping_date", ROW_NO)
     return periods.withColumnRenamed("previous_value", "previous_price")
 
 
-def same_home_clusters(
-    listings: DataFrame, tolerance_pct: float = PRICE_TOLERANCE_PCT, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def same_home_clusters(listings: DataFrame, tolerance_pct: float = PRICE_TOLERANCE_PCT) -> DataFrame:
     """Give every row its ``cluster_id``, the lowest ``row_no`` it is connected to, and its ``cluster_size``.
 
     Rows are linked if they share source and id, or if they have the same description and prices within
@@ -45,40 +43,38 @@ def same_home_clusters(
     """
     if tolerance_pct <= 0:
         raise ValueError("the price tolerance must be positive")
-    rows = materialize(_fingerprinted(listings, tolerance_pct))
-    bands = materialize(_shared_price_bands(rows, tolerance_pct))
-    homes = materialize(
-        lookup_salted(_unmatchable_if_null(rows), bands, [*_DESCRIPTION, "band"], "band_size", ROW_NO, hot_rows)
-        .selectExpr(ROW_NO, *_ID, f"coalesce(home, {ROW_NO}) AS home", "coalesce(home_size, 1) AS home_size")
-    )
-    clusters = materialize(_homes_joined_by_ids(homes, hot_rows))
-    return lookup_salted(homes, clusters, ["home"], "uses", ROW_NO, hot_rows).selectExpr(
+    homes = materialize(_homes(materialize(_fingerprinted(listings, tolerance_pct)), tolerance_pct))
+    clusters = materialize(_homes_joined_by_ids(homes))
+    return lookup_salted(homes, clusters.drop("uses"), ["home"], clusters, ROW_NO).selectExpr(
         ROW_NO, "coalesce(cluster_id, home) AS cluster_id", "coalesce(cluster_size, home_size) AS cluster_size"
     )
 
 
 def _fingerprinted(listings: DataFrame, tolerance_pct: float) -> DataFrame:
     """Each row's id and description, null if incomplete, and a price band narrower than the tolerance."""
-    folded = null_non_finite(listings).withColumns(
-        {name: F.lower(strip_to_null(F.col(name))) for name in (*LISTING_KEY, *HOME_NAMES)}
-    )
 
-    def if_complete(columns: Sequence[str], names: Sequence[str], condition: str = "true") -> list[Column]:
-        complete = F.expr(" AND ".join([condition, *(f"{column} IS NOT NULL" for column in columns)]))
-        return [F.when(complete, half).alias(name) for half, name in zip(fingerprint(columns), names, strict=True)]
+    def complete(columns: Sequence[str]) -> str:
+        return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
-    return folded.select(
+    description = [*HOME_NAMES, *HOME_SIZES]
+    folded = {name: F.lower(strip_to_null(F.col(name))) for name in (*LISTING_KEY, *HOME_NAMES)}
+    return null_non_finite(listings.withColumns(folded)).select(
         ROW_NO,
-        *if_complete(LISTING_KEY, _ID),
-        *if_complete([*HOME_NAMES, *HOME_SIZES], _DESCRIPTION, "price_eur > 0"),
+        *fingerprint(LISTING_KEY, "id", complete(LISTING_KEY)),
+        *fingerprint(description, "description", f"{complete(description)} AND price_eur > 0"),
         "price_eur",
         F.floor(F.ln("price_eur") / (0.9 * math.log1p(tolerance_pct / 100))).alias("band"),
     )
 
 
-def _unmatchable_if_null(rows: DataFrame) -> DataFrame:
-    """Rows without a description match nothing, but would all be shuffled to one task to find that out."""
-    return rows.withColumn(_DESCRIPTION[0], F.coalesce(_DESCRIPTION[0], ROW_NO))
+def _homes(rows: DataFrame, tolerance_pct: float) -> DataFrame:
+    """Every row with its id, the lowest row of its home, and that home's size."""
+    bands = materialize(_shared_price_bands(rows, tolerance_pct))
+    # Rows without a description match nothing, but would all be shuffled to one task to find that out.
+    spread = rows.withColumn(_DESCRIPTION[0], F.coalesce(_DESCRIPTION[0], ROW_NO))
+    return lookup_salted(spread, bands.drop("uses"), [*_DESCRIPTION, "band"], bands, ROW_NO).selectExpr(
+        ROW_NO, *_ID, f"coalesce(home, {ROW_NO}) AS home", "coalesce(home_size, 1) AS home_size"
+    )
 
 
 def _shared_price_bands(rows: DataFrame, tolerance_pct: float) -> DataFrame:
@@ -92,7 +88,7 @@ def _shared_price_bands(rows: DataFrame, tolerance_pct: float) -> DataFrame:
         .groupBy(*_DESCRIPTION, "band")
         .agg(
             F.min(ROW_NO).alias("first_row"),
-            F.count("*").alias("band_size"),
+            F.count("*").alias("uses"),
             F.min("price_eur").alias("lowest"),
             F.max("price_eur").alias("highest"),
         )
@@ -103,25 +99,27 @@ def _shared_price_bands(rows: DataFrame, tolerance_pct: float) -> DataFrame:
     return (
         bands.withColumn("breaks", F.when(continues, 0).otherwise(1))
         .withColumn("chain", F.sum("breaks").over(upwards))
-        .withColumns({"home": F.min("first_row").over(chain), "home_size": F.sum("band_size").over(chain)})
+        .withColumns({"home": F.min("first_row").over(chain), "home_size": F.sum("uses").over(chain)})
         .where("home_size > 1")
-        .select(*_DESCRIPTION, "band", "band_size", "home", "home_size")
+        .select(*_DESCRIPTION, "band", "uses", "home", "home_size")
     )
 
 
-def _homes_joined_by_ids(homes: DataFrame, hot_rows: int) -> DataFrame:
-    """The cluster of every home that shares an id with another home."""
+def _homes_joined_by_ids(homes: DataFrame) -> DataFrame:
+    """The cluster of every home that shares an id with another home. Each id ties its homes to the lowest."""
     identified = homes.dropna(subset=_ID)
-    ids = identified.groupBy(*_ID).agg(F.min("home").alias("anchor"), F.max("home"), F.count("*").alias("id_size"))
-    bridges = materialize(ids.where("anchor < `max(home)`").select(*_ID, "anchor", "id_size"))
+    bridges = materialize(
+        identified.groupBy(*_ID)
+        .agg(F.min("home").alias("anchor"), F.max("home").alias("highest"), F.count("*").alias("uses"))
+        .where("anchor < highest")
+    )
     edges = materialize(
-        lookup_salted(identified, bridges, _ID, "id_size", ROW_NO, hot_rows)
+        lookup_salted(identified, bridges.select(*_ID, "anchor"), _ID, bridges, ROW_NO)
         .dropna(subset="anchor")
         .selectExpr("home AS a", "anchor AS b", "home_size")
         .distinct()
     )
-    sized = edges.selectExpr("a AS node", "home_size").distinct()
-    members = pin(lookup(sized, connected_components(edges), ["node"]))
+    members = pin(lookup(edges.selectExpr("a AS node", "home_size").distinct(), connected_components(edges), ["node"]))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("home_size").alias("cluster_size")
     )

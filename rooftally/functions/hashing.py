@@ -8,10 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fingerprint(columns: Sequence[str]) -> tuple[Column, Column]:
-    """128 bits, as two longs, that are equal for rows with equal values; null equals null.
+def fingerprint(columns: Sequence[str], name: str, condition: str = "true") -> list[Column]:
+    """128 bits, as ``<name>_high`` and ``<name>_low``, that are equal for equal values; null equals null.
 
-    Among a trillion different rows, the chance that any two share a fingerprint is about 10^-15.
+    Both are null where the SQL ``condition`` does not hold. Among a trillion different rows, the chance
+    that any two share a fingerprint is about 10^-15.
     """
     parts = [part for column in columns for part in (f"`{column}` IS NULL", f"`{column}`")]
-    return F.expr(f"xxhash64({', '.join(parts)})"), F.expr(f"xxhash64(1, {', '.join(reversed(parts))})")
+    inputs = {"high": parts, "low": ["1", *reversed(parts)]}
+    return [F.expr(f"if({condition}, xxhash64({', '.join(inputs[half])}), NULL) AS {name}_{half}") for half in inputs]

@@ -10,7 +10,6 @@ Both models have the same two parts, and each part costs one aggregation of the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -19,7 +18,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.operators.skew import lookup_growing
 from rooftally.plans.staging import lookup, materialize, pin
+from rooftally.warehouse.layout import FACT_KEY
 
 Family = Literal["gaussian", "binomial"]
 
@@ -45,18 +46,20 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class HomeModel:
-    """A fitted model: a linear score, and tables of offsets with the keys of their places."""
+    """A fitted model: a linear score and, once they are fitted too, the offsets of cities and neighborhoods."""
 
     family: Family
     linear_score: Column
-    offsets: Sequence[tuple[Sequence[str], DataFrame]] = ()
+    offsets: tuple[DataFrame, DataFrame] | None = None
 
-    def predict(self, homes: DataFrame) -> DataFrame:
+    def predict(self, facts: DataFrame) -> DataFrame:
         """Add ``prediction``: the expected label, which for a binomial model is a probability."""
-        scored = _with_features(homes).withColumn("prediction", self.linear_score).drop(*_NUMERIC_FEATURES)
-        for keys, table in self.offsets:
-            shifted = F.expr("prediction + coalesce(_offset, 0)")
-            scored = lookup(scored, table, keys).withColumn("prediction", shifted).drop("_offset")
+        scored = _with_features(facts).withColumn("prediction", self.linear_score).drop(*_NUMERIC_FEATURES)
+        if self.offsets:
+            cities, neighborhoods = self.offsets
+            placed = lookup(lookup_growing(scored, neighborhoods, _NEIGHBORHOOD, FACT_KEY), cities, _CITY)
+            shifted = F.expr("prediction + coalesce(_city_offset, 0) + coalesce(_local_offset, 0)")
+            scored = placed.withColumn("prediction", shifted).drop("_city_offset", "_local_offset")
         if self.family == "binomial":
             scored = scored.withColumn("prediction", F.expr("1 / (1 + exp(-prediction))"))
         return scored
@@ -73,10 +76,10 @@ def fit_home_model(homes: DataFrame, label: Column, family: Family) -> HomeModel
         .groupBy(*_NEIGHBORHOOD)
         .agg(F.expr("sum(label - prediction) AS residual"), F.expr(f"sum({information}) AS information"))
     )
-    cities = pin(places.groupBy(*_CITY).agg(_offset("sum(residual)", "sum(information)", family)))
-    unexplained = _offset("residual - information * _offset", "information", family)
+    cities = pin(places.groupBy(*_CITY).agg(_offset("sum(residual)", "sum(information)", family).alias("_city_offset")))
+    unexplained = _offset("residual - information * _city_offset", "information", family).alias("_local_offset")
     neighborhoods = materialize(lookup(places, cities, _CITY).select(*_NEIGHBORHOOD, unexplained))
-    return replace(shared, offsets=[(_CITY, cities), (_NEIGHBORHOOD, neighborhoods)])
+    return replace(shared, offsets=(cities, neighborhoods))
 
 
 def estimate_prices(facts: DataFrame, is_holdout: Column) -> DataFrame:
@@ -125,4 +128,4 @@ def _commonest_levels(examples: DataFrame) -> list[tuple[str, object]]:
 
 def _offset(residual: str, information: str, family: Family) -> Column:
     step = f"({residual}) / ({information} + {_SHRINKAGE[family]}D)"
-    return F.expr(f"round(least(greatest({step}, -{_MAX_OFFSET}D), {_MAX_OFFSET}D), {_DECIMALS}) AS _offset")
+    return F.expr(f"round(least(greatest({step}, -{_MAX_OFFSET}D), {_MAX_OFFSET}D), {_DECIMALS})")

@@ -31,10 +31,8 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str, **totals: Column)
 def _keep_one(
     df: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column], totals: dict[str, Column]
 ) -> DataFrame:
-    """Spark aggregates whole rows by sorting, and sorts fastest when the first key already tells rows apart."""
-    others = [column for column in df.columns if column not in keys]
+    row = pick(F.struct(*(column for column in df.columns if column not in keys)), order).alias("_row")
     aggregates = [total.alias(name) for name, total in totals.items()]
-    kept = df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(
-        pick(F.struct(*others), order).alias("_row"), *aggregates
-    )
+    # Spark aggregates whole rows by sorting, and sorts fastest when the first key already tells rows apart.
+    kept = df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(row, *aggregates)
     return kept.select(*(column if column in keys else f"_row.{column}" for column in df.columns), *totals)

@@ -13,26 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.operators.skew import HOT_KEY_ROWS
+from rooftally.operators import skew
 from rooftally.plans.staging import lookup, materialize, pin
 
 
-def value_periods(
-    df: DataFrame, keys: Sequence[str], value: str, time: str, tiebreak: str, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def value_periods(df: DataFrame, keys: Sequence[str], value: str, time: str, tiebreak: str) -> DataFrame:
     """One row per run of equal non-null ``value`` within a key, in the order of ``time`` and ``tiebreak``.
 
     Adds ``version`` (from 1), ``valid_from``, ``valid_to`` (the next period's start), ``sightings`` (the
-    period's rows) and ``previous_value``. A key with more than ``hot_rows`` rows is sliced.
+    period's rows) and ``previous_value``.
     """
     # A hash in front of the keys makes counting them narrower and sorting them faster.
     hashed = ["_hash", *keys]
     rows = df.select(F.xxhash64(*keys), *keys, value, time, tiebreak).toDF(*hashed, "_value", "valid_from", "_tiebreak")
-    crowded = pin(rows.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows))
+    crowded = pin(rows.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > skew.HOT_KEY_ROWS))
     if crowded.isEmpty():
         periods = _periods_within(rows, hashed)
     else:
-        slices = math.ceil(crowded.agg(F.sum("_rows")).first()[0] / hot_rows)
+        slices = math.ceil(crowded.agg(F.sum("_rows")).first()[0] / skew.HOT_KEY_ROWS)
         ordinary, hot = (lookup(rows, crowded, ["_hash"], how) for how in ("left_anti", "left_semi"))
         periods = _periods_within(ordinary, hashed).unionByName(_periods_in_slices(hot, hashed, slices))
     return periods.selectExpr(

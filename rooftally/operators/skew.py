@@ -1,4 +1,9 @@
-"""A lookup for rows whose keys are known to be very unevenly used."""
+"""Lookups in tables that are too large to broadcast, by rows of which very many share a key.
+
+Adaptive execution would split the hot key's partition, but then reads the matching partition of the table
+once per piece. Here the hot keys are answered first, from a small table of their own. Their rows need
+nothing from the main join, so they pass through it under a salt that spreads them over all tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.staging import broadcast_if_small, pin
+from rooftally.plans.staging import broadcast_if_small, has_few_rows, pin
 
 HOT_KEY_ROWS = 100_000
 
+# Beyond the hottest 10,000 keys, no key can hold more than a 10,000th of the rows.
+_MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+
 
-def lookup_salted(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, unique: str, hot_rows: int = HOT_KEY_ROWS
+def lookup_growing(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], unique: str, same_keys: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join a stored ``table`` that has one row per key and, in ``uses``, the number of rows with that key.
+    """Left-join a stored ``table`` that grows with the data, looking for hot keys only once it has grown.
+
+    A sample of the keys, from ``same_keys`` if that is cheaper than ``df``, tells which are hot. It decides
+    only how rows travel; every row gets the same answer either way.
+    """
+    if has_few_rows(table):
+        return df.join(table, list(keys), "left")
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    sample = (df if same_keys is None else same_keys).select(*keys).sample(fraction, seed=0)
+    uses = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("uses"))
+    return lookup_salted(df, table, keys, uses, unique)
+
+
+def lookup_salted(df: DataFrame, table: DataFrame, keys: Sequence[str], uses: DataFrame, unique: str) -> DataFrame:
+    """Left-join a stored ``table`` with one row per key, given a table of each key's ``uses`` in ``df``.
 
-    The few hot keys are answered first, from a table of their own. Their rows need nothing from the main
-    join, so they go through it under a salt made from their ``unique`` column, spread over all tasks. The
-    first key must be a long.
+    The salt is made from the rows' ``unique`` column and stands in for the first key, which must be a long.
     """
-    hot = pin(table.where(F.col(uses) > hot_rows))
+    hottest = uses.where(F.col("uses") > HOT_KEY_ROWS).orderBy(F.desc("uses")).limit(_MAX_HOT_KEYS)
+    hot = pin(table.join(hottest.select(*keys), list(keys), "left_semi"))
     if hot.isEmpty():
         return df.join(table, list(keys), "left")
 

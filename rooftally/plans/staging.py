@@ -38,19 +38,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_few_rows(stored: DataFrame) -> bool:
+    """Whether a stored table, whose rows are cheap to count, is within the row bound of a small result."""
+    return stored.count() <= MAX_LOCAL_ROWS
+
+
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of ``df``, or None if it has too many rows or bytes to be held in one place.
 
     Finding that out fetches a bounded amount: one row more than fits, and no overlong text.
     """
-    overlong = {name: f"octet_length(`{name}`) > {MAX_LOCAL_TEXT}" for name in columns_of_type(df.schema, StringType)}
-    guarded = df.selectExpr(
-        *(
-            f"if({overlong[name]}, '', `{name}`) AS `{name}`" if name in overlong else f"`{name}`"
-            for name in df.columns
-        ),
-        f"{' OR '.join(['false', *overlong.values()])} AS _overlong",
-    )
+    text = columns_of_type(df.schema, StringType)
+    overlong = " OR ".join(["false", *(f"octet_length(`{name}`) > {MAX_LOCAL_TEXT}" for name in text)])
+    blanked = {name: F.expr(f"if({overlong}, '', `{name}`)") for name in text}
+    guarded = df.withColumns({**blanked, "_overlong": F.expr(overlong)})
     rows = guarded.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if rows.num_rows > MAX_LOCAL_ROWS or rows.nbytes > MAX_LOCAL_BYTES or pc.any(rows["_overlong"]).as_py():
         return None

@@ -62,9 +62,11 @@ def column_sheet(df: DataFrame, counted_values: DataFrame, roles: Mapping[str, s
         labels = F.lit(name), F.lit(data_type), F.lit(roles.get(name)).cast("string")
         return F.struct(*labels, F.count("*"), F.count_if(F.isnull(name)), blanks)
 
-    lines = null_non_finite(df).agg(F.array(*(line(*column) for column in df.dtypes)).alias("lines"))
-    sheet = lines.select(F.inline("lines")).toDF(
-        "column_name", "data_type", "role", "n_rows", "null_count", "blank_count"
+    sheet = (
+        null_non_finite(df)
+        .agg(F.array(*(line(*column) for column in df.dtypes)).alias("lines"))
+        .select(F.inline("lines"))
+        .toDF("column_name", "data_type", "role", "n_rows", "null_count", "blank_count")
     )
     return sheet.join(counted_values.groupBy("column_name").count(), "column_name", "left").select(
         *sheet.drop("blank_count").columns,
@@ -76,11 +78,13 @@ def column_sheet(df: DataFrame, counted_values: DataFrame, roles: Mapping[str, s
 
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``n_rows`` and the rows beyond the first among equal rows and among equal keys."""
-    prints = null_non_finite(df).select(
-        *fingerprint(key), *fingerprint(df.columns)
-    ).toDF("key_1", "key_2", "row_1", "row_2")
-    distinct_rows = prints.groupBy(*prints.columns).agg(F.count("*").alias("copies"))
-    keys = distinct_rows.groupBy("key_1", "key_2").agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
+    prints = null_non_finite(df).select(*fingerprint(key, "key"), *fingerprint(df.columns, "row"))
+    keys = (
+        prints.groupBy(*prints.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("key_high", "key_low")
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
+    )
     return keys.selectExpr(
         "coalesce(sum(rows), 0) AS n_rows",
         "coalesce(sum(rows - variants), 0) AS exact_duplicates",
@@ -90,22 +94,13 @@ def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str], summaries: Mapping[str, Row] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    moments, summaries = run_together(
-        df.sparkSession,
-        null_non_finite(df).selectExpr(
-            *(f"array(avg({name}), stddev_samp({name})) AS {name}" for name in columns)
-        ).first,
-        lambda: summaries or column_quantiles(df, columns, FIVE_NUMBERS),
-    )
-    numbers = dict.fromkeys(("mean", "std", "min_value", "q1", "median", "q3", "max_value"), DOUBLE)
-    return local_frame(
-        df.sparkSession,
-        [
-            (name, summaries[name].n_values, *moments[name], *(summaries[name][each] for each in FIVE_NUMBERS))
-            for name in columns
-        ],
-        schema(column_name=TEXT, n_values=LONG, **numbers),
+    spreads = null_non_finite(df).agg(*(F.array(F.avg(name), F.stddev_samp(name)).alias(name) for name in columns))
+    moments, found = run_together(
+        df.sparkSession, spreads.first, lambda: summaries or column_quantiles(df, columns, FIVE_NUMBERS)
     )
+    lines = [(name, found[name].n_values, *moments[name], *found[name][1:]) for name in columns]
+    statistics = dict.fromkeys(("mean", "std", "min_value", "q1", "median", "q3", "max_value"), DOUBLE)
+    return local_frame(df.sparkSession, lines, schema(column_name=TEXT, n_values=LONG, **statistics))
 
 
 def outlier_report(df: DataFrame, columns: Sequence[str], summaries: Mapping[str, Row] | None = None) -> DataFrame:

@@ -33,8 +33,8 @@ def count_defects(df: DataFrame) -> Row:
         "blanks": [is_blank(F.col(name)) for name in columns_of_type(cells.schema, StringType)],
         "outliers": outlier_flags(cells, columns_of_type(cells.schema, NumericType)).values(),
     }
-    per_row = [sum((F.when(flag, 1).otherwise(0) for flag in flags), F.lit(0)) for flags in defects.values()]
-    rows = cells.select(*fingerprint(cells.columns), *per_row).toDF("row_1", "row_2", *defects)
+    per_row = [sum((F.when(flag, 1).otherwise(0) for flag in defects[name]), F.lit(0)).alias(name) for name in defects]
+    rows = cells.select(*fingerprint(cells.columns, "row"), *per_row)
     distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return distinct_rows.selectExpr(
         "coalesce(sum(copies), 0) AS n_rows",

@@ -71,10 +71,11 @@ def read_csv_inferring_types(spark: SparkSession, path: str, multiline: bool = T
     def narrowest_type(cell: Column) -> Column:
         whole = cell.try_cast("bigint").isNotNull()
         number = parse_number(cell).isNotNull() | cell.rlike(_INFINITY)
-        return F.max(F.when(whole, "bigint").when(number, "double").when(cell.isNotNull(), "string"))
+        widest = F.max(F.when(whole, 0).when(number, 1).when(cell.isNotNull(), 2))
+        return F.when(widest == 0, "bigint").when(widest == 2, "string").otherwise("double")
 
     types = text.agg(*(narrowest_type(F.col(name)) for name in text.columns)).first()
-    typed = text.select(*(F.col(name).cast(kind or "double") for name, kind in zip(text.columns, types, strict=True)))
+    typed = text.select(*(F.col(name).cast(kind) for name, kind in zip(text.columns, types, strict=True)))
     return null_non_finite(typed).toDF(*raw.columns)
 
 
@@ -153,6 +154,7 @@ def _header_positions(records: DataFrame, columns: Sequence[str], width: int) ->
     files = records.groupBy("_file").agg(F.min("_sequence").alias("_sequence"), F.expr("count(*) - 1 AS _records"))
     starts = pin(running_total(files, ["_file"], F.col("_records"), "_records_before"))
     names = F.transform("_fields", lambda name: F.translate(name, _BYTE_ORDER_MARK, ""))
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
     encoded_name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
     return pin(
         lookup(records, starts, ["_file", "_sequence"], "inner").select(
@@ -160,9 +162,7 @@ def _header_positions(records: DataFrame, columns: Sequence[str], width: int) ->
             "_records_before",
             F.col("_sequence").alias("_header_sequence"),
             F.url_decode(encoded_name).alias(SOURCE_FILE),
-            F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1).alias(
-                "_positions"
-            ),
+            positions.alias("_positions"),
             F.get("_fields", width - 1).isNotNull().alias("_truncated"),
         )
     )

@@ -68,7 +68,7 @@ class SqlExplorer:
     def _view(self, name: str, segmented: bool) -> DataFrame:
         star = self.star
         if name == WIDE_VIEW:
-            return star.wide_view(labelled=True)
+            return star.wide_view(star.labelled())
         if segmented and SEGMENT not in star.dimensions:
             if name == SEGMENT.table:
                 members = [(key, label) for label, key in _SEGMENT_KEYS.items()]

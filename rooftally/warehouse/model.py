@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from rooftally.audit.log import Phase
 from rooftally.operators.numbering import number_by_key
+from rooftally.operators.skew import lookup_growing
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import ROW_NO
 from rooftally.warehouse.dimensions import number_members, settle_dimensions, with_keys
-from rooftally.warehouse.layout import DIMENSIONS, FACT_KEY, FACTS, SEGMENTED_LAYOUT, Dimension, Layout
+from rooftally.warehouse.layout import (
+    CITY,
+    DIMENSIONS,
+    FACT_KEY,
+    FACTS,
+    NEIGHBORHOOD,
+    SEGMENTED_LAYOUT,
+    Dimension,
+    Layout,
+)
 from rooftally.warehouse.star import Star
 
 MODEL_AREA = "model"
@@ -35,12 +45,15 @@ def to_facts(
 ) -> DataFrame:
     """One fact per clean listing, numbered in input order.
 
-    The small dimensions are resolved first. By the time the rows are shuffled, to meet a large dimension
+    The small dimensions are resolved first. By the time the rows are shuffled, to meet their neighborhood
     or to be numbered, their text has been replaced by keys.
     """
     keyed = clean
-    for dimension in sorted(members, key=lambda each: each.grows):
-        keyed = with_keys(keyed, dimension, members[dimension])
+    for dimension in members:
+        if dimension != NEIGHBORHOOD:
+            keyed = with_keys(keyed, dimension, members[dimension])
+    places = with_keys(clean, CITY, members[CITY])
+    keyed = lookup_growing(keyed, members[NEIGHBORHOOD], [CITY.key, "neighborhood"], ROW_NO, same_keys=places)
     lineage = {
         "source_record_id": F.col("property_id"),
         "load_timestamp": F.lit(load_time.isoformat()).cast("timestamp_ntz"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import calendar_attributes
 from rooftally.operators.segments import label_luxury, luxury_thresholds
+from rooftally.operators.skew import lookup_growing
 from rooftally.operators.stacking import union_all
 from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.storage import join_path
@@ -18,8 +19,8 @@ from rooftally.sources.csv_files import read_csv, write_csv
 from rooftally.sources.tables import STORED_NAMES, load_table
 from rooftally.warehouse.layout import (
     CITY,
+    FACT_KEY,
     FACTS,
-    NEIGHBORHOOD,
     SEGMENT,
     SEGMENTED_LAYOUT,
     STANDING_LAYOUT,
@@ -87,12 +88,16 @@ class Star:
     def describe(self, rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
         """Add the dimensions' attributes to any rows that carry their keys, such as facts or fact totals.
 
-        No broadcast is forced: Spark broadcasts a dimension whose files are small enough and otherwise
-        shuffles, splitting hot keys adaptively. Neighborhoods are the likeliest to need that shuffle, so
-        they are joined first, while the rows are still narrow.
+        No broadcast is forced; Spark broadcasts a dimension whose files are small enough. One that grows
+        with the facts may need a shuffle, so it is joined first, while the rows are still narrow, and
+        with its hot members salted. Totals have one row per key and need no salt.
         """
-        for dimension in sorted(set(dimensions), key=lambda each: (each != NEIGHBORHOOD, each.table)):
-            rows = rows.join(self._attributes(dimension), self.join_keys(dimension), how)
+        for dimension in sorted(set(dimensions), key=lambda each: (not each.grows, each.table)):
+            members, keys = self._attributes(dimension), self.join_keys(dimension)
+            if dimension.grows and how == "left" and FACT_KEY in rows.columns:
+                rows = lookup_growing(rows, members, keys, FACT_KEY)
+            else:
+                rows = rows.join(members, keys, how)
         return rows
 
     def wide(self, *dimensions: Dimension) -> DataFrame:
@@ -115,9 +120,13 @@ class Star:
                 self._thresholds = luxury_thresholds(self.matched(CITY))
         return label_luxury(self.wide(CITY, *dimensions), self._thresholds).drop("luxury_segment")
 
-    def wide_view(self, labelled: bool = False) -> DataFrame:
-        """The facts' own columns followed by the attributes of all dimensions."""
-        joined = (self.labelled if labelled else self.wide)(*self.dimensions)
+    def wide_view(self, facts: DataFrame | None = None) -> DataFrame:
+        """The facts' own columns followed by the attributes of all dimensions.
+
+        Pass labelled or filtered ``facts`` to widen just those, by the dimensions that they still lack.
+        """
+        facts = self.facts if facts is None else facts
+        joined = self.describe(facts, *(each for each in self.dimensions if each.natural_key[0] not in facts.columns))
         declared = [name for table in (FACTS, *self.layout) for name in self.layout[table].names]
         return joined.select(*dict.fromkeys([*declared, *joined.columns]))
 

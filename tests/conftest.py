@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rooftally.operators import skew
 from rooftally.plans import staging
 from rooftally.plans.workspace import Workspace
 from rooftally.session import build_session
@@ -68,8 +69,9 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
 
 @pytest.fixture
 def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes every size check fail from three rows on, so that small tests take the paths meant for large data."""
+    """Makes three rows large and a key of eight rows hot, so that tests take the paths meant for large data."""
     monkeypatch.setattr(staging, "MAX_LOCAL_ROWS", 2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 7)
 
 
 @pytest.fixture(params=["small", "large"])

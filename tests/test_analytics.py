@@ -27,7 +27,7 @@ def trimmed_facts(data_dir):
 
 def test_a_selection_is_the_intersection_of_its_lists_and_its_inclusive_range(spark, awkward_dir):
     star = Star.from_data_dir(spark, awkward_dir)
-    wide = star.wide_view(labelled=True).toPandas()
+    wide = star.wide_view(star.labelled()).toPandas()
     lists = wide.query(
         "country == 'Spain' and city == 'Zed' and property_type in ('Villa', 'House') and luxury_label == 'Standard'"
     )

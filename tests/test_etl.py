@@ -130,8 +130,7 @@ def linked_by_all_pairs(rows):
             yield a, b
 
 
-@pytest.mark.parametrize("hot_rows", [3, 10_000])
-def test_home_clusters_equal_those_of_comparing_all_pairs(spark, frame, awkward_dir, hot_rows):
+def test_home_clusters_equal_those_of_comparing_all_pairs(spark, frame, awkward_dir, either_size):
     at_the_tolerance = [
         listing(10**6 + n, city="Edge", price_eur=price) for n, price in enumerate([100.0, 103.0, 106.1])
     ]
@@ -140,7 +139,7 @@ def test_home_clusters_equal_those_of_comparing_all_pairs(spark, frame, awkward_
     lowest = component_of([*linked_by_all_pairs(rows), *((row.row_no, row.row_no) for row in rows)])
     labels = list(lowest.values())
 
-    assert rows_of(same_home_clusters(listings, hot_rows=hot_rows)) == [
+    assert rows_of(same_home_clusters(listings)) == [
         (row_no, lowest[row_no], labels.count(lowest[row_no])) for row_no in sorted(lowest)
     ]
 

@@ -156,5 +156,5 @@ def test_pseudonyms_tell_look_alike_keys_apart_and_depend_on_the_secret(evaluate
 
 def test_fingerprints_see_where_a_null_is(evaluate):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b"), (None, None)]
-    prints = evaluate(lambda *_: F.array(*hashing.fingerprint(["c0", "c1"])), rows + rows)
+    prints = evaluate(lambda *_: F.array(*hashing.fingerprint(["c0", "c1"], "row")), rows + rows)
     assert len({half for both in prints for half in both}) == 2 * len(rows)

@@ -110,11 +110,11 @@ def test_a_sample_is_exact_uniform_and_independent_of_the_layout(spark):
     assert [len(drawn(3, size)) for size in (0, 39_999, 50_000)] == [0, 39_999, 40_000]
 
 
-def test_a_salted_lookup_equals_a_plain_one(frame):
+def test_a_salted_lookup_equals_a_plain_one(frame, nothing_is_small):
     df = frame([(n, key) for n, key in enumerate([1] * 40 + [2] * 30 + [3, 3, 4, None])], "n bigint, key bigint")
     table = frame([(1, "hot", 40), (2, None, 30), (3, "cold", 2)], "key bigint, value string, uses bigint")
 
-    salted = lookup_salted(df, table, ["key"], "uses", "n", hot_rows=10)
+    salted = lookup_salted(df, table, ["key"], table, "n")
 
     assert rows_of(salted) == rows_of(df.join(table, "key", "left"))
 
@@ -134,8 +134,7 @@ def test_components_of_chains_stars_and_loops(frame, either_size):
     ) == len(set(labels.values())) == len(set(expected.values()))
 
 
-@pytest.mark.parametrize("hot_rows", [7, 10_000])
-def test_periods_equal_a_run_length_encoding(frame, hot_rows):
+def test_periods_equal_a_run_length_encoding(frame, either_size):
     rng = random.Random(9)
     histories = {
         "restless": [float(rng.randrange(2)) for _ in range(60)],
@@ -156,5 +155,5 @@ def test_periods_equal_a_run_length_encoding(frame, hot_rows):
             until = runs[index + 1][1][0][2] if index + 1 < len(runs) else None
             expected.add((key, index + 1, price, run[0][2], until, len(run), runs[index - 1][0] if index else None))
 
-    found = rows_of(value_periods(df, ["key"], "price", "day", "n", hot_rows))
+    found = rows_of(value_periods(df, ["key"], "price", "day", "n"))
     assert set(found) == expected and len(found) == len(expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.analytics import queries as analytics
 from rooftally.etl import queries as etl
-from rooftally.operators.skew import lookup_salted
+from rooftally.operators import skew
 from rooftally.plans import staging, storage
 from rooftally.plans.concurrency import run_together
 from rooftally.quality import queries as quality
@@ -102,11 +102,11 @@ def test_a_hot_key_is_split_when_a_lookup_has_to_shuffle(spark, skewed, plan_of,
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
     with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_salted(
-            skewed, staging.materialize(skewed.groupBy("key").count()), ["key"], "count", "id", 1_000
-        )
+        joined = skew.lookup_growing(skewed, spark.range(60_000).selectExpr("id AS key", "-id AS value"), ["key"], "id")
+        assert joined.where("value = -key").count() == 60_000
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
 
     assert sum(sizes) == 60_000 and max(sizes) < 1.1 * 60_000 / 8

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from rooftally.analytics import duckdb_sql as analytics_sql
@@ -10,7 +14,6 @@ from rooftally.audit import duckdb_sql as audit_sql
 from rooftally.audit import queries as audit
 from rooftally.etl import duckdb_sql as etl_sql
 from rooftally.etl import queries as etl
-from rooftally.plans.concurrency import run_for_each
 from rooftally.quality import duckdb_sql as quality_sql
 from rooftally.quality import queries as quality
 from rooftally.warehouse import duckdb_sql as warehouse_sql
@@ -112,6 +115,7 @@ SIZE_CHECKED = [
     etl.luxury_segment,
     warehouse.dim_places_build,
     warehouse.dim_city_upsert,
+    warehouse.star_denormalize,
     analytics.facet_values,
     analytics.box_unit_price_by_city,
     analytics.city_luxury_position,
@@ -135,23 +139,29 @@ def _name(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=_name)
-def test_on_generated_and_awkward_tables(spark, data_dir, awkward_dir, query):
-    def compare(folder):
-        assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The finished comparisons of all selected queries. Small queries mostly wait, so several run at once."""
+    one_at_a_time = threading.Lock()
+
+    def compare(query, folder):
+        with one_at_a_time if query in USING_TABLE_NAMES else nullcontext():
+            assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
 
-    if query in USING_TABLE_NAMES:
-        for folder in (data_dir, awkward_dir):
-            compare(folder)
-    else:
-        run_for_each(spark, (data_dir, awkward_dir), compare)
+    def folders_for(query):
+        return [data_dir, awkward_dir, *([empty_dir] if query in WITH_STATISTICS else [])]
+
+    selected = [item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: [pool.submit(compare, query, folder) for folder in folders_for(query)] for query in selected}
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=_name)
+def test_on_generated_awkward_and_empty_tables(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("query", SIZE_CHECKED, ids=_name)
 def test_beyond_the_size_checks(spark, awkward_dir, nothing_is_small, query):
     assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
-
-
-@pytest.mark.parametrize("query", WITH_STATISTICS, ids=_name)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), EXPECTED[query], empty_dir)
