@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.analytics import cities, dashboard, figures, market, olap
@@ -17,9 +18,7 @@ from rooftally.catalog import named_queries
 from rooftally.etl.clean import CleaningRules, run_cleaning
 from rooftally.etl.job import StageFailed, run_etl
 from rooftally.etl.register import SalesRegister
-from rooftally.operators.sampling import sample_exactly
 from rooftally.operators.segments import luxury_thresholds
-from rooftally.plans.concurrency import run_together
 from rooftally.plans.storage import join_path, list_names
 from rooftally.plans.workspace import Workspace
 from rooftally.quality.profile import write_profile
@@ -53,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.run(build_session(options.master), options)
-    except CommandError as error:
+    except (CommandError, StageFailed, AnalysisException, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     result.show(options.rows, truncate=False)
@@ -62,19 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the batch job from the raw feeds to a loaded warehouse and its figure tables."""
-    spain, register, netherlands = run_together(
-        spark,
-        lambda: feeds.read_spanish_ads(spark, options.spain),
-        lambda: feeds.read_british_register(spark, options.uk, multiline=options.uk_multiline),
-        lambda: feeds.read_dutch_ads(spark, options.netherlands),
-    )
-    if options.uk_sample is not None:
-        register = sample_exactly(register, options.uk_sample, ROW_NO)
-    raw = feeds.RawFeeds(spain, register, netherlands, feeds.read_price_index(spark, options.price_index))
-    try:
-        return run_etl(raw, _workspace(spark, options), rules=_rules(), resume=options.resume).row_counts()
-    except StageFailed as failure:
-        raise CommandError(f"{failure}: {failure.__cause__}") from failure
+    raw = feeds.RawFeeds(options.spain, options.uk, options.netherlands, options.price_index, options.uk_sample)
+    return run_etl(raw, _workspace(spark, options), rules=_rules(), resume=options.resume).row_counts()
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -89,7 +77,7 @@ def _append(spark: SparkSession, options: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply a batch of the register's add, change and delete records to the table of current sales."""
     register = SalesRegister(spark, join_path(options.output, "sales"))
-    register.merge(feeds.read_british_register(spark, options.uk, multiline=options.uk_multiline), options.batch)
+    register.merge(feeds.read_british_register(spark, options.uk), options.batch)
     return register.current()
 
 
@@ -213,8 +201,6 @@ def _parser() -> ArgumentParser:
     etl.add_argument("--uk-sample", type=int, metavar="N", help="use a repeatable sample of the register")
     merge = command(_merge, "--uk", "--output")
     merge.add_argument("--batch", type=int, required=True, metavar="N", help="rising number of this batch")
-    for sub in (etl, merge):
-        sub.add_argument("--uk-multiline", action="store_true", help="register values may hold line breaks")
 
     command(_append, "--listings", "--warehouse", "--output").add_argument("--delivery", required=True, metavar="NAME")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.audit.log import Phase
@@ -30,6 +30,7 @@ from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LISTINGS, PRICE_INDEX, ROW_NO
 from rooftally.sources.csv_files import read_csv, write_csv
+from rooftally.sources.feeds import RawFeeds, read_british_register, read_dutch_ads, read_spanish_ads
 
 SPANISH_NUMBERS = ("price", "m2_real", "room_num", "bath_num", "floor")
 SPANISH_DATES = ("obtention_date",)
@@ -101,14 +102,14 @@ def normalize_netherlands(ads: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def normalize_feeds(spain: DataFrame, uk: DataFrame, netherlands: DataFrame, run_date: date) -> dict[str, DataFrame]:
-    """The listings of all three feeds by name, in the order in which they are stacked."""
+def normalize_feeds(spark: SparkSession, feeds: RawFeeds, run_date: date) -> dict[str, DataFrame]:
+    """Read all three feeds and return their listings by name, in the order in which they are stacked."""
     normalizers = {
-        "spain": lambda: normalize_spain(spain, run_date),
-        "uk": lambda: normalize_uk(uk, run_date),
-        "netherlands": lambda: normalize_netherlands(netherlands, run_date),
+        "spain": lambda: normalize_spain(read_spanish_ads(spark, feeds.spain), run_date),
+        "uk": lambda: normalize_uk(read_british_register(spark, feeds.uk, feeds.uk_sample), run_date),
+        "netherlands": lambda: normalize_netherlands(read_dutch_ads(spark, feeds.netherlands), run_date),
     }
-    return run_for_each(spain.sparkSession, normalizers, lambda name: normalizers[name]())
+    return run_for_each(spark, normalizers, lambda name: normalizers[name]())
 
 
 def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from rooftally.etl import clean, extract
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.storage import read_note, write_note
 from rooftally.plans.workspace import Workspace
-from rooftally.sources.feeds import RawFeeds
+from rooftally.sources.feeds import RawFeeds, read_price_index
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.model import build_star, stored_star
 from rooftally.warehouse.star import Star
@@ -23,8 +23,8 @@ from rooftally.warehouse.star import Star
 class StageFailed(RuntimeError):
     """A stage of the batch job failed; the original error is the cause."""
 
-    def __init__(self, stage: str) -> None:
-        super().__init__(f"the {stage} stage failed")
+    def __init__(self, stage: str, error: Exception) -> None:
+        super().__init__(f"the {stage} stage failed: {error}")
         self.stage = stage
 
 
@@ -58,7 +58,7 @@ def run_etl(
             stages[name]()
         except Exception as error:
             workspace.audit.record(Phase.FAILED, name, None, None, f"{type(error).__name__}: {error}")
-            raise StageFailed(name) from error
+            raise StageFailed(name, error) from error
         finally:
             workspace.audit.flush()
     write_note(workspace.spark, progress, f"{workspace.run_date} finished")
@@ -79,17 +79,14 @@ class _Stages:
 
     @cached_property
     def extracts(self) -> dict[str, DataFrame]:
-        feeds = self.feeds
-        return extract.normalize_feeds(feeds.spain, feeds.united_kingdom, feeds.netherlands, self.workspace.run_date)
+        return extract.normalize_feeds(self.workspace.spark, self.feeds, self.workspace.run_date)
 
     def extract(self) -> None:
+        workspace, spark = self.workspace, self.workspace.spark
         run_together(
-            self.workspace.spark,
-            *(
-                partial(extract.save_extract, listings, name, self.workspace)
-                for name, listings in self.extracts.items()
-            ),
-            partial(extract.save_raw_price_index, self.feeds.price_index, self.workspace),
+            spark,
+            *(partial(extract.save_extract, listings, name, workspace) for name, listings in self.extracts.items()),
+            lambda: extract.save_raw_price_index(read_price_index(spark, self.feeds.price_index), workspace),
         )
 
     def clean(self) -> None:

@@ -67,9 +67,9 @@ def union_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Stack the listings of the three feeds under one gap-free position."""
-    feeds = [load_table(spark, data_dir, table) for table in ("es_houses", "uk_transfers", "nl_houses")]
+    extracts = extract.normalize_feeds(spark, RawFeeds.in_data_dir(data_dir), run_date)
     with Workspace(spark, output_dir, run_date) as workspace:
-        return extract.number_extracts(list(extract.normalize_feeds(*feeds, run_date).values()), workspace)
+        return extract.number_extracts(list(extracts.values()), workspace)
 
 
 def classify_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def etl_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Run the batch job from the raw feeds and return the loaded facts with their dimension values."""
-    star = run_etl(RawFeeds.from_data_dir(spark, data_dir), Workspace(spark, output_dir, run_date))
+    star = run_etl(RawFeeds.in_data_dir(data_dir), Workspace(spark, output_dir, run_date))
     return star.wide(*star.dimensions).select(
         FACT_KEY, "source_record_id", *CATEGORY_COLUMNS, "scraping_date", "luxury_label", *MEASURES, THRESHOLD
     )

@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV with doubled quotes, in which missing markers such as 'N/A' mean null.
 
-``multiline`` says whether quoted values may hold line breaks. Spark cannot split such a file between
-tasks, so turn it off for a very large file that is known to have one record per line.
+Quoted values may hold line breaks, but Spark cannot split a file that has them between tasks. An export
+comes as many files anyway. A delivery may be one huge file, so the scans first check whether it has any.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _SPARE_FIELDS = 4
 _SPLIT = ["_file", "_split"]
+_RECORD_NUMBER = "_records_before + _sequence - _first_record + 1"
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
@@ -49,23 +50,21 @@ def write_csv(df: DataFrame, folder: str) -> int:
     return observation.get["rows"]
 
 
-def read_csv(
-    spark: SparkSession, path: str, declared: StructType, multiline: bool = True, keep_markers: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: StructType, keep_markers: bool = False) -> DataFrame:
     """Read files whose headers name exactly the declared columns; other headers are an error.
 
     With ``keep_markers`` only an empty field is null, which suits files of values that are already clean.
     """
-    rows = null_non_finite(_reader(spark, multiline).schema(declared).csv(path, header=True, enforceSchema=False))
+    rows = null_non_finite(_reader(spark).schema(declared).csv(path, header=True, enforceSchema=False))
     return rows if keep_markers else null_markers(rows)
 
 
-def read_csv_inferring_types(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_inferring_types(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown layout. A column is numeric if all its values are, missing markers aside.
 
     Spark's own inference knows a single null marker, so one 'N/A' would make a column of prices text.
     """
-    raw = _reader(spark, multiline).csv(path, header=True, enforceSchema=False)
+    raw = _reader(spark).csv(path, header=True, enforceSchema=False)
     text = null_markers(raw.toDF(*(f"_{index}" for index in range(len(raw.columns)))))
 
     def narrowest_type(cell: Column) -> Column:
@@ -79,17 +78,16 @@ def read_csv_inferring_types(spark: SparkSession, path: str, multiline: bool = T
     return null_non_finite(typed).toDF(*raw.columns)
 
 
-def scan_by_position(
-    spark: SparkSession, path: str, declared: StructType, multiline: bool = True, number_as: str | None = None
-) -> DataFrame:
+def scan_by_position(spark: SparkSession, path: str, declared: StructType, number_as: str | None = None) -> DataFrame:
     """Skip each file's header and name the columns by position.
 
     ``number_as`` adds a column that numbers the records from 1, taking the files in order of their paths.
     """
-    records = _reader(spark, multiline).schema(declared).csv(path, header=True, enforceSchema=True)
+    records = _splitting_reader(spark, path).schema(declared).csv(path, header=True, enforceSchema=True)
     if number_as:
-        numbered = _with_record_numbers(_stored_with_origin(records))
-        records = numbered.select(F.col("_record").alias(number_as), *declared.names)
+        stored = _stored_with_origin(records)
+        numbered = lookup(stored, _splits(stored, header_lines=0), _SPLIT)
+        records = numbered.select(F.expr(_RECORD_NUMBER).alias(number_as), *declared.names)
     return null_markers(records)
 
 
@@ -102,26 +100,33 @@ def scan_by_header(
     the fields are read by position, header line included, and every record is joined to the positions
     found in its own file's header. ``number_as`` is as in :func:`scan_by_position`.
     """
-    reader = _reader(spark, multiline=True).option("pathGlobFilter", file_pattern)
-    some_header = reader.text(path).first()
-    width = max(some_header.value.count(",") + 1 if some_header else 0, len(columns)) + _SPARE_FIELDS
+    reader = _splitting_reader(spark, path, file_pattern)
+    some_line = reader.text(path).first()
+    width = max(some_line.value.count(",") + 1 if some_line else 0, len(columns)) + _SPARE_FIELDS
     while True:
         records = _stored_with_origin(_positional_fields(reader, path, width))
-        headers = _header_positions(records, columns, width)
+        splits = _splits(records, header_lines=1)
+        headers = _header_positions(records, splits, columns, width)
         if headers.where("_truncated").isEmpty():
             break
         width *= 2
 
-    rows = lookup(records, headers, ["_file"]).where("_sequence > _header_sequence")
+    rows = lookup(lookup(records, splits, _SPLIT).where("_sequence >= _first_record"), headers, ["_file"])
     values = [
         marker_to_null(F.expr(f"get(_fields, _positions[{index}])")).alias(name) for index, name in enumerate(columns)
     ]
-    number = [F.expr("_records_before + _sequence - _header_sequence").alias(number_as)] if number_as else []
-    return rows.select(*number, SOURCE_FILE, *values)
+    return rows.select(*([F.expr(_RECORD_NUMBER).alias(number_as)] if number_as else []), SOURCE_FILE, *values)
+
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
+
+def _splitting_reader(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrameReader:
+    """A reader that splits files by line, unless a line with an unpaired quote shows that a value goes on."""
+    reader = _reader(spark).option("pathGlobFilter", file_pattern)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return reader.option("multiLine", not reader.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty())
 
 
 def _positional_fields(reader: DataFrameReader, path: str, width: int) -> DataFrame:
@@ -143,24 +148,25 @@ def _stored_with_origin(records: DataFrame) -> DataFrame:
     return materialize(records.selectExpr("*", *origin, "monotonically_increasing_id() AS _sequence"))
 
 
-def _with_record_numbers(records: DataFrame) -> DataFrame:
-    splits = records.groupBy(*_SPLIT).agg(F.min("_sequence").alias("_first"), F.count("*").alias("_records"))
-    starts = pin(running_total(splits, _SPLIT, F.col("_records"), "_records_before"))
-    return lookup(records, starts, _SPLIT).withColumn("_record", F.expr("_records_before + _sequence - _first + 1"))
+def _splits(records: DataFrame, header_lines: int) -> DataFrame:
+    """Per split: the sequence number of its first record after any header, and the records before it."""
+    skipped = f"if(_split = 0, {header_lines}, 0)"
+    splits = records.groupBy(*_SPLIT).agg(
+        F.expr(f"min(_sequence) + {skipped} AS _first_record"), F.expr(f"count(*) - {skipped} AS _records")
+    )
+    return pin(running_total(splits, _SPLIT, F.col("_records"), "_records_before"))
 
 
-def _header_positions(records: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """Per file: its name, where its header puts the columns (-1 if nowhere) and the records before it."""
-    files = records.groupBy("_file").agg(F.min("_sequence").alias("_sequence"), F.expr("count(*) - 1 AS _records"))
-    starts = pin(running_total(files, ["_file"], F.col("_records"), "_records_before"))
+def _header_positions(records: DataFrame, splits: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    """Per file: its name, where its header puts the columns (-1 if nowhere), and whether it may have more."""
     names = F.transform("_fields", lambda name: F.translate(name, _BYTE_ORDER_MARK, ""))
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
     encoded_name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
     return pin(
-        lookup(records, starts, ["_file", "_sequence"], "inner").select(
+        lookup(records, splits, _SPLIT)
+        .where("_split = 0 AND _sequence < _first_record")
+        .select(
             "_file",
-            "_records_before",
-            F.col("_sequence").alias("_header_sequence"),
             F.url_decode(encoded_name).alias(SOURCE_FILE),
             positions.alias("_positions"),
             F.get("_fields", width - 1).isNotNull().alias("_truncated"),

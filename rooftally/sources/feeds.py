@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rooftally.functions.dates import parse_date
 from rooftally.functions.listings import province_of
 from rooftally.functions.numbers import parse_number
+from rooftally.operators.sampling import sample_exactly
 from rooftally.schemas import BRITISH_REGISTER, DUTCH_ADS, LISTINGS, NUMERIC_COLUMNS, PRICE_INDEX, ROW_NO, SPANISH_ADS
 from rooftally.sources.csv_files import (
     SOURCE_FILE,
@@ -23,7 +23,7 @@ from rooftally.sources.csv_files import (
     scan_by_header,
     scan_by_position,
 )
-from rooftally.sources.tables import load_table
+from rooftally.sources.tables import table_path
 
 PROVINCE_FILES = "houses_*.csv"
 
@@ -41,18 +41,21 @@ DUTCH_HEADERS = {
 
 @dataclass(frozen=True)
 class RawFeeds:
-    """Everything that one run of the batch job takes in."""
+    """The paths of everything that one run of the batch job takes in.
 
-    spain: DataFrame
-    united_kingdom: DataFrame
-    netherlands: DataFrame
-    price_index: DataFrame
+    The whole register is used unless ``uk_sample`` asks for a repeatable sample of that many records.
+    """
+
+    spain: str
+    uk: str
+    netherlands: str
+    price_index: str
+    uk_sample: int | None = None
 
     @classmethod
-    def from_data_dir(cls, spark: SparkSession, data_dir: str) -> RawFeeds:
+    def in_data_dir(cls, data_dir: str) -> RawFeeds:
         """The feeds as Parquet tables in one folder."""
-        tables = ("es_houses", "uk_transfers", "nl_houses", "price_index")
-        return cls(*(load_table(spark, data_dir, table) for table in tables))
+        return cls(*(table_path(data_dir, name) for name in ("es_houses", "uk_transfers", "nl_houses", "price_index")))
 
 
 def scan_province_files(spark: SparkSession, folder: str, stored_row_no: bool = False) -> DataFrame:
@@ -77,11 +80,13 @@ def read_spanish_ads(spark: SparkSession, path: str) -> DataFrame:
     return scan_province_files(spark, path).drop("province")
 
 
-def read_british_register(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Register records from a table or from CSV whose eleven columns are known by position only."""
+def read_british_register(spark: SparkSession, path: str, sample: int | None = None) -> DataFrame:
+    """Register records, or a ``sample`` of them, from a table or from CSV whose columns are known by position."""
     if _is_table(spark, path):
-        return spark.read.schema(BRITISH_REGISTER).parquet(path)
-    return scan_by_position(spark, path, StructType(BRITISH_REGISTER.fields[1:]), multiline, number_as=ROW_NO)
+        records = spark.read.schema(BRITISH_REGISTER).parquet(path)
+    else:
+        records = scan_by_position(spark, path, BRITISH_REGISTER[1:], number_as=ROW_NO)
+    return records if sample is None else sample_exactly(records, sample, ROW_NO)
 
 
 def read_dutch_ads(spark: SparkSession, path: str) -> DataFrame:

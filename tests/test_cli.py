@@ -64,6 +64,15 @@ def test_the_batch_job_loads_delivered_files_once_however_often_it_runs(spark, o
     assert rows_of(wide.select("load_timestamp").distinct()) == [(datetime(2025, 3, 1),)]
 
 
+def test_a_missing_feed_fails_the_first_stage(run, tmp_path, capsys):
+    nowhere = [
+        part for feed in ("--spain", "--uk", "--netherlands", "--price-index") for part in (feed, tmp_path / "no")
+    ]
+
+    assert run("etl", *nowhere, "--output", tmp_path) == 1
+    assert "the extract stage failed: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
 def test_both_runs_are_logged_as_complete_and_balanced(run, output, capsys):
     assert run("audit", "--output", output) == 0
 

@@ -152,7 +152,7 @@ class WarehouseWithoutRoomForFacts(Warehouse):
 
 
 def test_a_failed_load_stops_the_job_and_a_resumed_run_completes_it(spark, awkward_dir, workspace):
-    feeds = RawFeeds.from_data_dir(spark, awkward_dir)
+    feeds = RawFeeds.in_data_dir(awkward_dir)
     broken = WarehouseWithoutRoomForFacts(spark, workspace.path("warehouse"))
 
     with pytest.raises(StageFailed) as failure:

@@ -110,14 +110,20 @@ def test_province_files_are_aligned_by_header_and_numbered_in_file_order(spark,
     ]
 
 
-def test_register_records_keep_their_order_when_files_are_split(spark, tmp_path, either_size):
+@pytest.mark.parametrize("text", ['one "line", only', "two\nlines"])
+def test_records_keep_their_order_however_files_are_split(spark, tmp_path, text):
+    dutch_header = list(feeds.DUTCH_HEADERS)[::-1]
     for name, numbers in (("b.csv", range(301, 401)), ("a.csv", range(1, 301))):
-        write_file(tmp_path / name, [["any"] * 11, *(sale(n, f"id,{n}")[1:] for n in numbers)])
+        write_file(tmp_path / "uk" / name, [["any"] * 11, *(sale(n, f"{text} {n}")[1:] for n in numbers)])
+        write_file(tmp_path / "nl" / name, [dutch_header, *([*"123456", f"{text} {n}"] for n in numbers)])
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
-        register = feeds.read_british_register(spark, str(tmp_path), multiline=False)
+        register = feeds.read_british_register(spark, str(tmp_path / "uk"))
+        ads = feeds.read_dutch_ads(spark, str(tmp_path / "nl"))
 
-    assert rows_of(register) == [sale(n, f"id,{n}") for n in range(1, 401)]
+    assert rows_of(register) == [sale(n, f"{text} {n}") for n in range(1, 401)]
+    assert rows_of(ads) == [(n, f"{text} {n}", *"654321") for n in range(1, 401)]
+    assert "\n" in text or len(ads.inputFiles()) > 2
 
 
 def test_listings_from_csv_are_renumbered_only_if_their_numbers_clash(spark, frame, tmp_path):
