@@ -80,9 +80,8 @@ def facet_values(star: Star, countries: Sequence[str] | None = None) -> DataFram
     values = offered.unpivot([], list(FACETS), "facet", "value").dropna().distinct()
     ends = zip(("price_min", "price_max"), map(str, price_range or ()), strict=False)
     choices = values.unionByName(local_frame(spark, ends, schema(facet=TEXT, value=TEXT)))
-    return number_sorted(
-        choices, ["value"], "position", ["facet"]
-    ).withColumn("position", F.col("position").cast("int"))
+    numbered = number_sorted(choices, ["value"], "position", ["facet"])
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def headline_figures(totals: DataFrame) -> DataFrame:

@@ -98,25 +98,31 @@ def write_figure_tables(star: Star, workspace: Workspace) -> dict[str, DataFrame
     """
     labelled, kept = _labelled_with_trim(star)
     facts, segmented = star.wide(CITY).where(kept), labelled.where(kept)
-    keys = "country", "city", "property_type", "luxury_label", kept.alias("kept")
-    totals = pin(total_by(star.describe(labelled, PROPERTY_TYPE), *keys))
-    kept_totals = totals.where("kept")
-    return workspace.store_all(
-        "figures",
-        {
-            "box_price_by_bedrooms": lambda: bedroom_price_boxes(facts),
-            "box_unit_price_by_segment": lambda: unit_price_boxes(segmented),
-            "price_density": lambda: price_density(facts),
-            "price_histogram": lambda: price_histogram(facts),
-            "correlation_matrix": lambda: correlations(segmented),
-            "scatter_sample": lambda: scatter_points(segmented),
-            "null_mask": lambda: null_mask(sample_exactly(star.facts, SAMPLE_POINTS, FACT_KEY), FACT_KEY),
-            "country_price": lambda: country_prices(kept_totals),
-            "top_cities": lambda: top_cities(kept_totals),
-            "top_types": lambda: type_counts(kept_totals, TOP_TYPES),
+    distributions = {
+        "box_price_by_bedrooms": lambda: bedroom_price_boxes(facts),
+        "box_unit_price_by_segment": lambda: unit_price_boxes(segmented),
+        "price_density": lambda: price_density(facts),
+        "price_histogram": lambda: price_histogram(facts),
+        "correlation_matrix": lambda: correlations(segmented),
+        "scatter_sample": lambda: scatter_points(segmented),
+        "null_mask": lambda: null_mask(sample_exactly(star.facts, SAMPLE_POINTS, FACT_KEY), FACT_KEY),
+    }
+
+    def store_bar_charts() -> dict[str, DataFrame]:
+        keys = "country", "city", "property_type", "luxury_label", kept.alias("kept")
+        totals = pin(total_by(star.describe(labelled, PROPERTY_TYPE), *keys))
+        charts = {
+            "country_price": lambda: country_prices(totals.where("kept")),
+            "top_cities": lambda: top_cities(totals.where("kept")),
+            "top_types": lambda: type_counts(totals.where("kept"), TOP_TYPES),
             "segments": lambda: segment_counts(totals),
-        },
+        }
+        return workspace.store_all("figures", charts)
+
+    bars, others = run_together(
+        workspace.spark, store_bar_charts, lambda: workspace.store_all("figures", distributions)
     )
+    return bars | others
 
 
 def stack_bars(charts: Mapping[str, DataFrame], chart_column: str, group: str) -> DataFrame:

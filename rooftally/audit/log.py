@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from rooftally.plans.staging import local_frame
+from rooftally.plans.staging import append, local_frame
 from rooftally.plans.storage import exists, join_path
 from rooftally.schemas import INT, LONG, TEXT, schema
 
@@ -88,7 +88,7 @@ class AuditLog:
         with self._lock:
             if pending := self._entries[self._flushed :]:
                 folder = join_path(self.path, f"{self.run_id}-{self._flushed + 1:03d}")
-                local_frame(self.spark, pending, AUDIT_ENTRIES).coalesce(1).write.mode("append").parquet(folder)
+                append(local_frame(self.spark, pending, AUDIT_ENTRIES).coalesce(1), folder)
                 self._flushed = len(self._entries)
 
     def read(self) -> DataFrame:

@@ -30,10 +30,21 @@ from rooftally.sources.csv_files import write_csv
 from rooftally.streaming.aggregates import DailyCounts, UniqueListings
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.ingest import LuxuryAlerts, RegisterIngest
+from rooftally.warehouse.constraints import ConstraintError
 from rooftally.warehouse.deliveries import append_delivery
 from rooftally.warehouse.explorer import SqlExplorer
-from rooftally.warehouse.layout import CITY, FACTS, SEGMENT, SEGMENTED_LAYOUT, STANDING_LAYOUT
-from rooftally.warehouse.loading import Warehouse
+from rooftally.warehouse.layout import (
+    CITY,
+    FACTS,
+    PROPERTY_TYPE,
+    SEGMENT,
+    SEGMENTED_LAYOUT,
+    SOURCE,
+    STANDING_LAYOUT,
+    Layout,
+)
+from rooftally.warehouse.loading import DEFAULT_DATABASE, LoadError, Warehouse
+from rooftally.warehouse.model import build_star
 from rooftally.warehouse.star import Star
 
 SECRET_VARIABLE = "ROOFTALLY_PSEUDONYM_SECRET"
@@ -52,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.run(build_session(options.master), options)
-    except (CommandError, StageFailed, AnalysisException, FileExistsError) as error:
+    except (CommandError, StageFailed, ConstraintError, LoadError, AnalysisException, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     result.show(options.rows, truncate=False)
@@ -62,7 +73,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the batch job from the raw feeds to a loaded warehouse and its figure tables."""
     raw = feeds.RawFeeds(options.spain, options.uk, options.netherlands, options.price_index, options.uk_sample)
-    return run_etl(raw, _workspace(spark, options), rules=_rules(), resume=options.resume).row_counts()
+    workspace = _workspace(spark, options)
+    warehouse = _warehouse(workspace, SEGMENTED_LAYOUT, options)
+    return run_etl(raw, workspace, warehouse, _rules(), options.resume).row_counts()
+
+
+def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Clean canonical listings and model them as a star, without extracting or loading anything."""
+    with _workspace(spark, options) as workspace:
+        clean = run_cleaning(feeds.read_listings(spark, options.listings), workspace, _rules())
+        return build_star(clean, workspace).row_counts()
+
+
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fully refresh the warehouse from a star that is delivered as Parquet or CSV."""
+    delivery = _star(spark, options.star)
+    with _workspace(spark, options) as workspace:
+        warehouse = _warehouse(workspace, delivery.layout, options)
+        warehouse.refresh(delivery, workspace.audit)
+    return warehouse.star().row_counts()
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -167,6 +196,10 @@ def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
     return Workspace(spark, options.output, options.run_date)
 
 
+def _warehouse(workspace: Workspace, layout: Layout, options: Namespace) -> Warehouse:
+    return Warehouse(workspace.spark, workspace.path("warehouse"), layout, options.database, options.partition_by)
+
+
 def _rules() -> CleaningRules:
     return CleaningRules(pseudonym_secret=os.environ.get(SECRET_VARIABLE, ""))
 
@@ -199,6 +232,11 @@ def _parser() -> ArgumentParser:
     etl = command(_etl, "--spain", "--uk", "--netherlands", "--price-index", "--output")
     etl.add_argument("--resume", action="store_true", help="continue an unfinished attempt for this run date")
     etl.add_argument("--uk-sample", type=int, metavar="N", help="use a repeatable sample of the register")
+    command(_clean, "--listings", "--output")
+    for sub in (etl, command(_load, "--star", "--output")):
+        sub.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the warehouse")
+        sub.add_argument("--partition-by", choices=[SEGMENT.key, SOURCE.key, PROPERTY_TYPE.key], help="for the facts")
+
     merge = command(_merge, "--uk", "--output")
     merge.add_argument("--batch", type=int, required=True, metavar="N", help="rising number of this batch")
 

@@ -51,6 +51,10 @@ class CleaningRules:
     luxury_quantile: float = LUXURY_QUANTILE
     pseudonym_secret: str = field(default="", repr=False)
 
+    def __post_init__(self) -> None:
+        if not self.allowed_sources:
+            raise ValueError("without an allowed source, cleaning would drop every listing")
+
 
 DEFAULT_RULES = CleaningRules()
 

@@ -123,10 +123,10 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every listing by the range and source rules, and quarantine the failures."""
+    """Check every listing against the range and source rules, and quarantine the failures."""
     with Workspace(spark, output_dir) as workspace:
-        judged = validate.quarantine_invalid(load_table(spark, data_dir, "listings"), workspace)
-    return judged.select(ROW_NO, "accepted", "failed_checks")
+        checked = validate.quarantine_invalid(load_table(spark, data_dir, "listings"), workspace)
+    return checked.select(ROW_NO, "accepted", "failed_checks")
 
 
 def luxury_segment(spark: SparkSession, data_dir: str) -> DataFrame:

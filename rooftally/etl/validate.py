@@ -41,7 +41,7 @@ def outcome(accepted: Column) -> Column:
     return F.when(accepted, ACCEPTED).otherwise(QUARANTINED)
 
 
-def judge(listings: DataFrame, allowed_sources: Iterable[str] = ALLOWED_SOURCES) -> DataFrame:
+def check_rules(listings: DataFrame, allowed_sources: Iterable[str] = ALLOWED_SOURCES) -> DataFrame:
     """Add ``accepted`` and ``failed_checks``, the comma-separated names of the columns that break a rule."""
     known_source = F.lower(strip(F.col("source"))).isin([source.lower() for source in allowed_sources])
     checks = {**range_checks(), "source": known_source}
@@ -56,9 +56,9 @@ def quarantine_invalid(
 ) -> DataFrame:
     """Sort the listings into ``validated/outcome=accepted`` and ``validated/outcome=quarantined``.
 
-    Both are written in one pass and committed together. Returns all the judged rows as stored.
+    Both are written in one pass and committed together. Returns all the checked rows as stored.
     """
-    routed = judge(listings, allowed_sources).withColumn(OUTCOME, outcome(F.col("accepted")))
+    routed = check_rules(listings, allowed_sources).withColumn(OUTCOME, outcome(F.col("accepted")))
     counted, observation = observed(routed, in_range=F.count_if(in_range()), accepted=F.count_if("accepted"))
     stored = store(counted, workspace.path("validated"), partition_by=[OUTCOME])
 

@@ -15,7 +15,7 @@ _ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d
 
 def parse_date(text: Column, default: date | None = None) -> Column:
     """Read a real calendar day written YYYY-MM-DD, ignoring a time after it; otherwise ``default``."""
-    day = F.regexp_extract(text, _ISO_DAY, 1).try_cast("date")
+    day = F.nullif(F.regexp_extract(text, _ISO_DAY, 1), F.lit("")).try_cast("date")
     return day if default is None else F.coalesce(day, F.lit(default))
 
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def finite(number: Column) -> Column:
@@ -18,14 +18,15 @@ def finite(number: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Read a plain decimal number such as ``" -12.5"`` or ``"1e3"``; anything else is null.
 
-    The pattern keeps out what a bare cast would accept, such as ``"3d"``, ``"NaN"`` and ``"inf"``.
+    The pattern keeps out what a bare cast would accept, such as ``"3d"``, ``"NaN"`` and ``"inf"``. It is
+    also far cheaper than ``try_cast``, which raises and catches an exception for every unreadable value.
     """
-    return _without_overflow(F.when(text.rlike(_DECIMAL_NUMBER), text).cast("double"))
+    return _without_overflow(F.when(text.rlike(DECIMAL_NUMBER), text).cast("double"))
 
 
 def parse_amount(text: Column) -> Column:
     """Read a whole amount from free text by keeping its digits: ``"€ 525.000 k.k."`` gives 525000."""
-    return _without_overflow(F.regexp_replace(text, "[^0-9]+", "").try_cast("double"))
+    return _without_overflow(F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).cast("double"))
 
 
 def round_to_cents(amount: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return strip(text) == ""
+    return ~text.between("!", "~") & (F.btrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def strip_to_null(text: Column) -> Column:
@@ -62,9 +62,9 @@ def strip_to_null(text: Column) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
-def marker_to_null(text: Column, markers: Iterable[str] = MISSING_MARKERS) -> Column:
+def marker_to_null(text: Column) -> Column:
     """Turn a value that is exactly a missing marker into null."""
-    return F.when(~text.isin(*markers), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text), text)
 
 
 def title_case(text: Column, common: Sequence[str] = ()) -> Column:

@@ -10,6 +10,7 @@ Both models have the same two parts, and each part costs one aggregation of the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -109,7 +110,9 @@ def _fit_linear_score(training: DataFrame, family: Family) -> Column:
     )
     lowest, highest = examples.selectExpr("coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
     if highest - lowest < 10**-_DECIMALS:
-        return F.lit(lowest if family == "gaussian" else 2 * _MAX_OFFSET * (2 * lowest - 1))
+        # With one label for all there is nothing to regress on, and MLlib refuses to try.
+        rate = min(max(lowest, 0.001), 0.999)
+        return F.lit(lowest if family == "gaussian" else math.log(rate / (1 - rate)))
 
     features = [F.col(name) for name in _NUMERIC_FEATURES] + [F.expr("_decades * _decades")]
     features += [F.col(name).eqNullSafe(value).cast("double") for name, value in _commonest_levels(examples)]

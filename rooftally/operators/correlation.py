@@ -38,19 +38,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return "array(" + ", ".join(template.format(name) for name in names) + ")"
 
     products = ", ".join(per_column(f"sum({name} * {{}})") for name in names)
-    totals = centred.groupBy(*(F.expr(f"{name} IS NULL") for name in names)).agg(
+    totals = centred.groupBy(*(F.expr(f"{name} IS NULL AS {name}_missing") for name in names)).agg(
         F.expr("count(*) AS n"),
         F.expr(f"{per_column('sum({})')} AS sums"),
         F.expr(f"{per_column('min({})')} AS low"),
         F.expr(f"{per_column('max({})')} AS high"),
         F.expr(f"array({products}) AS products"),
     )
-    patterns = totals.agg(F.expr("collect_list(struct(n, sums, low, high, products)) AS patterns"))
+    # A row of nulls keeps the pairs that no row has both values of.
+    padded = totals.unionByName(df.sparkSession.range(1).select(), allowMissingColumns=True)
     labels = F.lit(list(columns))
     return (
-        patterns.select("*", F.posexplode(labels).alias("a", "column_a"))
+        padded.select("*", F.posexplode(labels).alias("a", "column_a"))
         .select("*", F.posexplode(labels).alias("b", "column_b"))
-        .selectExpr("*", "inline_outer(filter(patterns, pattern -> pattern.products[a][b] IS NOT NULL))")
+        .where("products[a][b] IS NOT NULL OR n IS NULL")
         .groupBy("column_a", "column_b", "a", "b")
         .agg(F.expr("coalesce(sum(n), 0) AS n_pairs"), F.expr(_PEARSON).alias("correlation"))
         .select("column_a", "column_b", "n_pairs", _within_unit_range(F.col("correlation")).alias("correlation"))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from rooftally.operators import skew
 from rooftally.plans.staging import lookup, materialize, pin
 
+# Slices much smaller than a shuffle partition would only make the range shuffle wider.
+_SLICES_PER_PARTITION = 4
+
 
 def value_periods(df: DataFrame, keys: Sequence[str], value: str, time: str, tiebreak: str) -> DataFrame:
     """One row per run of equal non-null ``value`` within a key, in the order of ``time`` and ``tiebreak``.
@@ -30,7 +33,8 @@ def value_periods(df: DataFrame, keys: Sequence[str], value: str, time: str, tie
     if crowded.isEmpty():
         periods = _periods_within(rows, hashed)
     else:
-        slices = math.ceil(crowded.agg(F.sum("_rows")).first()[0] / skew.HOT_KEY_ROWS)
+        wanted = math.ceil(crowded.agg(F.sum("_rows")).first()[0] / skew.HOT_KEY_ROWS)
+        slices = min(wanted, _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         ordinary, hot = (lookup(rows, crowded, ["_hash"], how) for how in ("left_anti", "left_semi"))
         periods = _periods_within(ordinary, hashed).unionByName(_periods_in_slices(hot, hashed, slices))
     return periods.selectExpr(

@@ -7,6 +7,7 @@ as small is ever given a broadcast hint.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -19,18 +20,32 @@ from pyspark.sql.types import StringType, StructType
 from rooftally.plans.storage import require_replaceable, scratch_path
 from rooftally.schemas import columns_of_type
 
+# The bounds of a small result: its rows, its bytes, and the bytes of any one text value.
 MAX_LOCAL_ROWS = 50_000
 MAX_LOCAL_BYTES = 16 << 20
 MAX_LOCAL_TEXT = 2 << 10
 
+# Whatever the cluster's defaults, a stored table replaces all partitions and is marked as complete.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table, in place of an earlier version of it, and return that table."""
     require_replaceable(df.sparkSession, path)
-    df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    df.write.partitionBy(*partition_by).options(**_WHOLE_AND_MARKED).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``df`` to a Parquet table.
+
+    Hadoop's committer publishes all finished task files that it finds under its attempt number, even those
+    of an earlier job that was killed. A number of its own keeps this write from adopting them.
+    """
+    writer = df.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the shared scratch folder."""
     path = scratch_path(df.sparkSession, "stage")

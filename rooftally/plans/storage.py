@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_partitions(spark: SparkSession, folder: str, column: str) -> bool:
+    """Whether a table's folder is partitioned by a column."""
+    file_system, pattern = _resolve(spark, join_path(folder, f"{column}=*"))
+    return bool(file_system.globStatus(pattern))
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to let a write replace anything but a table that Spark wrote, or began to write."""
     if not is_complete(spark, folder):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -33,7 +33,7 @@ def count_defects(df: DataFrame) -> Row:
         "blanks": [is_blank(F.col(name)) for name in columns_of_type(cells.schema, StringType)],
         "outliers": outlier_flags(cells, columns_of_type(cells.schema, NumericType)).values(),
     }
-    per_row = [sum((F.when(flag, 1).otherwise(0) for flag in defects[name]), F.lit(0)).alias(name) for name in defects]
+    per_row = [_count_true(flags).alias(name) for name, flags in defects.items()]
     rows = cells.select(*fingerprint(cells.columns, "row"), *per_row)
     distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return distinct_rows.selectExpr(
@@ -79,3 +79,7 @@ def write_quality_report(datasets: Mapping[str, DataFrame], workspace: Workspace
     report = quality_report(datasets)
     write_csv(report.coalesce(1), workspace.path("reports", "quality"))
     return report
+
+
+def _count_true(flags: Iterable[Column]) -> Column:
+    return sum((F.when(flag, 1).otherwise(0) for flag in flags), F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rooftally.functions.numbers import parse_number
+from rooftally.functions.numbers import DECIMAL_NUMBER
 from rooftally.functions.text import marker_to_null
 from rooftally.operators.missing import null_markers, null_non_finite
 from rooftally.operators.numbering import running_total
@@ -24,6 +24,7 @@ SOURCE_FILE = "source_file"
 
 _DIALECT = {"encoding": "UTF-8", "escape": '"'}
 _BYTE_ORDER_MARK = "\ufeff"
+_WHOLE_NUMBER = r"\A\s*[+-]?\d{1,18}\s*\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _SPARE_FIELDS = 4
 _SPLIT = ["_file", "_split"]
@@ -68,9 +69,8 @@ def read_csv_inferring_types(spark: SparkSession, path: str) -> DataFrame:
     text = null_markers(raw.toDF(*(f"_{index}" for index in range(len(raw.columns)))))
 
     def narrowest_type(cell: Column) -> Column:
-        whole = cell.try_cast("bigint").isNotNull()
-        number = parse_number(cell).isNotNull() | cell.rlike(_INFINITY)
-        widest = F.max(F.when(whole, 0).when(number, 1).when(cell.isNotNull(), 2))
+        number = cell.rlike(f"{DECIMAL_NUMBER}|{_INFINITY}")
+        widest = F.max(F.when(cell.rlike(_WHOLE_NUMBER), 0).when(number, 1).when(cell.isNotNull(), 2))
         return F.when(widest == 0, "bigint").when(widest == 2, "string").otherwise("double")
 
     types = text.agg(*(narrowest_type(F.col(name)) for name in text.columns)).first()
@@ -92,13 +92,19 @@ def scan_by_position(spark: SparkSession, path: str, declared: StructType, numbe
 
 
 def scan_by_header(
-    spark: SparkSession, path: str, columns: Sequence[str], file_pattern: str = "*", number_as: str | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    essential: str,
+    file_pattern: str = "*",
+    number_as: str | None = None,
 ) -> DataFrame:
     """Read text ``columns`` from files whose headers differ, along with each row's ``source_file``.
 
-    A column that a file lacks is null. Spark by itself applies one file's header to all of them, so here
-    the fields are read by position, header line included, and every record is joined to the positions
-    found in its own file's header. ``number_as`` is as in :func:`scan_by_position`.
+    A column that a file lacks is null, but if no file has the ``essential`` one, they are the wrong files.
+    Spark by itself applies one file's header to all of them, so here the fields are read by position, header
+    line included, and every record is joined to the positions found in its own file's header. ``number_as``
+    is as in :func:`scan_by_position`.
     """
     reader = _splitting_reader(spark, path, file_pattern)
     some_line = reader.text(path).first()
@@ -110,6 +116,8 @@ def scan_by_header(
         if headers.where("_truncated").isEmpty():
             break
         width *= 2
+    if not headers.isEmpty() and headers.where(f"_positions[{columns.index(essential)}] >= 0").isEmpty():
+        raise ValueError(f"no file in {path} has a column {essential!r}")
 
     rows = lookup(lookup(records, splits, _SPLIT).where("_sequence >= _first_record"), headers, ["_file"])
     values = [

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.functions.dates import parse_date
 from rooftally.functions.listings import province_of
@@ -65,9 +66,9 @@ def scan_province_files(spark: SparkSession, folder: str, stored_row_no: bool =
     """
     fields = [name for name in SPANISH_ADS.names if name not in (ROW_NO, SOURCE_FILE)]
     if stored_row_no:
-        ads = scan_by_header(spark, folder, [ROW_NO, *fields], PROVINCE_FILES)
+        ads = scan_by_header(spark, folder, [ROW_NO, *fields], "price", PROVINCE_FILES)
     else:
-        ads = scan_by_header(spark, folder, fields, PROVINCE_FILES, number_as=ROW_NO)
+        ads = scan_by_header(spark, folder, fields, "price", PROVINCE_FILES, number_as=ROW_NO)
     return ads.select(
         F.col(ROW_NO).cast("long"), SOURCE_FILE, province_of(F.col(SOURCE_FILE)).alias("province"), *fields
     )
@@ -76,14 +77,14 @@ def scan_province_files(spark: SparkSession, folder: str, stored_row_no: bool =
 def read_spanish_ads(spark: SparkSession, path: str) -> DataFrame:
     """Spanish ads from a table or from a folder of province files."""
     if _is_table(spark, path):
-        return spark.read.schema(SPANISH_ADS).parquet(path)
+        return _read_table(spark, path, SPANISH_ADS)
     return scan_province_files(spark, path).drop("province")
 
 
 def read_british_register(spark: SparkSession, path: str, sample: int | None = None) -> DataFrame:
     """Register records, or a ``sample`` of them, from a table or from CSV whose columns are known by position."""
     if _is_table(spark, path):
-        records = spark.read.schema(BRITISH_REGISTER).parquet(path)
+        records = _read_table(spark, path, BRITISH_REGISTER)
     else:
         records = scan_by_position(spark, path, BRITISH_REGISTER[1:], number_as=ROW_NO)
     return records if sample is None else sample_exactly(records, sample, ROW_NO)
@@ -92,16 +93,14 @@ def read_british_register(spark: SparkSession, path: str, sample: int | None = N
 def read_dutch_ads(spark: SparkSession, path: str) -> DataFrame:
     """Dutch ads from a table or from CSV with the feed's own headers."""
     if _is_table(spark, path):
-        return spark.read.schema(DUTCH_ADS).parquet(path)
-    ads = scan_by_header(spark, path, list(DUTCH_HEADERS), number_as=ROW_NO)
+        return _read_table(spark, path, DUTCH_ADS)
+    ads = scan_by_header(spark, path, list(DUTCH_HEADERS), "Price", number_as=ROW_NO)
     return ads.withColumnsRenamed(DUTCH_HEADERS).select(*DUTCH_ADS.names)
 
 
 def read_price_index(spark: SparkSession, path: str) -> DataFrame:
     """The quarterly house price index from a table or from CSV."""
-    return spark.read.schema(PRICE_INDEX).parquet(path) if _is_table(spark, path) else read_csv(
-        spark, path, PRICE_INDEX
-    )
+    return _read_table(spark, path, PRICE_INDEX) if _is_table(spark, path) else read_csv(spark, path, PRICE_INDEX)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -111,8 +110,8 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     several feeds lie side by side, the records are numbered in file order.
     """
     if _is_table(spark, path):
-        return spark.read.schema(LISTINGS).parquet(path)
-    text = scan_by_header(spark, path, LISTINGS.names, number_as="_record")
+        return _read_table(spark, path, LISTINGS)
+    text = scan_by_header(spark, path, LISTINGS.names, "price_eur", number_as="_record")
     stored = F.col(ROW_NO).try_cast("long")
     usable = text.agg(F.count_distinct(stored) == F.count("*")).first()[0]
     typed = {
@@ -128,6 +127,12 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_table(spark, path) else read_csv_inferring_types(spark, path)
 
 
+def _read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Select the declared columns, which fails if one is absent. Imposing the schema would fill it with nulls."""
+    columns = (f"CAST({column.name} AS {column.dataType.simpleString()})" for column in declared)
+    return spark.read.parquet(path).selectExpr(*columns)
+
+
 def _is_table(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rooftally.audit.log import Phase
 from rooftally.operators.stacking import union_all
-from rooftally.plans.staging import local_frame
+from rooftally.plans.staging import append, local_frame
 from rooftally.plans.storage import exists, join_path
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LONG, TEXT, schema
-from rooftally.warehouse.dimensions import key_table, new_members, settle_dimensions
+from rooftally.warehouse.dimensions import known_members, new_members, settle_dimensions
 from rooftally.warehouse.layout import FACT_KEY, FACTS, Dimension, foreign_keys, primary_keys
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.model import to_facts
@@ -34,9 +34,11 @@ def append_delivery(clean: DataFrame, warehouse: Warehouse, delivery: str, works
     added: dict[str, int] = {}
 
     def extend(dimension: Dimension, seen: DataFrame) -> DataFrame:
-        unknown = new_members(seen, stored.table(dimension.table), dimension, stored.layout, highest[dimension.key])
+        known, last_key = known_members(seen, stored.table(dimension.table), dimension), highest[dimension.key]
+        unknown = new_members(seen, known, dimension, stored.layout, last_key)
         added[dimension.table] = warehouse.append(dimension.table, unknown)
-        return key_table(warehouse.star().table(dimension.table), dimension)
+        appended = warehouse.star().table(dimension.table).where(F.col(dimension.key) > last_key)
+        return known.unionByName(appended.select(*known.columns))
 
     members = settle_dimensions(clean, stored.dimensions, extend)
     facts = to_facts(clean, members, stored.layout, workspace.load_time, ids.first_id)
@@ -76,5 +78,5 @@ def _reserve_fact_ids(warehouse: Warehouse, delivery: str, size: int, highest_st
             return earlier
         highest_stored = reservations.agg(F.greatest(F.max("last_id"), F.lit(highest_stored))).first()[0]
     reserved = Row(delivery=delivery, first_id=highest_stored + 1, last_id=highest_stored + size)
-    local_frame(spark, [reserved], _RESERVATIONS).write.mode("append").parquet(folder)
+    append(local_frame(spark, [reserved], _RESERVATIONS), folder)
     return reserved

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import calendar_attributes
 from rooftally.operators.numbering import number_by_key, number_sorted
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import lookup, materialize, pin
+from rooftally.plans.staging import append, lookup, materialize, pin
 from rooftally.schemas import ROW_NO
 from rooftally.warehouse.layout import CITY, NEIGHBORHOOD, SEGMENTED_LAYOUT, TIME, Dimension, Layout
 
@@ -44,9 +44,10 @@ def new_members(seen: DataFrame, stored: DataFrame, dimension: Dimension, layout
     return number_members(_compute_once(unknown, dimension), dimension, layout, after)
 
 
-def key_table(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """One key per member of a dimension that others have filled: the lowest, if a member is there twice."""
-    keys = stored.groupBy(*dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
+def known_members(seen: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys of the sighted members that are stored already: the lowest, if a member is there twice."""
+    sighted = lookup(stored, seen, dimension.natural_key, "left_semi")
+    keys = sighted.groupBy(*dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
     return _compute_once(keys, dimension)
 
 
@@ -86,7 +87,7 @@ def upsert_cities(listings: DataFrame, path: str) -> DataFrame:
     stored = reader.parquet(path)
     highest = stored.agg(F.max(CITY.key)).first()[0] or 0
     seen = sightings(listings, CITY)
-    new_members(seen, stored, CITY, SEGMENTED_LAYOUT, highest).write.mode("append").parquet(path)
+    append(new_members(seen, stored, CITY, SEGMENTED_LAYOUT, highest), path)
     return lookup(reader.parquet(path), seen, CITY.natural_key).select(
         *stored.columns, (F.col(CITY.key) > highest).alias("is_new"), F.zeroifnull("n_listings").alias("n_listings")
     )

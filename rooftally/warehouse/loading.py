@@ -5,40 +5,57 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rooftally.audit.log import AuditLog, Phase
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import observed, store
-from rooftally.plans.storage import absolute_path, is_complete, join_path
+from rooftally.plans.staging import append, observed, store
+from rooftally.plans.storage import absolute_path, has_partitions, is_complete, join_path, read_note, write_note
 from rooftally.warehouse.constraints import enforce
-from rooftally.warehouse.layout import FACTS, SEGMENT, SEGMENTED_LAYOUT, STANDING_LAYOUT, Layout, dimensions_of
+from rooftally.warehouse.layout import (
+    FACTS,
+    SEGMENT,
+    SEGMENTED_LAYOUT,
+    STANDING_LAYOUT,
+    Layout,
+    dimensions_of,
+    foreign_keys,
+)
 from rooftally.warehouse.star import Star
 
 DEFAULT_DATABASE = "listing_warehouse"
 
+_STATE_FILE = "_state.txt"
+_LOADING, _LOADED = "loading", "loaded"
+
 
 class LoadError(RuntimeError):
-    """A table does not hold the rows that were written to it."""
+    """The warehouse does not hold what was delivered to it."""
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """External Parquet tables in ``<location>/<table>``, registered as ``<database>.<table>``.
 
-    One job at a time may write to a warehouse.
+    ``fact_partition`` names a key with few values by which the facts' files are partitioned. With
+    ``luxury_segment_id``, a question about luxury homes reads only their tenth of the facts. One job at a
+    time may write to a warehouse.
     """
 
     spark: SparkSession
     location: str
     layout: Layout = field(default_factory=lambda: SEGMENTED_LAYOUT)
     database: str = DEFAULT_DATABASE
+    fact_partition: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> Warehouse:
-        """An existing warehouse, with or without stored segments."""
-        segmented = is_complete(spark, join_path(location, SEGMENT.table))
-        return cls(spark, location, SEGMENTED_LAYOUT if segmented else STANDING_LAYOUT, database)
+        """An existing warehouse, with the layout and partitioning that it has. A half-loaded one is refused."""
+        if read_note(spark, join_path(location, _STATE_FILE)) == _LOADING:
+            raise LoadError(f"the last refresh of {location} did not finish; run it again")
+        facts = join_path(location, FACTS)
+        layout = SEGMENTED_LAYOUT if SEGMENT.key in spark.read.parquet(facts).columns else STANDING_LAYOUT
+        partition = next((key for key in foreign_keys(layout, FACTS) if has_partitions(spark, facts, key)), None)
+        return cls(spark, location, layout, database, partition)
 
     def star(self) -> Star:
         """The tables as they are stored now."""
@@ -60,6 +77,7 @@ class Warehouse:
         sees facts beside the dimensions of another load, and an interrupted refresh is simply run again.
         """
         delivered = enforce(Star(self.layout, lambda table: self._conform(delivery.table(table), table)))
+        write_note(self.spark, join_path(self.location, _STATE_FILE), _LOADING)
         self.unregister()
         counts = {}
         for tables in (self._dimension_tables, [FACTS]):
@@ -69,6 +87,7 @@ class Warehouse:
                     raise LoadError(f"{table} holds {rows} rows, but {delivered[table]} were delivered")
                 audit.record(Phase.LOAD, table, delivered[table], rows, "Replaced the table")
                 counts[table] = delivered[table], rows
+        write_note(self.spark, join_path(self.location, _STATE_FILE), _LOADED)
         return counts
 
     def seed(self, star: Star) -> None:
@@ -86,20 +105,23 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
         counted, observation = observed(self._conform(rows, table))
-        counted.write.mode("append").parquet(self.folder(table))
+        append(counted, self.folder(table), self._partitioning(table))
         if self.spark.catalog.tableExists(self.sql_name(table)):
-            self.spark.catalog.refreshTable(self.sql_name(table))
+            self._announce_files(table)
         return observation.get["rows"]
 
     def register(self, table: str) -> None:
         """Make a stored table known to the session's catalog, with its declared schema."""
-        folder = absolute_path(self.spark, self.folder(table))
-        self.spark.catalog.createTable(self.sql_name(table), folder, "parquet", self.layout[table])
+        partitioning = "".join(f"PARTITIONED BY ({key})" for key in self._partitioning(table))
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name(table)} ({self.layout[table].toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {self._sql_path(self.folder(table))}"
+        )
+        self._announce_files(table)
 
     def unregister(self) -> None:
         """Take the tables out of the catalog, facts first. They are external, so their files stay."""
-        home = absolute_path(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {self._sql_path(self.location)}")
         for table in reversed(list(self.layout)):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
 
@@ -107,8 +129,19 @@ class Warehouse:
     def _dimension_tables(self) -> list[str]:
         return [dimension.table for dimension in dimensions_of(self.layout)]
 
+    def _partitioning(self, table: str) -> list[str]:
+        return [self.fact_partition] if table == FACTS and self.fact_partition else []
+
     def _replace(self, table: str, rows: DataFrame) -> None:
-        store(self._conform(rows, table), self.folder(table))
+        store(self._conform(rows, table), self.folder(table), self._partitioning(table))
 
     def _conform(self, rows: DataFrame, table: str) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.layout[table]))
+        return rows.selectExpr(*(f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.layout[table]))
+
+    def _announce_files(self, table: str) -> None:
+        if self._partitioning(table):
+            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        self.spark.catalog.refreshTable(self.sql_name(table))
+
+    def _sql_path(self, path: str) -> str:
+        return "'" + absolute_path(self.spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

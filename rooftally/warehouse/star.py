@@ -55,7 +55,11 @@ class Star:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, layout: Layout = SEGMENTED_LAYOUT) -> Star:
         """A star stored as one Parquet table ``<folder>/<table>`` per table, as the batch job writes it."""
-        return cls(layout, lambda table: spark.read.schema(layout[table]).parquet(join_path(folder, table)))
+
+        def read(table: str) -> DataFrame:
+            return spark.read.schema(layout[table]).parquet(join_path(folder, table)).selectExpr(*layout[table].names)
+
+        return cls(layout, read)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, layout: Layout = SEGMENTED_LAYOUT) -> Star:

@@ -22,20 +22,8 @@ def fact(fact_id: int, **values: object) -> tuple:
 
 
 def sale(row_no: int, transaction_id: str | None, price: str | None = "100000", status: str | None = "A") -> tuple:
-    return (
-        row_no,
-        transaction_id,
-        price,
-        "2020-05-01 00:00",
-        "F",
-        "N",
-        "L",
-        "KING'S LYNN",
-        None,
-        "NORFOLK",
-        "A",
-        status,
-    )
+    place = "KING'S LYNN", None, "NORFOLK"
+    return row_no, transaction_id, price, "2020-05-01 00:00", "F", "N", "L", *place, "A", status
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:

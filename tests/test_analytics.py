@@ -20,9 +20,8 @@ def trimmed_facts(data_dir):
     facts = read_table(data_dir, "dw_facts").merge(read_table(data_dir, "dw_city"), how="left")
     luxury = facts.price_eur >= facts.groupby("country").price_eur.transform("quantile", 0.9)
     measures = facts[list(LONG_TAILED_MEASURES)]
-    return facts.assign(
-        luxury_label=np.where(luxury, "Luxury", "Standard")
-    )[(measures <= measures.quantile(0.99)).all(axis=1)]
+    within_limits = (measures <= measures.quantile(0.99)).all(axis=1)
+    return facts.assign(luxury_label=np.where(luxury, "Luxury", "Standard"))[within_limits]
 
 
 def test_a_selection_is_the_intersection_of_its_lists_and_its_inclusive_range(spark, awkward_dir):

@@ -48,8 +48,9 @@ def output(run, tmp_path_factory):
         "--price-index": "index.csv",
         "--output": "out",
     }
-    for _ in range(2):
-        assert run("etl", *(part for option, name in paths.items() for part in (option, folder / name))) == 0
+    arguments = [part for option, name in paths.items() for part in (option, folder / name)]
+    assert run("etl", *arguments) == 0
+    assert run("etl", *arguments, "--partition-by", "luxury_segment_id", "--uk-sample", 5) == 0
     return folder / "out"
 
 
@@ -107,6 +108,13 @@ def test_a_warehouse_survives_export_as_csv(spark, run, output, tmp_path, capsys
     assert rows_of(exported.wide_view()) == rows_of(loaded.wide_view())
 
 
+def test_the_stages_run_separately_from_the_exported_extracts(spark, run, output, tmp_path):
+    assert run("clean", "--listings", output / "raw" / "spain", "--output", tmp_path) == 0
+    assert run("load", "--star", tmp_path / "model", "--output", tmp_path, "--database", "spain_only") == 0
+
+    assert rows_of(spark.table("spain_only.dim_city")) == [(1, "Ciudad Real", "Spain")]
+
+
 def test_a_later_register_file_overrides_an_earlier_one(run, tmp_path, capsys):
     for batch, records in enumerate([["{A},111,,,,,,,,,A", "{B},222,,,,,,,,,A"], ["{B},333,,,,,,,,,C"]]):
         (tmp_path / f"{batch}.csv").write_text("\n".join(["header", *records]))
@@ -117,6 +125,21 @@ def test_a_later_register_file_overrides_an_earlier_one(run, tmp_path, capsys):
     assert "111" in printed and "333" in printed and "222" not in printed
 
 
+@pytest.mark.parametrize(
+    ("report", "shown"),
+    [
+        ("cities", "avg_area"),
+        ("exploration", "Urk"),
+        ("olap", "luxury_by_type"),
+        ("daily", "2019-03-01"),
+        ("pairs", "x_bin"),
+    ],
+)
+def test_reports_run_on_a_warehouse_with_stored_segments(run, output, tmp_path, capsys, report, shown):
+    assert run("report", report, "--warehouse", output / "warehouse", "--output", tmp_path, "--rows", 100) == 0
+    assert shown in capsys.readouterr().out
+
+
 def test_quality_reads_csv_and_parquet_alike(run, output, capsys):
     assert run("quality", "--output", output, output / "raw" / "spain", output / "processed" / "listings") == 0
 
@@ -126,30 +149,19 @@ def test_quality_reads_csv_and_parquet_alike(run, output, capsys):
 def test_a_delivery_extends_a_warehouse_with_segments(spark, frame, run, output, tmp_path):
     frame([listing(1, scraping_date=date(2021, 5, 3))], LISTINGS).write.parquet(str(tmp_path / "new"))
 
-    assert run(
-        "append",
-        "--listings",
-        tmp_path / "new",
-        "--warehouse",
-        output / "model",
-        "--output",
-        tmp_path,
-        "--delivery",
-        "d",
-    ) == 0
+    paths = "--listings", tmp_path / "new", "--warehouse", output / "model", "--output", tmp_path
+    assert run("append", *paths, "--delivery", "first") == 0
 
     added = Star.from_folder(spark, str(output / "model")).wide_view().where("fact_id > 3")
     assert rows_of(added, "fact_id", "city", "day_name", "luxury_label") == [(4, "Zed", "Monday", "Luxury")]
 
 
 def test_a_stream_catches_up_and_stops(frame, run, output, tmp_path, capsys):
-    frame(
-        [listing(1, city="Dear"), listing(2, city="Cheap", price_eur=9.0)], LISTINGS
-    ).write.parquet(str(tmp_path / "in"))
+    arrivals = tmp_path / "in"
+    frame([listing(1, city="Dear"), listing(2, city="Cheap", price_eur=9.0)], LISTINGS).write.parquet(str(arrivals))
 
-    assert run(
-        "stream", "alerts", "--arrivals", tmp_path / "in", "--warehouse", output / "warehouse", "--output", tmp_path
-    ) == 0
+    paths = "--arrivals", arrivals, "--warehouse", output / "warehouse", "--output", tmp_path
+    assert run("stream", "alerts", *paths) == 0
 
     printed = capsys.readouterr().out
     assert "Dear" in printed and "Cheap" not in printed

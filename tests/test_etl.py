@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from rooftally.etl import extract
+from rooftally.etl import extract, queries
 from rooftally.etl.clean import CleaningRules, run_cleaning
 from rooftally.etl.job import StageFailed, run_etl
 from rooftally.etl.register import SalesRegister
@@ -20,10 +20,11 @@ from rooftally.sources.feeds import RawFeeds, read_listings
 from rooftally.sources.tables import load_table
 from rooftally.warehouse.constraints import key_summary, violations
 from rooftally.warehouse.layout import FACTS
-from rooftally.warehouse.loading import Warehouse
+from rooftally.warehouse.loading import LoadError, Warehouse
 from rooftally.warehouse.model import stored_star
 from tests.brute_force import component_of
 from tests.builders import listing, rows_of, sale
+from tests.comparison import read_table
 
 
 def test_a_register_record_gets_euros_and_typical_sizes_and_is_exported(spark, frame, workspace):
@@ -92,9 +93,8 @@ def test_validation_stores_both_outcomes_with_the_reasons(spark, frame, workspac
     )
     assert rows_of(accepted, *LISTINGS.names) == staged[:1]
     assert rows_of(quarantined, "row_no", "failed_checks") == [(2, "area_m2,bedrooms"), (3, "source")]
-    assert rows_of(
-        workspace.audit.read(), "step_no", "input_rows", "output_rows", "discarded_rows"
-    ) == [(1, 3, 2, 1), (2, 2, 1, 1)]
+    logged = rows_of(workspace.audit.read(), "step_no", "input_rows", "output_rows", "discarded_rows")
+    assert logged == [(1, 3, 2, 1), (2, 2, 1, 1)]
 
 
 def test_the_register_applies_changes_and_deletes_once(spark, frame, tmp_path):
@@ -110,6 +110,16 @@ def test_the_register_applies_changes_and_deletes_once(spark, frame, tmp_path):
     assert rows_of(register.quarantined()) == [sale(4, "N/A"), sale(8, None)]
 
 
+def test_the_register_sample_mirrors_the_register(spark, data_root):
+    register = read_table(data_root / "sf0.1", "uk_transfers")
+    sample = queries.sample_exact_n(spark, str(data_root / "sf0.1")).toPandas()
+
+    assert len(sample.merge(register)) == sample.row_no.nunique() == 50_000
+    drawn = register.row_no.isin(sample.row_no)
+    for strata in (register.property_type, register.row_no.rank() // 7_001):
+        assert (strata[drawn].value_counts(normalize=True) - strata.value_counts(normalize=True)).abs().max() < 0.005
+
+
 def linked_by_all_pairs(rows):
     def known(value):
         if isinstance(value, str):
@@ -144,6 +154,14 @@ def test_home_clusters_equal_those_of_comparing_all_pairs(spark, frame, awkward_
     ]
 
 
+def test_the_cluster_query_agrees_on_generated_listings(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = load_table(spark, folder, "listings").collect()
+    lowest = component_of([*linked_by_all_pairs(rows), *((row.row_no, row.row_no) for row in rows)])
+
+    assert dict(rows_of(queries.duplicate_listing_clusters(spark, folder), "row_no", "cluster_id")) == lowest
+
+
 class WarehouseWithoutRoomForFacts(Warehouse):
     def load_table(self, table, rows):
         if table == FACTS:
@@ -161,6 +179,8 @@ def test_a_failed_load_stops_the_job_and_a_resumed_run_completes_it(spark, awkwa
     assert failure.value.stage == "load"
     assert not Path(workspace.path("figures")).exists()
     assert not spark.catalog.tableExists(broken.sql_name(FACTS))
+    with pytest.raises(LoadError, match="did not finish"):
+        Warehouse.open(spark, broken.location)
 
     restart = Workspace(spark, workspace.root)
     star = run_etl(feeds, restart, resume=True)

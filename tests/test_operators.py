@@ -90,9 +90,8 @@ def test_luxury_begins_at_the_threshold_and_needs_a_country(frame):
 
     labelled = label_luxury(homes, luxury_thresholds(homes)).collect()
 
-    assert Counter(
-        row.country for row in labelled if row.luxury_label == "Luxury"
-    ) == {"ten": 1, "eleven": 2, "equal": 4}
+    luxury = Counter(row.country for row in labelled if row.luxury_label == "Luxury")
+    assert luxury == {"ten": 1, "eleven": 2, "equal": 4}
     assert len(labelled) == homes.count()
 
 
@@ -129,9 +128,8 @@ def test_components_of_chains_stars_and_loops(frame, either_size):
 
     expected = component_of(edge for edge in edges if edge != (7, 7))
     assert labels.keys() == expected.keys()
-    assert len(
-        {(labels[node], expected[node]) for node in labels}
-    ) == len(set(labels.values())) == len(set(expected.values()))
+    pairings = {(labels[node], expected[node]) for node in labels}
+    assert len(pairings) == len(set(labels.values())) == len(set(expected.values()))
 
 
 def test_periods_equal_a_run_length_encoding(frame, either_size):

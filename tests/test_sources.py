@@ -5,6 +5,7 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from rooftally.schemas import LISTINGS
@@ -126,6 +127,15 @@ def test_records_keep_their_order_however_files_are_split(spark, tmp_path, text)
     assert "\n" in text or len(ads.inputFiles()) > 2
 
 
+def test_input_of_another_layout_is_refused_rather_than_read_as_nulls(spark, frame, tmp_path):
+    frame([listing(1)], LISTINGS).drop("row_no").write.parquet(str(tmp_path / "unnumbered"))
+
+    with pytest.raises(ValueError, match="has a column 'Price'"):
+        feeds.read_dutch_ads(spark, write_file(tmp_path / "spanish.csv", [["house_id", "price"], ["1", "2"]]))
+    with pytest.raises(AnalysisException, match="row_no"):
+        feeds.read_listings(spark, str(tmp_path / "unnumbered"))
+
+
 def test_listings_from_csv_are_renumbered_only_if_their_numbers_clash(spark, frame, tmp_path):
     csv_files.write_csv(frame([listing(7, price_eur=1e7 / 3), listing(9)], LISTINGS).coalesce(1), str(tmp_path / "a"))
     csv_files.write_csv(frame([listing(7, property_id="UK_7")], LISTINGS), str(tmp_path / "b"))

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from rooftally.schemas import LISTINGS
+from rooftally.session import session_settings
 from rooftally.warehouse import queries
 from rooftally.warehouse.constraints import ConstraintError, violations
 from rooftally.warehouse.deliveries import append_delivery
 from rooftally.warehouse.explorer import SqlExplorer
-from rooftally.warehouse.layout import FACTS, STANDING_LAYOUT
+from rooftally.warehouse.layout import FACTS, SOURCE, STANDING_LAYOUT
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.star import Star
 from tests.builders import fact, listing, rows_of
@@ -98,9 +100,8 @@ def test_a_delivery_is_stored_once_however_it_is_interrupted_or_repeated(spark,
         append_delivery(tuesday, warehouse, "monday", workspace)
 
     # New cities start after 40, the key that a stored fact uses without a member.
-    assert rows_of(
-        spark.table(warehouse.sql_name(FACTS)), "fact_id", "source_record_id", "city_id", "neighborhood_id"
-    ) == [
+    stored = spark.table(warehouse.sql_name(FACTS))
+    assert rows_of(stored, "fact_id", "source_record_id", "city_id", "neighborhood_id") == [
         (1, "PROP_1", 1, 1),
         (5, "PROP_5", 40, 1),
         (6, "ES_10", 1, 1),
@@ -111,6 +112,32 @@ def test_a_delivery_is_stored_once_however_it_is_interrupted_or_repeated(spark,
     assert rows_of(warehouse.star().table("dim_neighborhood")) == [(1, "Centro", 1), (2, "Port", 41), (3, "Centro", 42)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(frame, star_of, warehouse):
+    warehouse.seed(star_of())
+    new_facts = frame([fact(6)], STANDING_LAYOUT[FACTS])
+    # Where a task's finished files wait for a job commit that never came.
+    new_facts.write.parquet(f"{warehouse.folder(FACTS)}/_temporary/0/task_202401010000_0001_m_000000")
+
+    warehouse.append(FACTS, new_facts)
+
+    assert rows_of(warehouse.star().facts, "fact_id") == [(1,), (5,), (6,)]
+
+
+def test_partitioned_facts_stay_partitioned_and_are_pruned_through_their_dimension(
+    spark, frame, star_of, warehouse, workspace, capsys
+):
+    replace(warehouse, fact_partition="source_id").refresh(star_of(), workspace.audit)
+    reopened = Warehouse.open(spark, warehouse.location, warehouse.database)
+
+    added = append_delivery(frame([listing(1, source="New Feed")], LISTINGS), reopened, "monday", workspace)
+
+    assert added.columns == STANDING_LAYOUT[FACTS].names
+    assert rows_of(spark.table(warehouse.sql_name(FACTS)), "fact_id", "source_id") == [(1, 1), (5, 1), (6, 2)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        reopened.star().wide(SOURCE).where("source = 'New Feed'").explain()
+    assert "dynamicpruningexpression(source_id" in capsys.readouterr().out
+
+
 def test_merging_the_same_cities_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(queries.dim_city_upsert(spark, awkward_dir, str(tmp_path)).drop("is_new"))
     second = queries.dim_city_upsert(spark, awkward_dir, str(tmp_path))
@@ -132,8 +159,8 @@ def test_the_explorer_reports_a_faulty_statement_and_carries_on(spark, star_of,
 
     assert problem in explorer.ask(statement).error
 
-    answer = explorer.ask("SELECT fact_id AS x, luxury_label AS x FROM real_estate ORDER BY fact_id DESC;")
-    assert [tuple(row) for row in answer.rows.collect()] == [(5, "Standard"), (1, "Luxury")]
+    answer = explorer.ask("SELECT fact_id AS x, luxury_label AS x, NULL FROM real_estate ORDER BY fact_id DESC;")
+    assert [tuple(row) for row in answer.rows.collect()] == [(5, "Standard", None), (1, "Luxury", None)]
 
 
 def test_any_table_can_be_previewed(spark, awkward_dir):
