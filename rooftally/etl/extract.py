@@ -39,7 +39,7 @@ SPANISH_DATES = ("obtention_date",)
 def coerce_types(raw: DataFrame, numbers: Sequence[str], dates: Sequence[str]) -> DataFrame:
     """Read text columns as numbers and dates. ``unreadable`` counts the values of a row that were lost."""
     parsers = {**dict.fromkeys(numbers, parse_number), **dict.fromkeys(dates, parse_date)}
-    delivered = sum(marker_to_null(F.col(name)).isNotNull().cast("int") for name in parsers)
+    delivered = sum(marker_to_null(name).isNotNull().cast("int") for name in parsers)
     typed = raw.withColumns({"unreadable": delivered, **{name: parse(F.col(name)) for name, parse in parsers.items()}})
     understood = sum(F.col(name).isNotNull().cast("int") for name in parsers)
     return typed.withColumn("unreadable", F.col("unreadable") - understood)

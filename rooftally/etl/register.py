@@ -36,7 +36,7 @@ class SalesRegister:
     def merge(self, records: DataFrame, batch: int) -> None:
         """Apply one numbered batch. Records without an id cannot be matched and are quarantined."""
         placed = records.withColumn(_PLACE, F.struct(F.lit(batch).cast("long").alias("batch"), ROW_NO))
-        has_id = marker_to_null(F.col(_KEY)).isNotNull()
+        has_id = marker_to_null(_KEY).isNotNull()
         run_together(
             self._spark,
             lambda: self._records.upsert(keep_last(placed.where(has_id), [_KEY], ROW_NO), batch),

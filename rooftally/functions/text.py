@@ -62,9 +62,9 @@ def strip_to_null(text: Column) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
-def marker_to_null(text: Column) -> Column:
-    """Turn a value that is exactly a missing marker into null."""
-    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text), text)
+def marker_to_null(text: str) -> Column:
+    """Turn a value that is exactly a missing marker into null. ``text`` is a column name or SQL expression."""
+    return F.expr(f"if({text} IN {MISSING_MARKERS}, NULL, {text})")
 
 
 def title_case(text: Column, common: Sequence[str] = ()) -> Column:

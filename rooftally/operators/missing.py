@@ -23,7 +23,7 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 def null_markers(df: DataFrame) -> DataFrame:
     """Turn missing markers such as 'N/A' into null in every text column."""
     columns = columns_of_type(df.schema, StringType)
-    return df.withColumns({name: marker_to_null(F.col(f"`{name}`")) for name in columns})
+    return df.withColumns({name: marker_to_null(f"`{name}`") for name in columns})
 
 
 def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:

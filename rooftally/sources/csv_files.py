@@ -120,9 +120,7 @@ def scan_by_header(
         raise ValueError(f"no file in {path} has a column {essential!r}")
 
     rows = lookup(lookup(records, splits, _SPLIT).where("_sequence >= _first_record"), headers, ["_file"])
-    values = [
-        marker_to_null(F.expr(f"get(_fields, _positions[{index}])")).alias(name) for index, name in enumerate(columns)
-    ]
+    values = [marker_to_null(f"get(_fields, _positions[{index}])").alias(name) for index, name in enumerate(columns)]
     return rows.select(*([F.expr(_RECORD_NUMBER).alias(number_as)] if number_as else []), SOURCE_FILE, *values)
 
 
