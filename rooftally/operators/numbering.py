@@ -26,7 +26,7 @@ def running_total(df: DataFrame, order: Order, weight: Column, name: str, by: Se
     """Add ``name``: the sum of ``weight`` over the earlier rows of the group. ``order`` must have no ties."""
     small = localize(df)
     if small is None:
-        return _running_total_in_ranges(df, order, weight, name, by)
+        return running_total_in_ranges(df, order, weight, name, by)
     one_range = small.withColumn("_range", F.lit(0)).coalesce(1)
     return one_range.withColumn(name, _total_before(weight, [*by, "_range"], order)).drop("_range")
 
@@ -73,15 +73,16 @@ def number_by_key(df: DataFrame, key: str, name: str, start: int = 1, same_keys:
 def _block_starts(sizes: DataFrame) -> DataFrame:
     blocks = collect_if_small(sizes)
     if blocks is None:
-        return materialize(_running_total_in_ranges(sizes, ["_block"], F.col("_size"), "_block_start").drop("_size"))
+        return materialize(running_total_in_ranges(sizes, ["_block"], F.col("_size"), "_block_start").drop("_size"))
     blocks = blocks.sort_by("_block")
     starts = pc.subtract(pc.cumulative_sum(blocks["_size"]), blocks["_size"])
     return sizes.sparkSession.createDataFrame(pa.table({"_block": blocks["_block"], "_block_start": starts}))
 
 
-def _running_total_in_ranges(
+def running_total_in_ranges(
     df: DataFrame, order: Order, weight: Column, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
+    """:func:`running_total` for a table that is expected to be large. A large group spans many ranges."""
     # Range boundaries come from a sample, so the assignment is stored before anything relies on it.
     ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_total"))

@@ -8,7 +8,10 @@ as small is ever given a broadcast hint.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from rooftally.plans.storage import require_replaceable, scratch_path
+from rooftally.plans.storage import discard_scratch, require_replaceable, scratch_path
 from rooftally.schemas import columns_of_type
 
 # The bounds of a small result: its rows, its bytes, and the bytes of any one text value.
@@ -28,6 +31,9 @@ MAX_LOCAL_TEXT = 2 << 10
 # Whatever the cluster's defaults, a stored table replaces all partitions and is marked as complete.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
+
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table, in place of an earlier version of it, and return that table."""
@@ -50,7 +56,36 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the shared scratch folder."""
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stage = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stage_paths[stage] = path
+    _temporary.get([]).append(stage)
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Delete results of :func:`materialize` that nothing will read again. Any other table is left alone."""
+    for stage in stages:
+        if path := _stage_paths.pop(stage, None):
+            discard_scratch(stage.sparkSession, path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release whatever a ``with`` block materializes, except for the stages passed to the function it yields."""
+    enclosing, made = _temporary.get([]), []
+
+    def keep(stage: DataFrame) -> DataFrame:
+        if stage in made:
+            made.remove(stage)
+            enclosing.append(stage)
+        return stage
+
+    token = _temporary.set(made)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        release(*made)
 
 
 def has_few_rows(stored: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+|_temporary$|\.spark-staging-|\w+=")
+_SCRATCH_NAME = re.compile(r"[\w-]+-[0-9a-f]{32}")
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
@@ -58,9 +59,14 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, creating its folders, without starting a Spark job."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folders, without starting a Spark job."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -90,6 +96,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return join_path(_scratch_roots[owner], f"{label}-{uuid.uuid4().hex}")
 
 
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a path that :func:`scratch_path` handed out in this process, and refuse any other."""
+    root, _, name = path.rpartition("/")
+    if root not in _scratch_roots.values() or not _SCRATCH_NAME.fullmatch(name):
+        raise ValueError(f"{path} is not a scratch path of this application")
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
