@@ -8,40 +8,39 @@ Embeddings and softmax are trained together. A misspelt word was never seen, but
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rooftally.llm.arrays import (
-    FingerprintIndex,
-    bounded_slices,
-    bounds_of,
-    count_distinct,
-    ragged_range,
-    rows_of,
-)
+from rooftally.llm.arrays import FingerprintIndex, bounded_slices, bounds_of, count_distinct, ragged_range, rows_of
 from rooftally.llm.texts import CHUNK_BYTES, Words, bytes_of, fingerprint_slices
 
 _NGRAM_SIZES = 3, 4, 5
 _BUCKET_BITS = 22
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”…–—"
 
+# Every text is averaged with this many zero vectors, so that one word of a tiny text does not outweigh all else.
+_NEUTRAL_WORDS = 20
+
 
 @dataclass(frozen=True)
 class Training:
     """How a model is trained.
 
-    Only the ``subwords`` that tell the labels apart best get an embedding; the others keep the zero vector.
-    ``sparsity`` is the price of an embedding's length, which leaves at zero what helps only by chance.
+    Up to ``subwords`` get an embedding: those that are surely at least ``min_rate_ratio`` times as common under
+    label 1. The others keep the zero vector. ``sparsity`` is the price of an embedding's effect on the logits,
+    which leaves near zero what helps only by chance.
     """
 
     dimensions: int = 16
     subwords: int = 4096
+    min_rate_ratio: float = 1.5
     steps: int = 300
-    learning_rate: float = 0.15
-    sparsity: float = 0.002
+    learning_rate: float = 0.5
+    sparsity: float = 1e-4
     seed: int = 0
 
 
@@ -57,8 +56,8 @@ class SubwordModel:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, importance: np.ndarray, training: Training) -> SubwordModel:
         """Learn labels of 0 and 1, each text counting by its ``importance``, with full-batch Adam."""
-        buckets = _telling_buckets(texts, labels, training.subwords)
-        rows, columns, shares = _Bags.entries(texts, buckets)
+        buckets = _telling_buckets(texts, labels, training)
+        rows, columns, shares = _shares(texts, buckets)
         random = np.random.default_rng(training.seed)
         model = cls(
             buckets,
@@ -79,7 +78,7 @@ class SubwordModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. A text without words has the zero vector."""
-        return self._softmax(*_Bags.entries(texts, self.buckets), len(texts))[:, 1].copy()
+        return self._softmax(*_shares(texts, self.buckets), len(texts))[:, 1].copy()
 
     def _softmax(self, rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, n_texts: int) -> np.ndarray:
         # Averaging and the linear layer commute, and two logits are cheaper to average than whole vectors.
@@ -96,7 +95,7 @@ class _Bags:
         distinct, numbers = words.numbered()
         pairs, counts = count_distinct(rows_of(words.bounds) << 32 | numbers)
         self.rows, self.words, self.n_words = pairs >> 32, pairs & 0xFFFFFFFF, len(distinct)
-        self.shares = counts / np.diff(words.bounds)[self.rows]
+        self.shares = counts / (np.diff(words.bounds)[self.rows] + _NEUTRAL_WORDS)
 
         bare = pc.utf8_lower(pc.utf8_trim(distinct.view(pa.string()), _PUNCTUATION))
         data, byte_bounds = bytes_of(pc.binary_join_element_wise("<", bare, ">", ""))
@@ -112,47 +111,48 @@ class _Bags:
         self.owners = np.concatenate(owners)
         self.buckets = fingerprint_slices(data, np.concatenate(starts), np.concatenate(ends)) >> 64 - _BUCKET_BITS
 
-    @classmethod
-    def in_chunks(cls, texts: pa.Array):
-        """The bags of a few texts at a time, each with the slice of texts that it covers."""
-        return ((part, cls(texts[part])) for part in bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES))
 
-    @classmethod
-    def entries(cls, texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sparse matrix of each listed bucket's share in each text's mean: rows, columns and values."""
-        index = FingerprintIndex(buckets)
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for part, bags in cls.in_chunks(texts):
-            columns = index.find(bags.buckets)
-            listed = np.flatnonzero(columns >= 0)
-            columns = columns[listed[np.argsort(bags.owners[listed], kind="stable")]]
-            per_word = np.bincount(bags.owners[listed], minlength=bags.n_words)
-            shares = bags.shares / np.bincount(bags.owners)[bags.words]
-            repeats = per_word[bags.words]
-            columns = columns[ragged_range(bounds_of(per_word)[bags.words], repeats)]
-            parts.append((np.repeat(bags.rows + part.start, repeats), columns, np.repeat(shares, repeats)))
-        return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndarray:
-    """The buckets whose rates under the two labels differ most surely: by the log ratio, less two standard errors."""
+def _bags_in_chunks(texts: pa.Array) -> Iterator[tuple[slice, _Bags]]:
+    return ((part, _Bags(texts[part])) for part in bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES))
+
+
+def _shares(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sparse matrix of each listed bucket's share in each text's mean: rows, columns and values."""
+    index = FingerprintIndex(buckets)
+    parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for part, bags in _bags_in_chunks(texts):
+        columns = index.find(bags.buckets)
+        listed = np.flatnonzero(columns >= 0)
+        columns = columns[listed[np.argsort(bags.owners[listed], kind="stable")]]
+        per_word = np.bincount(bags.owners[listed], minlength=bags.n_words)
+        shares = bags.shares / np.bincount(bags.owners)[bags.words]
+        repeats = per_word[bags.words]
+        columns = columns[ragged_range(bounds_of(per_word)[bags.words], repeats)]
+        parts.append((np.repeat(bags.rows + part.start, repeats), columns, np.repeat(shares, repeats)))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) -> np.ndarray:
+    """The buckets that most surely mark label 1: by the log ratio of their rates, less two standard errors."""
     seen = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for part, bags in _Bags.in_chunks(texts):
+    for part, bags in _bags_in_chunks(texts):
         for label in (0, 1):
             n_texts = np.bincount(bags.words[labels[part][bags.rows] == label], minlength=bags.n_words)
             np.add.at(seen[label], bags.buckets.view(np.int64), n_texts.astype(np.float32)[bags.owners])
     totals = seen.sum(axis=1, keepdims=True, dtype=np.float64)
     if not totals.all():
         return np.empty(0, np.uint64)
-    buckets = np.flatnonzero(seen.sum(axis=0) > 1)
+    buckets = np.flatnonzero(seen[1])
     counts = seen[:, buckets] + 2 * totals / totals.sum()
     rates = counts / totals
-    evidence = np.abs(np.log(rates[1] / rates[0])) - 2 * np.sqrt((1 / counts).sum(axis=0))
-    best = np.argsort(-evidence, kind="stable")[:count]
-    return np.sort(buckets[best[evidence[best] > np.log(2)]]).view(np.uint64)
+    evidence = np.log(rates[1] / rates[0]) - 2 * np.sqrt((1 / counts).sum(axis=0))
+    best = np.argsort(-evidence, kind="stable")[: training.subwords]
+    return np.sort(buckets[best[evidence[best] > np.log(training.min_rate_ratio)]]).view(np.uint64)
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int):
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int
+) -> np.ndarray:
     return np.stack([np.bincount(rows, values * vector.take(columns), size) for vector in dense.T], axis=1)
 
 
