@@ -33,6 +33,8 @@ MIN_PERCENT = 75
 # Writing an entry of a list, which is shuffled and stored, costs as much as looking at this many entries.
 _ENTRY_COST = 4
 _BOUNDARIES_PER_DOUBLING = 4
+# The first comparisons only save work: whatever they leave unconnected is compared afterwards.
+_CENTRES_TRIED_FIRST = 3
 
 
 class JaccardJoin:
@@ -112,14 +114,17 @@ class JaccardJoin:
         return shingles.unionByName(subsets)
 
     def _pairs_with_centres(self, entries: DataFrame) -> DataFrame:
-        """Pair each member of a list with the one that has the smallest share of rarer shingles."""
+        """Pair each set with the commonest centres of its lists: the members with the least share of rarer shingles."""
         rarer_share = "shiftleft((size - reach) * 64 DIV size, 48) + pmod(id, shiftleft(1L, 48))"
         central = (F.expr(f"min_by({name}, {rarer_share}) AS centre_{name}") for name in ("id", "size", "reach"))
         lists = stage(entries.groupBy("key").agg(F.count("*").alias("uses"), *central).where("uses > 1"))
         pairs = lookup_salted(entries, lists.drop("uses"), ["key"], lists, "id").selectExpr(
             "struct(id, size, reach) AS a", "struct(centre_id AS id, centre_size AS size, centre_reach AS reach) AS b"
         )
-        return _distinct_pairs(pairs.where(self._within_reach()))
+        met = pairs.where(self._within_reach()).where("a.id != b.id").selectExpr("struct(a.id) a", "struct(b.id) b")
+        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+        ranked = met.groupBy("a", "b").count().withColumn("place", place)
+        return _distinct_pairs(ranked.where(F.col("place") <= _CENTRES_TRIED_FIRST))
 
     def _pairs_across(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
         """Pair the members of a list that lie in different groups, never starting from the list's largest group."""
