@@ -26,7 +26,7 @@ from rooftally.llm.arrays import rows_of, run_bounds
 from rooftally.llm.exchange import reduce_by_bucket, unpack
 from rooftally.llm.tasks import Shards, stage
 from rooftally.llm.texts import Words, bytes_of, fingerprint_slices
-from rooftally.llm.word_classes import END, FIRST_FREE, RARE, class_bigrams, exchange_words, neighbour_gains
+from rooftally.llm.word_classes import FIRST_FREE, RARE, class_bigrams, exchange_words, neighbour_gains
 from rooftally.plans.staging import temporary_stages
 
 N_CLASSES = 64
@@ -198,12 +198,14 @@ def _cluster(shards: Shards, counts: DataFrame, n_classes: int, common_words: in
         token_classes = classes[numbers_of(words)][tokens]
         others = np.flatnonzero(token_classes == RARE)
         keys = _word_keys(words)[tokens[others]] << _NEIGHBOUR_BITS
-        return [np.append(keys | token_classes[others - 1], keys | token_classes[others + 1] + n_classes).view(np.uint64)]
+        ahead, after = token_classes[others - 1], token_classes[others + 1] + n_classes
+        return [np.append(keys | ahead, keys | after).view(np.uint64)]
 
     placed = stage(reduce_by_bucket(shards, neighbours, lambda parcels: _place_words(parcels, gains), _PLACED))
     listed = counts.sparkSession.createDataFrame(pa.table({"word": common, "listed": classes.astype(np.int32)}))
     word_class = F.coalesce("listed", F.when(placeable, F.col("placed")), F.lit(RARE)).alias("word_class")
-    return counts.join(placed, "key", "left").join(F.broadcast(listed), "word", "left").select("word", "count", word_class)
+    joined = counts.join(placed, "key", "left").join(F.broadcast(listed), "word", "left")
+    return joined.select("word", "count", word_class)
 
 
 def _place_words(parcels: pa.Table, gains: np.ndarray) -> pa.Table:
@@ -217,5 +219,5 @@ def _place_words(parcels: pa.Table, gains: np.ndarray) -> pa.Table:
     for first, last in pairwise([*range(0, len(placed), _WORDS_PLACED_AT_ONCE), len(placed)]):
         own = slice(bounds[first], bounds[last])
         seen = np.bincount((rows[own] - first) * len(gains) + neighbours[own], counts[own], (last - first) * len(gains))
-        placed[first:last] = END + 1 + (seen.reshape(-1, len(gains)) @ gains[:, END + 1 :]).argmax(axis=1)
+        placed[first:last] = RARE + (seen.reshape(-1, len(gains)) @ gains[:, RARE:]).argmax(axis=1)
     return pa.table([keys[bounds[:-1]], placed], schema=_PLACED)

@@ -142,8 +142,8 @@ class JaccardJoin:
         return self._meetings(mixed.where("component != main"), mixed, once)
 
     def _meetings(self, scanning: DataFrame, listed: DataFrame, condition: Column) -> DataFrame:
-        same_list = F.col("a.key") == F.col("b.key")
-        return _distinct_pairs(scanning.alias("a").join(listed.alias("b"), same_list & condition & self._within_reach()))
+        meet = (F.col("a.key") == F.col("b.key")) & condition & self._within_reach()
+        return _distinct_pairs(scanning.alias("a").join(listed.alias("b"), meet))
 
     def _within_reach(self) -> Column:
         return self._similar(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
@@ -156,9 +156,8 @@ class JaccardJoin:
         for end, other in ("ab", "ba"):
             sets = self._sets.selectExpr(f"id AS {end}", f"size AS size_{end}", f"shared AS shared_{end}")
             both = lookup_growing(both, sets, [end], other, same_keys=pairs)
-        measured = stage(
-            both.selectExpr("a", "b", "size(array_intersect(shared_a, shared_b)) AS n_common", "size_a + size_b AS sizes")
-        )
+        n_common = "size(array_intersect(shared_a, shared_b)) AS n_common"
+        measured = stage(both.selectExpr("a", "b", n_common, "size_a + size_b AS sizes"))
         similar = measured.where(self._similar(F.col("n_common"), F.col("sizes")))
         return similar.selectExpr("a", "b", "bigint(n_common) AS n_common", "sizes - n_common AS n_union")
 

@@ -104,12 +104,12 @@ class KdTree:
         return scored
 
     def _scan(self, searches: Searches, rows: np.ndarray, leaves: np.ndarray) -> int:
-        order = np.argsort(leaves)
+        score, order = METRICS[searches.metric].scores, np.argsort(leaves)
         rows, leaves = rows[order], leaves[order]
         entering, scored = [], 0
         for start, end in pairwise(run_bounds(leaves)):
             visitors, own = rows[start:end, None], self._members[leaves[start]]
-            scores, ids = METRICS[searches.metric].scores(searches.points[visitors[:, 0]], self._points[own]), self.ids[own]
+            scores, ids = score(searches.points[visitors[:, 0]], self._points[own]), self.ids[own]
             at, point = np.nonzero(searches.would_enter(visitors, scores, ids) & (searches.ids[visitors] != ids))
             entering.append((visitors[at, 0], scores[at, point], ids[point]))
             scored += scores.size

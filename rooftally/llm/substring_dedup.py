@@ -57,8 +57,8 @@ class BlockAnchors(RepeatMethod):
         hit = counts.of(probes) > 1
         runs = self.runs(np.where(hit, probes >> 1, ALL_BITS), words.bounds)
         runs = runs.select(hit[runs.anchor])
-        last_words = runs.first + runs.windows + self.window - 2
-        return Cuts(runs, probes[runs.anchor], words.bounds, words.data, words.starts[runs.first], words.ends[last_words])
+        starts, ends = words.starts[runs.first], words.ends[runs.first + runs.windows + self.window - 2]
+        return Cuts(runs, probes[runs.anchor], words.bounds, words.data, starts, ends)
 
     def part(self, text: Column, start: Column, length: Column) -> Column:
         words = F.split(collapse_whitespace(text.cast("string")), " ")

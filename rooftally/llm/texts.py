@@ -106,5 +106,6 @@ class Words:
 
     def numbered(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and each word's position among them."""
-        encoded = binary_array(self.data.compress(self._in_word), bounds_of(self.ends - self.starts)).dictionary_encode()
+        words = binary_array(self.data.compress(self._in_word), bounds_of(self.ends - self.starts))
+        encoded = words.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)

@@ -11,7 +11,7 @@ END, RARE, FIRST_FREE = 0, 1, 2
 def exchange_words(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """The class of each word, given the counts of word pairs. Words 0 and 1 stand for the two fixed classes.
 
-    The words, most frequent first, are dealt round the classes. Then each in turn is taken out of its class and
+    The words, most frequent first, are dealt out to the classes. Then each in turn is taken out of its class and
     put where the likelihood gains most, until a sweep moves none or ``max_sweeps`` are done. No move lowers it.
     """
     classes = np.arange(len(bigrams))

@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -36,7 +36,8 @@ def test_exchange_ends_where_no_single_move_helps():
 
     classes = exchange_words(bigrams, 6, max_sweeps=50)
 
-    moves = [np.where(np.arange(14) == word, to, classes) for word in range(FIRST_FREE, 14) for to in range(FIRST_FREE, 6)]
+    choices = product(range(FIRST_FREE, 14), range(FIRST_FREE, 6))
+    moves = [np.where(np.arange(14) == word, target, classes) for word, target in choices]
     assert likelihood(classes) == pytest.approx(max(map(likelihood, moves)), abs=1e-6)
 
 
@@ -60,7 +61,8 @@ def test_scores_are_transitions_times_emissions(spark):
 
     def probability(previous, word):
         before, own = classes.get(previous, RARE), classes.get(word, RARE)
-        transition = (pairs[before, own] + 8 * masses[own] / masses.total()) / (sum(pairs[before, c] for c in range(8)) + 8)
+        context = sum(pairs[before, after] for after in range(8))
+        transition = (pairs[before, own] + 8 * masses[own] / masses.total()) / (context + 8)
         return transition * (counts[word] + 0.5) / masses[own]
 
     found = model.score(documents(spark, rows)).collect()
@@ -84,6 +86,7 @@ def test_classes_beat_word_frequencies_on_held_out_documents(spark, data_dir):
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
     total = counts.total()
+    smoothed_total = total + 0.5 * (len(counts) + 1)
 
     found = queries.class_model_scores(spark, data_dir).collect()
 
@@ -91,5 +94,5 @@ def test_classes_beat_word_frequencies_on_held_out_documents(spark, data_dir):
     for row in found:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), np.count_nonzero(own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((n + 0.5) / (total + 0.5 * (len(counts) + 1))) for n in own))
+        assert row.base_score == pytest.approx(sum(math.log10((count + 0.5) / smoothed_total) for count in own))
     assert np.mean([row.score > row.base_score for row in found if row.held_out]) > 0.9

@@ -76,7 +76,8 @@ def test_link_counts_include_copies(join):
 
 def test_the_boundary_follows_the_cost(frame):
     def boundary(*sets):
-        return cheapest_boundary(frame([(*row, 1) for row in sets], "size long, frequencies array<long>, uses long"), 10**9)
+        table = frame([(*row, 1) for row in sets], "size long, frequencies array<long>, uses long")
+        return cheapest_boundary(table, n_documents=10**9)
 
     near_copy, stock_phrases = (400, [2] * 102), (12, [10, 100, 1000, 10**4, 10**5])
 
@@ -87,7 +88,12 @@ def test_the_boundary_follows_the_cost(frame):
 def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     crowd = [(n, edited(prose(1, 300), n, 2)) for n in range(600)]
     compared, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: compared.append(pairs.count()) or verify(self, pairs))
+
+    def count_and_verify(self, pairs):
+        compared.append(pairs.count())
+        return verify(self, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     docs = documents(spark, [*crowd, *unruly_rows(), (700, None), (701, "")])
 
     kept = drop_near_duplicates(docs)

@@ -64,7 +64,8 @@ def test_many_shards_and_blocks(frame, monkeypatch, metric, scale):
 def test_odd_rows_and_empty_tables(frame):
     usable = {1: [1.0, 2.0], 2: [0.5], 3: [], 4: [1.0, 2.0]}
     odd = [(4, [1.0, 2.0]), (2, [9.0]), (None, [5.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
-    table = frame([(*row, 1, 1) for row in [*usable.items(), *odd]], "vec_id int, embedding array<float>, part int, rank int")
+    rows = [(*row, 1, 1) for row in [*usable.items(), *odd]]
+    table = frame(rows, "vec_id int, embedding array<float>, part int, rank int")
 
     assert in_any_order(top_k(table, table, 5).collect()) == brute_force(usable, usable, 5, "inner_product")
     assert top_k(table.limit(0), table, 5).collect() == top_k(table, table.limit(0), 5).collect() == []

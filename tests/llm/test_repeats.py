@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 from collections import Counter
 from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -64,12 +64,12 @@ def test_suffix_order_and_common_prefixes(text):
     expected = sorted(text[start:] for start in range(len(text)))
 
     assert [text[start:] for start in suffixes.order] == expected
-    assert suffixes.common_prefixes().tolist() == [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *expected])]
+    assert suffixes.common_prefixes().tolist() == [len(commonprefix(pair)) for pair in pairwise([b"", *expected])]
 
 
 def test_word_windows(spark, crowded):
     rows, window = awkward_rows() + unruly_rows() + coin_tosses(" "), 12 if crowded else 35
-    rows += [(4000 + n, f"{prose(n, n)} #{n} {prose(size, size)}") for size in (34, 35) for n in range(size * 3, size * 3 + 2)]
+    rows += [(n, f"{prose(n, n % 7)} #{n} {prose(size, size)}") for n, size in enumerate([34, 34, 35, 35], 4000)]
     sequences = [tuple(words_of(text)) for _, text in rows]
     expected = [
         (doc_id, len(words), len(words) - len(rest), spans, rest)
@@ -78,7 +78,7 @@ def test_word_windows(spark, crowded):
 
     result = remove_repeated_words(documents(spark, rows), window)
 
-    found = [(r.doc_id, r.n_words, r.n_removed, list(map(tuple, r.removed)), words_of(r.text)) for r in result.collect()]
+    found = [(r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.removed)], words_of(r.text)) for r in result.collect()]
     assert in_any_order(found) == in_any_order(expected)
     assert_extras_survive(result)
 
@@ -86,8 +86,9 @@ def test_word_windows(spark, crowded):
 def test_byte_strings(spark, crowded):
     rows, window = awkward_rows() + unruly_rows() + coin_tosses(""), 22 if crowded else 200
     digits = "".join(map(str, range(1000, 1200)))
-    rows += [(4000, f"<{digits[:199]}>"), (4001, f"[{digits[:199]}]"), (4002, f"({digits[300:500]}"), (4003, digits[300:500])]
-    rows += [(4004, digits[600:700]), (4005, digits[700:]), (4006, digits[600:])]
+    just_short, just_long = [f"<{digits[:199]}>", f"[{digits[:199]}]"], [f"({digits[300:500]}", digits[300:500]]
+    across_documents = [digits[600:700], digits[700:], digits[600:]]
+    rows += enumerate(just_short + just_long + across_documents, 4000)
     sequences = [(text or "").encode() for _, text in rows]
     expected = [
         (doc_id, len(text), len(text) - len(rest), spans, bytes(rest))
@@ -104,7 +105,7 @@ def test_byte_strings(spark, crowded):
 def test_stripped_texts_hold_whole_characters(spark):
     passage = prose(1, 60)
     # The last bytes of é and © are equal, and so are the first bytes of ñ and ö.
-    docs = documents(spark, [(1, f"aé{passage}ñb"), (2, f"c©{passage}öd"), (3, passage), (4, None), (5, ""), (6, "clean")])
+    docs = documents(spark, enumerate([f"aé{passage}ñb", f"c©{passage}öd", passage, None, "", "clean"], 1))
 
     stripped = strip_repeated_text(docs)
 

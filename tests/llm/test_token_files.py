@@ -26,8 +26,9 @@ def library_ids(name: str, texts: list[str]) -> list[list[int]]:
 
 def expected_documents(rows) -> list[tuple]:
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    encoded = library_ids(queries.TOKENIZER_FILE, [text or "" for _, text in ordered])
     found, start = [], 0
-    for (doc_id, _), ids in zip(ordered, library_ids(queries.TOKENIZER_FILE, [text or "" for _, text in ordered]), strict=True):
+    for (doc_id, _), ids in zip(ordered, encoded, strict=True):
         found.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4")), [*ids, 0]))
         start += len(ids) + 1
     return found

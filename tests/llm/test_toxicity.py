@@ -49,7 +49,8 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
 
     scored = score_toxicity(docs, model)
 
-    assert in_any_order(scored.select("doc_id", "predicted").collect()) == in_any_order([*((n, 0) for n, _ in clean), (8000, 1)])
+    expected = [*((doc_id, 0) for doc_id, _ in clean), (8000, 1)]
+    assert in_any_order(scored.select("doc_id", "predicted").collect()) == in_any_order(expected)
     assert scored.where("score IS NULL OR NOT score BETWEEN 0 AND 1").isEmpty()
     assert in_any_order(drop_toxic(docs, model).select("doc_id", "text").collect()) == in_any_order(clean)
     assert_extras_survive(scored)
