@@ -41,7 +41,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
         return strip_repeated_text(docs)
     before, length = spare_name(docs, "length_before"), F.length("text")
     stripped = strip_repeated_text(docs.withColumn(before, length))
-    return stripped.withColumn("n_chars", F.when(length < F.col(before), length).otherwise(F.col("n_chars"))).drop(before)
+    n_chars = F.when(length < F.col(before), length).otherwise(F.col("n_chars"))
+    return stripped.withColumn("n_chars", n_chars).drop(before)
 
 
 def in_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
