@@ -2,16 +2,17 @@
 
 Both models have the same two parts, and each part costs one aggregation of the facts:
 
-1. A generalised linear model of the attributes that all homes share. Homes that agree in these, to one
-   decimal, become one weighted example, so MLlib iterates over a table that stops growing with the facts.
-2. An offset per city and per neighborhood, of which there are far too many to be columns of that model.
-   Each is one shrunken Newton step on the place's own residuals. An unseen place has no offset.
+1. A generalised linear model of the measures and of the commonest countries, types and sources. Homes that agree
+   in these, to one decimal, become one weighted example, so MLlib iterates over a table that stops growing.
+2. An offset for every country, type, source, city and neighborhood, however many there are. Each is one
+   shrunken Newton step on what the parts before it left unexplained. An unseen level has no offset.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -20,115 +21,157 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.skew import lookup_growing
-from rooftally.plans.staging import lookup, materialize, pin
+from rooftally.plans.concurrency import run_for_each
+from rooftally.plans.staging import lookup, materialize, pin, release, temporary_stages
 from rooftally.warehouse.layout import FACT_KEY
 
 Family = Literal["gaussian", "binomial"]
 
-# An area beyond 1,000 m² is a plot size and says little about the home, and so do more than ten rooms.
-_NUMERIC_FEATURES = {
-    "_log_area": "if(area_m2 BETWEEN 10 AND 1000, ln(area_m2 / 100), 0)",
-    "_odd_area": "if(area_m2 BETWEEN 10 AND 1000, 0D, 1D)",
-    "_bedrooms": "if(bedrooms BETWEEN 0 AND 10, bedrooms - 3, 0)",
-    "_bathrooms": "if(bathrooms BETWEEN 0 AND 10, bathrooms - 2, 0)",
-    "_decades": "if(year BETWEEN 1950 AND 2100, (year - 2015) / 10, 0)",
-}
 _CATEGORIES = ("country", "property_type_id", "source_id")
-_MAX_CATEGORY_FEATURES = 64
-_CITY, _NEIGHBORHOOD = ["city_id"], ["city_id", "neighborhood_id"]
+_NEIGHBORHOOD = ("city_id", "neighborhood_id")
+_LEVELS = (*((name,) for name in _CATEGORIES), ("city_id",), _NEIGHBORHOOD)
 
 _RIDGE = 1e-4
-# The information at which half of a place's own residual is believed, and the largest offset allowed.
+# The information at which half of a level's own residual is believed.
 _SHRINKAGE = {"gaussian": 5.0, "binomial": 1.0}
-_MAX_OFFSET = 3.0
 # Sums come out slightly different when rows are added in another order; rounding makes reruns agree.
 _DECIMALS = 6
 
 
+class NotConverged(RuntimeError):
+    """The linear model was still changing when its iterations ran out."""
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The choices behind a model.
+
+    A measure counts by its value within its plausible range: an area beyond 1,000 m² is a plot size and says little
+    about the home. Being missing, below the range or above it each has an effect of its own instead. Per category,
+    the ``joint_levels`` commonest levels are fitted together with the measures; all levels get an offset.
+    ``max_log_odds`` bounds an offset of the luxury model, whose Newton step overshoots where homes are nearly all
+    alike. A fit that moves by more than ``tolerance`` after ``max_iterations`` raises :class:`NotConverged`.
+    """
+
+    area_m2: tuple[float, float] = (10, 1000)
+    rooms: tuple[float, float] = (0, 10)
+    years: tuple[int, int] = (1950, 2100)
+    joint_levels: int = 32
+    max_log_odds: float = 3.0
+    max_iterations: int = 100
+    tolerance: float = 1e-6
+
+
+DEFAULT_SETTINGS = Settings()
+
+
 @dataclass(frozen=True)
 class HomeModel:
-    """A fitted model: a linear score and, once they are fitted too, the offsets of cities and neighborhoods."""
+    """A fitted model: a linear score and, once they are fitted too, a table of offsets for each set of keys."""
 
     family: Family
+    settings: Settings
     linear_score: Column
-    offsets: tuple[DataFrame, DataFrame] | None = None
+    offsets: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add ``prediction``: the expected label, which for a binomial model is a probability."""
-        scored = _with_features(facts).withColumn("prediction", self.linear_score).drop(*_NUMERIC_FEATURES)
-        if self.offsets:
-            cities, neighborhoods = self.offsets
-            placed = lookup(lookup_growing(scored, neighborhoods, _NEIGHBORHOOD, FACT_KEY), cities, _CITY)
-            shifted = F.expr("prediction + coalesce(_city_offset, 0) + coalesce(_local_offset, 0)")
-            scored = placed.withColumn("prediction", shifted).drop("_city_offset", "_local_offset")
+        features = _measure_features(self.settings)
+        scored = facts.withColumns(features).withColumn("prediction", self.linear_score).drop(*features)
+        for keys, offsets in reversed(self.offsets.items()):
+            grows = keys == _NEIGHBORHOOD
+            scored = lookup_growing(scored, offsets, keys, FACT_KEY) if grows else lookup(scored, offsets, keys)
+            scored = scored.withColumn("prediction", F.expr("prediction + coalesce(_offset, 0)")).drop("_offset")
         if self.family == "binomial":
             scored = scored.withColumn("prediction", F.expr("1 / (1 + exp(-prediction))"))
         return scored
 
 
-def fit_home_model(homes: DataFrame, label: Column, family: Family) -> HomeModel:
+def fit_home_model(homes: DataFrame, label: Column, family: Family, settings: Settings = DEFAULT_SETTINGS) -> HomeModel:
     """Fit to facts that carry ``country`` and ``year``. No feature is derived from a price or an identifier."""
     training = homes.withColumn("label", label.cast("double"))
-    shared = HomeModel(family, _fit_linear_score(training, family))
+    shared = HomeModel(family, settings, _fit_linear_score(training, family, settings))
 
     information = "prediction * (1 - prediction)" if family == "binomial" else "1D"
-    places = materialize(
+    cells = materialize(
         shared.predict(training)
-        .groupBy(*_NEIGHBORHOOD)
+        .groupBy(*_CATEGORIES, *_NEIGHBORHOOD)
         .agg(F.expr("sum(label - prediction) AS residual"), F.expr(f"sum({information}) AS information"))
     )
-    cities = pin(places.groupBy(*_CITY).agg(_offset("sum(residual)", "sum(information)", family).alias("_city_offset")))
-    unexplained = _offset("residual - information * _city_offset", "information", family).alias("_local_offset")
-    neighborhoods = materialize(lookup(places, cities, _CITY).select(*_NEIGHBORHOOD, unexplained))
-    return replace(shared, offsets=(cities, neighborhoods))
-
-
-def estimate_prices(facts: DataFrame, is_holdout: Column) -> DataFrame:
+    step = F.sum("residual") / (F.sum("information") + _SHRINKAGE[family])
+    if family == "binomial":
+        step = F.least(F.greatest(step, F.lit(-settings.max_log_odds)), F.lit(settings.max_log_odds))
+    offsets, unexplained = {}, cells
+    for keys in _LEVELS:
+        compute_once = materialize if keys == _NEIGHBORHOOD else pin
+        offsets[keys] = compute_once(unexplained.groupBy(*keys).agg(F.round(step, _DECIMALS).alias("_offset")))
+        remainder = F.expr("residual - information * _offset")
+        unexplained = lookup(unexplained, offsets[keys], keys).withColumn("residual", remainder).drop("_offset")
+    release(cells)
+    return HomeModel(family, settings, shared.linear_score, offsets)
+
+
+def estimate_prices(facts: DataFrame, is_holdout: Column, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``is_holdout`` and ``estimated_price`` to the priced facts, learning only from those not held out."""
     priced = facts.where("price_eur > 0").withColumn("is_holdout", is_holdout)
-    model = fit_home_model(priced.where("NOT is_holdout"), F.ln("price_eur"), "gaussian")
+    model = fit_home_model(priced.where("NOT is_holdout"), F.ln("price_eur"), "gaussian", settings)
     estimate = F.expr("greatest(rint(exp(least(prediction, 700)) * 100) / 100, 0.01D)")
     return model.predict(priced).withColumn("estimated_price", estimate).drop("prediction")
 
 
-def estimate_luxury_odds(facts: DataFrame, is_luxury: Column, is_holdout: Column) -> DataFrame:
+def estimate_luxury_odds(
+    facts: DataFrame, is_luxury: Column, is_holdout: Column, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add ``is_luxury``, ``is_holdout`` and ``luxury_probability``, learning only from facts not held out."""
     homes = facts.withColumns({"is_luxury": is_luxury, "is_holdout": is_holdout})
-    model = fit_home_model(homes.where("NOT is_holdout"), F.col("is_luxury"), "binomial")
+    model = fit_home_model(homes.where("NOT is_holdout"), F.col("is_luxury"), "binomial", settings)
     return model.predict(homes).withColumnRenamed("prediction", "luxury_probability")
 
 
-def _with_features(homes: DataFrame) -> DataFrame:
-    return homes.withColumns({name: F.expr(feature) for name, feature in _NUMERIC_FEATURES.items()})
-
-
-def _fit_linear_score(training: DataFrame, family: Family) -> Column:
+def _measure_features(settings: Settings) -> dict[str, Column]:
+    measures = {
+        "area_m2": ("ln(area_m2 / 100)", settings.area_m2),
+        "bedrooms": ("bedrooms - 3", settings.rooms),
+        "bathrooms": ("bathrooms - 2", settings.rooms),
+        "year": ("(year - 2015) / 10", settings.years),
+    }
+    features = {}
+    for name, (centred, (low, high)) in measures.items():
+        features[f"_{name}"] = F.expr(f"if({name} BETWEEN {low} AND {high}, {centred}, 0D)")
+        for state, condition in {"missing": "IS NULL", "low": f"< {low}", "high": f"> {high}"}.items():
+            features[f"_{name}_{state}"] = F.expr(f"if({name} {condition}, 1D, 0D)")
+    return features
+
+
+@temporary_stages()
+def _fit_linear_score(training: DataFrame, family: Family, settings: Settings) -> Column:
+    measures = _measure_features(settings)
+    rounded = ((F.rint(feature * 10) / 10).alias(name) for name, feature in measures.items())
     examples = materialize(
-        _with_features(training)
-        .groupBy(*_CATEGORIES, *(F.expr(f"rint({name} * 10) / 10 AS {name}") for name in _NUMERIC_FEATURES))
-        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        training.groupBy(*_CATEGORIES, *rounded).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
-    lowest, highest = examples.selectExpr("coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
-    if highest - lowest < 10**-_DECIMALS:
-        # With one label for all there is nothing to regress on, and MLlib refuses to try.
+    candidates = [*map(F.col, measures), F.expr("_year * _year"), *_common_level_flags(examples, settings.joint_levels)]
+    varying = F.array(*(F.min(feature) < F.max(feature) for feature in candidates))
+    lowest, highest, varies = examples.agg(F.zeroifnull(F.min("label")), F.zeroifnull(F.max("label")), varying).first()
+    features = [feature for feature, useful in zip(candidates, varies, strict=True) if useful]
+    if highest - lowest < 10**-_DECIMALS or not features:
+        # With one label or one kind of home there is nothing to regress on, and MLlib refuses to try.
         rate = min(max(lowest, 0.001), 0.999)
         return F.lit(lowest if family == "gaussian" else math.log(rate / (1 - rate)))
 
-    features = [F.col(name) for name in _NUMERIC_FEATURES] + [F.expr("_decades * _decades")]
-    features += [F.col(name).eqNullSafe(value).cast("double") for name, value in _commonest_levels(examples)]
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, maxIter=10, tol=1e-2)
+    # A fit that stops short of the spare iteration has converged.
+    limits = {"maxIter": settings.max_iterations + 1, "tol": settings.tolerance}
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, **limits)
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    if fitted.summary.numIterations > settings.max_iterations:
+        raise NotConverged(f"the {family} fit did not converge in {settings.max_iterations} iterations")
     terms = [round(float(weight), _DECIMALS) * x for weight, x in zip(fitted.coefficients, features, strict=True)]
     return sum(terms, F.lit(round(fitted.intercept, _DECIMALS)))
 
 
-def _commonest_levels(examples: DataFrame) -> list[tuple[str, object]]:
-    """The category values that get a coefficient of their own; rarer ones share the intercept."""
-    counts = examples.groupingSets([[name] for name in _CATEGORIES], *_CATEGORIES).agg(F.sum("weight").alias("homes"))
-    commonest = counts.orderBy(F.desc("homes"), *_CATEGORIES).take(_MAX_CATEGORY_FEATURES)
-    return [(name, row[name]) for row in commonest for name in _CATEGORIES if row[name] is not None]
-
+def _common_level_flags(examples: DataFrame, count: int) -> list[Column]:
+    def commonest(name: str) -> list[Column]:
+        levels = examples.groupBy(name).agg(F.sum("weight").alias("homes")).orderBy(F.desc("homes"), name).take(count)
+        return [F.col(name).eqNullSafe(level).cast("double") for level, _ in levels]
 
-def _offset(residual: str, information: str, family: Family) -> Column:
-    step = f"({residual}) / ({information} + {_SHRINKAGE[family]}D)"
-    return F.expr(f"round(least(greatest({step}, -{_MAX_OFFSET}D), {_MAX_OFFSET}D), {_DECIMALS})")
+    return [flag for flags in run_for_each(examples.sparkSession, _CATEGORIES, commonest).values() for flag in flags]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.models import queries
 from rooftally.models.hedonic import fit_hedonic_prices
 from rooftally.models.tiers import assign_tiers
-from rooftally.models.valuation import estimate_luxury_odds, estimate_prices
+from rooftally.models.valuation import NotConverged, Settings, estimate_luxury_odds, estimate_prices
 from rooftally.warehouse.layout import CITY, TIME
 from rooftally.warehouse.star import Star
 from tests.awkward_tables import write_tables
@@ -127,6 +127,36 @@ def test_probabilities_exist_for_separable_uniform_and_absent_labels(spark, awkw
     assert odds.where("luxury_probability BETWEEN 0 AND 1").count() == facts.count()
 
 
+def made_up_homes(spark, **columns):
+    usual = {"country": "'Spain'", "year": "2020", "area_m2": "double(50 + id % 7 * 10)", "bedrooms": "3D"}
+    keys = dict.fromkeys(["city_id", "neighborhood_id", "property_type_id", "source_id"], "1L")
+    homes = {"fact_id": "id", "bathrooms": "2D", **keys, **usual, **columns}
+    return spark.range(8_000).selectExpr(*(f"{value} AS {name}" for name, value in homes.items()))
+
+
+def test_the_rarest_of_two_hundred_countries_has_its_own_price_level(spark):
+    homes = made_up_homes(
+        spark, country="if(id < 30, 'rare', string(id % 199))", price_eur="area_m2 * if(id < 30, 10000, 1000)"
+    )
+
+    estimates = estimate_prices(homes, F.lit(False)).toPandas()
+
+    assert (estimates.estimated_price / estimates.price_eur).between(0.7, 1.1).all()
+
+
+def test_implausible_and_missing_room_counts_are_not_taken_for_usual_ones(spark):
+    homes = made_up_homes(spark, bedrooms="array(3D, 11D, NULL)[int(id % 3)]", price_eur="1e5 * (1 + id % 3)")
+
+    estimates = estimate_prices(homes, F.lit(False)).toPandas()
+
+    np.testing.assert_allclose(estimates.estimated_price, estimates.price_eur, rtol=0.01)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(NotConverged):
+        estimate_luxury_odds(made_up_homes(spark), F.expr("area_m2 > 90"), F.lit(False), Settings(max_iterations=2))
+
+
 def assert_settled_tiers(cities, k):
     points = cities[["log_price_m2", "log_area"]]
     centres = points.groupby(cities.cluster).mean()
