@@ -15,7 +15,7 @@ from rooftally.operators.components import connected_components
 from rooftally.operators.missing import null_non_finite
 from rooftally.operators.periods import value_periods
 from rooftally.operators.skew import lookup_salted
-from rooftally.plans.staging import lookup, materialize, pin
+from rooftally.plans.staging import lookup, materialize
 from rooftally.schemas import LISTING_KEY, ROW_NO
 
 HOME_NAMES = ("country", "city", "neighborhood", "property_type")
@@ -119,10 +119,14 @@ def _homes_joined_by_ids(homes: DataFrame) -> DataFrame:
         .selectExpr("home AS a", "anchor AS b", "home_size")
         .distinct()
     )
-    members = pin(lookup(edges.selectExpr("a AS node", "home_size").distinct(), connected_components(edges), ["node"]))
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.sum("home_size").alias("cluster_size")
-    )
-    return lookup(members, pin(clusters), ["component"]).selectExpr(
+    nodes = edges.selectExpr("a AS node", "home_size").distinct()
+    return _with_cluster_totals(materialize(lookup(nodes, connected_components(edges), ["node"])))
+
+
+def _with_cluster_totals(members: DataFrame) -> DataFrame:
+    """Give each home its component's lowest row and size. One component may hold most homes, so it is salted."""
+    totals = F.min("node").alias("cluster_id"), F.sum("home_size").alias("cluster_size"), F.count("*").alias("uses")
+    clusters = materialize(members.groupBy("component").agg(*totals))
+    return lookup_salted(members, clusters.drop("uses"), ["component"], clusters, "node").selectExpr(
         "node AS home", "home_size AS uses", "cluster_id", "cluster_size"
     )

@@ -2,7 +2,7 @@
 
 In each pass every node is replaced by the neighbour, or itself, with the lowest hash. That removes a
 constant share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
-of passes, and the edge list never grows. A pass is one aggregation and two lookups.
+of passes, and the edge list never grows. A pass is one aggregation and two lookups, in which hubs are salted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.staging import localize, lookup, materialize
+from rooftally.operators.skew import lookup_growing
+from rooftally.plans.staging import localize, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while (remainder := localize(edges)) is None:
         merge = materialize(_merge_into_neighbours(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "_merged"), end).drop(end).withColumnRenamed("_merged", end)
-        edges = materialize(_simplified(edges))
+        moved = edges
+        for end, other in ("ab", "ba"):
+            moved = lookup_growing(moved, merge.toDF(end, f"merged_{end}"), [end], other, same_keys=edges)
+        edges = materialize(_simplified(moved.selectExpr("merged_a AS a", "merged_b AS b")))
         merges.append(merge)
 
     labels = _label_remainder(remainder)
     for merge in reversed(merges):
-        resolved = lookup(merge.toDF("_member", "node"), labels, ["node"])
+        resolved = lookup_growing(merge.toDF("_member", "node"), labels, ["node"], "_member")
         labels = materialize(resolved.select("_member", F.coalesce("component", "node")).toDF("node", "component"))
     return labels
 

@@ -7,14 +7,14 @@ ranges before it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import broadcast_if_small, collect_if_small, localize, lookup, materialize, pin
+from rooftally.plans.staging import broadcast_if_small, local_frame, lookup, materialize, pin
+from rooftally.schemas import LONG, schema
 
 Order = Sequence[Column | str]
 
@@ -24,10 +24,10 @@ _BLOCK_BITS = 14
 
 def running_total(df: DataFrame, order: Order, weight: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the earlier rows of the group. ``order`` must have no ties."""
-    small = localize(df)
-    if small is None:
-        return running_total_in_ranges(df, order, weight, name, by)
-    one_range = small.withColumn("_range", F.lit(0)).coalesce(1)
+    pinned = pin(df)
+    if not pinned.isLocal():
+        return running_total_in_ranges(pinned, order, weight, name, by)
+    one_range = pinned.withColumn("_range", F.lit(0)).coalesce(1)
     return one_range.withColumn(name, _total_before(weight, [*by, "_range"], order)).drop("_range")
 
 
@@ -71,12 +71,12 @@ def number_by_key(df: DataFrame, key: str, name: str, start: int = 1, same_keys:
 
 
 def _block_starts(sizes: DataFrame) -> DataFrame:
-    blocks = collect_if_small(sizes)
-    if blocks is None:
+    sizes = pin(sizes)
+    if not sizes.isLocal():
         return materialize(running_total_in_ranges(sizes, ["_block"], F.col("_size"), "_block_start").drop("_size"))
-    blocks = blocks.sort_by("_block")
-    starts = pc.subtract(pc.cumulative_sum(blocks["_size"]), blocks["_size"])
-    return sizes.sparkSession.createDataFrame(pa.table({"_block": blocks["_block"], "_block_start": starts}))
+    blocks = sorted(sizes.collect())
+    starts = zip((block for block, _ in blocks), accumulate((size for _, size in blocks), initial=0), strict=False)
+    return local_frame(sizes.sparkSession, starts, schema(_block=LONG, _block_start=LONG))
 
 
 def running_total_in_ranges(

@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 
-def sample_exactly(df: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``size`` rows drawn without replacement, or all rows if there are fewer.
+def sample_exactly(df: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED, total: int | None = None) -> DataFrame:
+    """``size`` rows drawn without replacement, or all rows if there are fewer. ``total`` saves counting them.
 
-    The sample is the rows whose unique ``key`` has the lowest seeded hash, so it does not depend on how
-    the table is stored. A cut-off on the hash first thins the table to barely more than ``size`` rows;
-    without it, every partition would send its own best ``size`` rows to the task that merges them.
+    The sample is the rows whose unique ``key`` has the lowest seeded hash, so it does not depend on how the
+    table is stored, and it is a plain filter whatever its size. To find the last hash that belongs to it, only
+    the hashes in a band of a few standard deviations around the expected one are sorted.
     """
     if size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
-    total = df.count()
-    if total <= size:
-        return df
+    total = df.count() if total is None else total
+    if size == 0 or total <= size:
+        return df.where(F.lit(size > 0))
 
     ticket = F.xxhash64(F.lit(seed).cast("long"), key)
-    share = (size + 6 * math.sqrt(size) + 20) / total
-    while share < 1:
-        candidates = df.where(ticket < int(share * 2**64) - 2**63)
-        if candidates.count() >= size:
-            return candidates.orderBy(ticket, key).limit(size)
-        share *= 2
-    return df.orderBy(ticket, key).limit(size)
+    entry, expected_rank = F.struct(ticket.alias("ticket"), F.col(key).alias("key")), (ticket / 2.0**64 + 0.5) * total
+    margin = 6 * math.sqrt(size) + 20
+    while True:
+        band = F.collect_list(F.when(expected_rank.between(size - margin, size + margin), entry))
+        place = size - 1 - F.count_if(expected_rank < size - margin)
+        if last := df.agg(F.get(F.sort_array(band), place.try_cast("int"))).first()[0]:
+            return df.where((ticket < last.ticket) | (ticket == last.ticket) & (F.col(key) <= last.key))
+        if margin > total:
+            raise ValueError(f"the table has fewer than the {total} rows that it was said to have")
+        margin *= 4

@@ -22,18 +22,24 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def lookup_growing(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], unique: str, same_keys: DataFrame | None = None
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    unique: str,
+    same_keys: DataFrame | None = None,
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a stored ``table`` that grows with the data, looking for hot keys only once it has grown.
 
-    A sample of the keys, from ``same_keys`` if that is cheaper than ``df``, tells which are hot. It decides
-    only how rows travel; every row gets the same answer either way.
+    Unless their ``uses`` are known, a sample of the keys, from ``same_keys`` if that is cheaper than ``df``, tells
+    which are hot. It decides only how rows travel; every row gets the same answer either way.
     """
     if has_few_rows(table):
         return df.join(table, list(keys), "left")
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sample = (df if same_keys is None else same_keys).select(*keys).sample(fraction, seed=0)
-    uses = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("uses"))
+    if uses is None:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+        sample = (df if same_keys is None else same_keys).select(*keys).sample(fraction, seed=0)
+        uses = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("uses"))
     return lookup_salted(df, table, keys, uses, unique)
 
 

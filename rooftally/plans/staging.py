@@ -10,8 +10,8 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
-from weakref import WeakKeyDictionary
+from contextvars import Context, ContextVar
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from rooftally.plans.storage import discard_scratch, require_replaceable, scratch_path
+from rooftally.plans.storage import discard, require_replaceable, scratch_path
 from rooftally.schemas import columns_of_type
 
 # The bounds of a small result: its rows, its bytes, and the bytes of any one text value.
@@ -32,6 +32,7 @@ MAX_LOCAL_TEXT = 2 << 10
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_measured_small: WeakSet[DataFrame] = WeakSet()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
 
 
@@ -66,7 +67,7 @@ def release(*stages: DataFrame) -> None:
     """Delete results of :func:`materialize` that nothing will read again. Any other table is left alone."""
     for stage in stages:
         if path := _stage_paths.pop(stage, None):
-            discard_scratch(stage.sparkSession, path)
+            discard(stage.sparkSession, path)
 
 
 @contextmanager
@@ -88,6 +89,11 @@ def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*made)
 
 
+def lasting(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Compute a result that is kept for later, so that no enclosing :func:`temporary_stages` releases it."""
+    return Context().run(compute)
+
+
 def has_few_rows(stored: DataFrame) -> bool:
     """Whether a stored table, whose rows are cheap to count, is within the row bound of a small result."""
     return stored.count() <= MAX_LOCAL_ROWS
@@ -111,13 +117,29 @@ def collect_if_small(df: DataFrame) -> pa.Table | None:
 def localize(df: DataFrame) -> DataFrame | None:
     """Compute ``df`` into an in-plan copy, or return None if it is not small."""
     rows = collect_if_small(df)
-    return None if rows is None else df.sparkSession.createDataFrame(rows, df.schema)
+    if rows is None:
+        return None
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    _measured_small.add(local)
+    return local
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute a probably small result once: in the plan if it is small, in scratch storage if not."""
-    local = localize(df)
-    return materialize(df) if local is None else local
+    """Compute a probably small result once: in the plan if it is small, in scratch storage if not.
+
+    An attempt to fetch the result is lost work if it proves large. So it is fetched directly only from a small
+    input; otherwise it is stored first, and the stored copy is measured.
+    """
+    if df in _measured_small:
+        return df
+    if df in _stage_paths:
+        return localize(df) or df
+    if _input_bytes(df) <= MAX_LOCAL_BYTES:
+        return localize(df) or materialize(df)
+    stage = materialize(df)
+    if local := localize(stage):
+        release(stage)
+    return local or stage
 
 
 def broadcast_if_small(pinned: DataFrame) -> DataFrame:
@@ -157,3 +179,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few rows as an in-plan table, which needs no Python workers to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))

@@ -7,16 +7,17 @@ import tempfile
 import threading
 import uuid
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+|_temporary$|\.spark-staging-|\w+=")
-_SCRATCH_NAME = re.compile(r"[\w-]+-[0-9a-f]{32}")
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_claimed: set[str] = set()
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -84,25 +85,37 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     All such paths lie in one uniquely named folder, which is created here inside the shared checkpoint
     folder and removed when the application's JVM exits.
     """
-    shared = shared_folder(spark)
-    owner = spark.sparkContext.applicationId, shared
     with _scratch_lock:
+        shared = shared_folder(spark)
+        owner = spark.sparkContext.applicationId, shared
         if owner not in _scratch_roots:
             root = join_path(shared, f"rooftally-{uuid.uuid4().hex}")
             file_system, location = _resolve(spark, root)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
             _scratch_roots[owner] = root
-    return join_path(_scratch_roots[owner], f"{label}-{uuid.uuid4().hex}")
+    return unique_path(_scratch_roots[owner], label)
 
 
-def discard_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a path that :func:`scratch_path` handed out in this process, and refuse any other."""
-    root, _, name = path.rpartition("/")
-    if root not in _scratch_roots.values() or not _SCRATCH_NAME.fullmatch(name):
-        raise ValueError(f"{path} is not a scratch path of this application")
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
+def unique_path(folder: str, label: str) -> str:
+    """A path inside a folder that nothing else uses, and that this process may therefore :func:`discard`."""
+    path = join_path(folder, f"{label}-{uuid.uuid4().hex}")
+    _claimed.add(path)
+    return path
+
+
+def claim_if_new(spark: SparkSession, path: str) -> None:
+    """Note that this process is about to create a path, unless something is there already."""
+    if not exists(spark, path):
+        _claimed.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made. Any other path is left alone."""
+    if path in _claimed:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        _claimed.discard(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -113,8 +126,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftally-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -123,6 +135,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="rooftally-", ignore_cleanup_errors=True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

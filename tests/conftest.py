@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rooftally.operators import skew
 from rooftally.plans import staging
 from rooftally.plans.workspace import Workspace
-from rooftally.session import build_session
+from rooftally.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -71,6 +73,7 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
 def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes three rows large and a key of eight rows hot, so that tests take the paths meant for large data."""
     monkeypatch.setattr(staging, "MAX_LOCAL_ROWS", 2)
+    monkeypatch.setattr(staging, "MAX_LOCAL_BYTES", 1_000)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 7)
 
 
@@ -79,3 +82,25 @@ def either_size(request: pytest.FixtureRequest) -> None:
     """Runs a test on both sides of the size checks."""
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture
+def plans_run(spark: SparkSession) -> Callable[[Callable[[], object]], list[str]]:
+    """Gives the physical plan of every query that a function runs, not only of the one that it returns."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList().takeRight(count)
+        return [executions.apply(index) for index in range(executions.size())]
+
+    def last_id() -> int:
+        return max((execution.executionId() for execution in latest(1)), default=-1)
+
+    def run(work: Callable[[], object]) -> list[str]:
+        before = last_id()
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+            work()
+        return [each.physicalPlanDescription() for each in latest(last_id() - before) if each.executionId() > before]
+
+    return run
