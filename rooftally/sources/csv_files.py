@@ -1,21 +1,24 @@
 """Headed UTF-8 CSV with doubled quotes, in which missing markers such as 'N/A' mean null.
 
-Quoted values may hold line breaks, but Spark cannot split a file that has them between tasks. An export
-comes as many files anyway. A delivery may be one huge file, so the scans first check whether it has any.
+Quoted values may hold line breaks, but Spark cannot split a file that has them between tasks. A delivery may
+be one huge file, so every reader first checks each large file for them, and splits those that have none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.functions.numbers import DECIMAL_NUMBER
-from rooftally.functions.text import marker_to_null
 from rooftally.operators.missing import null_markers, null_non_finite
 from rooftally.operators.numbering import running_total
+from rooftally.operators.stacking import union_all
 from rooftally.plans.staging import lookup, materialize, observed, pin
 from rooftally.plans.storage import require_replaceable
 from rooftally.schemas import TEXT, schema
@@ -26,9 +29,15 @@ _DIALECT = {"encoding": "UTF-8", "escape": '"'}
 _BYTE_ORDER_MARK = "\ufeff"
 _WHOLE_NUMBER = r"\A\s*[+-]?\d{1,18}\s*\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
-_SPARE_FIELDS = 4
 _SPLIT = ["_file", "_split"]
-_RECORD_NUMBER = "_records_before + _sequence - _first_record + 1"
+_FILE_PATH = "_metadata.file_path"
+
+# A line that ends inside a quoted value. Only a quote at the start of a field opens one; 5" pipe is plain text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_LEAVES_VALUE_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
+
+# Spark never splits a file that is smaller than both of these.
+_SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
@@ -56,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, keep_markers:
 
     With ``keep_markers`` only an empty field is null, which suits files of values that are already clean.
     """
-    rows = null_non_finite(_reader(spark).schema(declared).csv(path, header=True, enforceSchema=False))
+    rows = null_non_finite(_Files(spark, path).records(declared, check_headers=True).drop(*_SPLIT))
     return rows if keep_markers else null_markers(rows)
 
 
@@ -65,7 +74,8 @@ def read_csv_inferring_types(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's own inference knows a single null marker, so one 'N/A' would make a column of prices text.
     """
-    raw = _reader(spark).csv(path, header=True, enforceSchema=False)
+    files = _Files(spark, path)
+    raw = files.records(files.reader().csv(path, header=True, multiLine=True).schema, check_headers=True).drop(*_SPLIT)
     text = null_markers(raw.toDF(*(f"_{index}" for index in range(len(raw.columns)))))
 
     def narrowest_type(cell: Column) -> Column:
@@ -83,12 +93,10 @@ def scan_by_position(spark: SparkSession, path: str, declared: StructType, numbe
 
     ``number_as`` adds a column that numbers the records from 1, taking the files in order of their paths.
     """
-    records = _splitting_reader(spark, path).schema(declared).csv(path, header=True, enforceSchema=True)
+    records = _Files(spark, path).records(declared, check_headers=False)
     if number_as:
-        stored = _stored_with_origin(records)
-        numbered = lookup(stored, _splits(stored, header_lines=0), _SPLIT)
-        records = numbered.select(F.expr(_RECORD_NUMBER).alias(number_as), *declared.names)
-    return null_markers(records)
+        records = _numbered(records, [_decoded_path()], number_as)
+    return null_markers(records.drop(*_SPLIT))
 
 
 def scan_by_header(
@@ -98,83 +106,95 @@ def scan_by_header(
     essential: str,
     file_pattern: str = "*",
     number_as: str | None = None,
+    by_name: bool = False,
 ) -> DataFrame:
     """Read text ``columns`` from files whose headers differ, along with each row's ``source_file``.
 
     A column that a file lacks is null, but if no file has the ``essential`` one, they are the wrong files.
-    Spark by itself applies one file's header to all of them, so here the fields are read by position, header
-    line included, and every record is joined to the positions found in its own file's header. ``number_as``
-    is as in :func:`scan_by_position`.
+    Spark by itself applies one file's header to all of them, so here every file's header is read first, and
+    the files of each layout are scanned together. ``number_as`` numbers the records from 1, taking the files in
+    order of their paths or, ``by_name``, of their names, so that a file may come in pieces in numbered folders.
     """
-    reader = _splitting_reader(spark, path, file_pattern)
-    some_line = reader.text(path).first()
-    width = max(some_line.value.count(",") + 1 if some_line else 0, len(columns)) + _SPARE_FIELDS
-    while True:
-        records = _stored_with_origin(_positional_fields(reader, path, width))
-        splits = _splits(records, header_lines=1)
-        headers = _header_positions(records, splits, columns, width)
-        if headers.where("_truncated").isEmpty():
-            break
-        width *= 2
-    if not headers.isEmpty() and headers.where(f"_positions[{columns.index(essential)}] >= 0").isEmpty():
+    files = _Files(spark, path, file_pattern)
+    layouts = files.layouts()
+    if layouts and not any(essential in header for header, _ in layouts):
         raise ValueError(f"no file in {path} has a column {essential!r}")
 
-    rows = lookup(lookup(records, splits, _SPLIT).where("_sequence >= _first_record"), headers, ["_file"])
-    values = [marker_to_null(f"get(_fields, _positions[{index}])").alias(name) for index, name in enumerate(columns)]
-    return rows.select(*([F.expr(_RECORD_NUMBER).alias(number_as)] if number_as else []), SOURCE_FILE, *values)
+    def scan(header: Sequence[str], multi_line: bool, paths: Sequence[str]) -> DataFrame:
+        # With a spare field declared, the parser pads short records instead of raising and catching an error for each.
+        fields = schema(**{f"_{index}": TEXT for index in range(len(header) + 1)})
+        values = (f"_{header.index(name)}" if name in header else "string(NULL)" for name in columns)
+        chosen = files.scan(fields, multi_line, lambda file: file.isin(paths))
+        return chosen.selectExpr(*values, *_SPLIT).toDF(*columns, *_SPLIT)
 
+    records = union_all([scan(*layout, paths) for layout, paths in layouts.items()] or [scan((), True, [])])
+    file_name = F.substring_index(_decoded_path(), "/", -1)
+    if number_as:
+        records = _numbered(records, [file_name, _decoded_path()] if by_name else [_decoded_path()], number_as)
+    return null_markers(records).select(*filter(None, [number_as]), file_name.alias(SOURCE_FILE), *columns)
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
 
+class _Files(NamedTuple):
+    """The files at or below a path whose names match a pattern."""
 
-def _splitting_reader(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrameReader:
-    """A reader that splits files by line, unless a line with an unpaired quote shows that a value goes on."""
-    reader = _reader(spark).option("pathGlobFilter", file_pattern)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return reader.option("multiLine", not reader.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty())
+    spark: SparkSession
+    path: str
+    pattern: str = "*"
 
+    def reader(self) -> DataFrameReader:
+        return self.spark.read.options(**_DIALECT, recursiveFileLookup=True, pathGlobFilter=self.pattern)
 
-def _positional_fields(reader: DataFrameReader, path: str, width: int) -> DataFrame:
-    """Every line's first ``width`` fields as the array ``_fields``.
+    def scan(
+        self, declared: StructType, multi_line: bool, chosen: Callable[[Column], Column], check_headers: bool = False
+    ) -> DataFrame:
+        """The records of the files whose path is ``chosen``, each with its file and its split of that file."""
+        options = {"header": True, "multiLine": multi_line, "enforceSchema": not check_headers}
+        records = self.reader().schema(declared).csv(self.path, **options).where(chosen(F.col(_FILE_PATH)))
+        return records.selectExpr("*", f"{_FILE_PATH} AS _file", "_metadata.file_block_start AS _split")
 
-    One more field is declared than is selected: the parser then pads short records, instead of raising
-    and catching an error for each of them.
-    """
-    names = [f"_c{index}" for index in range(width + 1)]
-    return reader.schema(schema(**dict.fromkeys(names, TEXT))).csv(path).select(F.array(*names[:-1]).alias("_fields"))
+    def records(self, declared: StructType, check_headers: bool) -> DataFrame:
+        """All records of files that share one layout."""
+        opens_value = self.reader().text(self.path).where(self._is_large()).select(_FILE_PATH, _opens_value())
+        kinds = opens_value.groupBy("file_path").agg(F.max("opens").alias("opens"))
+        plain = [row.file_path for row in kinds.where("NOT opens").collect()]
+        whole = self.scan(declared, True, lambda file: ~file.isin(plain), check_headers)
+        return whole.union(self.scan(declared, False, lambda file: file.isin(plain), check_headers)) if plain else whole
 
+    def layouts(self) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+        """The paths of the files, by their header and by whether they must be read whole."""
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        whole = (~self._is_large() | _opens_value()).alias("whole")
+        lines = self.reader().text(self.path).where("trim(value) != ''").select(_FILE_PATH, "value", place, whole)
+        # Collecting a set makes Spark aggregate by hash, where it would otherwise sort all lines.
+        found = lines.groupBy("file_path").agg(F.min_by("value", "place"), F.array_max(F.collect_set("whole")))
+        layouts = defaultdict(list)
+        for path, first_line, multi_line in sorted(found.collect()):
+            header = next(csv.reader([first_line.removeprefix(_BYTE_ORDER_MARK) + "\n"]), [])
+            if header and header[-1].endswith("\n"):
+                raise ValueError(f"the header of {path} does not end on its first line")
+            layouts[tuple(header), multi_line].append(path)
+        return layouts
 
-def _stored_with_origin(records: DataFrame) -> DataFrame:
-    """Store the records with their file, their split of that file and a number that rises by 1 within it.
+    def _is_large(self) -> Column:
+        as_bytes = getattr(self.spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+        return F.col("_metadata.file_size") > min(as_bytes(self.spark.conf.get(name)) for name in _SPLIT_SIZE_SETTINGS)
 
-    The number depends on how Spark happened to pack the splits into tasks, so it must be computed once.
-    """
-    origin = "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
-    return materialize(records.selectExpr("*", *origin, "monotonically_increasing_id() AS _sequence"))
 
+def _opens_value() -> Column:
+    return (F.col("value").contains('"') & F.col("value").rlike(_LEAVES_VALUE_OPEN)).alias("opens")
 
-def _splits(records: DataFrame, header_lines: int) -> DataFrame:
-    """Per split: the sequence number of its first record after any header, and the records before it."""
-    skipped = f"if(_split = 0, {header_lines}, 0)"
-    splits = records.groupBy(*_SPLIT).agg(
-        F.expr(f"min(_sequence) + {skipped} AS _first_record"), F.expr(f"count(*) - {skipped} AS _records")
-    )
-    return pin(running_total(splits, _SPLIT, F.col("_records"), "_records_before"))
-
-
-def _header_positions(records: DataFrame, splits: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """Per file: its name, where its header puts the columns (-1 if nowhere), and whether it may have more."""
-    names = F.transform("_fields", lambda name: F.translate(name, _BYTE_ORDER_MARK, ""))
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
-    encoded_name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
-    return pin(
-        lookup(records, splits, _SPLIT)
-        .where("_split = 0 AND _sequence < _first_record")
-        .select(
-            "_file",
-            F.url_decode(encoded_name).alias(SOURCE_FILE),
-            positions.alias("_positions"),
-            F.get("_fields", width - 1).isNotNull().alias("_truncated"),
-        )
-    )
+
+def _decoded_path() -> Column:
+    return F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+
+
+def _numbered(records: DataFrame, file_order: Sequence[Column], name: str) -> DataFrame:
+    """Number the records from 1, by file and then as they lie in it.
+
+    The count within a task depends on how Spark happened to pack the splits, so it is stored before it is used.
+    """
+    stored = materialize(records.withColumn("_sequence", F.monotonically_increasing_id()))
+    splits = stored.groupBy(*_SPLIT).agg(F.min("_sequence").alias("_first"), F.count("*").alias("_records"))
+    offsets = pin(running_total(splits, [*file_order, "_split"], F.col("_records"), "_before"))
+    number = F.expr("_before + _sequence - _first + 1").alias(name)
+    return lookup(stored, offsets, _SPLIT).select(number, *records.columns)

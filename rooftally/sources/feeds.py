@@ -62,13 +62,13 @@ class RawFeeds:
 def scan_province_files(spark: SparkSession, folder: str, stored_row_no: bool = False) -> DataFrame:
     """All ``houses_*.csv`` files under a folder as one table, with each row's file and ``province``.
 
-    ``row_no`` is the order of the records, or a column of the files if ``stored_row_no`` is set.
+    ``row_no`` orders by file name and then by record, or is a column of the files if ``stored_row_no`` is set.
     """
     fields = [name for name in SPANISH_ADS.names if name not in (ROW_NO, SOURCE_FILE)]
     if stored_row_no:
         ads = scan_by_header(spark, folder, [ROW_NO, *fields], "price", PROVINCE_FILES)
     else:
-        ads = scan_by_header(spark, folder, fields, "price", PROVINCE_FILES, number_as=ROW_NO)
+        ads = scan_by_header(spark, folder, fields, "price", PROVINCE_FILES, number_as=ROW_NO, by_name=True)
     return ads.select(
         F.col(ROW_NO).cast("long"), SOURCE_FILE, province_of(F.col(SOURCE_FILE)).alias("province"), *fields
     )

@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.operators.dedup import keep_last
-from rooftally.plans.staging import local_frame, store
-from rooftally.plans.storage import is_complete, join_path, list_names
+from rooftally.plans.staging import local_frame, materialize, store, temporary_stages
+from rooftally.plans.storage import claim_if_new, discard, is_complete, join_path, list_names
+
+# Up to this many changed keys are broadcast, as hashes of eight bytes.
+MAX_BROADCAST_CHANGES = 4_000_000
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -22,8 +26,10 @@ class KeyedTable:
     A batch writes only its own rows, into its own folder, so an update costs as much as the batch and
     not as much as the table. Every ``snapshot_every`` batches the whole table is written instead, which
     bounds the number of folders that a reader merges. A folder counts once Spark has marked it as
-    complete, so a batch that stopped halfway is invisible and can simply be applied again. Folders older
-    than the latest snapshot are no longer read, but are left for the owner's retention policy.
+    complete, so a batch that stopped halfway is invisible and can simply be applied again.
+
+    Folders older than the last ``retained_snapshots`` snapshots are deleted if this process wrote them. Those of
+    earlier processes are left to the owner, for whom :meth:`expired` lists them.
     """
 
     spark: SparkSession
@@ -32,6 +38,11 @@ class KeyedTable:
     keys: Sequence[str]
     version: str
     snapshot_every: int = 16
+    retained_snapshots: int = 2
+
+    def __post_init__(self) -> None:
+        if self.retained_snapshots < 1:
+            raise ValueError("the latest snapshot must be retained")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch of at most one row per key. New batches must come with rising numbers."""
@@ -41,18 +52,37 @@ class KeyedTable:
             raise ValueError(f"batch {batch} is new, but {self.path} already holds {names[-1]}")
 
         earlier = self._live_folders([name for name in names if name < label])
-        kind, rows = _CHANGES, rows.select(*self.schema.names)
-        if len(earlier) >= self.snapshot_every:
-            kind, rows = _SNAPSHOT, keep_last(self._scan(earlier).unionByName(rows), self.keys, self.version)
-        store(rows, join_path(self.path, f"{label}-{kind}"))
+        is_snapshot = len(earlier) >= self.snapshot_every
+        folder = join_path(self.path, f"{label}-{_SNAPSHOT if is_snapshot else _CHANGES}")
+        claim_if_new(self.spark, folder)
+        rows = rows.select(*self.schema.names)
+        with temporary_stages():
+            store(self._merged(earlier, materialize(rows)) if is_snapshot else rows, folder)
+        for expired in self.expired():
+            discard(self.spark, expired)
 
     def read(self) -> DataFrame:
         """The table as of the latest complete batch."""
         folders = self._live_folders(list_names(self.spark, self.path))
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        rows = self._scan(folders)
-        return rows if len(folders) == 1 else keep_last(rows, self.keys, self.version)
+        return self._scan(folders) if len(folders) < 2 else self._merged(folders[1:], self._scan(folders[:1]))
+
+    def expired(self) -> list[str]:
+        """The folders that are older than all retained snapshots."""
+        folders = [join_path(self.path, name) for name in list_names(self.spark, self.path)]
+        snapshots = [folder for folder in folders if folder.endswith(_SNAPSHOT) and is_complete(self.spark, folder)]
+        if len(snapshots) < self.retained_snapshots:
+            return []
+        return [folder for folder in folders if folder < snapshots[-self.retained_snapshots]]
+
+    def _merged(self, folders: Sequence[str], latest: DataFrame) -> DataFrame:
+        """Apply ``latest`` and the newer folders to the oldest. Few changes shuffle only the rows they touch."""
+        base, changes = self._scan(folders[-1:]), self._scan(folders[:-1]).unionByName(latest)
+        if changes.count() > MAX_BROADCAST_CHANGES:
+            return keep_last(base.unionByName(changes), self.keys, self.version)
+        touched = F.broadcast(changes.select(F.xxhash64(*self.keys).alias("_touched")))
+        matches = F.xxhash64(*self.keys) == F.col("_touched")
+        contested = base.join(touched, matches, "left_semi").unionByName(changes)
+        return base.join(touched, matches, "left_anti").unionByName(keep_last(contested, self.keys, self.version))
 
     def _live_folders(self, names: Sequence[str]) -> list[str]:
         live = []
@@ -65,4 +95,6 @@ class KeyedTable:
         return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

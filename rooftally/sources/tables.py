@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally import schemas
 from rooftally.plans.storage import join_path
-from rooftally.warehouse.layout import STANDING_LAYOUT
+from rooftally.warehouse.layout import SEGMENTED_LAYOUT, STANDING_LAYOUT
 
 # The name under which a data folder stores each table of the standing warehouse.
 STORED_NAMES = {
@@ -18,6 +18,9 @@ STORED_NAMES = {
     "fact_properties": "dw_facts",
 }
 
+# The tables by which a data folder's warehouse with stored segments differs from the standing one.
+SEGMENTED_NAMES = {"dim_luxury_segment": "seg_segments", "fact_properties": "seg_facts"}
+
 TABLE_SCHEMAS = {
     "es_houses": schemas.SPANISH_ADS,
     "uk_transfers": schemas.BRITISH_REGISTER,
@@ -26,6 +29,7 @@ TABLE_SCHEMAS = {
     "listings": schemas.LISTINGS,
     "audit_logs": schemas.COLLECTED_LOGS,
     **{stored: STANDING_LAYOUT[table] for table, stored in STORED_NAMES.items()},
+    **{stored: SEGMENTED_LAYOUT[table] for table, stored in SEGMENTED_NAMES.items()},
 }
 
 

@@ -3,14 +3,16 @@ from __future__ import annotations
 import csv
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.schemas import LISTINGS
 from rooftally.session import session_settings
-from rooftally.sources import csv_files, feeds
+from rooftally.sources import csv_files, feeds, keyed_table
 from rooftally.sources.keyed_table import KeyedTable
 from tests.builders import listing, rows_of, sale
 
@@ -127,6 +129,43 @@ def test_records_keep_their_order_however_files_are_split(spark, tmp_path, text)
     assert "\n" in text or len(ads.inputFiles()) > 2
 
 
+def test_every_reader_splits_a_large_file_despite_a_stray_quote_and_a_multi_line_neighbour(spark, tmp_path):
+    plain = [(f"row {n}", '5" pipe' if n == 7 else "plain") for n in range(2000)]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [("name", "note"), *plain])))
+    broken = [(f"next {n}", 'a "quote",\nover two lines') for n in range(200)]
+    write_file(tmp_path / "b.csv", [("name", "note"), *broken])
+    declared, path = StructType.fromDDL("name string, note string"), str(tmp_path)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        for records in (
+            csv_files.read_csv(spark, path, declared),
+            csv_files.read_csv_inferring_types(spark, path),
+            csv_files.scan_by_position(spark, path, declared),
+            csv_files.scan_by_header(spark, path, declared.names, "name"),
+        ):
+            assert rows_of(records, "name", "note") == sorted(plain + broken)
+            assert records.where("note = 'plain'").select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_a_wide_header_with_unnamed_columns_loses_nothing(spark, tmp_path):
+    write_file(tmp_path / "a.csv", [["price"], ["1"]])
+    write_file(tmp_path / "b.csv", [["other", *[""] * 60, "price"], ["x", *[""] * 60, "2"]])
+
+    prices = csv_files.scan_by_header(spark, str(tmp_path), ["price"], "price")
+
+    assert rows_of(prices) == [("a.csv", "1"), ("b.csv", "2")]
+
+
+def test_province_files_in_pieces_are_taken_by_name_in_code_point_order(spark, tmp_path):
+    in_order = ["1/houses_a b.csv", "2/houses_a b.csv", "1/houses_a$.csv", "2/houses_zamora.csv", "1/houses_ávila.csv"]
+    for number, name in enumerate(in_order, 1):
+        write_file(tmp_path / name, [["price", "floor"], [number, ""], ["", ""]])
+
+    ads = feeds.read_spanish_ads(spark, str(tmp_path))
+
+    assert [price for _, price in rows_of(ads, "row_no", "price")] == [x for n in "12345" for x in (n, None)]
+
+
 def test_input_of_another_layout_is_refused_rather_than_read_as_nulls(spark, frame, tmp_path):
     frame([listing(1)], LISTINGS).drop("row_no").write.parquet(str(tmp_path / "unnumbered"))
 
@@ -169,3 +208,27 @@ def test_a_failed_batch_is_invisible_and_a_skipped_one_is_refused(spark, frame,
     assert rows_of(keyed.read()) == [("k", 1)]
     with pytest.raises(ValueError, match="already holds"):
         keyed.upsert(frame([("k", 2)], keyed.schema), 2)
+
+
+def test_forty_batches_leave_few_folders_and_spare_those_of_other_processes(frame, keyed):
+    foreign = f"{keyed.path}/000000000000-changes"
+    frame([("old", 0)], keyed.schema).write.parquet(foreign)
+
+    for batch in range(1, 41):
+        keyed.upsert(frame([(f"k{batch % 3}", batch)], keyed.schema), batch)
+
+    assert rows_of(keyed.read()) == [("k0", 39), ("k1", 40), ("k2", 38), ("old", 0)]
+    assert len(list(Path(keyed.path).iterdir())) <= 5
+    assert keyed.expired() == [foreign]
+
+
+@pytest.mark.parametrize("limit", [10, 0])
+def test_few_changes_are_merged_without_shuffling_the_rest(frame, keyed, monkeypatch, capsys, limit):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_CHANGES", limit)
+    keyed.upsert(frame([("a", 1), ("b", 9), (None, 1), ("c", 1)], keyed.schema), 1)
+    keyed.upsert(frame([("a", 2), ("b", 2), (None, 2)], keyed.schema), 2)
+
+    keyed.read().explain()
+
+    assert ("LeftAnti, BuildRight" in capsys.readouterr().out) == bool(limit)
+    assert rows_of(keyed.read()) == [(None, 2), ("a", 2), ("b", 9), ("c", 1)]
