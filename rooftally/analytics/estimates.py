@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from rooftally.domain import LUXURY_QUANTILE
 from rooftally.functions.numbers import finite
 from rooftally.operators.quantiles import QUARTILES
-from rooftally.plans.staging import lookup, pin
+from rooftally.plans.staging import local_frame, lookup, pin
+from rooftally.schemas import LONG, TEXT, schema
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_COUNTS = schema(column_name=TEXT, period=TEXT, n_values=LONG)
 
 
 def estimate_luxury_thresholds(listings: DataFrame, rank_error: float = 0.0002) -> DataFrame:
@@ -63,9 +65,11 @@ def estimate_cardinalities(listings: DataFrame, columns: Sequence[str]) -> DataF
         for name in columns
     )
     years = listings.groupBy(F.year("scraping_date").alias("year")).agg(F.expr(f"array({sketches}) AS sketches"))
+    even_if_empty = [(name, "all", 0) for name in columns]
     return (
         years.selectExpr("array_compact(array('all', string(year))) AS periods", "inline(sketches)")
         .withColumn("period", F.explode("periods"))
+        .unionByName(local_frame(listings.sparkSession, even_if_empty, _COUNTS), allowMissingColumns=True)
         .groupBy("column_name", "period")
         .agg(
             F.sum("n_values").alias("n_values"),

@@ -10,11 +10,12 @@ from rooftally.functions.dates import parse_timestamp
 from rooftally.operators.numbering import number_sorted
 from rooftally.warehouse.layout import FACTS
 
-_ENVELOPE = "log STRUCT<pipeline_runs: ARRAY<STRING>>, closed BOOLEAN"
+_ENVELOPE = "ARRAY<STRUCT<pipeline_runs: ARRAY<STRING>, seal: BIGINT>>"
 _STEP = (
     "timestamp STRING, phase STRING, source STRING, "
     "input_rows BIGINT, output_rows BIGINT, discarded_rows BIGINT, reason STRING"
 )
+_MAY_QUOTE_AN_OBJECT = r"\{ *\\|\\u007[bB]"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,16 +28,25 @@ def read_json_logs(spark: SparkSession, path: str) -> DataFrame:
 def flatten_logs(logs: DataFrame) -> DataFrame:
     """One row per step of each distinct, well-formed JSON log.
 
-    Spark's parser forgives a document that is cut short or followed by other text. So each body is
-    parsed inside an envelope whose last field can only be reached through one complete JSON value. The
-    steps are then parsed one by one, and a bad field costs that field alone.
+    Spark's parser forgives a document that is cut short or followed by other text. So each body is parsed
+    as the first of exactly two elements of an array. The second holds the body's own hash, which the body
+    cannot imitate. The steps are then parsed one by one, and a bad field costs that field alone.
     """
-    envelope = F.concat(F.lit('{"log":'), "body", F.lit(',"closed":true}'))
+    seal = F.xxhash64("body")
+    envelope = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    # Read as text, a string that spells an object looks like that object. It has an escape in or after its brace.
+    typed = F.from_json("body", "pipeline_runs ARRAY<VARIANT>")["pipeline_runs"]
+    quoted = F.transform(typed, lambda element: F.to_json(element).startswith('"'))
     parsed = logs.dropDuplicates(["log_id"]).select(
-        "log_id", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+        "log_id",
+        seal.alias("seal"),
+        F.when(F.col("body").rlike(_MAY_QUOTE_AN_OBJECT), quoted).alias("quoted"),
+        F.explode(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))).alias("parts"),
+    )
+    elements = parsed.where("size(parts) = 2 AND get(parts, 1).seal = seal").selectExpr(
+        "log_id", "quoted", "posexplode(get(parts, 0).pipeline_runs) AS (index, element)"
     )
-    elements = parsed.where("closed").select("log_id", F.posexplode("log.pipeline_runs").alias("index", "element"))
-    return elements.withColumn("step", F.from_json("element", _STEP)).select(
+    return elements.withColumn("step", F.from_json(F.expr("if(get(quoted, index), NULL, element)"), _STEP)).select(
         "log_id",
         (F.col("index") + 1).alias("step_no"),
         parse_timestamp(F.col("step.timestamp")).alias("logged_at"),

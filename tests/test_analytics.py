@@ -131,3 +131,9 @@ def test_estimated_cardinalities_are_close(spark, listings_in):
         values = periods[row.period][row.column_name]
         assert row.n_values == values.count()
         assert row.distinct_estimate == pytest.approx(values.nunique(), rel=0.03)
+
+
+def test_an_empty_table_has_no_distinct_values(spark, empty_dir):
+    columns = ["city", "country", "neighborhood", "property_id", "property_type", "source"]
+
+    assert rows_of(queries.approx_cardinality(spark, empty_dir)) == [(column, "all", 0, 0) for column in columns]

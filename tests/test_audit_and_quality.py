@@ -55,3 +55,15 @@ def test_the_total_line_weighs_every_dataset_the_same(frame, workspace):
     ]
     (report,) = Path(workspace.path("reports", "quality")).glob("*.csv")
     assert report.read_text().splitlines()[-1].startswith(TOTAL_LINE)
+
+
+def test_a_body_counts_only_if_it_is_exactly_one_object(frame):
+    # Made-up logs, corrupted on purpose.
+    log = json.dumps({"pipeline_runs": [{"phase": "FACT"}]})
+    endings = [',"x":1', ',"closed":true} junk', ',{"seal":1}] junk', f",{log}", "]", "}"]
+    elements = [json.dumps({"phase": "FACT"}, indent=1), {"phase": '{"a"}'}, [{"phase": "x"}]]
+    bodies = [f" {log}\n", json.dumps({"pipeline_runs": elements}), *(log + ending for ending in endings)]
+
+    steps = reports.flatten_logs(frame(enumerate(bodies), "log_id long, body string"))
+
+    assert rows_of(steps, "log_id", "step_no", "phase") == [(0, 1, "FACT"), (1, 1, None), (1, 2, '{"a"}'), (1, 3, None)]
