@@ -17,11 +17,11 @@ from rooftally.operators.correlation import correlation_matrix
 from rooftally.operators.distributions import automatic_histograms, box_statistics, density, joint_histograms
 from rooftally.operators.stacking import union_all
 from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import materialize, pin
+from rooftally.plans.staging import materialize, pin, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import MEASURES
 from rooftally.sources.csv_files import write_csv
-from rooftally.warehouse.layout import CITY, NEIGHBORHOOD, PROPERTY_TYPE, Dimension
+from rooftally.warehouse.layout import CITY, FACT_KEY, NEIGHBORHOOD, PROPERTY_TYPE, Dimension
 from rooftally.warehouse.star import Star
 
 BAR_CHARTS = ("kpi", "city_price", "top_neighborhoods", "type_share")
@@ -49,6 +49,12 @@ def chosen_facts(star: Star, cities: Sequence[str] | None, property_types: Seque
     return star.matched(CITY, PROPERTY_TYPE).where(among("city", cities) & among("property_type", property_types))
 
 
+def selection_points(star: Star, chosen: DataFrame) -> DataFrame:
+    """The area and price point of each of the :func:`chosen_facts`, with the details that its tooltip shows."""
+    details = "city", "neighborhood", "property_type", "area_m2", "price_eur", "bedrooms", "price_per_m2"
+    return star.describe(chosen, NEIGHBORHOOD).select(FACT_KEY, *details)
+
+
 def dearest_neighborhoods(star: Star, facts: DataFrame, top: int = 10) -> DataFrame:
     """The neighborhoods with the highest mean unit price among ``facts``."""
     return ranking(member_totals(star, facts, NEIGHBORHOOD, CITY), ["city", "neighborhood"], "avg_price_m2", top)
@@ -82,12 +88,13 @@ def market_sections(star: Star) -> DataFrame:
     return with_share(sections, "section").select("section", "name", COUNT, "share_pct", "avg_price")
 
 
+@temporary_stages()
 def refresh_city_dashboard(
     star: Star, workspace: Workspace, cities: Sequence[str] | None = None, property_types: Sequence[str] | None = None
 ) -> dict[str, DataFrame]:
     """Store the panels in ``city_dashboard/``, export the whole wide view as CSV, and return the panels.
 
-    The choice of cities and types narrows the neighborhood ranking and the type mix only.
+    The choice of cities and types narrows only the points, their count, the neighborhood ranking and the type mix.
     """
     chosen = chosen_facts(star, cities, property_types)
     panels = {
@@ -96,6 +103,8 @@ def refresh_city_dashboard(
         "city_price": lambda: city_prices(star),
         "top_neighborhoods": lambda: dearest_neighborhoods(star, chosen),
         "type_share": lambda: type_mix(chosen).drop(COUNT),
+        "points": lambda: selection_points(star, chosen),
+        "selected_count": lambda: chosen.agg(F.count("*").alias("selected_count")),
     }
     stored, _ = run_together(
         workspace.spark,
@@ -105,6 +114,7 @@ def refresh_city_dashboard(
     return stored
 
 
+@temporary_stages()
 def write_exploration(star: Star, workspace: Workspace) -> dict[str, DataFrame]:
     """Store the tables of the untrimmed exploration in ``exploration/`` and return them as stored."""
     facts = star.facts

@@ -18,7 +18,7 @@ from rooftally.operators.outliers import within_upper_quantile
 from rooftally.operators.quantiles import column_quantiles
 from rooftally.operators.segments import THRESHOLD
 from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import local_frame, pin
+from rooftally.plans.staging import local_frame, pin, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import MEASURES, TEXT, schema
 from rooftally.sources.csv_files import read_csv, write_csv
@@ -99,6 +99,7 @@ def headline_figures(totals: DataFrame) -> DataFrame:
     )
 
 
+@temporary_stages()
 def refresh_dashboard(star: Star, workspace: Workspace, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
     """Store every panel for a selection in ``dashboard/`` and return them as stored.
 

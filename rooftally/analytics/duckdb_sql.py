@@ -238,6 +238,13 @@ CITY_DASHBOARD_BARS = f"""
     UNION ALL SELECT 'type_share', NULL, property_type, share_pct FROM ({_type_mix("chosen")})
 """
 
+SELECTED_POINTS = """
+    SELECT fact_id, city, neighborhood, property_type, area_m2, price_eur, bedrooms, price_per_m2,
+           count(*) OVER () AS selected_count
+    FROM dw_facts JOIN dw_city USING (city_id) JOIN dw_property_type USING (property_type_id)
+    LEFT JOIN dw_neighborhood USING (neighborhood_id, city_id)
+"""
+
 MARKET_SECTIONS = """
     SELECT section, name, count(*) AS total_properties,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY section) AS share_pct, avg(price_eur) AS avg_price

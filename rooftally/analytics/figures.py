@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.analytics.totals import COUNT, ranking, total_by
+from rooftally.domain import TRIM_QUANTILE
+from rooftally.functions.numbers import finite
 from rooftally.operators.correlation import correlation_matrix
-from rooftally.operators.distributions import box_statistics, density, histogram
+from rooftally.operators.distributions import box_statistics, density, histogram, shape_of
 from rooftally.operators.missing import null_mask
-from rooftally.operators.outliers import trim_upper_quantile, within_upper_quantile
+from rooftally.operators.outliers import trim_upper_quantile, within_limits, within_upper_quantile
 from rooftally.operators.sampling import DEFAULT_SEED, sample_exactly
-from rooftally.operators.segments import THRESHOLD
+from rooftally.operators.segments import THRESHOLD, label_luxury, thresholds_and_quantiles
 from rooftally.operators.stacking import union_all
 from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import pin
+from rooftally.plans.staging import broadcast_if_small, pin, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LONG_TAILED_MEASURES, MEASURES
-from rooftally.warehouse.layout import CITY, FACT_KEY, PROPERTY_TYPE, Dimension
+from rooftally.warehouse.layout import CITY, FACT_KEY, PROPERTY_TYPE, SEGMENT, Dimension
 from rooftally.warehouse.star import Star
 
 PRICE_BINS = 60
@@ -28,6 +31,8 @@ TOP_TYPES = 10
 SAMPLE_POINTS = 5_000
 BAR_CHARTS = ("country_price", "top_cities", "top_types", "segments")
 
+_CORRELATED = (*MEASURES, THRESHOLD)
+
 
 def trimmed(star: Star, *dimensions: Dimension) -> DataFrame:
     """The facts whose price, area and unit price are within the 99th percentile, with city and dimensions."""
@@ -60,14 +65,14 @@ def segment_counts(totals: DataFrame) -> DataFrame:
     return ranking(totals, ["country", "luxury_label"], COUNT)
 
 
-def price_histogram(facts: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
+def price_histogram(facts: DataFrame, bins: int = PRICE_BINS, extremes: Sequence[float] | None = None) -> DataFrame:
     """Price counts per country in shared bins."""
-    return histogram(_placed(facts), "price_eur", ["country"], bins)
+    return histogram(_placed(facts), "price_eur", ["country"], bins, extremes)
 
 
-def price_density(facts: DataFrame) -> DataFrame:
+def price_density(facts: DataFrame, shapes: DataFrame | None = None) -> DataFrame:
     """A smooth price curve per country."""
-    return density(_placed(facts), "price_eur", ["country"])
+    return density(_placed(facts), "price_eur", ["country"], shapes=shapes)
 
 
 def unit_price_boxes(labelled: DataFrame) -> DataFrame:
@@ -80,34 +85,46 @@ def bedroom_price_boxes(facts: DataFrame) -> DataFrame:
     return box_statistics(_placed(trim_upper_quantile(facts, ["bedrooms"])), "price_eur", ["bedrooms", "country"])
 
 
-def correlations(labelled: DataFrame) -> DataFrame:
+def correlations(labelled: DataFrame, means: Sequence[float] | None = None) -> DataFrame:
     """Correlations between the measures and the country's luxury threshold."""
-    return correlation_matrix(labelled, [*MEASURES, THRESHOLD])
+    return correlation_matrix(labelled, _CORRELATED, means)
 
 
-def scatter_points(labelled: DataFrame, size: int = SAMPLE_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
+def scatter_points(
+    labelled: DataFrame, size: int = SAMPLE_POINTS, seed: int = DEFAULT_SEED, total: int | None = None
+) -> DataFrame:
     """A sample of labelled area and price points, few enough to draw."""
     points = labelled.select(FACT_KEY, "area_m2", "price_eur", "country", "luxury_label")
-    return sample_exactly(points, size, FACT_KEY, seed)
+    return sample_exactly(points, size, FACT_KEY, seed, total)
 
 
+@temporary_stages()
 def write_figure_tables(star: Star, workspace: Workspace) -> dict[str, DataFrame]:
     """Store the table of every figure in ``figures/`` and return them as stored.
 
-    The thresholds, the trimming limits and the totals behind the bar charts are each computed once.
+    The thresholds and the trimming limits come from one search. One scan gives the totals behind the bar charts,
+    and one the counts, extremes and means that the other figures start from.
     """
     labelled, kept = _labelled_with_trim(star)
     facts, segmented = star.wide(CITY).where(kept), labelled.where(kept)
-    distributions = {
+    boxes = {
         "box_price_by_bedrooms": lambda: bedroom_price_boxes(facts),
         "box_unit_price_by_segment": lambda: unit_price_boxes(segmented),
-        "price_density": lambda: price_density(facts),
-        "price_histogram": lambda: price_histogram(facts),
-        "correlation_matrix": lambda: correlations(segmented),
-        "scatter_sample": lambda: scatter_points(segmented),
-        "null_mask": lambda: null_mask(sample_exactly(star.facts, SAMPLE_POINTS, FACT_KEY), FACT_KEY),
     }
 
+    def store_distributions() -> dict[str, DataFrame]:
+        known = _outline(labelled.withColumn("kept", kept))
+        distributions = {
+            "price_density": lambda: price_density(facts, known.price_shapes),
+            "price_histogram": lambda: price_histogram(facts, extremes=known.price_extremes),
+            "correlation_matrix": lambda: correlations(segmented, known.means),
+            "scatter_sample": lambda: scatter_points(segmented, total=known.n_kept),
+            "null_mask": lambda: null_mask(
+                sample_exactly(star.facts, SAMPLE_POINTS, FACT_KEY, total=known.n_facts), FACT_KEY
+            ),
+        }
+        return workspace.store_all("figures", distributions)
+
     def store_bar_charts() -> dict[str, DataFrame]:
         keys = "country", "city", "property_type", "luxury_label", kept.alias("kept")
         totals = pin(total_by(star.describe(labelled, PROPERTY_TYPE), *keys))
@@ -119,10 +136,10 @@ def write_figure_tables(star: Star, workspace: Workspace) -> dict[str, DataFrame
         }
         return workspace.store_all("figures", charts)
 
-    bars, others = run_together(
-        workspace.spark, store_bar_charts, lambda: workspace.store_all("figures", distributions)
+    bars, curves, box_plots = run_together(
+        workspace.spark, store_bar_charts, store_distributions, lambda: workspace.store_all("figures", boxes)
     )
-    return bars | others
+    return bars | curves | box_plots
 
 
 def stack_bars(charts: Mapping[str, DataFrame], chart_column: str, group: str) -> DataFrame:
@@ -145,11 +162,34 @@ def stack_bars(charts: Mapping[str, DataFrame], chart_column: str, group: str) -
 
 
 def _labelled_with_trim(star: Star) -> tuple[DataFrame, Column]:
-    facts = star.facts
-    labelled, kept = run_together(
-        facts.sparkSession, star.labelled, lambda: within_upper_quantile(facts, LONG_TAILED_MEASURES)
+    if SEGMENT in star.dimensions:
+        return star.labelled(), within_upper_quantile(star.facts, LONG_TAILED_MEASURES)
+    placed = star.wide(CITY)
+    thresholds, limits = thresholds_and_quantiles(placed, LONG_TAILED_MEASURES, {"limit": TRIM_QUANTILE})
+    return label_luxury(placed, thresholds), within_limits(limits)
+
+
+class _Outline(NamedTuple):
+    n_facts: int
+    n_kept: int
+    means: Sequence[float]
+    price_extremes: Sequence[float | None]
+    price_shapes: DataFrame
+
+
+def _outline(facts: DataFrame) -> _Outline:
+    """What the figures need to know in advance about all facts, the ``kept`` ones, and those of each country."""
+    means = F.array(*(F.zeroifnull(F.avg(finite(F.col(name)))) for name in _CORRELATED)).alias("means")
+    groups = pin(
+        facts.withColumn("placed_price", F.when(F.col("country").isNotNull(), finite(F.col("price_eur"))))
+        .groupingSets([["kept"], ["kept", "country"]], "kept", "country")
+        .agg(F.grouping("country").alias("overall"), F.count("*").alias("rows"), means, *shape_of("placed_price"))
     )
-    return labelled, kept
+    totals = groups.where("overall = 1").collect()
+    nothing = Row(rows=0, means=[0.0] * len(_CORRELATED), _low=None, _high=None)
+    kept = next((row for row in totals if row.kept), nothing)
+    shapes = broadcast_if_small(groups).where("kept AND country IS NOT NULL")
+    return _Outline(sum(row.rows for row in totals), kept.rows, kept.means, (kept["_low"], kept["_high"]), shapes)
 
 
 def _placed(facts: DataFrame) -> DataFrame:

@@ -118,6 +118,18 @@ def city_dashboard_refresh(
     return figures.stack_bars({name: panels[name] for name in cities.BAR_CHARTS}, "panel", "city")
 
 
+def city_dashboard_points(
+    spark: SparkSession,
+    data_dir: str,
+    city_names: Sequence[str] | None = None,
+    property_types: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every home of the city dashboard's selection as an area and price point, with the number selected."""
+    star = Star.from_data_dir(spark, data_dir)
+    chosen = cities.chosen_facts(star, city_names, property_types)
+    return cities.selection_points(star, chosen).selectExpr("*", f"{chosen.count()}L AS selected_count")
+
+
 def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of facts and their mean price, unit price and area."""
     return cities.overall_figures(Star.from_data_dir(spark, data_dir))

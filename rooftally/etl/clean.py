@@ -20,10 +20,9 @@ from rooftally.functions.listings import pseudonym
 from rooftally.functions.text import strip, title_case
 from rooftally.operators.dedup import keep_first
 from rooftally.operators.missing import fill_with_medians, null_non_finite
-from rooftally.operators.outliers import outlier_flags
-from rooftally.operators.segments import label_luxury, luxury_thresholds
-from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import materialize, observed
+from rooftally.operators.outliers import OUTER_QUARTILES, flags_from_quartiles
+from rooftally.operators.segments import label_luxury, thresholds_and_quantiles
+from rooftally.plans.staging import materialize, observed, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import (
     CATEGORY_COLUMNS,
@@ -32,6 +31,7 @@ from rooftally.schemas import (
     LISTINGS,
     LONG_TAILED_MEASURES,
     NUMERIC_COLUMNS,
+    PRICE_INDEX,
     ROW_NO,
     TEXT_COLUMNS,
 )
@@ -100,6 +100,7 @@ def pseudonymize(listings: DataFrame, secret: str = "") -> DataFrame:
     return listings.withColumn("property_id", pseudonym(F.col("source"), F.col("property_id"), secret))
 
 
+@temporary_stages()
 def run_cleaning(listings: DataFrame, workspace: Workspace, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean the listings, store them in ``processed/listings``, log every step and return them as stored.
 
@@ -109,17 +110,15 @@ def run_cleaning(listings: DataFrame, workspace: Workspace, rules: CleaningRules
     """
     unique, intake = _store_unique(listings, workspace.run_date)
     plausible = fill_with_medians(unique, NUMERIC_COLUMNS).where(in_range())
-    thresholds, outliers = run_together(
-        workspace.spark,
-        lambda: luxury_thresholds(plausible, rules.luxury_quantile),
-        lambda: outlier_flags(plausible, LONG_TAILED_MEASURES),
+    thresholds, quartiles = thresholds_and_quantiles(
+        plausible, LONG_TAILED_MEASURES, OUTER_QUARTILES, rules.luxury_quantile
     )
 
     allowed = F.col("source").isin(list(rules.allowed_sources))
     labelled, outflow = observed(
         label_luxury(plausible, thresholds),
         allowed=F.count_if(allowed),
-        **{name: F.count_if(flag) for name, flag in outliers.items()},
+        **{name: F.count_if(flag) for name, flag in flags_from_quartiles(quartiles).items()},
     )
     clean = workspace.store(pseudonymize(labelled.where(allowed), rules.pseudonym_secret), "processed", "listings")
     _record_steps(workspace.audit, intake, outflow.get)
@@ -139,6 +138,11 @@ def save_price_index(index: DataFrame, workspace: Workspace) -> DataFrame:
     return stored
 
 
+def stored_price_index(workspace: Workspace) -> DataFrame:
+    """The index that :func:`save_price_index` stored."""
+    return workspace.spark.read.schema(PRICE_INDEX).parquet(workspace.path("processed", "price_index"))
+
+
 def _store_unique(listings: DataFrame, run_date: date) -> tuple[DataFrame, Mapping[str, int]]:
     """Deduplicate, finish all work on text, and store the result, which the statistics scan several times."""
     first = first_per_listing(

@@ -256,9 +256,12 @@ CLEANING_ROW_COUNTS = f"""
     FROM steps
 """
 
+FEED_CLEANING_STEPS = f"""
+    staged AS MATERIALIZED (SELECT * EXCLUDE (position) REPLACE (position AS row_no) FROM ({STACKED_LISTINGS})),
+    {_cleaning_steps("staged")}"""
+
 LOADED_FACTS = f"""
-    WITH staged AS MATERIALIZED (SELECT * EXCLUDE (position) REPLACE (position AS row_no) FROM ({STACKED_LISTINGS})),
-    {_cleaning_steps("staged")}
+    WITH {FEED_CLEANING_STEPS}
     SELECT row_number() OVER (ORDER BY row_no) AS fact_id, property_id AS source_record_id,
            source, country, city, neighborhood, property_type, scraping_date, luxury_label,
            price_eur, area_m2, bedrooms, bathrooms, price_per_m2, luxury_threshold_country

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +28,22 @@ from rooftally.functions.text import marker_to_null, title_case
 from rooftally.operators.missing import null_markers
 from rooftally.operators.numbering import number_by_key
 from rooftally.operators.stacking import stack_in_order
-from rooftally.plans.concurrency import run_for_each
+from rooftally.plans.concurrency import run_for_each, run_together
+from rooftally.plans.staging import observed, store, temporary_stages
+from rooftally.plans.storage import read_note, write_note
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LISTINGS, PRICE_INDEX, ROW_NO
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.feeds import RawFeeds, read_british_register, read_dutch_ads, read_spanish_ads
+from rooftally.sources.feeds import RawFeeds, read_british_register, read_dutch_ads, read_price_index, read_spanish_ads
 
+FEED_NAMES = ("spain", "uk", "netherlands")
 SPANISH_NUMBERS = ("price", "m2_real", "room_num", "bath_num", "floor")
 SPANISH_DATES = ("obtention_date",)
 
+_AREA = "extracts"
+# An extract's lowest and highest row number, noted while it is written.
+_SPAN_NOTE = "_row_span.json"
+
 
 def coerce_types(raw: DataFrame, numbers: Sequence[str], dates: Sequence[str]) -> DataFrame:
     """Read text columns as numbers and dates. ``unreadable`` counts the values of a row that were lost."""
@@ -102,19 +111,46 @@ def normalize_netherlands(ads: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def normalize_feeds(spark: SparkSession, feeds: RawFeeds, run_date: date) -> dict[str, DataFrame]:
-    """Read all three feeds and return their listings by name, in the order in which they are stacked."""
+def normalize_feed(spark: SparkSession, feeds: RawFeeds, name: str, run_date: date) -> DataFrame:
+    """Read one of the :data:`FEED_NAMES`, from a table or from CSV, as listings."""
     normalizers = {
         "spain": lambda: normalize_spain(read_spanish_ads(spark, feeds.spain), run_date),
         "uk": lambda: normalize_uk(read_british_register(spark, feeds.uk, feeds.uk_sample), run_date),
         "netherlands": lambda: normalize_netherlands(read_dutch_ads(spark, feeds.netherlands), run_date),
     }
-    return run_for_each(spark, normalizers, lambda name: normalizers[name]())
+    return normalizers[name]()
+
+
+def normalize_feeds(spark: SparkSession, feeds: RawFeeds, run_date: date) -> dict[str, DataFrame]:
+    """Read all three feeds and return their listings by name, in the order in which they are stacked."""
+    return run_for_each(spark, FEED_NAMES, lambda name: normalize_feed(spark, feeds, name, run_date))
+
+
+@temporary_stages()
+def extract_feed(feeds: RawFeeds, name: str, workspace: Workspace) -> DataFrame:
+    """Normalise one feed, save its listings and return them as stored."""
+    return save_extract(normalize_feed(workspace.spark, feeds, name, workspace.run_date), name, workspace)
+
+
+def run_extraction(feeds: RawFeeds, workspace: Workspace) -> None:
+    """Save the listings of all three feeds and the price index, side by side."""
+    run_together(
+        workspace.spark,
+        *(partial(extract_feed, feeds, name, workspace) for name in FEED_NAMES),
+        lambda: save_raw_price_index(read_price_index(workspace.spark, feeds.price_index), workspace),
+    )
+
+
+def stored_extracts(workspace: Workspace) -> dict[str, DataFrame]:
+    """The listings that :func:`run_extraction` stored, by feed."""
+    return {name: workspace.spark.read.schema(LISTINGS).parquet(workspace.path(_AREA, name)) for name in FEED_NAMES}
 
 
-def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
-    """All extracts as one table whose ``row_no`` orders them by feed and then as they were delivered."""
-    return stack_in_order(extracts, ROW_NO, "_order").withColumn(ROW_NO, F.col("_order")).drop("_order")
+def stacked_extracts(workspace: Workspace) -> DataFrame:
+    """All stored extracts as one table whose ``row_no`` orders them by feed and then as they were delivered."""
+    spans = [json.loads(read_note(workspace.spark, workspace.path(_AREA, name, _SPAN_NOTE))) for name in FEED_NAMES]
+    stacked = stack_in_order(list(stored_extracts(workspace).values()), ROW_NO, "_order", spans)
+    return stacked.withColumn(ROW_NO, F.col("_order")).drop("_order")
 
 
 def number_extracts(extracts: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
@@ -126,13 +162,16 @@ def number_extracts(extracts: Sequence[DataFrame], workspace: Workspace) -> Data
 
 
 def save_extract(listings: DataFrame, name: str, workspace: Workspace) -> DataFrame:
-    """Write one feed's listings as CSV to ``raw/<name>`` and log the step.
+    """Store one feed's listings in ``extracts/<name>``, export them as CSV to ``raw/<name>`` and log the step.
 
-    The listings are handed on as they are. Reading the CSV back would lose a town that is called 'None'.
+    Later steps read the typed table, which is returned. The CSV would lose a town that is called 'None'.
     """
-    rows = write_csv(listings, workspace.path("raw", name))
+    counted, span = observed(listings, low=F.zeroifnull(F.min(ROW_NO)), high=F.zeroifnull(F.max(ROW_NO)))
+    stored = store(counted, workspace.path(_AREA, name))
+    write_note(workspace.spark, workspace.path(_AREA, name, _SPAN_NOTE), str([span.get["low"], span.get["high"]]))
+    rows = write_csv(stored, workspace.path("raw", name))
     workspace.audit.record(Phase.EXTRACT, name, rows, rows, "Mapped the feed to canonical listings")
-    return listings
+    return stored
 
 
 def save_raw_price_index(index: DataFrame, workspace: Workspace) -> None:

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
-
-from pyspark.sql import DataFrame
 
 from rooftally.analytics.figures import write_figure_tables
 from rooftally.audit.log import Phase
 from rooftally.etl import clean, extract
-from rooftally.plans.concurrency import run_together
 from rooftally.plans.storage import read_note, write_note
 from rooftally.plans.workspace import Workspace
-from rooftally.sources.feeds import RawFeeds, read_price_index
+from rooftally.sources.feeds import RawFeeds
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.model import build_star, stored_star
 from rooftally.warehouse.star import Star
@@ -65,6 +61,12 @@ def run_etl(
     return warehouse.star()
 
 
+def clean_extracts(workspace: Workspace, rules: clean.CleaningRules = clean.DEFAULT_RULES) -> None:
+    """Turn what extraction stored into the clean listings and the processed price index."""
+    clean.run_cleaning(extract.stacked_extracts(workspace), workspace, rules)
+    clean.save_price_index(extract.raw_price_index(workspace), workspace)
+
+
 @dataclass
 class _Stages:
     """Each stage starts from the feeds or from what the stage before it stored."""
@@ -77,21 +79,11 @@ class _Stages:
     def in_order(self) -> dict[str, Callable[[], None]]:
         return {stage.__name__: stage for stage in (self.extract, self.clean, self.model, self.load, self.figures)}
 
-    @cached_property
-    def extracts(self) -> dict[str, DataFrame]:
-        return extract.normalize_feeds(self.workspace.spark, self.feeds, self.workspace.run_date)
-
     def extract(self) -> None:
-        workspace, spark = self.workspace, self.workspace.spark
-        run_together(
-            spark,
-            *(partial(extract.save_extract, listings, name, workspace) for name, listings in self.extracts.items()),
-            lambda: extract.save_raw_price_index(read_price_index(spark, self.feeds.price_index), workspace),
-        )
+        extract.run_extraction(self.feeds, self.workspace)
 
     def clean(self) -> None:
-        clean.run_cleaning(extract.stack_extracts(list(self.extracts.values())), self.workspace, self.rules)
-        clean.save_price_index(extract.raw_price_index(self.workspace), self.workspace)
+        clean_extracts(self.workspace, self.rules)
 
     def model(self) -> None:
         build_star(clean.stored_listings(self.workspace), self.workspace)

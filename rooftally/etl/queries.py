@@ -1,10 +1,12 @@
 """Extraction and cleaning as named queries over a data folder.
 
-Those that write anything do so below ``output_dir``, or in scratch storage if none is given.
+Those that write anything do so below ``output_dir``, or in scratch storage if none is given. Where a query
+takes a ``path``, it reads that table or those CSV files in place of the data folder's table.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,38 +24,45 @@ from rooftally.operators.segments import THRESHOLD, label_luxury, luxury_thresho
 from rooftally.operators.stacking import union_all
 from rooftally.plans.workspace import DEFAULT_RUN_DATE, Workspace
 from rooftally.schemas import CATEGORY_COLUMNS, LISTING_KEY, MEASURES, NUMERIC_COLUMNS, ROW_NO, TEXT_COLUMNS
-from rooftally.sources.feeds import RawFeeds
+from rooftally.sources.feeds import RawFeeds, read_listings
 from rooftally.sources.tables import load_table
 from rooftally.warehouse.layout import FACT_KEY
+from rooftally.warehouse.star import Star
 
 _RAW_TYPE_COLUMNS = {"es_houses": "house_type", "uk_transfers": "property_type", "nl_houses": "house_type"}
 
 
 def extract_spain(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    path: str | None = None,
 ) -> DataFrame:
     """Turn the Spanish ads into canonical listings and export them as CSV."""
-    listings = extract.normalize_spain(load_table(spark, data_dir, "es_houses"), run_date)
-    with Workspace(spark, output_dir, run_date) as workspace:
-        return extract.save_extract(listings, "spain", workspace)
+    return _extract("spain", Workspace(spark, output_dir, run_date), data_dir, path)
 
 
 def extract_uk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    path: str | None = None,
 ) -> DataFrame:
     """Turn the whole British register into canonical listings in euros and export them as CSV."""
-    listings = extract.normalize_uk(load_table(spark, data_dir, "uk_transfers"), run_date)
-    with Workspace(spark, output_dir, run_date) as workspace:
-        return extract.save_extract(listings, "uk", workspace)
+    return _extract("uk", Workspace(spark, output_dir, run_date), data_dir, path)
 
 
 def extract_netherlands(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    path: str | None = None,
 ) -> DataFrame:
     """Turn the Dutch ads into canonical listings, numbered in input order, and export them as CSV."""
-    listings = extract.normalize_netherlands(load_table(spark, data_dir, "nl_houses"), run_date)
-    with Workspace(spark, output_dir, run_date) as workspace:
-        return extract.save_extract(listings, "netherlands", workspace)
+    return _extract("netherlands", Workspace(spark, output_dir, run_date), data_dir, path)
 
 
 def price_index_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,11 +157,16 @@ def trim_upper_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    path: str | None = None,
 ) -> DataFrame:
     """Run the whole cleaning job on the staged listings."""
+    listings = read_listings(spark, path) if path else load_table(spark, data_dir, "listings")
     with Workspace(spark, output_dir, run_date) as workspace:
-        return clean.run_cleaning(load_table(spark, data_dir, "listings"), workspace)
+        return clean.run_cleaning(listings, workspace)
 
 
 def clean_step_audit(
@@ -179,11 +193,21 @@ def etl_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Run the batch job from the raw feeds and return the loaded facts with their dimension values."""
-    star = run_etl(RawFeeds.in_data_dir(data_dir), Workspace(spark, output_dir, run_date))
+    return loaded_facts(run_etl(RawFeeds.in_data_dir(data_dir), Workspace(spark, output_dir, run_date)))
+
+
+def loaded_facts(star: Star) -> DataFrame:
+    """The facts of a warehouse that the batch job loaded, with names in place of keys."""
     return star.wide(*star.dimensions).select(
         FACT_KEY, "source_record_id", *CATEGORY_COLUMNS, "scraping_date", "luxury_label", *MEASURES, THRESHOLD
     )
 
 
+def _extract(name: str, workspace: Workspace, data_dir: str, path: str | None) -> DataFrame:
+    feeds = RawFeeds.in_data_dir(data_dir)
+    with workspace:
+        return extract.extract_feed(replace(feeds, **{name: path}) if path else feeds, name, workspace)
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(load_table(spark, data_dir, "listings"))

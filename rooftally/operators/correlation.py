@@ -22,16 +22,16 @@ _PEARSON = """
 """
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str], means: Sequence[float] | None = None) -> DataFrame:
     """One row per ordered pair of columns: ``n_pairs`` and ``correlation``, null if either is constant.
 
     Rows are summed by which of their values are present, and each pair then adds up the sums in which
-    both of its columns are. The values are centred on their means first, which keeps the sums of
-    products accurate.
+    both of its columns are. The values are centred on their ``means`` first, which keeps the sums of
+    products accurate and takes a scan unless they are given.
     """
     names = [f"_{index}" for index in range(len(columns))]
     numbers = null_non_finite(df.selectExpr(*(f"CAST(`{column}` AS DOUBLE)" for column in columns)).toDF(*names))
-    means = numbers.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in names)).first()
+    means = means or numbers.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in names)).first()
     centred = numbers.select(*((F.col(name) - mean).alias(name) for name, mean in zip(names, means, strict=True)))
 
     def per_column(template: str) -> str:

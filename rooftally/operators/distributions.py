@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.numbers import finite
 from rooftally.operators.outliers import is_outlier
 from rooftally.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
-from rooftally.plans.staging import local_frame, lookup, pin
+from rooftally.plans.staging import broadcast_if_small, local_frame, lookup, pin
 from rooftally.schemas import DOUBLE, INT, LONG, TEXT, schema
 
 FIVE_NUMBERS = {"low": 0.0, **QUARTILES, "high": 1.0}
@@ -29,10 +29,15 @@ def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column
     return F.when(value.isNotNull(), F.when(high > low, position).otherwise(1))
 
 
-def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFrame:
-    """Each group's counts in ``bins`` equal-width bins shared by all groups, empty bins included."""
+def histogram(
+    df: DataFrame, value: str, by: Sequence[str], bins: int, extremes: Sequence[float | None] | None = None
+) -> DataFrame:
+    """Each group's counts in ``bins`` equal-width bins shared by all groups, empty bins included.
+
+    ``extremes`` are the lowest and highest value, for callers that have them already.
+    """
     df = df.where(finite(F.col(value)).isNotNull())
-    low, high = _extremes(df, [value])[value]
+    low, high = (F.lit(end).cast("double") for end in extremes or _extremes(df, [value])[value])
     counts = df.groupBy(*by, bin_number(F.col(value), low, high, F.lit(bins)).cast("int").alias("bin")).count()
     return (
         counts.groupBy(*by)
@@ -77,23 +82,29 @@ def automatic_histograms(
     return counts.select("column_name", "bin", "n_bins", *_bin_edges(*grid), "n_values")
 
 
-def density(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> DataFrame:
+def shape_of(value: str) -> list[Column]:
+    """The aggregates from which a group's density curve takes its grid and its bandwidth."""
+    return [
+        F.expr(f"count({value}) AS _n"),
+        F.expr(f"min({value}) AS _low"),
+        F.expr(f"max({value}) AS _high"),
+        F.expr(f"stddev_samp({value}) * pow(count({value}), -0.2D) AS bandwidth"),
+    ]
+
+
+def density(
+    df: DataFrame, value: str, by: Sequence[str], points: int = 200, shapes: DataFrame | None = None
+) -> DataFrame:
     """Each group's Gaussian kernel density at evenly spaced points, with Scott's bandwidth.
 
     Values are first merged into narrow cells, so the kernel is evaluated per cell rather than per row.
-    A group needs two distinct values to have a curve.
+    A group needs two distinct values to have a curve. ``shapes`` has each group's :func:`shape_of`, for
+    callers that have computed it already.
     """
     values = df.select(*by, finite(F.col(value)).alias("_value")).where("_value IS NOT NULL")
-    shapes = pin(
-        values.groupBy(*by)
-        .agg(
-            F.expr("count(*) AS _n"),
-            F.expr("min(_value) AS _low"),
-            F.expr("max(_value) AS _high"),
-            F.expr(f"(max(_value) - min(_value)) / {points - 1} AS _step"),
-            F.expr("stddev_samp(_value) * pow(count(*), -0.2D) AS bandwidth"),
-        )
-        .where("_high > _low")
+    shapes = shapes or broadcast_if_small(pin(values.groupBy(*by).agg(*shape_of("_value"))))
+    shapes = shapes.where("_high > _low").selectExpr(
+        *by, "_n", "_low", "_high", "bandwidth", f"(_high - _low) / {points - 1} AS _step"
     )
     cells = (
         lookup(values, shapes, by, "inner")
@@ -119,6 +130,21 @@ def density(df: DataFrame, value: str, by: Sequence[str], points: int = 200) ->
     )
 
 
+def histogram_curves(df: DataFrame, columns: Sequence[str], summaries: Mapping[str, Row] | None = None) -> DataFrame:
+    """Each column's :func:`density`, also as ``curve_count`` on the scale of its :func:`automatic_histograms`."""
+    summaries = summaries or column_quantiles(df, columns, FIVE_NUMBERS)
+    scales = [
+        (column, numbers.n_values, (numbers.high - numbers.low) / automatic_bin_count(numbers))
+        for column in columns
+        if (numbers := summaries[column]).n_values
+    ]
+    bins = local_frame(df.sparkSession, scales, schema(column_name=TEXT, n_values=LONG, _width=DOUBLE))
+    curves = density(df.unpivot([], list(columns), "column_name", "value"), "value", ["column_name"])
+    return lookup(curves, bins, ["column_name"]).selectExpr(
+        "column_name", "point", "value", "n_values", "bandwidth", "density", "density * n_values * _width curve_count"
+    )
+
+
 def box_statistics(df: DataFrame, value: str, by: Sequence[str], many_groups: bool = False) -> DataFrame:
     """Per group: its count, exact quartiles, the extreme values inside the fences, and its outlier count."""
     number = F.col(value)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.domain import TRIM_QUANTILE
@@ -14,6 +14,7 @@ from rooftally.operators.quantiles import column_quantiles
 
 # Tukey's rule: a value more than this many interquartile ranges outside the quartiles is an outlier.
 FENCE_WIDTH = 1.5
+OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
@@ -29,7 +30,11 @@ def is_outlier(value: Column, q1: Column, q3: Column) -> Column:
 
 def outlier_flags(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Per column, a condition that holds for its outliers, to be counted in any later scan of ``df``."""
-    quartiles = column_quantiles(df, columns, {"q1": 0.25, "q3": 0.75})
+    return flags_from_quartiles(column_quantiles(df, columns, OUTER_QUARTILES))
+
+
+def flags_from_quartiles(quartiles: Mapping[str, Row]) -> dict[str, Column]:
+    """:func:`outlier_flags` for columns whose :data:`OUTER_QUARTILES` are known."""
     return {
         column: is_outlier(F.col(f"`{column}`"), F.lit(found.q1).cast("double"), F.lit(found.q3).cast("double"))
         for column, found in quartiles.items()
@@ -41,7 +46,11 @@ def within_upper_quantile(df: DataFrame, columns: Sequence[str], probability: fl
 
     The limits are literals, so the condition is pushed into the scan.
     """
-    limits = column_quantiles(df, columns, {"limit": probability})
+    return within_limits(column_quantiles(df, columns, {"limit": probability}))
+
+
+def within_limits(limits: Mapping[str, Row]) -> Column:
+    """A condition that holds where every column is at most its ``limit``."""
     return reduce(operator.and_, (F.col(column) <= F.lit(found.limit) for column, found in limits.items()))
 
 

@@ -67,6 +67,22 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], wanted: Mapping[str,
     doubles = ", ".join(f"CAST(`{column}` AS DOUBLE)" for column in columns)
     stacked = df.selectExpr(f"posexplode(array({doubles})) AS (_column, _number)")
     located = _locate(stacked, "_number", ["_column"], wanted, many_groups=False)
+    return _by_column(located, columns, wanted)
+
+
+def column_and_group_quantiles(
+    df: DataFrame, columns: Sequence[str], value: str, by: str, wanted: Mapping[str, float]
+) -> tuple[dict[str, Row], DataFrame]:
+    """:func:`column_quantiles` and, from the same scans, the :func:`group_quantiles` of each non-null group."""
+    whole = [f"{index}, NULL, CAST(`{column}` AS DOUBLE)" for index, column in enumerate(columns)]
+    series = [*whole, f"-1, `{by}`, if(`{by}` IS NULL, NULL, CAST(`{value}` AS DOUBLE))"]
+    stacked = df.selectExpr(f"stack({len(series)}, {', '.join(series)}) AS (_column, _group, _number)")
+    located = _locate(stacked, "_number", ["_column", "_group"], wanted, many_groups=False)
+    groups = broadcast_if_small(located).where("_column < 0").select(F.col("_group").alias(by), "n_values", *wanted)
+    return _by_column(located.where("_column >= 0"), columns, wanted), groups
+
+
+def _by_column(located: DataFrame, columns: Sequence[str], wanted: Mapping[str, float]) -> dict[str, Row]:
     found = {columns[row["_column"]]: row for row in located.collect()}
     missing = Row(n_values=0, **dict.fromkeys(wanted))
     return {

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.domain import LUXURY_QUANTILE
 from rooftally.functions.listings import is_luxury, luxury_label
-from rooftally.operators.quantiles import group_quantiles
+from rooftally.operators.quantiles import column_and_group_quantiles, group_quantiles
 from rooftally.plans.staging import lookup
 
 THRESHOLD = "luxury_threshold_country"
@@ -19,6 +21,15 @@ def luxury_thresholds(homes: DataFrame, probability: float = LUXURY_QUANTILE) ->
     return group_quantiles(placed, "price_eur", ["country"], {THRESHOLD: probability}).drop("n_values")
 
 
+def thresholds_and_quantiles(
+    homes: DataFrame, columns: Sequence[str], wanted: Mapping[str, float], probability: float = LUXURY_QUANTILE
+) -> tuple[DataFrame, dict[str, Row]]:
+    """:func:`luxury_thresholds` and, from the same scans, the ``wanted`` quantiles of whole columns."""
+    all_wanted = {**wanted, THRESHOLD: probability}
+    quantiles, countries = column_and_group_quantiles(homes, columns, "price_eur", "country", all_wanted)
+    return countries.select("country", THRESHOLD), quantiles
+
+
 def label_luxury(homes: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the country's threshold, the flag ``luxury_segment`` and ``luxury_label``. Ties are luxury."""
     luxury = is_luxury(F.col("price_eur"), F.col(THRESHOLD))

@@ -16,17 +16,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def stack_in_order(frames: Sequence[DataFrame], key: str, name: str) -> DataFrame:
+def stack_in_order(
+    frames: Sequence[DataFrame], key: str, name: str, spans: Sequence[tuple[int, int]] | None = None
+) -> DataFrame:
     """Stack the frames and add ``name``, a unique integer that sorts by frame and then by unique ``key``.
 
     Each frame's keys are shifted past those of the frame before, which needs no shuffle and keeps their
-    gaps. Only if the shifted keys would not fit 64 bits are the gaps closed first.
+    gaps. Only if the shifted keys would not fit 64 bits are the gaps closed first. The frames are scanned
+    for their lowest and highest keys unless these ``spans`` are given.
     """
-    ends = union_all(
-        frame.agg(F.lit(index).alias("frame"), F.min(key).alias("low"), F.max(key).alias("high"))
-        for index, frame in enumerate(frames)
-    )
-    spans = [(row.low or 0, row.high or 0) for row in sorted(ends.collect())]
+    if spans is None:
+        ends = union_all(
+            frame.agg(F.lit(index).alias("frame"), F.min(key).alias("low"), F.max(key).alias("high"))
+            for index, frame in enumerate(frames)
+        )
+        spans = [(row.low or 0, row.high or 0) for row in sorted(ends.collect())]
     if sum(high - low + 1 for low, high in spans) >= 2**63:
         packed = [number_by_key(frame, key, "_packed") for frame in frames]
         return stack_in_order(packed, "_packed", name).drop("_packed")
