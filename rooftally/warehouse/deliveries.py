@@ -6,31 +6,41 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.audit.log import Phase
+from rooftally.functions.hashing import fingerprint
 from rooftally.operators.stacking import union_all
-from rooftally.plans.staging import append, local_frame
-from rooftally.plans.storage import exists, join_path
+from rooftally.plans.staging import temporary_stages
 from rooftally.plans.workspace import Workspace
-from rooftally.schemas import LONG, TEXT, schema
-from rooftally.warehouse.dimensions import known_members, new_members, settle_dimensions
-from rooftally.warehouse.layout import FACT_KEY, FACTS, Dimension, foreign_keys, primary_keys
+from rooftally.warehouse.dimensions import known_members, new_members, settle_dimensions, sightings
+from rooftally.warehouse.layout import FACT_KEY, FACTS, SEGMENT, Dimension, foreign_keys, primary_keys
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.model import to_facts
+from rooftally.warehouse.relabelling import resegment
 from rooftally.warehouse.star import Star
 
-_RESERVATIONS = schema(delivery=TEXT, first_id=LONG, last_id=LONG)
 
+class DeliveryConflict(ValueError):
+    """The name of a delivery is on record for other listings."""
 
-def append_delivery(clean: DataFrame, warehouse: Warehouse, delivery: str, workspace: Workspace) -> DataFrame:
+
+@temporary_stages()
+def append_delivery(
+    clean: DataFrame, warehouse: Warehouse, delivery: str, workspace: Workspace, as_delivered: DataFrame | None = None
+) -> DataFrame:
     """Extend the dimensions, append one fact per listing and return the delivery's facts as stored.
 
     Every step can be repeated. Members are added only if they are unknown. The delivery's range of fact
     ids is put on record under its name before any fact is written, and only the ids of that range that
-    are not stored yet are written. So a delivery that is sent again or was interrupted is stored once.
+    are not stored yet are written. So a delivery that is sent again or was interrupted is stored once,
+    and other content under its name raises :class:`DeliveryConflict`. Cleaning depends on the run date, so
+    pass the listings ``as_delivered`` to have them recognised on another day.
+
+    New prices move the luxury thresholds. A warehouse that stores segments is therefore relabelled as a whole.
     """
+    warehouse.finish_rewrite()
     stored = warehouse.star()
     highest = _highest_keys(stored)
     listings = clean.count()
-    ids = _reserve_fact_ids(warehouse, delivery, listings, highest[FACT_KEY])
+    ids = _reserve_fact_ids(warehouse, delivery, listings, _digest(as_delivered or clean), highest[FACT_KEY])
     added: dict[str, int] = {}
 
     def extend(dimension: Dimension, seen: DataFrame) -> DataFrame:
@@ -40,8 +50,9 @@ def append_delivery(clean: DataFrame, warehouse: Warehouse, delivery: str, works
         appended = warehouse.star().table(dimension.table).where(F.col(dimension.key) > last_key)
         return known.unionByName(appended.select(*known.columns))
 
-    members = settle_dimensions(clean, stored.dimensions, extend)
-    facts = to_facts(clean, members, stored.layout, workspace.load_time, ids.first_id)
+    sighted = sightings(clean, stored.dimensions)
+    members = settle_dimensions(sighted, extend)
+    facts = to_facts(clean, sighted, members, stored.layout, workspace.load_time, ids.first_id)
     in_delivery = F.col(FACT_KEY).between(ids.first_id, ids.last_id)
     if highest[FACT_KEY] >= ids.first_id:
         facts = facts.join(stored.facts.where(in_delivery), FACT_KEY, "left_anti")
@@ -51,6 +62,8 @@ def append_delivery(clean: DataFrame, warehouse: Warehouse, delivery: str, works
         offered = listings if table == FACTS else added[table]
         reason = f"Appended delivery {delivery}"
         workspace.audit.record(Phase.LOAD, table, offered, added[table], reason, offered - added[table])
+    if SEGMENT in stored.dimensions:
+        resegment(warehouse, workspace.audit)
     return warehouse.star().facts.where(in_delivery)
 
 
@@ -64,19 +77,22 @@ def _highest_keys(star: Star) -> dict[str, int]:
     return {key: max((row[key] for row in per_table if row[key] is not None), default=0) for key in keys.values()}
 
 
-def _reserve_fact_ids(warehouse: Warehouse, delivery: str, size: int, highest_stored: int) -> Row:
-    """The ids on record for the delivery, reserving the next free ones if it is new.
+def _digest(rows: DataFrame) -> str:
+    """The sums of the rows' fingerprints, which do not depend on their order or partitioning."""
+    prints = rows.select(*fingerprint(sorted(rows.columns), "row"))
+    return ":".join(map(str, prints.agg(*(F.sum(prints[half].cast("decimal(38)")) for half in prints.columns)).first()))
 
-    The record is hidden inside the fact table's folder, so that a full refresh resets both together.
-    """
-    spark, folder = warehouse.spark, join_path(warehouse.folder(FACTS), "_deliveries", "reservations")
-    if exists(spark, folder):
-        reservations = spark.read.schema(_RESERVATIONS).parquet(folder)
-        if earlier := reservations.where(F.col("delivery") == delivery).first():
-            if earlier.last_id - earlier.first_id + 1 != size:
-                raise ValueError(f"delivery {delivery!r} was submitted before with a different number of listings")
-            return earlier
-        highest_stored = reservations.agg(F.greatest(F.max("last_id"), F.lit(highest_stored))).first()[0]
-    reserved = Row(delivery=delivery, first_id=highest_stored + 1, last_id=highest_stored + size)
-    append(local_frame(spark, [reserved], _RESERVATIONS), folder)
+
+def _reserve_fact_ids(warehouse: Warehouse, delivery: str, size: int, content: str, highest_stored: int) -> Row:
+    """The ids on record for the delivery, reserving the next free ones if it is new."""
+    record = warehouse.deliveries()
+    if earlier := record.where(F.col("delivery") == delivery).first():
+        if earlier.last_id - earlier.first_id + 1 != size:
+            raise DeliveryConflict(f"delivery {delivery!r} was submitted before with a different number of listings")
+        if earlier.content != content:
+            raise DeliveryConflict(f"delivery {delivery!r} was submitted before with different content")
+        return earlier
+    highest = record.agg(F.greatest(F.max("last_id"), F.lit(highest_stored))).first()[0]
+    reserved = Row(delivery=delivery, first_id=highest + 1, last_id=highest + size, content=content)
+    warehouse.record_delivery(reserved)
     return reserved

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,32 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import calendar_attributes
 from rooftally.operators.numbering import number_by_key, number_sorted
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import append, lookup, materialize, pin
+from rooftally.plans.staging import append, localize, lookup, materialize, pin
 from rooftally.schemas import ROW_NO
 from rooftally.warehouse.layout import CITY, NEIGHBORHOOD, SEGMENTED_LAYOUT, TIME, Dimension, Layout
 
+_NEIGHBORHOOD_NAMES = ("neighborhood", *CITY.natural_key)
 
-def sightings(listings: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members that occur in the listings, with their lowest ``row_no`` and their ``n_listings``.
 
-    Neighborhoods still carry their city's names; :func:`with_keys` adds its key.
+def sightings(listings: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    """Per dimension, the members that occur in the listings, with their lowest ``row_no`` and their ``n_listings``.
+
+    One scan finds them all. Neighborhoods still carry their city's names; :func:`with_keys` adds its key.
     """
-    names = ("neighborhood", *CITY.natural_key) if dimension == NEIGHBORHOOD else dimension.natural_key
-    seen = listings.groupBy(*names).agg(F.min(ROW_NO).alias(ROW_NO), F.count("*").alias("n_listings"))
-    return _compute_once(seen, dimension)
+    names = {each: _NEIGHBORHOOD_NAMES if each == NEIGHBORHOOD else each.natural_key for each in dimensions}
+    columns = list(dict.fromkeys(chain(*names.values())))
+    seen = materialize(
+        listings.groupingSets(list(names.values()), *columns).agg(
+            F.grouping_id().alias("_left_out"), F.min(ROW_NO).alias(ROW_NO), F.count("*").alias("n_listings")
+        )
+    )
+
+    def members_of(dimension: Dimension) -> DataFrame:
+        left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in names[dimension])
+        members = seen.where(F.col("_left_out") == left_out).select(*names[dimension], ROW_NO, "n_listings")
+        return members if dimension.grows else localize(members) or members
+
+    return run_for_each(listings.sparkSession, dimensions, members_of)
 
 
 def number_members(
@@ -58,7 +72,7 @@ def with_keys(rows: DataFrame, dimension: Dimension, members: DataFrame) -> Data
 
 
 def settle_dimensions(
-    listings: DataFrame, dimensions: Sequence[Dimension], settle: Callable[[Dimension, DataFrame], DataFrame]
+    seen: Mapping[Dimension, DataFrame], settle: Callable[[Dimension, DataFrame], DataFrame]
 ) -> dict[Dimension, DataFrame]:
     """Call ``settle`` with each dimension's sightings and return the members that it answers with.
 
@@ -67,13 +81,12 @@ def settle_dimensions(
 
     def settle_with_dependants(dimension: Dimension) -> dict[Dimension, DataFrame]:
         members = {dimension: settle(dimension, seen[dimension])}
-        if dimension == CITY and NEIGHBORHOOD in dimensions:
+        if dimension == CITY and NEIGHBORHOOD in seen:
             members[NEIGHBORHOOD] = settle(NEIGHBORHOOD, with_keys(seen[NEIGHBORHOOD], CITY, members[CITY]))
         return members
 
-    spark = listings.sparkSession
-    seen = run_for_each(spark, dimensions, lambda dimension: sightings(listings, dimension))
-    groups = run_for_each(spark, [each for each in dimensions if each != NEIGHBORHOOD], settle_with_dependants)
+    spark = next(iter(seen.values())).sparkSession
+    groups = run_for_each(spark, [each for each in seen if each != NEIGHBORHOOD], settle_with_dependants)
     return {dimension: members for group in groups.values() for dimension, members in group.items()}
 
 
@@ -86,7 +99,7 @@ def upsert_cities(listings: DataFrame, path: str) -> DataFrame:
     reader = listings.sparkSession.read.schema(SEGMENTED_LAYOUT[CITY.table])
     stored = reader.parquet(path)
     highest = stored.agg(F.max(CITY.key)).first()[0] or 0
-    seen = sightings(listings, CITY)
+    seen = sightings(listings, [CITY])[CITY]
     append(new_members(seen, stored, CITY, SEGMENTED_LAYOUT, highest), path)
     return lookup(reader.parquet(path), seen, CITY.natural_key).select(
         *stored.columns, (F.col(CITY.key) > highest).alias("is_new"), F.zeroifnull("n_listings").alias("n_listings")

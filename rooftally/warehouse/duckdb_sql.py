@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from rooftally.analytics.duckdb_sql import LABELLED_FACTS
 from rooftally.etl.duckdb_sql import CLEANING_STEPS, TIDY_TEXT
-from rooftally.functions.duckdb_sql import RUN_DATE
+from rooftally.functions.duckdb_sql import RUN_DATE, quantile
 from rooftally.sources.tables import STORED_NAMES, TABLE_SCHEMAS
 
 
@@ -137,3 +137,26 @@ SOURCE_YEARS = f"""
            avg(price_eur) AS avg_price
     FROM ({LABELLED_FACTS}) LEFT JOIN dw_source USING (source_id) LEFT JOIN dw_time USING (time_id) GROUP BY ALL
 """
+
+RELABELLED_FACTS = f"""
+    WITH thresholds AS (
+        SELECT country, {quantile("price_eur", 0.9)} AS threshold
+        FROM seg_facts JOIN dw_city USING (city_id) GROUP BY country
+    ),
+    labels AS (
+        SELECT luxury_label, min(luxury_segment_id) AS id FROM seg_segments GROUP BY luxury_label
+        UNION ALL
+        SELECT luxury_label,
+               {_highest("luxury_segment_id", "seg_segments", "seg_facts")} + rank() OVER (ORDER BY luxury_label DESC)
+        FROM (VALUES ('Standard'), ('Luxury')) AS needed (luxury_label) ANTI JOIN seg_segments USING (luxury_label)
+    )
+    SELECT facts.* REPLACE (
+               id AS luxury_segment_id, coalesce(threshold, luxury_threshold_country) AS luxury_threshold_country
+           ),
+           labels.luxury_label, previous.luxury_label AS previous_label
+    FROM seg_facts AS facts
+    LEFT JOIN dw_city USING (city_id)
+    LEFT JOIN thresholds USING (country)
+    LEFT JOIN seg_segments AS previous USING (luxury_segment_id)
+    JOIN labels ON labels.luxury_label = if(price_eur >= threshold, 'Luxury', 'Standard')
+"""

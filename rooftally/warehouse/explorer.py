@@ -1,17 +1,19 @@
-"""Answering free SQL over the star."""
+"""Answering free SQL over the star, which it can read but not change."""
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.domain import LUXURY, STANDARD
 from rooftally.operators.segments import THRESHOLD
-from rooftally.plans.staging import local_frame, materialize
+from rooftally.plans.staging import local_frame, materialize, release
 from rooftally.warehouse.layout import FACTS, SEGMENT, SEGMENTED_LAYOUT
 from rooftally.warehouse.star import Star
 
@@ -19,6 +21,17 @@ WIDE_VIEW = "real_estate"
 
 _SEGMENT_KEYS = {STANDARD: 1, LUXURY: 2}
 
+_TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*+)*+\Z")
+# A segment column by name, or a star other than that of count(*).
+_MAY_READ_SEGMENTS = re.compile(r"luxury_|\*(?!\s*\))|\btable\b|\A\s*from\b", re.IGNORECASE)
+# How a parsed plan shows a script or a call into the JVM, and an optimised one a sort of all rows.
+_RUNS_CODE = re.compile(r"ScriptTransformation|'(?:try_)?(?:reflect|java_method)\(", re.IGNORECASE)
+_GLOBAL_SORT = re.compile(r"\bSort \[.*\], true")
+
+
+class NotAQuery(ValueError):
+    """A statement would do something other than read."""
+
 
 @dataclass(frozen=True)
 class Answer:
@@ -26,6 +39,12 @@ class Answer:
 
     rows: DataFrame | None = None
     error: str | None = None
+    stage: DataFrame | None = None
+
+    def close(self) -> None:
+        """Free the scratch storage of a large answer, whose rows can then no longer be read."""
+        if self.stage:
+            release(self.stage)
 
 
 class SqlExplorer:
@@ -46,24 +65,46 @@ class SqlExplorer:
         return self
 
     def query(self, statement: str) -> DataFrame:
-        """The statement as a lazy DataFrame; errors are raised."""
+        """The statement as a lazy DataFrame, over the views that it names. Errors are raised.
+
+        Anything but a query, such as ``INSERT``, ``DROP`` or ``SET``, raises :class:`NotAQuery` before it runs.
+        """
+        self._require_query(statement)
+        words = set(re.findall(r"\w+", statement.lower()))
+        if FACTS in words and _MAY_READ_SEGMENTS.search(statement):
+            words.add(SEGMENT.table)
+        if named := words & {*self.star.layout, SEGMENT.table, WIDE_VIEW}:
+            self.offer(*named)
         return self.spark.sql(statement)
 
     def ask(self, statement: str) -> Answer:
-        """Run a statement to its end and report any error, in its text or in its data, instead of raising it.
+        """Run a query to its end and report any error, in its text or in its data, instead of raising it.
 
-        The whole result is kept in scratch storage, in order, so looking at it cannot fail later.
+        The whole result is kept in scratch storage until the answer is closed, so looking at it cannot fail
+        later. Its order is restored only if the statement sorts.
         """
         try:
             result = self.query(statement)
+            is_sorted = _GLOBAL_SORT.search(result._jdf.queryExecution().optimizedPlan().toString())
             # Results may repeat a column name, which a stored table may not.
             plain = result.toDF(*(f"_{index}" for index in range(len(result.columns))))
-            stored = materialize(plain.withColumn("_order", F.monotonically_increasing_id()))
-        except PySparkException as error:
+            kept = materialize(plain.withColumn("_order", F.monotonically_increasing_id()) if is_sorted else plain)
+        except (PySparkException, NotAQuery) as error:
             return Answer(error=str(error).strip())
         except Py4JJavaError as error:
             return Answer(error=error.java_exception.toString())
-        return Answer(rows=stored.orderBy("_order").drop("_order").toDF(*result.columns))
+        rows = kept.orderBy("_order").drop("_order") if is_sorted else kept
+        return Answer(rows.toDF(*result.columns), stage=kept)
+
+    def _require_query(self, statement: str) -> None:
+        """In Spark's grammar, a query is the only statement that may also stand in parentheses."""
+        parse = self.spark._jsparkSession.sessionState().sqlParser().parsePlan
+        if not _RUNS_CODE.search(parse(statement).toString()):
+            for text in (statement, _TERMINATOR.sub("", statement)):
+                with suppress(ParseException):
+                    parse(f"({text}\n)")
+                    return
+        raise NotAQuery("only queries are answered; this statement could change data or settings")
 
     def _view(self, name: str, segmented: bool) -> DataFrame:
         star = self.star

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rooftally.audit.log import AuditLog, Phase
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import append, observed, store
-from rooftally.plans.storage import absolute_path, has_partitions, is_complete, join_path, read_note, write_note
+from rooftally.plans.staging import append, local_frame, observed, store
+from rooftally.plans.storage import (
+    absolute_path,
+    discard,
+    exists,
+    has_partitions,
+    is_complete,
+    join_path,
+    read_note,
+    unique_path,
+    write_note,
+)
+from rooftally.schemas import LONG, TEXT, schema
 from rooftally.warehouse.constraints import enforce
 from rooftally.warehouse.layout import (
     FACTS,
@@ -25,7 +36,11 @@ from rooftally.warehouse.star import Star
 DEFAULT_DATABASE = "listing_warehouse"
 
 _STATE_FILE = "_state.txt"
-_LOADING, _LOADED = "loading", "loaded"
+_LOADING, _LOADED, _REWRITING = "loading", "loaded", "rewriting"
+
+# The record of deliveries is hidden inside the fact table's folder, so that a full refresh resets both together.
+_DELIVERIES_FOLDER = "_deliveries/reservations"
+_DELIVERIES = schema(delivery=TEXT, first_id=LONG, last_id=LONG, content=TEXT)
 
 
 class LoadError(RuntimeError):
@@ -48,14 +63,25 @@ class Warehouse:
     fact_partition: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> Warehouse:
-        """An existing warehouse, with the layout and partitioning that it has. A half-loaded one is refused."""
-        if read_note(spark, join_path(location, _STATE_FILE)) == _LOADING:
-            raise LoadError(f"the last refresh of {location} did not finish; run it again")
-        facts = join_path(location, FACTS)
+    def open(
+        cls, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE, to_write: bool = False
+    ) -> Warehouse:
+        """An existing warehouse, with the layout and partitioning that it has.
+
+        A half-loaded one is refused. So is one whose facts are half rewritten, unless it is opened ``to_write``,
+        which finishes that work.
+        """
+        state, _, copy = read_note(spark, join_path(location, _STATE_FILE)).partition(" ")
+        if state == _LOADING or state == _REWRITING and not to_write:
+            job = "refresh" if state == _LOADING else "relabelling"
+            raise LoadError(f"the last {job} of {location} did not finish; run it again")
+        facts = join_path(location, copy, FACTS) if copy else join_path(location, FACTS)
         layout = SEGMENTED_LAYOUT if SEGMENT.key in spark.read.parquet(facts).columns else STANDING_LAYOUT
         partition = next((key for key in foreign_keys(layout, FACTS) if has_partitions(spark, facts, key)), None)
-        return cls(spark, location, layout, database, partition)
+        warehouse = cls(spark, location, layout, database, partition)
+        if copy:
+            warehouse.finish_rewrite()
+        return warehouse
 
     def star(self) -> Star:
         """The tables as they are stored now."""
@@ -92,6 +118,7 @@ class Warehouse:
 
     def seed(self, star: Star) -> None:
         """Fill a new warehouse with a copy of a star. One that already has its facts is left as it is."""
+        self.finish_rewrite()
         if not is_complete(self.spark, self.folder(FACTS)):
             run_for_each(self.spark, self._dimension_tables, lambda table: self._replace(table, star.table(table)))
             self._replace(FACTS, star.facts)
@@ -110,6 +137,40 @@ class Warehouse:
             self._announce_files(table)
         return observation.get["rows"]
 
+    def rewrite_facts(self, facts: DataFrame) -> None:
+        """Replace the facts by rows that are derived from them, and keep the record of deliveries.
+
+        The old facts are touched only once a whole copy of the new ones lies beside them and is named in the
+        warehouse's state. Wherever the job stops, one of the two is therefore complete.
+        """
+        copy = unique_path(self.location, "_rewritten")
+        self._copy_facts(facts, self.folder(FACTS), join_path(copy, FACTS))
+        write_note(self.spark, join_path(self.location, _STATE_FILE), f"{_REWRITING} {copy.rpartition('/')[2]}")
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Publish the facts that :meth:`rewrite_facts` prepared, if any are waiting."""
+        state, _, name = read_note(self.spark, join_path(self.location, _STATE_FILE)).partition(" ")
+        if state == _REWRITING:
+            copy = join_path(self.location, name)
+            facts = Star.from_folder(self.spark, copy, self.layout).facts
+            self._copy_facts(facts, join_path(copy, FACTS), self.folder(FACTS))
+            if self.spark.catalog.tableExists(self.sql_name(FACTS)):
+                self._announce_files(FACTS)
+            write_note(self.spark, join_path(self.location, _STATE_FILE), _LOADED)
+            discard(self.spark, copy)
+
+    def deliveries(self) -> DataFrame:
+        """Each appended ``delivery``, its ``first_id`` and ``last_id``, and a digest of its ``content``."""
+        folder = join_path(self.folder(FACTS), _DELIVERIES_FOLDER)
+        if not exists(self.spark, folder):
+            return local_frame(self.spark, [], _DELIVERIES)
+        return self.spark.read.schema(_DELIVERIES).parquet(folder)
+
+    def record_delivery(self, entry: Row) -> None:
+        """Add a row to :meth:`deliveries`."""
+        append(local_frame(self.spark, [entry], _DELIVERIES), join_path(self.folder(FACTS), _DELIVERIES_FOLDER))
+
     def register(self, table: str) -> None:
         """Make a stored table known to the session's catalog, with its declared schema."""
         partitioning = "".join(f"PARTITIONED BY ({key})" for key in self._partitioning(table))
@@ -135,12 +196,17 @@ class Warehouse:
     def _replace(self, table: str, rows: DataFrame) -> None:
         store(self._conform(rows, table), self.folder(table), self._partitioning(table))
 
+    def _copy_facts(self, facts: DataFrame, source: str, target: str) -> None:
+        store(self._conform(facts, FACTS), target, self._partitioning(FACTS))
+        if exists(self.spark, record := join_path(source, _DELIVERIES_FOLDER)):
+            store(self.spark.read.schema(_DELIVERIES).parquet(record), join_path(target, _DELIVERIES_FOLDER))
+
     def _conform(self, rows: DataFrame, table: str) -> DataFrame:
         return rows.selectExpr(*(f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.layout[table]))
 
     def _announce_files(self, table: str) -> None:
         if self._partitioning(table):
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
+            self.spark.sql(f"REPAIR TABLE {self.sql_name(table)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.sql_name(table))
 
     def _sql_path(self, path: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rooftally.audit.log import Phase
 from rooftally.operators.numbering import number_by_key
 from rooftally.operators.skew import lookup_growing
+from rooftally.plans.staging import temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import ROW_NO
-from rooftally.warehouse.dimensions import number_members, settle_dimensions, with_keys
+from rooftally.warehouse.dimensions import number_members, settle_dimensions, sightings, with_keys
 from rooftally.warehouse.layout import (
     CITY,
     DIMENSIONS,
@@ -29,19 +30,22 @@ from rooftally.warehouse.star import Star
 MODEL_AREA = "model"
 
 
-def build_dimensions(
-    listings: DataFrame, dimensions: Sequence[Dimension], workspace: Workspace
-) -> dict[Dimension, DataFrame]:
-    """Build dimensions from scratch, store each in ``model/<table>`` and return them as stored."""
+def build_dimensions(seen: Mapping[Dimension, DataFrame], workspace: Workspace) -> dict[Dimension, DataFrame]:
+    """Build dimensions from their sightings alone, store each in ``model/<table>`` and return them as stored."""
 
-    def build(dimension: Dimension, seen: DataFrame) -> DataFrame:
-        return workspace.store(number_members(seen, dimension), MODEL_AREA, dimension.table)
+    def build(dimension: Dimension, members: DataFrame) -> DataFrame:
+        return workspace.store(number_members(members, dimension), MODEL_AREA, dimension.table)
 
-    return settle_dimensions(listings, dimensions, build)
+    return settle_dimensions(seen, build)
 
 
 def to_facts(
-    clean: DataFrame, members: Mapping[Dimension, DataFrame], layout: Layout, load_time: datetime, first_id: int = 1
+    clean: DataFrame,
+    seen: Mapping[Dimension, DataFrame],
+    members: Mapping[Dimension, DataFrame],
+    layout: Layout,
+    load_time: datetime,
+    first_id: int = 1,
 ) -> DataFrame:
     """One fact per clean listing, numbered in input order.
 
@@ -52,8 +56,8 @@ def to_facts(
     for dimension in members:
         if dimension != NEIGHBORHOOD:
             keyed = with_keys(keyed, dimension, members[dimension])
-    places = with_keys(clean, CITY, members[CITY])
-    keyed = lookup_growing(keyed, members[NEIGHBORHOOD], [CITY.key, "neighborhood"], ROW_NO, same_keys=places)
+    uses = with_keys(seen[NEIGHBORHOOD], CITY, members[CITY]).withColumnRenamed("n_listings", "uses")
+    keyed = lookup_growing(keyed, members[NEIGHBORHOOD], [CITY.key, "neighborhood"], ROW_NO, uses=uses)
     lineage = {
         "source_record_id": F.col("property_id"),
         "load_timestamp": F.lit(load_time.isoformat()).cast("timestamp_ntz"),
@@ -62,10 +66,12 @@ def to_facts(
     return numbered.withColumns(lineage).select(*layout[FACTS].names)
 
 
+@temporary_stages()
 def build_star(clean: DataFrame, workspace: Workspace) -> Star:
     """Store six dimensions and the facts in ``model/``, log them, and return the stored star."""
-    members = build_dimensions(clean, DIMENSIONS, workspace)
-    workspace.store(to_facts(clean, members, SEGMENTED_LAYOUT, workspace.load_time), MODEL_AREA, FACTS)
+    seen = sightings(clean, DIMENSIONS)
+    members = build_dimensions(seen, workspace)
+    workspace.store(to_facts(clean, seen, members, SEGMENTED_LAYOUT, workspace.load_time), MODEL_AREA, FACTS)
 
     rows = {table: workspace.rows_written[MODEL_AREA, table] for table in SEGMENTED_LAYOUT}
     for table in (dimension.table for dimension in DIMENSIONS):

@@ -18,11 +18,12 @@ from rooftally.schemas import LONG, TEXT, schema
 from rooftally.sources.tables import STORED_NAMES, load_table
 from rooftally.warehouse import constraints
 from rooftally.warehouse.deliveries import append_delivery
-from rooftally.warehouse.dimensions import upsert_cities
+from rooftally.warehouse.dimensions import sightings, upsert_cities
 from rooftally.warehouse.explorer import SqlExplorer
-from rooftally.warehouse.layout import CITY, FACTS, NEIGHBORHOOD, SEGMENT, STANDING_LAYOUT, TIME
+from rooftally.warehouse.layout import CITY, FACT_KEY, FACTS, NEIGHBORHOOD, SEGMENT, STANDING_LAYOUT, TIME
 from rooftally.warehouse.loading import Warehouse
 from rooftally.warehouse.model import build_dimensions, build_star
+from rooftally.warehouse.relabelling import resegment
 from rooftally.warehouse.star import Star
 
 SEGMENT_PRICES_STATEMENT = """
@@ -57,7 +58,8 @@ SOURCE_YEARS_STATEMENT = """
 def dim_places_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the city and neighborhood dimensions of the listings; one row per neighborhood with its city."""
     with Workspace(spark, output_dir) as workspace:
-        places = build_dimensions(tidy_text(load_table(spark, data_dir, "listings")), [CITY, NEIGHBORHOOD], workspace)
+        seen = sightings(tidy_text(load_table(spark, data_dir, "listings")), [CITY, NEIGHBORHOOD])
+        places = build_dimensions(seen, workspace)
     joined = places[NEIGHBORHOOD].join(places[CITY], CITY.key)
     return joined.select(NEIGHBORHOOD.key, "neighborhood", CITY.key, *CITY.natural_key)
 
@@ -130,30 +132,43 @@ def warehouse_append_batch(
 ) -> DataFrame:
     """Clean the listings and append them to a copy of the stored star, which the first run makes.
 
-    The ``delivery`` name, by default the data folder's path, tells a repeated delivery from a new one.
+    The ``delivery`` name, by default the data folder's path, tells a repeated delivery from a new one. Other
+    listings under a name that was used before are refused.
     """
+    listings = load_table(spark, data_dir, "listings")
     with Workspace(spark, output_dir, run_date) as workspace:
         warehouse = Warehouse(spark, workspace.path("warehouse"), STANDING_LAYOUT)
         clean, _ = run_together(
             spark,
-            lambda: run_cleaning(load_table(spark, data_dir, "listings"), workspace),
+            lambda: run_cleaning(listings, workspace),
             lambda: warehouse.seed(Star.from_data_dir(spark, data_dir)),
         )
-        return append_delivery(clean, warehouse, delivery or data_dir, workspace)
+        return append_delivery(clean, warehouse, delivery or data_dir, workspace, as_delivered=listings)
+
+
+def warehouse_resegment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Relabel a copy of the warehouse with stored segments; every fact with its new and its previous label."""
+    original = Star.with_stored_segments(spark, data_dir)
+    with Workspace(spark, output_dir) as workspace:
+        warehouse = Warehouse(spark, workspace.path("segmented_warehouse"), database="segmented_warehouse")
+        warehouse.seed(original)
+        resegment(warehouse, workspace.audit)
+    previous = original.wide(SEGMENT).selectExpr(FACT_KEY, "luxury_label AS previous_label")
+    compared = warehouse.star().wide(SEGMENT).join(previous, FACT_KEY, "left")
+    return compared.select(*warehouse.layout[FACTS].names, "luxury_label", "previous_label")
 
 
 def sql_explorer(spark: SparkSession, data_dir: str, statement: str = SOURCE_YEARS_STATEMENT) -> DataFrame:
-    """Run any SQL over the warehouse tables and ``real_estate``. A faulty statement gives one ``error`` row."""
-    answer = SqlExplorer(spark, Star.from_data_dir(spark, data_dir)).offer().ask(statement)
+    """Run any query over the warehouse tables and ``real_estate``. Any other statement gives one ``error`` row."""
+    answer = SqlExplorer(spark, Star.from_data_dir(spark, data_dir)).ask(statement)
     return answer.rows if answer.error is None else local_frame(spark, [(answer.error,)], schema(error=TEXT))
 
 
 def sql_country_segment(spark: SparkSession, data_dir: str, statement: str = SEGMENT_PRICES_STATEMENT) -> DataFrame:
-    """Answer SQL over the facts, cities and segments; by default, prices and volume by country and segment."""
-    explorer = SqlExplorer(spark, Star.from_data_dir(spark, data_dir))
-    return explorer.offer(FACTS, CITY.table, SEGMENT.table).query(statement)
+    """Answer a query over the facts, cities and segments; by default, prices and volume by country and segment."""
+    return SqlExplorer(spark, Star.from_data_dir(spark, data_dir)).query(statement)
 
 
 def sql_city_summary(spark: SparkSession, data_dir: str, statement: str = CITY_PRICES_STATEMENT) -> DataFrame:
-    """Answer SQL over the facts and cities; by default, prices and volume by city name."""
-    return SqlExplorer(spark, Star.from_data_dir(spark, data_dir)).offer(FACTS, CITY.table).query(statement)
+    """Answer a query over the facts and cities; by default, prices and volume by city name."""
+    return SqlExplorer(spark, Star.from_data_dir(spark, data_dir)).query(statement)

@@ -14,9 +14,10 @@ from rooftally.operators.segments import label_luxury, luxury_thresholds
 from rooftally.operators.skew import lookup_growing
 from rooftally.operators.stacking import union_all
 from rooftally.plans.concurrency import run_for_each
+from rooftally.plans.staging import lasting
 from rooftally.plans.storage import join_path
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.tables import STORED_NAMES, load_table
+from rooftally.sources.tables import SEGMENTED_NAMES, STORED_NAMES, load_table
 from rooftally.warehouse.layout import (
     CITY,
     FACT_KEY,
@@ -52,6 +53,16 @@ class Star:
         """The standing warehouse stored as ``dw_*.parquet`` in a data folder."""
         return cls(STANDING_LAYOUT, lambda table: load_table(spark, data_dir, STORED_NAMES[table]))
 
+    @classmethod
+    def with_stored_segments(cls, spark: SparkSession, data_dir: str) -> Star:
+        """The warehouse stored as ``seg_*.parquet`` in a data folder, which shares the standing dimensions."""
+
+        def read(table: str) -> DataFrame:
+            rows = load_table(spark, data_dir, (STORED_NAMES | SEGMENTED_NAMES)[table])
+            return rows.withColumns(calendar_attributes(F.col("scraping_date"))) if table == TIME.table else rows
+
+        return cls(SEGMENTED_LAYOUT, read)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, layout: Layout = SEGMENTED_LAYOUT) -> Star:
         """A star stored as one Parquet table ``<folder>/<table>`` per table, as the batch job writes it."""
@@ -121,7 +132,7 @@ class Star:
             return self.wide(CITY, SEGMENT, *dimensions)
         with self._lock:
             if self._thresholds is None:
-                self._thresholds = luxury_thresholds(self.matched(CITY))
+                self._thresholds = lasting(lambda: luxury_thresholds(self.matched(CITY)))
         return label_luxury(self.wide(CITY, *dimensions), self._thresholds).drop("luxury_segment")
 
     def wide_view(self, facts: DataFrame | None = None) -> DataFrame:

@@ -127,6 +127,8 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
         facts.append((fact_id, *keys, *lineage, price, area, *rooms, round(price / area, 2) if area else -1.0))
     return {
         "dw_facts": facts,
+        "seg_facts": [(*row[:6], row[0] % 5, *row[6:], 1e5 * (row[0] % 7)) for row in facts],
+        "seg_segments": [(3, "Luxury"), (1, "Luxury"), (2, "standard")],
         "dw_city": cities,
         "dw_neighborhood": neighborhoods,
         "dw_property_type": list(enumerate(TYPICAL_SIZES)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.analytics import queries as analytics
 from rooftally.etl import queries as etl
+from rooftally.etl import repeats
 from rooftally.operators import skew
 from rooftally.plans import staging, storage
 from rooftally.plans.concurrency import run_together
@@ -50,8 +52,63 @@ def skewed(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_python_no_cross_join_and_no_single_partition(spark, data_dir, plan_of, query):
-    assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, data_dir)))
+def test_no_python_no_cross_join_and_no_single_partition(spark, data_dir, plan_of, plans_run, query):
+    results = []
+    eager_plans = plans_run(lambda: results.append(query(spark, data_dir)))
+
+    assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan_of(results[0]))
+    for plan in eager_plans:
+        assert not re.search("Python|CartesianProduct|NestedLoop", plan)
+        # The only thing that may meet in one partition is one row of totals from each task.
+        assert "SinglePartition" not in plan or "Keys: []" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "aggregate"),
+    [(quality.value_counts, "listings", "n_rows"), (analytics.dashboard_refresh, "dw_facts", "sum_area_m2")],
+    ids=["value_counts", "dashboard_totals"],
+)
+def test_a_large_result_is_aggregated_once(spark, awkward_dir, nothing_is_small, plans_run, query, table, aggregate):
+    plans = plans_run(lambda: query(spark, awkward_dir).collect())
+
+    assert sum(f"{table}.parquet" in plan and aggregate in plan for plan in plans) == 1
+
+
+def test_the_batch_job_does_its_work_once_and_leaves_no_scratch(spark, data_root, tmp_path, plans_run):
+    scratch = Path(storage.scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+
+    plans = plans_run(lambda: etl.etl_end_to_end(spark, str(data_root / "sf0.001"), str(tmp_path)))
+
+    assert [sum(f"{feed}.parquet" in plan for plan in plans) for feed in ("es_houses", "uk_transfers")] == [1, 1]
+    assert sum("nl_houses.parquet" in plan and "house_type" in plan for plan in plans) == 1
+    assert sum("processed/listings]" in plan and "n_listings" in plan for plan in plans) == 1
+    assert len(plans) <= 130
+    assert set(scratch.iterdir()) == before
+
+
+def test_only_stages_that_are_not_kept_are_released(spark, tmp_path):
+    stored = staging.store(spark.range(3), str(tmp_path))
+    with staging.temporary_stages() as keep:
+        kept, lasting = keep(staging.materialize(stored)), staging.lasting(lambda: staging.materialize(stored))
+        (temporary,) = run_together(spark, lambda: staging.materialize(stored))
+        files = temporary.inputFiles()
+    staging.release(stored)
+    storage.discard(spark, str(tmp_path))
+
+    assert kept.count() == lasting.count() == stored.count() == 3
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
+def test_a_giant_cluster_of_homes_is_spread_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
+    members = spark.range(60_000).selectExpr("id AS node", "2L AS home_size", "7L AS component")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        homes = repeats._with_cluster_totals(members)
+        per_task = homes.groupBy(F.spark_partition_id(), "cluster_id", "cluster_size").count().collect()
+
+    assert {row[1:3] for row in per_task} == {(0, 120_000)}
+    assert max(row["count"] for row in per_task) < 1.1 * 60_000 / 8
 
 
 def test_trimming_limits_and_column_pruning_reach_the_scan(spark, data_dir, plan_of):

@@ -3,17 +3,23 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pytest
 
+from rooftally.etl.clean import run_cleaning
+from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LISTINGS
 from rooftally.session import session_settings
 from rooftally.warehouse import queries
 from rooftally.warehouse.constraints import ConstraintError, violations
-from rooftally.warehouse.deliveries import append_delivery
-from rooftally.warehouse.explorer import SqlExplorer
-from rooftally.warehouse.layout import FACTS, SOURCE, STANDING_LAYOUT
-from rooftally.warehouse.loading import Warehouse
+from rooftally.warehouse.deliveries import DeliveryConflict, append_delivery
+from rooftally.warehouse.explorer import NotAQuery, SqlExplorer
+from rooftally.warehouse.layout import FACTS, SEGMENT, SOURCE, STANDING_LAYOUT
+from rooftally.warehouse.loading import LoadError, Warehouse
+from rooftally.warehouse.model import build_star
+from rooftally.warehouse.relabelling import resegment
 from rooftally.warehouse.star import Star
+from tests.awkward_tables import write_tables
 from tests.builders import fact, listing, rows_of
 
 
@@ -112,6 +118,61 @@ def test_a_delivery_is_stored_once_however_it_is_interrupted_or_repeated(spark,
     assert rows_of(warehouse.star().table("dim_neighborhood")) == [(1, "Centro", 1), (2, "Port", 41), (3, "Centro", 42)]
 
 
+def test_other_listings_under_a_used_name_are_refused(frame, star_of, warehouse, workspace):
+    warehouse.seed(star_of())
+    append_delivery(frame([listing(1), listing(2)], LISTINGS), warehouse, "monday", workspace)
+    append_delivery(frame([listing(2), listing(1)], LISTINGS), warehouse, "monday", workspace)
+
+    with pytest.raises(DeliveryConflict, match="different content"):
+        append_delivery(frame([listing(1), listing(2, price_eur=5.0)], LISTINGS), warehouse, "monday", workspace)
+    assert warehouse.star().facts.count() == 4
+
+
+@pytest.fixture
+def segmented(spark, frame, tmp_path, workspace):
+    """A partitioned warehouse of dear homes in two countries, and a cleaned delivery of cheap ones."""
+    dear = [listing(n, country=["Spain", "Netherlands"][n % 2], price_eur=1e6 * n) for n in range(1, 21)]
+    warehouse = Warehouse(spark, str(tmp_path / "segmented"), database="segmented", fact_partition=SEGMENT.key)
+    warehouse.refresh(build_star(run_cleaning(frame(dear, LISTINGS), workspace), workspace), workspace.audit)
+    return warehouse, run_cleaning(frame([listing(n, price_eur=1e3 * n) for n in range(21, 51)], LISTINGS), workspace)
+
+
+class WarehouseThatStopsWhilePublishing(Warehouse):
+    def _copy_facts(self, facts, source, target):
+        if target != self.folder(FACTS):
+            return super()._copy_facts(facts, source, target)
+        facts.limit(1).write.parquet(target, mode="overwrite")
+        raise OSError("staged outage")
+
+
+def test_an_append_leaves_one_threshold_per_country_even_if_it_is_interrupted(spark, segmented, workspace):
+    warehouse, cheap = segmented
+    with pytest.raises(OSError, match="staged"):
+        append_delivery(cheap, WarehouseThatStopsWhilePublishing(**vars(warehouse)), "cheap", workspace)
+    with pytest.raises(LoadError, match="relabelling"):
+        Warehouse.open(spark, warehouse.location)
+
+    append_delivery(cheap, Warehouse.open(spark, warehouse.location, "segmented", to_write=True), "cheap", workspace)
+
+    facts = warehouse.star().wide_view().toPandas()
+    assert sorted(facts.fact_id) == list(range(1, 51)) and spark.table(warehouse.sql_name(FACTS)).count() == 50
+    for _, homes in facts.groupby("country"):
+        threshold = np.percentile(homes.price_eur, 90)
+        assert homes.luxury_threshold_country.tolist() == pytest.approx([threshold] * len(homes))
+        assert (homes.luxury_label == "Luxury").equals(homes.price_eur >= threshold)
+    files = warehouse.star().facts.inputFiles()
+    assert resegment(warehouse, workspace.audit) == 0 and warehouse.star().facts.inputFiles() == files
+
+
+def test_relabelling_is_logged_and_leaves_no_copy(spark, awkward_dir, tmp_path):
+    first, second = (rows_of(queries.warehouse_resegment(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+
+    entries = rows_of(Workspace(spark, str(tmp_path)).audit.read(), "flagged_values", "phase", "output_rows")
+    assert first == second
+    assert entries[0] == (0, "LUXURY_SEGMENT", 1_200) and entries[1][0] > 1_000
+    assert not list(tmp_path.glob("*/_rewritten*"))
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(frame, star_of, warehouse):
     warehouse.seed(star_of())
     new_facts = frame([fact(6)], STANDING_LAYOUT[FACTS])
@@ -163,5 +224,43 @@ def test_the_explorer_reports_a_faulty_statement_and_carries_on(spark, star_of,
     assert [tuple(row) for row in answer.rows.collect()] == [(5, "Standard", None), (1, "Luxury", None)]
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO dim_source VALUES (1, 'dup')",
+        "WITH dup AS (SELECT 1, 'dup') INSERT INTO dim_source SELECT * FROM dup;",
+        "FROM dim_source INSERT INTO dim_source SELECT *",
+        "INSERT OVERWRITE DIRECTORY '{folder}/dw_city.parquet' USING parquet SELECT 1",
+        "BEGIN INSERT INTO dim_source VALUES (1, 'dup'); END",
+        "EXECUTE IMMEDIATE 'DROP VIEW dim_source'",
+        "/* SELECT */ DROP VIEW dim_source",
+        "SET spark.sql.shuffle.partitions=1",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "SELECT TRANSFORM(source) USING 'true' FROM dim_source",
+    ],
+)
+def test_the_explorer_changes_nothing(spark, tmp_path, statement):
+    folder = write_tables(tmp_path, {"dw_source": [(1, "only")]})
+    SqlExplorer(spark, Star.from_data_dir(spark, folder)).offer("dim_source")
+    files, statement = set(tmp_path.rglob("*")), statement.format(folder=folder)
+
+    assert "only queries" in queries.sql_explorer(spark, folder, statement).first().error
+    with pytest.raises(NotAQuery):
+        queries.sql_city_summary(spark, folder, statement)
+
+    assert set(tmp_path.rglob("*")) == files and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert rows_of(spark.table("dim_source")) == [(1, "only")]
+
+
+def test_the_explorer_does_only_what_a_statement_needs(spark, awkward_dir, plans_run):
+    def plans(statement):
+        return plans_run(lambda: queries.sql_explorer(spark, awkward_dir, statement).collect())
+
+    assert not any("dw_facts" in plan for plan in plans("SELECT 1; -- done"))
+    assert sum("dw_facts.parquet" in plan for plan in plans("SELECT count(*) FROM fact_properties")) == 1
+    assert not any("rangepartitioning" in plan for plan in plans("SELECT * FROM real_estate"))
+    assert SEGMENT.key in queries.sql_explorer(spark, awkward_dir, "SELECT * FROM Fact_Properties").columns
+
+
 def test_any_table_can_be_previewed(spark, awkward_dir):
     assert [row.city_id for row in queries.table_preview(spark, awkward_dir, "dim_city", 2).collect()] == [-3, 4]
