@@ -16,22 +16,23 @@ from rooftally.analytics import cities, dashboard, figures, market, olap
 from rooftally.audit import reports as audit_reports
 from rooftally.catalog import named_queries
 from rooftally.etl.clean import CleaningRules, run_cleaning
+from rooftally.etl.extract import run_extraction
 from rooftally.etl.job import StageFailed, run_etl
 from rooftally.etl.register import SalesRegister
 from rooftally.operators.segments import luxury_thresholds
 from rooftally.plans.storage import join_path, list_names
 from rooftally.plans.workspace import Workspace
+from rooftally.quality.batch_report import write_audit_reports, write_batch_reports
 from rooftally.quality.profile import write_profile
 from rooftally.quality.summary import write_quality_report
 from rooftally.schemas import ROW_NO
 from rooftally.session import build_session
 from rooftally.sources import feeds
-from rooftally.sources.csv_files import write_csv
 from rooftally.streaming.aggregates import DailyCounts, UniqueListings
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.ingest import LuxuryAlerts, RegisterIngest
 from rooftally.warehouse.constraints import ConstraintError
-from rooftally.warehouse.deliveries import append_delivery
+from rooftally.warehouse.deliveries import DeliveryConflict, append_delivery
 from rooftally.warehouse.explorer import SqlExplorer
 from rooftally.warehouse.layout import (
     CITY,
@@ -45,10 +46,13 @@ from rooftally.warehouse.layout import (
 )
 from rooftally.warehouse.loading import DEFAULT_DATABASE, LoadError, Warehouse
 from rooftally.warehouse.model import build_star
+from rooftally.warehouse.relabelling import resegment
 from rooftally.warehouse.star import Star
 
 SECRET_VARIABLE = "ROOFTALLY_PSEUDONYM_SECRET"
 
+_EXPLAINED_ERRORS = StageFailed, ConstraintError, DeliveryConflict, LoadError, AnalysisException, FileExistsError
+
 
 class CommandError(Exception):
     """A failure that a one-line message explains."""
@@ -63,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.run(build_session(options.master), options)
-    except (CommandError, StageFailed, ConstraintError, LoadError, AnalysisException, FileExistsError) as error:
+    except (CommandError, *_EXPLAINED_ERRORS) as error:
         print(error, file=sys.stderr)
         return 1
     result.show(options.rows, truncate=False)
@@ -72,10 +76,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the batch job from the raw feeds to a loaded warehouse and its figure tables."""
-    raw = feeds.RawFeeds(options.spain, options.uk, options.netherlands, options.price_index, options.uk_sample)
     workspace = _workspace(spark, options)
     warehouse = _warehouse(workspace, SEGMENTED_LAYOUT, options)
-    return run_etl(raw, workspace, warehouse, _rules(), options.resume).row_counts()
+    return run_etl(_feeds(options), workspace, warehouse, _rules(), options.resume).row_counts()
+
+
+def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Turn the raw feeds into canonical listings, without cleaning or loading anything."""
+    with _workspace(spark, options) as workspace:
+        run_extraction(_feeds(options), workspace)
+    return workspace.audit.read_this_run().select("source", "output_rows").orderBy("source")
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -96,13 +106,20 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean a delivery of listings and add it to a standing warehouse, exactly once."""
-    warehouse = Warehouse.open(spark, options.warehouse)
+    warehouse = Warehouse.open(spark, options.warehouse, to_write=True)
+    listings = feeds.read_listings(spark, options.listings)
     with _workspace(spark, options) as workspace:
-        clean = run_cleaning(feeds.read_listings(spark, options.listings), workspace, _rules())
-        append_delivery(clean, warehouse, options.delivery, workspace)
+        append_delivery(run_cleaning(listings, workspace, _rules()), warehouse, options.delivery, workspace, listings)
     return warehouse.star().row_counts()
 
 
+def _resegment(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give each country of a warehouse with stored segments one luxury threshold, and relabel its facts."""
+    with _workspace(spark, options) as workspace:
+        resegment(Warehouse.open(spark, options.warehouse, to_write=True), workspace.audit)
+    return workspace.audit.read_this_run().selectExpr("output_rows AS facts", "flagged_values AS changed")
+
+
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply a batch of the register's add, change and delete records to the table of current sales."""
     register = SalesRegister(spark, join_path(options.output, "sales"))
@@ -136,7 +153,7 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a statement over a warehouse's tables and its wide view real_estate."""
-    answer = SqlExplorer(spark, _star(spark, options.warehouse)).offer().ask(options.statement)
+    answer = SqlExplorer(spark, _star(spark, options.warehouse)).ask(options.statement)
     if answer.error is not None:
         raise CommandError(answer.error)
     return answer.rows
@@ -156,15 +173,17 @@ def _quality(spark: SparkSession, options: Namespace) -> DataFrame:
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the step table and funnel of the output folder's audit log, or of JSON logs, and show the runs."""
     workspace = _workspace(spark, options)
-    if options.json_logs:
-        steps = audit_reports.flatten_logs(audit_reports.read_json_logs(spark, options.json_logs))
-    else:
-        steps = workspace.audit.read().withColumnRenamed("run_id", "log_id")
-    write_csv(steps, workspace.path("reports", "audit_steps"))
-    workspace.store(audit_reports.funnel(steps), "reports", "audit_funnel")
+    steps = _audit_steps(workspace, options)
+    write_audit_reports(steps, workspace)
     return audit_reports.summarize_runs(steps).orderBy("started_at")
 
 
+def _summarize(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write all reports on the batch run in the output folder: quality, audit, daily series and pair plot."""
+    workspace = _workspace(spark, options)
+    return write_batch_reports(workspace, _audit_steps(workspace, options))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
     arrivals = Arrivals(options.arrivals, options.files_per_batch, options.interval)
@@ -187,11 +206,21 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over a data folder."""
     query = named_queries()[options.name]
-    offered = {"output_dir": options.output, "run_date": options.run_date}
+    offered = {"output_dir": options.output, "run_date": options.run_date, "path": options.input}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     return query(spark, options.data, **taken)
 
 
+def _feeds(options: Namespace) -> feeds.RawFeeds:
+    return feeds.RawFeeds(options.spain, options.uk, options.netherlands, options.price_index, options.uk_sample)
+
+
+def _audit_steps(workspace: Workspace, options: Namespace) -> DataFrame:
+    if options.json_logs:
+        return audit_reports.flatten_logs(audit_reports.read_json_logs(workspace.spark, options.json_logs))
+    return workspace.audit.read().withColumnRenamed("run_id", "log_id")
+
+
 def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
     return Workspace(spark, options.output, options.run_date)
 
@@ -229,9 +258,11 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--rows", type=int, default=20, help="how many result rows to print")
         return sub
 
-    etl = command(_etl, "--spain", "--uk", "--netherlands", "--price-index", "--output")
+    feed_options = "--spain", "--uk", "--netherlands", "--price-index", "--output"
+    etl = command(_etl, *feed_options)
     etl.add_argument("--resume", action="store_true", help="continue an unfinished attempt for this run date")
-    etl.add_argument("--uk-sample", type=int, metavar="N", help="use a repeatable sample of the register")
+    for sub in (etl, command(_extract, *feed_options)):
+        sub.add_argument("--uk-sample", type=int, metavar="N", help="use a repeatable sample of the register")
     command(_clean, "--listings", "--output")
     for sub in (etl, command(_load, "--star", "--output")):
         sub.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the warehouse")
@@ -241,6 +272,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--batch", type=int, required=True, metavar="N", help="rising number of this batch")
 
     command(_append, "--listings", "--warehouse", "--output").add_argument("--delivery", required=True, metavar="NAME")
+    command(_resegment, "--warehouse", "--output")
 
     report = command(_report, "--warehouse", "--output")
     report.add_argument("report", choices="dashboard selection cities exploration figures olap daily pairs".split())
@@ -251,7 +283,8 @@ def _parser() -> ArgumentParser:
     command(_sql, "--warehouse").add_argument("statement")
     command(_profile, "--listings", "--output")
     command(_quality, "--output").add_argument("paths", nargs="+")
-    command(_audit, "--output").add_argument("--json-logs", metavar="PATH")
+    for sub in (command(_audit, "--output"), command(_summarize, "--output")):
+        sub.add_argument("--json-logs", metavar="PATH")
     command(_export, "--warehouse", "--output")
 
     stream = command(_stream, "--arrivals", "--output")
@@ -263,4 +296,5 @@ def _parser() -> ArgumentParser:
     query = command(_query, "--data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", metavar="PATH")
+    query.add_argument("--input", metavar="PATH", help="for extracting and cleaning: another table, or CSV files")
     return parser

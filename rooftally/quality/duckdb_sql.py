@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from rooftally.etl.duckdb_sql import CLEANING_STEPS, FINITE_LISTINGS
+from rooftally.audit.duckdb_sql import PHASE_FUNNEL
+from rooftally.etl.duckdb_sql import (
+    BRITISH_LISTINGS,
+    CARRIED_PRICE_INDEX,
+    CLEANING_STEPS,
+    DUTCH_LISTINGS,
+    FEED_CLEANING_STEPS,
+    FINITE_LISTINGS,
+    SPANISH_LISTINGS,
+)
 from rooftally.functions.duckdb_sql import finite, half_even, outlier_count, quantile, strip
 from rooftally.schemas import (
     CATEGORY_COLUMNS,
@@ -13,6 +22,7 @@ from rooftally.schemas import (
     LONG_TAILED_MEASURES,
     MEASURES,
     NUMERIC_COLUMNS,
+    PRICE_INDEX,
     TEXT_COLUMNS,
     columns_of_type,
 )
@@ -119,8 +129,7 @@ _DATASET_LINES = [
     _dataset_line("clean_listings", "clean", CLEAN_LISTINGS),
 ]
 
-QUALITY_REPORT = f"""
-    WITH {CLEANING_STEPS}, lines AS MATERIALIZED ({" UNION ALL ".join(_DATASET_LINES)})
+_LINES_AND_TOTAL = f"""
     SELECT dataset, n_rows, n_columns::DOUBLE AS n_columns, nulls / 100 AS null_pct, blanks / 100 AS blank_pct,
            duplicates, outliers
     FROM lines
@@ -130,3 +139,27 @@ QUALITY_REPORT = f"""
            sum(duplicates)::BIGINT, sum(outliers)::BIGINT
     FROM lines
 """
+
+QUALITY_REPORT = f"""
+    WITH {CLEANING_STEPS}, lines AS MATERIALIZED ({" UNION ALL ".join(_DATASET_LINES)})
+    {_LINES_AND_TOTAL}
+"""
+
+_STAGE_LINES = [
+    _dataset_line("spain", f"({SPANISH_LISTINGS})", LISTINGS),
+    _dataset_line("uk", f"({BRITISH_LISTINGS})", LISTINGS),
+    _dataset_line("netherlands", f"({DUTCH_LISTINGS})", LISTINGS),
+    _dataset_line("index_raw", f"({CARRIED_PRICE_INDEX})", PRICE_INDEX),
+    _dataset_line("index_clean", f"({CARRIED_PRICE_INDEX})", PRICE_INDEX),
+    _dataset_line("clean", "clean", CLEAN_LISTINGS),
+]
+
+BATCH_FIGURES = f"""
+    WITH {FEED_CLEANING_STEPS}, lines AS MATERIALIZED ({" UNION ALL ".join(_STAGE_LINES)})
+    SELECT 'quality' AS report, dataset AS label,
+           unnest(['n_rows', 'n_columns', 'null_pct', 'blank_pct', 'duplicates', 'outliers']) AS measure,
+           unnest([n_rows, n_columns, null_pct, blank_pct, duplicates, outliers]) AS value
+    FROM ({_LINES_AND_TOTAL})
+    UNION ALL SELECT 'funnel', phase, 'output_rows', output_rows FROM ({PHASE_FUNNEL})
+    UNION ALL SELECT 'daily', scraping_date::VARCHAR, 'num_properties', count(*) FROM clean GROUP BY scraping_date
+"""

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from rooftally.functions.hashing import fingerprint
 from rooftally.functions.numbers import exact_percent
 from rooftally.functions.text import is_blank
-from rooftally.operators.distributions import FIVE_NUMBERS, automatic_histograms
+from rooftally.operators.distributions import FIVE_NUMBERS, automatic_histograms, histogram_curves
 from rooftally.operators.missing import null_mask, null_non_finite
 from rooftally.operators.numbering import number_sorted
 from rooftally.operators.outliers import fences, is_outlier
 from rooftally.operators.quantiles import column_quantiles
 from rooftally.plans.concurrency import run_together
-from rooftally.plans.staging import local_frame
+from rooftally.plans.staging import local_frame, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import (
     CATEGORY_COLUMNS,
@@ -114,6 +114,7 @@ def outlier_report(df: DataFrame, columns: Sequence[str], summaries: Mapping[str
     return report.toDF("column_name", "q1", "q3", "lower_fence", "upper_fence", "outliers")
 
 
+@temporary_stages()
 def write_profile(listings: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """Store the whole profile of the listings in ``profile/`` and return its tables as stored."""
     data = listings.drop(ROW_NO)
@@ -124,6 +125,7 @@ def write_profile(listings: DataFrame, workspace: Workspace) -> dict[str, DataFr
             "describe": lambda: describe(data, NUMERIC_COLUMNS, summaries),
             "outliers": lambda: outlier_report(data, LONG_TAILED_MEASURES, summaries),
             "histograms": lambda: automatic_histograms(data, LONG_TAILED_MEASURES, summaries),
+            "densities": lambda: histogram_curves(data, LONG_TAILED_MEASURES, summaries),
         }
         return workspace.store_all("profile", tables)
 

@@ -9,13 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.audit.reports import flatten_logs
 from rooftally.etl.clean import run_cleaning
+from rooftally.etl.extract import run_extraction
+from rooftally.etl.job import clean_extracts
 from rooftally.operators import missing
-from rooftally.operators.distributions import automatic_histograms
+from rooftally.operators.distributions import automatic_histograms, histogram_curves
 from rooftally.plans.workspace import DEFAULT_RUN_DATE, Workspace
 from rooftally.quality import profile
+from rooftally.quality.batch_report import write_batch_reports
 from rooftally.quality.summary import write_quality_report
 from rooftally.schemas import CATEGORY_COLUMNS, LISTING_KEY, LONG_TAILED_MEASURES, NUMERIC_COLUMNS, ROW_NO
+from rooftally.sources.feeds import RawFeeds
 from rooftally.sources.tables import load_table
 
 STORED_DATASETS = ("es_houses", "uk_transfers", "nl_houses", "price_index", "listings")
@@ -51,6 +56,12 @@ def histogram_auto_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return automatic_histograms(load_table(spark, data_dir, "listings"), LONG_TAILED_MEASURES)
 
 
+def profile_density(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the smooth curves of price, area and unit price that lie over their histograms."""
+    curves = histogram_curves(load_table(spark, data_dir, "listings"), LONG_TAILED_MEASURES)
+    return Workspace(spark, output_dir).store(curves, "profile", "densities")
+
+
 def profile_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole profile of the listings and return its sheet of columns."""
     return profile.write_profile(load_table(spark, data_dir, "listings"), Workspace(spark, output_dir))["columns"]
@@ -64,3 +75,13 @@ def quality_report(
         datasets = {name: load_table(spark, data_dir, name) for name in STORED_DATASETS}
         datasets["clean_listings"] = run_cleaning(datasets["listings"], workspace)
         return write_quality_report({name: rows.drop(ROW_NO) for name, rows in datasets.items()}, workspace)
+
+
+def batch_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Extract and clean the feeds, then write every report on that run and on the collected audit logs."""
+    with Workspace(spark, output_dir, run_date) as workspace:
+        run_extraction(RawFeeds.in_data_dir(data_dir), workspace)
+        clean_extracts(workspace)
+    return write_batch_reports(workspace, flatten_logs(load_table(spark, data_dir, "audit_logs")))

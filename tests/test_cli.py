@@ -147,13 +147,44 @@ def test_quality_reads_csv_and_parquet_alike(run, output, capsys):
 
 
 def test_a_delivery_extends_a_warehouse_with_segments(spark, frame, run, output, tmp_path):
-    frame([listing(1, scraping_date=date(2021, 5, 3))], LISTINGS).write.parquet(str(tmp_path / "new"))
+    cheap = listing(1, scraping_date=date(2021, 5, 3), price_eur=3_000.0)
+    frame([cheap], LISTINGS).write.parquet(str(tmp_path / "new"))
 
     paths = "--listings", tmp_path / "new", "--warehouse", output / "model", "--output", tmp_path
     assert run("append", *paths, "--delivery", "first") == 0
 
     added = Star.from_folder(spark, str(output / "model")).wide_view().where("fact_id > 3")
-    assert rows_of(added, "fact_id", "city", "day_name", "luxury_label") == [(4, "Zed", "Monday", "Luxury")]
+    assert rows_of(added, "fact_id", "city", "day_name", "luxury_label") == [(4, "Zed", "Monday", "Standard")]
+    assert run("resegment", "--warehouse", output / "model", "--output", tmp_path) == 0
+
+
+def test_extraction_runs_by_itself_and_named_queries_take_delivered_files(spark, run, output, tmp_path, capsys):
+    files = zip(("--spain", "--uk", "--netherlands", "--price-index"), ("spain", *list(FILES)[1:]), strict=True)
+    assert run("extract", *(f"{option}={output.parent / name}" for option, name in files), "--output", tmp_path) == 0
+
+    assert rows_of(spark.read.parquet(str(tmp_path / "extracts" / "uk")), "city", "price_eur") == [("None", 117_000.0)]
+    assert not (tmp_path / "processed").exists()
+    for query, path, shown in (
+        ("extract_spain", output.parent / "spain", "Ciudad Real"),
+        ("extract_uk", output.parent / "uk.csv", "UK_{X}"),
+        ("extract_netherlands", output.parent / "nl.csv", "NL_0"),
+        ("clean_listings", tmp_path / "raw" / "netherlands", "Luxury"),
+    ):
+        assert run("query", query, "--data", "unused", "--input", path) == 0
+        assert shown in capsys.readouterr().out
+
+
+def test_a_finished_run_is_summarised(spark, run, output, capsys):
+    assert run("summarize", "--output", output, "--rows", 100) == 0
+
+    printed = capsys.readouterr().out
+    assert all(label in printed for label in ("index_clean", "LOAD_SQL", "2019-03-01"))
+    pairs = spark.read.parquet(str(output / "reports" / "pair_plot")).where("x_column < y_column")
+    assert rows_of(pairs.where("x_column = 'area_m2' AND y_column = 'bedrooms'"), "city", "x_bin", "n_values") == [
+        ("Ciudad Real", 1, 1),
+        ("None", 10, 1),
+        ("Urk", 20, 1),
+    ]
 
 
 def test_a_stream_catches_up_and_stops(frame, run, output, tmp_path, capsys):

@@ -51,6 +51,7 @@ EXPECTED = {
     warehouse.warehouse_load: warehouse_sql.LOADED_ROW_COUNTS,
     warehouse.dim_city_upsert: warehouse_sql.MERGED_CITIES,
     warehouse.warehouse_append_batch: warehouse_sql.APPENDED_FACTS,
+    warehouse.warehouse_resegment: warehouse_sql.RELABELLED_FACTS,
     warehouse.sql_explorer: warehouse_sql.SOURCE_YEARS,
     warehouse.sql_country_segment: warehouse_sql.SEGMENT_PRICES,
     warehouse.sql_city_summary: warehouse_sql.CITY_SUMMARY,
@@ -68,6 +69,7 @@ EXPECTED = {
     analytics.dashboard_refresh: analytics_sql.DASHBOARD_BARS,
     analytics.filtered_export: analytics_sql.EXPORTED_SELECTION,
     analytics.city_dashboard_refresh: analytics_sql.CITY_DASHBOARD_BARS,
+    analytics.city_dashboard_points: analytics_sql.SELECTED_POINTS,
     analytics.kpi_overall: analytics_sql.OVERALL_FIGURES,
     analytics.avg_price_by_city: analytics_sql.CITY_PRICES,
     analytics.top_neighborhoods: analytics_sql.DEAREST_NEIGHBORHOODS,
@@ -96,6 +98,7 @@ EXPECTED = {
     quality.histogram_auto_bins: quality_sql.AUTOMATIC_HISTOGRAMS,
     quality.profile_report_job: quality_sql.COLUMN_SHEET,
     quality.quality_report: quality_sql.QUALITY_REPORT,
+    quality.batch_report_job: quality_sql.BATCH_FIGURES,
     audit.audit_log_report: audit_sql.LOGGED_STEPS,
     audit.audit_funnel: audit_sql.PHASE_FUNNEL,
     audit.audit_run_summary: audit_sql.RUN_SUMMARIES,
@@ -127,6 +130,7 @@ WITH_STATISTICS = [
     etl.clean_step_audit,
     warehouse.star_schema_build,
     warehouse.constraint_check,
+    warehouse.warehouse_resegment,
     analytics.olap_report_job,
     analytics.kpi_filtered,
     analytics.figure_tables_job,
