@@ -10,18 +10,18 @@ import base64
 import heapq
 from abc import ABC, abstractmethod
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import FingerprintIndex, bounds_of, list_array, list_values, rows_of, scramble
 from rooftally.llm.pretokenize import piece_bounds
 from rooftally.llm.tasks import chunked_call
-from rooftally.llm.texts import CHUNK_BYTES, binary_array, bytes_of, whole_text
+from rooftally.llm.texts import CHUNK_BYTES, as_bytes, binary_array, bytes_of, whole_text
 
 # Larger chunks repeat more of their pieces.
 ENCODING_CHUNK_BYTES = 2 * CHUNK_BYTES
@@ -43,25 +43,22 @@ class PieceEncoder(ABC):
         data, bounds = bytes_of(texts)
         cuts = piece_bounds(data, bounds)
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_bounds = bytes_of(packed.take(pieces.indices))
+        ids, id_bounds = bytes_of(self._recall(pieces.dictionary).take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     @abstractmethod
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
+    def merge(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, packed as 32-bit integers."""
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(missing, self.merge([pieces[position] for position in missing]), strict=True):
-            found[position] = ids
-            if len(pieces[position]) <= _SHORT_PIECE_BYTES:
-                self._cache[pieces[position]] = ids
-        # Frequent pieces were met early, so the latest entries are the ones to give up.
-        for piece in list(islice(reversed(self._cache), max(len(self._cache) - self._cache_size, 0))):
-            del self._cache[piece]
-        return found
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._cache.get, as_bytes(pieces))), pa.binary())
+        missing = pieces.filter(known.is_null())
+        merged = self.merge(missing)
+        # Frequent pieces are met early, so a full cache keeps what it has.
+        short = np.flatnonzero(pc.binary_length(missing).to_numpy() <= _SHORT_PIECE_BYTES)
+        admitted = short[: self._cache_size - len(self._cache)]
+        self._cache.update(zip(as_bytes(missing.take(admitted)), as_bytes(merged.take(admitted)), strict=True))
+        return pc.replace_with_mask(known, known.is_null(), merged)
 
 
 class ByteBpe(PieceEncoder):
@@ -78,9 +75,10 @@ class ByteBpe(PieceEncoder):
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
-        short = iter(self._merge_in_lockstep([piece for piece in pieces if len(piece) <= _SHORT_PIECE_BYTES]))
-        return [next(short) if len(piece) <= _SHORT_PIECE_BYTES else self._merge_by_heap(piece) for piece in pieces]
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        is_long = pc.greater(pc.binary_length(pieces), _SHORT_PIECE_BYTES)
+        long = pa.array(list(map(self._merge_by_heap, as_bytes(pieces.filter(is_long)))), pa.binary())
+        return pc.replace_with_mask(self._merge_in_lockstep(pc.if_else(is_long, b"", pieces)), is_long, long)
 
     def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte of its own text at which each token of a ragged array begins."""
@@ -123,8 +121,8 @@ class ByteBpe(PieceEncoder):
         index, merged = self._pairs
         return merged[index.find(_pair_keys(left, right))]
 
-    def _merge_in_lockstep(self, pieces: list[bytes]) -> list[bytes]:
-        data, bounds = bytes_of(pa.array(pieces, pa.binary()))
+    def _merge_in_lockstep(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(pieces)
         # A mark that merges with nothing stands before each piece and after the last.
         result = np.insert(self._byte_ids[data], bounds, _NO_MERGE)
         places, sizes = np.arange(len(result) - 1), np.diff(bounds) + 1
@@ -163,9 +161,9 @@ class ByteBpe(PieceEncoder):
         return np.int32([self._ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]).tobytes()
 
 
-def packed_rows(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+def packed_rows(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row of a ragged array of ids as packed 32-bit integers."""
-    return binary_array(ids.astype(np.int32).view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False).tolist()
+    return binary_array(ids.astype(np.int32).view(np.uint8), 4 * bounds)
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:

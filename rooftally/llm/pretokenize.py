@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rooftally.llm.arrays import bounds_of
+from rooftally.llm.arrays import bounds_of, rows_of
 from rooftally.llm.texts import binary_array
 
 # EDGE lies between texts, BLANK is whitespace other than a space, and STMD to L are the contractions' letters.
@@ -49,11 +49,13 @@ def piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The byte bounds of the pieces of a ragged array of UTF-8 texts. A byte that is not UTF-8 is a symbol."""
     kind_of, width_of = _character_tables()
     separated = np.insert(data, bounds, 0).tobytes().decode("utf-8", "surrogateescape")
-    codepoints = np.frombuffer(separated.encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds, widths = kind_of.take(codepoints), width_of.take(codepoints)
-    edges = np.searchsorted(bounds_of(widths), bounds + np.arange(len(bounds)))
-    kinds[edges], widths[edges] = Kind.EDGE, 0
-    return np.append(bounds_of(widths)[_automaton().openers(kinds)], len(data))
+    codepoints = np.frombuffer(separated.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.intp)
+    kinds, positions = kind_of.take(codepoints), bounds_of(width_of.take(codepoints))
+    edges = np.searchsorted(positions, bounds + np.arange(len(bounds)))
+    kinds[edges] = Kind.EDGE
+    openers = _automaton().openers(kinds)
+    edges_before = rows_of(np.searchsorted(openers, edges)) + 1
+    return np.append(positions[openers] - edges_before, len(data))
 
 
 def _next_state(state: State, kind: Kind) -> State:

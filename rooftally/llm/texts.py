@@ -54,6 +54,11 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def as_bytes(column: pa.Array) -> list[bytes]:
+    """The values of a binary column, converted several times faster than by ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Slices of bytes, which may overlap, as a binary column."""
     return binary_array(data.take(ragged_range(starts, ends - starts)), bounds_of(ends - starts))

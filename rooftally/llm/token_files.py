@@ -27,7 +27,7 @@ from rooftally.llm.arrays import bounds_of, list_array, list_values
 from rooftally.llm.bpe import ENCODING_CHUNK_BYTES, PieceEncoder, packed_rows
 from rooftally.llm.range_coder import CorruptBlock, decode_block, encode_block
 from rooftally.llm.tasks import prepare_workers
-from rooftally.llm.texts import chunks_of, whole_text
+from rooftally.llm.texts import binary_array, bytes_of, chunks_of, whole_text
 from rooftally.operators.numbering import running_total
 from rooftally.plans.staging import lookup, pin, store
 from rooftally.plans.storage import join_path, require_replaceable
@@ -57,7 +57,7 @@ class LibraryTokenizer(PieceEncoder):
     Every other kind is given whole texts.
     """
 
-    def __init__(self, path: str, cache_size: int = 700_000) -> None:
+    def __init__(self, path: str, cache_size: int = 1_000_000) -> None:
         super().__init__(cache_size)
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_piece = _is_plain_byte_bpe(json.loads(self._definition))
@@ -68,12 +68,16 @@ class LibraryTokenizer(PieceEncoder):
         rows = [row.ids for row in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(rows), np.int32), bounds_of(np.array(list(map(len, rows))))
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
-        words = [piece.decode() for piece in pieces]
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(pieces)
+        # The library always cuts between a visible character and a space. Pieces that meet like that are
+        # handed over as one string, which it encodes much faster than many.
+        last, first = data[bounds[1:-1] - 1], data[bounds[1:-1]]
+        joins = 1 + np.flatnonzero((first == 0x20) & (last > 0x20) & (last < 0x7F))
+        strings = binary_array(data, np.delete(bounds, joins)).view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32)
-        piece_ends = bounds_of(np.fromiter(map(len, pieces), np.int64))
-        return packed_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), piece_ends))
+        return packed_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -107,7 +111,7 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            for chunk in chunks_of(pa.table(batch), ENCODING_CHUNK_BYTES):
+            for chunk in chunks_of(pa.table(batch), 2 * ENCODING_CHUNK_BYTES):
                 ids, bounds = shared.value.encode(chunk["text"])
                 ended = list_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
                 yield pa.table({"doc_id": chunk["doc_id"], "ids": ended})
