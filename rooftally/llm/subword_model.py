@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from rooftally.llm.texts import CHUNK_BYTES, Words, bytes_of, fingerprint_slices
 
 _NGRAM_SIZES = 3, 4, 5
 _BUCKET_BITS = 22
+_CHARACTERS_AT_ONCE = 1 << 15
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”…–—"
 
 # Every text is averaged with this many zero vectors, so that one word of a tiny text does not outweigh all else.
@@ -98,18 +100,22 @@ class _Bags:
         self.shares = counts / (np.diff(words.bounds)[self.rows] + _NEUTRAL_WORDS)
 
         bare = pc.utf8_lower(pc.utf8_trim(distinct.view(pa.string()), _PUNCTUATION))
-        data, byte_bounds = bytes_of(pc.binary_join_element_wise("<", bare, ">", ""))
-        characters = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
-        bounds = np.searchsorted(characters, byte_bounds)
-        owners, starts, ends = [np.arange(self.n_words)], [byte_bounds[:-1]], [byte_bounds[1:]]
-        for size in _NGRAM_SIZES:
-            n_grams = np.maximum(np.diff(bounds) - size + 1, 0)
-            firsts = ragged_range(bounds[:-1], n_grams)
-            owners.append(np.repeat(owners[0], n_grams))
-            starts.append(characters[firsts])
-            ends.append(characters[firsts + size])
-        self.owners = np.concatenate(owners)
-        self.buckets = fingerprint_slices(data, np.concatenate(starts), np.concatenate(ends)) >> 64 - _BUCKET_BITS
+        self._data, self._byte_bounds = bytes_of(pc.binary_join_element_wise("<", bare, ">", ""))
+
+    def subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every subword of every distinct word, as that word's number and a bucket, a bounded number at a time."""
+        yield np.arange(self.n_words), self._buckets(self._byte_bounds[:-1], self._byte_bounds[1:])
+        characters = np.append(np.flatnonzero(self._data >> 6 != 0b10), len(self._data))
+        bounds = np.searchsorted(characters, self._byte_bounds)
+        owners = rows_of(bounds)
+        for start, size in product(range(0, len(owners), _CHARACTERS_AT_ONCE), _NGRAM_SIZES):
+            firsts = np.arange(start, min(start + _CHARACTERS_AT_ONCE, len(owners)))
+            firsts = firsts[firsts + size <= bounds[owners[firsts] + 1]]
+            yield owners[firsts], self._buckets(characters[firsts], characters[firsts + size])
+
+    def _buckets(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        low, high = (starts[0], ends[-1]) if len(starts) else (0, 0)
+        return fingerprint_slices(self._data[low:high], starts - low, ends - low) >> 64 - _BUCKET_BITS
 
 
 def _bags_in_chunks(texts: pa.Array) -> Iterator[tuple[slice, _Bags]]:
@@ -121,11 +127,13 @@ def _shares(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
     index = FingerprintIndex(buckets)
     parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for part, bags in _bags_in_chunks(texts):
-        columns = index.find(bags.buckets)
-        listed = np.flatnonzero(columns >= 0)
-        columns = columns[listed[np.argsort(bags.owners[listed], kind="stable")]]
-        per_word = np.bincount(bags.owners[listed], minlength=bags.n_words)
-        shares = bags.shares / np.bincount(bags.owners)[bags.words]
+        n_subwords, listed = np.zeros(bags.n_words, np.int64), []
+        for owners, subwords in bags.subwords():
+            np.add.at(n_subwords, owners, 1)
+            columns = index.find(subwords)
+            listed.append((owners << 32 | columns)[columns >= 0])
+        owners, columns = np.divmod(np.sort(np.concatenate(listed)), 1 << 32)
+        per_word, shares = np.bincount(owners, minlength=bags.n_words), bags.shares / n_subwords[bags.words]
         repeats = per_word[bags.words]
         columns = columns[ragged_range(bounds_of(per_word)[bags.words], repeats)]
         parts.append((np.repeat(bags.rows + part.start, repeats), columns, np.repeat(shares, repeats)))
@@ -136,9 +144,11 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) ->
     """The buckets that most surely mark label 1: by the log ratio of their rates, less two standard errors."""
     seen = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for part, bags in _bags_in_chunks(texts):
-        for label in (0, 1):
-            n_texts = np.bincount(bags.words[labels[part][bags.rows] == label], minlength=bags.n_words)
-            np.add.at(seen[label], bags.buckets.view(np.int64), n_texts.astype(np.float32)[bags.owners])
+        n_texts = np.bincount(labels[part][bags.rows] * bags.n_words + bags.words, minlength=2 * bags.n_words)
+        n_texts = n_texts.reshape(2, -1).astype(np.float32)
+        for owners, subwords in bags.subwords():
+            for label in (0, 1):
+                np.add.at(seen[label], subwords.view(np.int64), n_texts[label, owners])
     totals = seen.sum(axis=1, keepdims=True, dtype=np.float64)
     if not totals.all():
         return np.empty(0, np.uint64)

@@ -10,12 +10,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.subword_model import SubwordModel, Training
-from rooftally.llm.tasks import chunked_call
+from rooftally.llm.tasks import chunked_call, stage
 from rooftally.llm.texts import whole_text
+from rooftally.plans.staging import temporary_stages
 
 THRESHOLD = 0.3
 EXAMPLES_PER_LABEL = 4000
@@ -37,22 +38,15 @@ def train_toxicity(
     below the threshold if none is toxic.
     """
     ticket = F.xxhash64(F.col("doc_id").cast("long")).alias("ticket")
-    known = labels.select("doc_id", F.col("toxic").cast("int"), ticket).where("toxic IN (0, 1)")
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    draws = (known.where(F.col("toxic") == label).orderBy("ticket").limit(examples_per_label) for label in (0, 1))
-    so_far = Window.partitionBy("toxic").orderBy("ticket", "text")
-    examples = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(reduce(DataFrame.union, draws)), "doc_id")
-        .where(F.octet_length("text") < bytes_per_label)
-        .groupBy("toxic", F.make_valid_utf8("text").alias("text"))
-        .agg(F.min("ticket").alias("ticket"))
-        .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
-        .where(F.col("bytes") <= bytes_per_label)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending")])
-    )
-    toxic, totals = examples["toxic"].to_numpy(), dict(known.groupBy("toxic").count().collect())
+    usable = labels.select("doc_id", F.col("toxic").cast("int"), ticket).where("toxic IN (0, 1)")
+    with temporary_stages():
+        known = stage(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        totals = dict(known.groupBy("toxic").count().collect())
+        draws = (known.where(F.col("toxic") == label).orderBy("ticket").limit(examples_per_label) for label in (0, 1))
+        drawn = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, draws)), "doc_id")
+        examples = _within_budget(drawn.withColumn("text", F.make_valid_utf8(whole_text())), bytes_per_label)
+
+    toxic = examples["toxic"].to_numpy()
     shares = np.array([totals.get(label, 0) for label in (0, 1)]) / max(sum(totals.values()), 1)
     importance = shares[toxic] * len(toxic) / np.bincount(toxic)[toxic]
     return SubwordModel.fit(examples["text"].combine_chunks(), toxic, importance, training or Training())
@@ -73,6 +67,19 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return docs.where(_probability(docs, model) < threshold)
 
 
+def _within_budget(drawn: DataFrame, bytes_per_label: int) -> pa.Table:
+    """Fetch the distinct texts of each label, in the order of the draw, for as long as they fit the budget."""
+    drawn = stage(drawn.withColumn("place", F.monotonically_increasing_id()))
+    sizes = drawn.select("ticket", "toxic", F.xxhash64("text"), F.octet_length("text"), "place").collect()
+    room, chosen = [bytes_per_label, bytes_per_label], {}
+    for _, label, digest, size, place in sorted(sizes):
+        if size <= room[label] and (label, digest) not in chosen:
+            chosen[label, digest] = place
+            room[label] -= size
+    examples = drawn.where(f"place IN ({', '.join(map(str, [-1, *chosen.values()]))})").toArrow()
+    return examples.sort_by([(name, "ascending") for name in ("toxic", "ticket", "text")])
+
+
 def _probability(docs: DataFrame, model: SubwordModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -20,7 +20,7 @@ INSULTS = ["blockhead", "nincompoop", "dunderpate"]
 def labelled_rows(count: int = 400) -> list[tuple[int, str, int]]:
     draw = random.Random(0)
     rude = {n: " ".join(draw.choices(INSULTS, k=2)) if n % 5 == 0 else "" for n in range(7000, 7000 + count)}
-    return [(n, f"{prose(n, 30)} {insults} {prose(-n - 1, 30)}", int(bool(insults))) for n, insults in rude.items()]
+    return [(n, f"{prose(n, 30)} {insults} {prose(n * n, 30)}", int(bool(insults))) for n, insults in rude.items()]
 
 
 @pytest.fixture(scope="module")
