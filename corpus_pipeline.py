@@ -1,11 +1,15 @@
 """From raw documents to training batches: filter, deduplicate in three ways, and pack.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the last return
-documents with the columns they were given.
+documents with the columns they were given. As a script, it takes the data folder and where to store the result:
+
+    spark-submit --py-files rooftally.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from rooftally.llm.queries import RANKS_FILE, read_table, tokenizer_path
 from rooftally.llm.suffix_dedup import strip_repeated_text
 from rooftally.llm.tasks import spare_name, stage
 from rooftally.llm.toxicity import drop_toxic, train_toxicity
-from rooftally.plans.staging import release, temporary_stages
+from rooftally.plans.staging import release, store, temporary_stages
+from rooftally.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="folder for the table of sequences and their batches")
+    options = parser.parse_args()
+    store(run(build_session(), options.data), options.output)
