@@ -42,7 +42,7 @@ class Answer:
     stage: DataFrame | None = None
 
     def close(self) -> None:
-        """Free the scratch storage of a large answer, whose rows can then no longer be read."""
+        """Free the scratch storage that holds the rows, which can then no longer be read."""
         if self.stage:
             release(self.stage)
 
