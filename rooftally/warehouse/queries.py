@@ -69,7 +69,8 @@ def dim_time_build(
 ) -> DataFrame:
     """Build the time dimension from the dates that occur in the listings."""
     with Workspace(spark, output_dir, run_date) as workspace:
-        return build_dimensions(fill_dates(load_table(spark, data_dir, "listings"), run_date), [TIME], workspace)[TIME]
+        seen = sightings(fill_dates(load_table(spark, data_dir, "listings"), run_date), [TIME])
+        return build_dimensions(seen, workspace)[TIME]
 
 
 def star_schema_build(
