@@ -22,7 +22,7 @@ from rooftally.operators.dedup import keep_first
 from rooftally.operators.missing import fill_with_medians, null_non_finite
 from rooftally.operators.outliers import OUTER_QUARTILES, flags_from_quartiles
 from rooftally.operators.segments import label_luxury, thresholds_and_quantiles
-from rooftally.plans.staging import materialize, observed, temporary_stages
+from rooftally.plans.staging import materialize, observed, spread_if_idle, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import (
     CATEGORY_COLUMNS,
@@ -130,23 +130,26 @@ def stored_listings(workspace: Workspace) -> DataFrame:
     return workspace.spark.read.schema(CLEAN_LISTINGS).parquet(workspace.path("processed", "listings"))
 
 
-def save_price_index(index: DataFrame, workspace: Workspace) -> DataFrame:
+def store_price_index(index: DataFrame, workspace: Workspace) -> DataFrame:
     """Carry the house price index, unchanged, to ``processed/price_index`` and return it as stored."""
-    stored = workspace.store(index, "processed", "price_index")
+    return workspace.store(index, "processed", "price_index")
+
+
+def log_price_index(workspace: Workspace) -> None:
+    """Log what :func:`store_price_index` wrote. In a run's log this entry follows those of the listings."""
     rows = workspace.rows_written["processed", "price_index"]
     workspace.audit.record(Phase.SAVE, "price_index", rows, rows, "Stored the index unchanged")
-    return stored
 
 
 def stored_price_index(workspace: Workspace) -> DataFrame:
-    """The index that :func:`save_price_index` stored."""
+    """The index that :func:`store_price_index` stored."""
     return workspace.spark.read.schema(PRICE_INDEX).parquet(workspace.path("processed", "price_index"))
 
 
 def _store_unique(listings: DataFrame, run_date: date) -> tuple[DataFrame, Mapping[str, int]]:
     """Deduplicate, finish all work on text, and store the result, which the statistics scan several times."""
     first = first_per_listing(
-        strip_text(null_non_finite(listings.select(*LISTINGS.names))),
+        strip_text(null_non_finite(spread_if_idle(listings.select(*LISTINGS.names), ROW_NO))),
         _copies=F.count("*"),
         _blanks=F.sum("blanks_fixed"),
     )

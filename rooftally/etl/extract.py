@@ -29,7 +29,7 @@ from rooftally.operators.missing import null_markers
 from rooftally.operators.numbering import number_by_key
 from rooftally.operators.stacking import stack_in_order
 from rooftally.plans.concurrency import run_for_each, run_together
-from rooftally.plans.staging import observed, store, temporary_stages
+from rooftally.plans.staging import observed, spread_if_idle, store, temporary_stages
 from rooftally.plans.storage import read_note, write_note
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import LISTINGS, PRICE_INDEX, ROW_NO
@@ -113,12 +113,12 @@ def normalize_netherlands(ads: DataFrame, run_date: date) -> DataFrame:
 
 def normalize_feed(spark: SparkSession, feeds: RawFeeds, name: str, run_date: date) -> DataFrame:
     """Read one of the :data:`FEED_NAMES`, from a table or from CSV, as listings."""
-    normalizers = {
-        "spain": lambda: normalize_spain(read_spanish_ads(spark, feeds.spain), run_date),
-        "uk": lambda: normalize_uk(read_british_register(spark, feeds.uk, feeds.uk_sample), run_date),
-        "netherlands": lambda: normalize_netherlands(read_dutch_ads(spark, feeds.netherlands), run_date),
-    }
-    return normalizers[name]()
+    read, normalize = {
+        "spain": (read_spanish_ads, normalize_spain),
+        "uk": (partial(read_british_register, sample=feeds.uk_sample), normalize_uk),
+        "netherlands": (read_dutch_ads, normalize_netherlands),
+    }[name]
+    return normalize(spread_if_idle(read(spark, getattr(feeds, name)), ROW_NO), run_date)
 
 
 def normalize_feeds(spark: SparkSession, feeds: RawFeeds, run_date: date) -> dict[str, DataFrame]:

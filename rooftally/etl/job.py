@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from rooftally.analytics.figures import write_figure_tables
 from rooftally.audit.log import Phase
 from rooftally.etl import clean, extract
+from rooftally.plans.concurrency import run_together
 from rooftally.plans.storage import read_note, write_note
 from rooftally.plans.workspace import Workspace
 from rooftally.sources.feeds import RawFeeds
@@ -63,8 +64,12 @@ def run_etl(
 
 def clean_extracts(workspace: Workspace, rules: clean.CleaningRules = clean.DEFAULT_RULES) -> None:
     """Turn what extraction stored into the clean listings and the processed price index."""
-    clean.run_cleaning(extract.stacked_extracts(workspace), workspace, rules)
-    clean.save_price_index(extract.raw_price_index(workspace), workspace)
+    run_together(
+        workspace.spark,
+        lambda: clean.run_cleaning(extract.stacked_extracts(workspace), workspace, rules),
+        lambda: clean.store_price_index(extract.raw_price_index(workspace), workspace),
+    )
+    clean.log_price_index(workspace)
 
 
 @dataclass

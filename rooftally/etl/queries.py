@@ -69,7 +69,9 @@ def price_index_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Carry the house price index through the raw and processed areas."""
     with Workspace(spark, output_dir) as workspace:
         extract.save_raw_price_index(load_table(spark, data_dir, "price_index"), workspace)
-        return clean.save_price_index(extract.raw_price_index(workspace), workspace)
+        stored = clean.store_price_index(extract.raw_price_index(workspace), workspace)
+        clean.log_price_index(workspace)
+    return stored
 
 
 def union_sources(

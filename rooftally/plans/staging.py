@@ -28,6 +28,10 @@ MAX_LOCAL_ROWS = 50_000
 MAX_LOCAL_BYTES = 16 << 20
 MAX_LOCAL_TEXT = 2 << 10
 
+# A Parquet file is split between tasks only at its row groups.
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
+
 # Whatever the cluster's defaults, a stored table replaces all partitions and is marked as complete.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -94,6 +98,14 @@ def lasting(compute: Callable[[], DataFrame]) -> DataFrame:
     return Context().run(compute)
 
 
+def spread_if_idle(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ``key`` before costly work on each, if their few files would leave most cores without any."""
+    size, cores = _input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(len(df.inputFiles()), 1 + size // _ROW_GROUP_BYTES)
+    wanted = min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(wanted, key) if wanted >= 4 * tasks else df
+
+
 def has_few_rows(stored: DataFrame) -> bool:
     """Whether a stored table, whose rows are cheap to count, is within the row bound of a small result."""
     return stored.count() <= MAX_LOCAL_ROWS

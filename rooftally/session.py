@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Row counts taken during a write arrive as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+    # Spark describes every plan for its event log, anew after each stage; the short form costs least.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

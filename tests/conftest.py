@@ -99,7 +99,8 @@ def plans_run(spark: SparkSession) -> Callable[[Callable[[], object]], list[str]
 
     def run(work: Callable[[], object]) -> list[str]:
         before = last_id()
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        in_full = {"spark.sql.ui.explainMode": "formatted", "spark.sql.maxMetadataStringLength": "10000"}
+        with session_settings(spark, in_full):
             work()
         return [each.physicalPlanDescription() for each in latest(last_id() - before) if each.executionId() > before]
 

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from rooftally.analytics import queries as analytics
 from rooftally.etl import queries as etl
 from rooftally.etl import repeats
+from rooftally.etl.extract import normalize_feed
 from rooftally.operators import skew
 from rooftally.plans import staging, storage
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.workspace import DEFAULT_RUN_DATE
 from rooftally.quality import queries as quality
 from rooftally.session import session_settings
+from rooftally.sources.feeds import RawFeeds
 from rooftally.warehouse import queries as warehouse
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -124,11 +127,12 @@ def test_deduplication_combines_before_its_only_shuffle(spark, data_dir, plan_of
     assert "partial_min_by" in below and "partial_min_by" not in above
 
 
-@pytest.mark.parametrize(
-    "query", [etl.extract_spain, etl.extract_uk, etl.normalize_text], ids=lambda query: query.__name__
-)
-def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir, plan_of, query):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, data_dir), "codegen"))
+@pytest.mark.parametrize("feed", ["spain", "uk", None])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir, plan_of, feed):
+    feeds = RawFeeds.in_data_dir(data_dir)
+    rows = normalize_feed(spark, feeds, feed, DEFAULT_RUN_DATE) if feed else etl.normalize_text(spark, data_dir)
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
 
     assert 0 < max(map(int, sizes)) < 8_000
 
