@@ -5,13 +5,13 @@ of a text, with A-Z in lower case, and then one end token, which is also the con
 
 Classes come from exchange clustering in two steps. The commonest words, whose moves affect each other, are
 exchanged one by one on their exact bigram counts. All other words then make their exchange move at the same time,
-each in the task that gathers its neighbours. Every count covers all training text, and the vocabulary stays a
-distributed table: a shard of documents receives the entries of its own words only.
+each in the task that gathers its neighbours. Every count covers all training text. The vocabulary stays a
+distributed table, keyed by 64-bit fingerprints, and a shard of documents receives the entries of its own words only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rooftally.llm.arrays import rows_of, run_bounds
-from rooftally.llm.exchange import reduce_by_bucket, unpack
+from rooftally.llm.arrays import FingerprintIndex, rows_of, run_bounds
+from rooftally.llm.exchange import Replies, look_up, reduce_by_bucket, send_parcels, unpack
 from rooftally.llm.tasks import Shards, stage
-from rooftally.llm.texts import Words, bytes_of, fingerprint_slices
-from rooftally.llm.word_classes import FIRST_FREE, RARE, class_bigrams, exchange_words, neighbour_gains
+from rooftally.llm.texts import Words, bytes_of, chunks_of, fingerprint_slices
+from rooftally.llm.word_classes import END, FIRST_FREE, RARE, class_bigrams, exchange_words, neighbour_gains
 from rooftally.plans.staging import temporary_stages
 
 N_CLASSES = 64
@@ -38,15 +38,14 @@ SMOOTHING = 0.5
 
 # A word seen less often stays in the class of rare words, from which the model learns where unseen words occur.
 _MIN_PLACED_COUNT = 2
-# With their number, this bounds the list of common words that every task receives. Longer ones move with the rest.
-_MAX_COMMON_WORD_BYTES = 64
-# The low bits of a word's fingerprint make room for a neighbour's side and class.
-_NEIGHBOUR_BITS = 12
+# A class, with the side on which it stands, fits into this many low bits beside a count or a fingerprint.
+_CLASS_BITS = 12
 _WORDS_PLACED_AT_ONCE = 8192
+_END_KEY = 0
 
-_USES = pa.schema({"shard": pa.int32(), "word": pa.binary(), "key": pa.int64(), "count": pa.int64()})
+_COUNTS = pa.schema({"key": pa.int64(), "count": pa.int64()})
 _CELLS = pa.schema({"cell": pa.int32(), "count": pa.int64()})
-_PLACED = pa.schema({"key": pa.int64(), "placed": pa.int32()})
+_PLACED = pa.schema({"short_key": pa.int64(), "placed": pa.int32()})
 _SCORES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64()),
@@ -57,7 +56,7 @@ _SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """``vocabulary`` has each training ``word`` (UTF-8; empty for the end token), its ``count`` and ``word_class``.
+    """``vocabulary`` has the fingerprint ``key``, the ``count`` and the ``word_class`` of each training token.
 
     ``pairs`` counts the bigrams of classes, and ``class_sizes`` the words of each class.
     """
@@ -71,19 +70,20 @@ class ClassBigramModel:
         cls, docs: DataFrame, n_classes: int = N_CLASSES, common_words: int = COMMON_WORDS, max_sweeps: int = MAX_SWEEPS
     ) -> ClassBigramModel:
         """Learn from every row, repeated ones included. From an empty table, every word is the one unseen word."""
-        if not FIRST_FREE < n_classes <= 1 << _NEIGHBOUR_BITS - 1:
-            raise ValueError(f"there are from {FIRST_FREE + 1} to {1 << _NEIGHBOUR_BITS - 1} classes")
+        if not FIRST_FREE < n_classes <= 1 << _CLASS_BITS - 1:
+            raise ValueError(f"there are from {FIRST_FREE + 1} to {1 << _CLASS_BITS - 1} classes")
         with temporary_stages() as keep:
             shards = Shards.of(docs)
-            uses = stage(shards.apply(_count_words, _USES))
-            counts = stage(uses.groupBy("word", "key").agg(F.sum("count").alias("count")))
+            parcels = stage(send_parcels(shards, _token_keys))
+            counts = stage(reduce_by_bucket(shards, parcels, _total_counts, _COUNTS))
             vocabulary = keep(stage(_cluster(shards, counts, n_classes, common_words, max_sweeps)))
 
             def count_pairs(shard: pa.Table, entries: pa.Table) -> pa.Table:
-                words, tokens, _ = _tokenize(shard["text"])
-                return _nonzero_cells(_bigram_cells(_look_up(words, entries)[1][tokens], n_classes))
+                cells = (_bigram_cells(classes, n_classes) for _, _, classes, _ in _known_tokens(shard, entries))
+                return _nonzero_cells(sum(np.bincount(part, minlength=n_classes**2) for part in cells))
 
-            pairs = _summed_matrix(shards.apply_with(_entries(uses, vocabulary), count_pairs, _CELLS), n_classes)
+            cells = shards.apply_with(_entries(shards, parcels, vocabulary), count_pairs, _CELLS)
+            pairs = _summed_matrix(cells, n_classes)
         sizes = dict(vocabulary.groupBy("word_class").count().collect())
         return cls(vocabulary, pairs, np.array([sizes.get(word_class, 0) for word_class in range(n_classes)]))
 
@@ -92,6 +92,14 @@ class ClassBigramModel:
         """The number of tokens learnt from."""
         return int(self.pairs.sum())
 
+    def classes_of(self, words: Sequence[str]) -> list[int]:
+        """The classes of some words, the empty one being the end token. An unseen word is in the rare class."""
+        data, bounds = bytes_of(pc.ascii_lower(pa.array(words, pa.string())))
+        keys = fingerprint_slices(data, bounds[:-1], bounds[1:]).view(np.int64)
+        wanted = self.vocabulary.sparkSession.createDataFrame(pa.table({"key": keys}))
+        found = dict(self.vocabulary.join(wanted, "key", "left_semi").select("key", "word_class").collect())
+        return [found.get(key, RARE) for key in keys.tolist()]
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -108,55 +116,59 @@ class ClassBigramModel:
         lifts[:, used] = np.log10(transitions[:, used] * masses.sum() / masses[used])
 
         def score_shard(shard: pa.Table, entries: pa.Table) -> pa.Table:
-            words, tokens, bounds = _tokenize(shard["text"])
-            counts, classes = _look_up(words, entries)
-            classes = classes[tokens]
-            base = np.add.reduceat(np.log10((counts + SMOOTHING) / masses.sum())[tokens], bounds[:-1])
-            lift = np.add.reduceat(lifts[np.roll(classes, 1), classes], bounds[:-1])
-            n_known = np.add.reduceat((counts > 0)[tokens], bounds[:-1], dtype=np.int64)
-            return pa.table([shard["doc_id"], np.diff(bounds), n_known, base, base + lift], schema=_SCORES)
+            batches = []
+            for chunk, counts, classes, bounds in _known_tokens(shard, entries):
+                base = np.add.reduceat(np.log10((counts + SMOOTHING) / masses.sum()), bounds[:-1])
+                lift = np.add.reduceat(lifts.take(_bigram_cells(classes, len(lifts))), bounds[:-1])
+                n_known = np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64)
+                batches.append(pa.record_batch([chunk["doc_id"], np.diff(bounds), n_known, base, base + lift], _SCORES))
+            return pa.Table.from_batches(batches, _SCORES)
 
         shards = Shards.of(docs)
         with temporary_stages() as keep:
-            entries = stage(_entries(shards.apply(_count_words, _USES), self.vocabulary))
+            entries = _entries(shards, send_parcels(shards, _token_keys), self.vocabulary)
             scores = keep(stage(shards.apply_with(entries, score_shard, _SCORES)))
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, the end token first, and a ragged array of each text's positions among them.
-
-    Every text closes with the end token, so rolling the array by one gives each token its context.
-    """
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of each text's tokens, as a ragged array."""
     words = Words(pc.ascii_lower(texts))
-    distinct, positions = words.numbered()
-    tokens = np.insert(positions + 1, words.bounds[1:], 0)
-    return pa.concat_arrays([pa.array([b""]), distinct]), tokens, words.bounds + np.arange(len(words.bounds))
+    return np.insert(words.fingerprints(), words.bounds[1:], _END_KEY), words.bounds + np.arange(len(words.bounds))
 
 
-def _word_keys(words: pa.Array) -> np.ndarray:
-    data, bounds = bytes_of(words)
-    return (fingerprint_slices(data, bounds[:-1], bounds[1:]) >> _NEIGHBOUR_BITS).view(np.int64)
+def _token_keys(texts: pa.Array) -> list[np.ndarray]:
+    return [_tokenize(texts)[0]]
 
 
-def _count_words(shard: pa.Table) -> pa.Table:
-    words, tokens, _ = _tokenize(shard["text"])
-    number = np.full(len(words), shard["shard"][0].as_py(), np.int32)
-    return pa.table([number, words, _word_keys(words), np.bincount(tokens)], schema=_USES)
+def _in_order(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = unpack(parcels)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], counts[order]
 
 
-def _entries(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary's rows for each shard. The commonest word has no more than one row per shard."""
-    return uses.select("shard", "word").join(vocabulary.hint("shuffle_hash"), "word")
+def _total_counts(parcels: pa.Table) -> pa.Table:
+    keys, counts = _in_order(parcels)
+    firsts = run_bounds(keys)[:-1]
+    return pa.table([keys[firsts].view(np.int64), np.add.reduceat(counts, firsts)], schema=_COUNTS)
 
 
-def _look_up(words: pa.Array, entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = pc.index_in(words, entries["word"].combine_chunks()).fill_null(-1).to_numpy()
-    return np.append(entries["count"], 0)[rows], np.append(entries["word_class"], RARE)[rows]
+def _entries(shards: Shards, parcels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return look_up(shards, parcels, vocabulary.selectExpr("key", f"(count << {_CLASS_BITS}) + word_class AS value"))
+
+
+def _known_tokens(shard: pa.Table, entries: pa.Table) -> Iterator[tuple[pa.RecordBatch, *tuple[np.ndarray, ...]]]:
+    """For each chunk of a shard: its rows, the training counts and classes of its tokens, and their bounds."""
+    replies = Replies(entries, default=RARE)
+    for chunk in chunks_of(shard):
+        keys, bounds = _tokenize(chunk["text"])
+        values = replies.of(keys)
+        yield chunk, values >> _CLASS_BITS, values & (1 << _CLASS_BITS) - 1, bounds
 
 
 def _bigram_cells(symbols: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(np.roll(symbols, 1) * size + symbols, minlength=size * size)
+    """Every text closes with the end token, so rolling the tokens by one gives each its context."""
+    return np.roll(symbols, 1) * size + symbols
 
 
 def _nonzero_cells(counts: np.ndarray) -> pa.Table:
@@ -165,7 +177,7 @@ def _nonzero_cells(counts: np.ndarray) -> pa.Table:
 
 
 def _summed_matrix(cells: DataFrame, size: int) -> np.ndarray:
-    totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    totals = stage(cells.groupBy("cell").agg(F.sum("count").alias("count"))).toArrow()
     matrix = np.zeros((size, size))
     matrix.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return matrix
@@ -174,46 +186,44 @@ def _summed_matrix(cells: DataFrame, size: int) -> np.ndarray:
 def _cluster(shards: Shards, counts: DataFrame, n_classes: int, common_words: int, max_sweeps: int) -> DataFrame:
     """The vocabulary with every word's class."""
     placeable = F.col("count") >= _MIN_PLACED_COUNT
-    candidates = counts.where(placeable & F.length("word").between(1, _MAX_COMMON_WORD_BYTES))
-    commonest = candidates.orderBy(F.desc("count"), "word").limit(common_words).toArrow()["word"].to_pylist()
-    # A space is no word, so it can hold the place of all the words that are not listed.
-    common = pa.array([b"", b" ", *commonest])
-
-    def numbers_of(words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, common).fill_null(RARE).to_numpy().astype(np.int64)
+    commonest = counts.where(placeable & (F.col("key") != _END_KEY)).orderBy(F.desc("count"), "key").limit(common_words)
+    common = np.append(_END_KEY, commonest.toArrow()["key"])
+    numbers = np.append(END, np.arange(FIRST_FREE, len(common) + 1))
+    order, size = np.argsort(common.view(np.uint64)), len(common) + 1
+    index, number_at = FingerprintIndex(common.view(np.uint64)[order]), np.append(numbers[order], RARE)
 
     def count_common_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(len(common) ** 2, np.int64)
-        for words, tokens, _ in (_tokenize(batch["text"]) for batch in batches):
-            cells += _bigram_cells(numbers_of(words)[tokens], len(common))
+        cells = np.zeros(size * size, np.int64)
+        for chunk in (chunk for batch in batches for chunk in chunks_of(pa.table(batch))):
+            np.add.at(cells, _bigram_cells(number_at[index.find(_tokenize(chunk["text"])[0])], size), 1)
         yield from _nonzero_cells(cells).to_batches()
 
-    cells = shards.docs.select("text").mapInArrow(count_common_pairs, from_arrow_schema(_CELLS))
-    bigrams = _summed_matrix(cells, len(common))
+    bigrams = _summed_matrix(shards.docs.select("text").mapInArrow(count_common_pairs, from_arrow_schema(_CELLS)), size)
     classes = exchange_words(bigrams, n_classes, max_sweeps)
     gains = neighbour_gains(class_bigrams(bigrams, classes, n_classes))
 
     def neighbours(texts: pa.Array) -> list[np.ndarray]:
-        words, tokens, _ = _tokenize(texts)
-        token_classes = classes[numbers_of(words)][tokens]
+        keys = _tokenize(texts)[0]
+        token_classes = classes.view(np.uint64)[number_at[index.find(keys)]]
         others = np.flatnonzero(token_classes == RARE)
-        keys = _word_keys(words)[tokens[others]] << _NEIGHBOUR_BITS
-        ahead, after = token_classes[others - 1], token_classes[others + 1] + n_classes
-        return [np.append(keys | ahead, keys | after).view(np.uint64)]
+        words = keys[others] >> _CLASS_BITS << _CLASS_BITS
+        return [np.append(words | token_classes[others - 1], words | token_classes[others + 1] + n_classes)]
 
-    placed = stage(reduce_by_bucket(shards, neighbours, lambda parcels: _place_words(parcels, gains), _PLACED))
-    listed = counts.sparkSession.createDataFrame(pa.table({"word": common, "listed": classes.astype(np.int32)}))
+    met = send_parcels(shards, neighbours)
+    placed = stage(reduce_by_bucket(shards, met, lambda parcels: _place_words(parcels, gains), _PLACED))
+    listed = counts.sparkSession.createDataFrame(pa.table({"key": common, "listed": classes[numbers].astype(np.int32)}))
     word_class = F.coalesce("listed", F.when(placeable, F.col("placed")), F.lit(RARE)).alias("word_class")
-    joined = counts.join(placed, "key", "left").join(F.broadcast(listed), "word", "left")
-    return joined.select("word", "count", word_class)
+    return (
+        counts.join(placed, F.shiftrightunsigned("key", _CLASS_BITS) == F.col("short_key"), "left")
+        .join(F.broadcast(listed), "key", "left")
+        .select("key", "count", word_class)
+    )
 
 
 def _place_words(parcels: pa.Table, gains: np.ndarray) -> pa.Table:
     """Move each word of a bucket to the class that suits its neighbours best."""
-    entries, counts = unpack(parcels)
-    order = np.argsort(entries, kind="stable")
-    entries, counts = entries[order], counts[order]
-    keys, neighbours = (part.view(np.int64) for part in np.divmod(entries, 1 << _NEIGHBOUR_BITS))
+    entries, counts = _in_order(parcels)
+    keys, neighbours = (part.view(np.int64) for part in np.divmod(entries, 1 << _CLASS_BITS))
     bounds = run_bounds(keys)
     rows, placed = rows_of(bounds), np.empty(len(bounds) - 1, np.int32)
     for first, last in pairwise([*range(0, len(placed), _WORDS_PLACED_AT_ONCE), len(placed)]):

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rooftally.functions.hashing import fingerprint
 from rooftally.llm.arrays import bounded_slices, bounds_of, list_array, over_windows, rows_of, run_bounds
-from rooftally.llm.exchange import CorpusCounts
+from rooftally.llm.exchange import Replies
 from rooftally.llm.tasks import Shards, row_key, spare_name, stage
 from rooftally.llm.texts import CHUNK_BYTES, chunks_of, slices_of
 from rooftally.operators.skew import lookup_salted
@@ -95,7 +95,7 @@ class RepeatMethod(ABC):
         """Parcels that tell each shard which of its anchors occur elsewhere."""
 
     @abstractmethod
-    def cut(self, texts: pa.Array, counts: CorpusCounts) -> Cuts:
+    def cut(self, texts: pa.Array, counts: Replies) -> Cuts:
         """The excerpts of some texts whose anchors occur elsewhere."""
 
     @abstractmethod
@@ -146,7 +146,7 @@ def total_length(spans: str) -> Column:
 
 def _cut_excerpts(shards: Shards, method: RepeatMethod) -> DataFrame:
     def cut(docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        counts = CorpusCounts(parcels)
+        counts = Replies(parcels, default=1)
         batches = (rows for chunk in chunks_of(docs) for rows in _as_rows(chunk, method.cut(chunk["text"], counts)))
         return pa.Table.from_batches(batches, _EXCERPTS)
 

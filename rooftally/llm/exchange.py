@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rooftally.llm.arrays import FingerprintIndex, count_distinct, run_bounds
@@ -26,10 +27,8 @@ _PARCELS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.bin
 _SENT_PARCELS = pa.schema([*_PARCELS, ("bucket", pa.int32()), ("channel", pa.int32())])
 
 
-def reduce_by_bucket(
-    shards: Shards, fingerprinter: Fingerprinter, reduce: Callable[[pa.Table], pa.Table], schema: pa.Schema
-) -> DataFrame:
-    """Call ``reduce`` with the parcels of each bucket. Fingerprints that agree in their high half share one."""
+def send_parcels(shards: Shards, fingerprinter: Fingerprinter) -> DataFrame:
+    """Each shard's counts, in a parcel per bucket. Fingerprints that agree in their high half share a bucket."""
     buckets = shards.count
 
     def send(docs: pa.Table) -> pa.Table:
@@ -41,7 +40,29 @@ def reduce_by_bucket(
             parcels.append(pa.table({"bucket": targets, **origin, **columns}, _SENT_PARCELS))
         return pa.concat_tables(parcels)
 
-    return shards.group(shards.apply(send, _SENT_PARCELS), "bucket").applyInArrow(reduce, from_arrow_schema(schema))
+    return shards.apply(send, _SENT_PARCELS)
+
+
+def reduce_by_bucket(
+    shards: Shards, parcels: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Call ``reduce`` with the parcels that were sent to each bucket."""
+    return shards.group(parcels, "bucket").applyInArrow(reduce, from_arrow_schema(schema))
+
+
+def look_up(shards: Shards, parcels: DataFrame, table: DataFrame) -> DataFrame:
+    """Parcels that tell each shard the ``value`` of those of its fingerprints that are a ``key`` of a large table."""
+
+    def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        keys, known = unpack(asked)[0], rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        slots = FingerprintIndex(known[order]).find(keys)
+        hits = np.flatnonzero(slots >= 0)
+        return _reply(asked, hits, keys[hits], rows["value"].to_numpy()[order[slots[hits]]])
+
+    bucket = F.expr(f"int(shiftrightunsigned(key, 32) * {shards.count} >> 32)")
+    both = shards.group(parcels, "bucket").cogroup(shards.group(table.withColumn("bucket", bucket), "bucket"))
+    return stage(both.applyInArrow(answer, from_arrow_schema(_PARCELS)))
 
 
 def repeated_fingerprints(shards: Shards, fingerprinter: Fingerprinter, indexed: bool = False) -> DataFrame:
@@ -61,25 +82,22 @@ def repeated_fingerprints(shards: Shards, fingerprinter: Fingerprinter, indexed:
         slots = FingerprintIndex(count_distinct(candidates)[0]).find(keys)
         hits = np.flatnonzero(slots >= 0)
         totals = np.bincount(slots[hits], counts[hits]).astype(np.int64)[slots[hits]]
-        hits, totals = hits[totals > 1], totals[totals > 1]
-        origins = np.repeat(probes["shard"].to_numpy(), pc.binary_length(probes["keys"]).to_numpy() // 8)
-        targets, columns = _pack(origins[hits], keys[hits], totals)
-        return pa.table({"shard": targets, **columns}, _PARCELS)
+        return _reply(probes, hits[totals > 1], keys[hits[totals > 1]], totals[totals > 1])
 
-    return stage(reduce_by_bucket(shards, fingerprinter, answer, _PARCELS))
+    return stage(reduce_by_bucket(shards, send_parcels(shards, fingerprinter), answer, _PARCELS))
 
 
-class CorpusCounts:
-    """What :func:`repeated_fingerprints` told one shard."""
+class Replies:
+    """The numbers that one shard was told about its fingerprints."""
 
-    def __init__(self, parcels: pa.Table) -> None:
-        keys, counts = unpack(parcels)
+    def __init__(self, parcels: pa.Table, default: int) -> None:
+        keys, numbers = unpack(parcels)
         order = np.argsort(keys, kind="stable")
-        self._index, self._counts = FingerprintIndex(keys[order]), np.append(counts[order], 1)
+        self._index, self._numbers = FingerprintIndex(keys[order]), np.append(numbers[order], default)
 
     def of(self, fingerprints: np.ndarray) -> np.ndarray:
-        """How often the corpus holds each of the shard's fingerprints; 1 for those that were not reported."""
-        return self._counts[self._index.find(fingerprints)]
+        """The number of each fingerprint, or the default if none was reported."""
+        return self._numbers[self._index.find(fingerprints)]
 
 
 def unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +110,13 @@ def unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return integers("keys"), integers("counts").view(np.int64)
 
 
+def _reply(asked: pa.Table, entries: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
+    """Parcels for the senders of some entries."""
+    senders = np.repeat(asked["shard"].to_numpy(), pc.binary_length(asked["keys"]).to_numpy() // 8)
+    targets, columns = _pack(senders[entries], keys, numbers)
+    return pa.table({"shard": targets, **columns}, _PARCELS)
+
+
 def _pack(targets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict[str, list[bytes]]]:
     """One parcel per run of equal targets. Bytes of equal significance lie together, which Spark compresses well."""
     runs = run_bounds(targets)

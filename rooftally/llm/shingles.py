@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rooftally.llm.arrays import bounds_of, list_array, ragged_range, rolling_fingerprints
-from rooftally.llm.exchange import CorpusCounts, repeated_fingerprints
+from rooftally.llm.exchange import Replies, repeated_fingerprints
 from rooftally.llm.tasks import Shards, stage
 from rooftally.llm.texts import Words, chunks_of
 from rooftally.plans.staging import release
@@ -41,7 +41,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     counted = repeated_fingerprints(shards, lambda texts: [distinct_shingles(texts, width)[0]])
 
     def describe(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        counts = CorpusCounts(parcels)
+        counts = Replies(parcels, default=1)
         return pa.Table.from_batches([_describe(chunk, counts, width, percent) for chunk in chunks_of(shard)], _SETS)
 
     sets = stage(shards.apply_with(counted, describe, _SETS))
@@ -71,7 +71,7 @@ def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     return shingles[kept], np.searchsorted(kept, bounds)
 
 
-def _describe(docs: pa.RecordBatch, counts: CorpusCounts, width: int, percent: int) -> pa.RecordBatch:
+def _describe(docs: pa.RecordBatch, counts: Replies, width: int, percent: int) -> pa.RecordBatch:
     shingles, bounds = distinct_shingles(docs["text"], width)
     frequencies = counts.of(shingles)
     sizes, n_shared = np.diff(bounds), np.diff(bounds_of(frequencies > 1)[bounds])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import ALL_BITS, bounds_of, ragged_range, rolling_fingerprints
 from rooftally.llm.excerpts import Cuts, RepeatMethod, span_positions, total_length, with_repeated_spans
-from rooftally.llm.exchange import CorpusCounts, repeated_fingerprints
+from rooftally.llm.exchange import Replies, repeated_fingerprints
 from rooftally.llm.tasks import Shards, chunked_call
 from rooftally.llm.texts import Words, collapse_whitespace, whole_text, without_slices
 
@@ -51,7 +51,7 @@ class BlockAnchors(RepeatMethod):
     def shared_anchors(self, shards: Shards) -> DataFrame:
         return repeated_fingerprints(shards, self._probes_and_blocks, indexed=True)
 
-    def cut(self, texts: pa.Array, counts: CorpusCounts) -> Cuts:
+    def cut(self, texts: pa.Array, counts: Replies) -> Cuts:
         words = Words(texts)
         probes = rolling_fingerprints(words.fingerprints(), self.anchor_length)
         hit = counts.of(probes) > 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import ragged_range, rolling_fingerprints, scramble
 from rooftally.llm.excerpts import Cuts, RepeatMethod, Runs, span_positions, total_length, with_repeated_spans
-from rooftally.llm.exchange import CorpusCounts, repeated_fingerprints
+from rooftally.llm.exchange import Replies, repeated_fingerprints
 from rooftally.llm.suffix_array import SuffixArray
 from rooftally.llm.tasks import Shards, chunked_call, spare_name
 from rooftally.llm.texts import bytes_of, eight_bytes, whole_text, without_slices
@@ -67,7 +67,7 @@ class SortedSuffixes(RepeatMethod):
     def shared_anchors(self, shards: Shards) -> DataFrame:
         return repeated_fingerprints(shards, lambda texts: [self._minimisers(*bytes_of(texts))[1]])
 
-    def cut(self, texts: pa.Array, counts: CorpusCounts) -> Cuts:
+    def cut(self, texts: pa.Array, counts: Replies) -> Cuts:
         data, bounds = bytes_of(texts)
         runs, anchors = self._minimisers(data, bounds)
         shared = counts.of(anchors) > 1

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from rooftally.llm.arrays import FingerprintIndex, bounded_slices
 from rooftally.llm.components import smallest_reachable
-from rooftally.llm.exchange import CorpusCounts, repeated_fingerprints
+from rooftally.llm.exchange import Replies, repeated_fingerprints
 from rooftally.llm.tasks import Shards
 from rooftally.llm.texts import Words
 from rooftally.operators import skew
@@ -59,7 +59,7 @@ def test_every_shard_learns_the_corpus_counts_of_its_own_fingerprints(spark):
 
     assert shards.count > 1
     for row in shards.docs.collect():
-        counts = CorpusCounts(parcels.filter(parcels["shard"].to_numpy() == row.shard))
+        counts = Replies(parcels.filter(parcels["shard"].to_numpy() == row.shard), default=1)
         found = counts.of(Words(pa.array([row.text])).fingerprints())
         assert found.tolist() == [expected[word] for word in words_of(row.text)]
 

@@ -44,16 +44,15 @@ def test_exchange_ends_where_no_single_move_helps():
 def test_common_and_other_words_find_their_part_of_speech(spark):
     model = ClassBigramModel.fit(documents(spark, sentences()), n_classes=5, common_words=27)
 
-    classes = {bytes(row.word).decode(): row.word_class for row in model.vocabulary.collect()}
-    assert sorted(tuple({classes[word] for word in words}) for words in PARTS_OF_SPEECH) == [(2,), (3,), (4,)]
+    assert sorted(tuple(set(model.classes_of(words))) for words in PARTS_OF_SPEECH) == [(2,), (3,), (4,)]
 
 
 def test_scores_are_transitions_times_emissions(spark):
     training = awkward_rows() + unruly_rows() + sentences()
     rows = [*training, (6000, "never seen Noun3 before"), (6001, "verb1 noun1 article1")]
     model = ClassBigramModel.fit(documents(spark, training), n_classes=8, common_words=40)
-    classes = {bytes(row.word).decode(): row.word_class for row in model.vocabulary.collect()}
     counts = Counter(token for _, text in training for token in tokens_of(text))
+    classes = dict(zip(counts, model.classes_of(list(counts)), strict=True))
     pairs = Counter(pair for _, text in training for pair in pairwise(map(classes.get, ["", *tokens_of(text)])))
     masses = Counter({RARE: 0.5})
     for word, count in counts.items():
