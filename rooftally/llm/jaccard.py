@@ -30,6 +30,9 @@ from rooftally.plans.staging import temporary_stages
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
+# A long list is scanned in blocks of about this many entries.
+LIST_BLOCK = 1024
+
 # Writing an entry of a list, which is shuffled and stored, costs as much as looking at this many entries.
 _ENTRY_COST = 4
 _BOUNDARIES_PER_DOUBLING = 4
@@ -65,7 +68,8 @@ class JaccardJoin:
         with temporary_stages() as keep:
             entries = stage(self._entries())
             groups = smallest_reachable(self._verified(self._pairs_with_centres(entries)))
-            across = self._verified(self._pairs_across(entries, groups))
+            grouped = entries.join(groups.toDF("id", "component"), "id", "left")
+            across = self._verified(self._pairs_across(grouped.withColumn("component", F.coalesce("component", "id"))))
             links = across.select("a", "b").union(groups).union(self.representatives())
             labelled = self._documents.join(smallest_reachable(links).toDF("doc_id", "component"), "doc_id", "left")
             columns = "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
@@ -82,8 +86,8 @@ class JaccardJoin:
 
         Near copies are all linked with each other, so prefer :meth:`components` where only the groups matter.
         """
-        entries = stage(self._entries())
-        return self._verified(self._meetings(entries, entries, F.col("a.id") < F.col("b.id")))
+        with temporary_stages() as keep:
+            return keep(self._verified(self._pairs_across(self._entries().withColumn("component", F.col("id")))))
 
     def link_counts(self) -> DataFrame:
         """One row per document: ``doc_id`` and ``n_links``, the number of other rows linked to it, copies included."""
@@ -126,24 +130,27 @@ class JaccardJoin:
         ranked = met.groupBy("a", "b").count().withColumn("place", place)
         return _distinct_pairs(ranked.where(F.col("place") <= _CENTRES_TRIED_FIRST))
 
-    def _pairs_across(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pair the members of a list that lie in different groups, never starting from the list's largest group."""
-        grouped = entries.join(groups.toDF("id", "component"), "id", "left")
-        members = stage(grouped.withColumn("component", F.coalesce("component", "id")))
-        mixed_lists = stage(
-            members.groupBy("key", "component")
-            .count()
-            .groupBy("key")
-            .agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("uses"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        mixed = stage(lookup_salted(members, mixed_lists.select("key", "main"), ["key"], mixed_lists, "id").dropna())
-        once = F.expr("b.component = b.main OR a.component < b.component")
-        return self._meetings(mixed.where("component != main"), mixed, once)
+    def _pairs_across(self, entries: DataFrame) -> DataFrame:
+        """Pair the members of a list that differ in their ``component``.
 
-    def _meetings(self, scanning: DataFrame, listed: DataFrame, condition: Column) -> DataFrame:
-        meet = (F.col("a.key") == F.col("b.key")) & condition & self._within_reach()
-        return _distinct_pairs(scanning.alias("a").join(listed.alias("b"), meet))
+        Only those outside the list's main component scan it. Both sides of a long list are cut into blocks, and
+        each two blocks meet under a key of their own.
+        """
+        members = stage(entries)
+        sizes = members.groupBy("key", "component").count().groupBy("key")
+        totals = "max_by(component, count) AS main", "sum(count) AS uses", "sum(count) - max(count) AS outsiders"
+        lists = stage(sizes.agg(*map(F.expr, totals)).where("outsiders > 0"))
+        mixed = stage(lookup_salted(members, lists, ["key"], lists, "id").dropna())
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            blocks = {size: F.ceil(F.col(size) / LIST_BLOCK) for size in (own, other)}
+            every_other = F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block")
+            return rows.select("*", F.pmod(F.xxhash64("id"), blocks[own]).alias(f"{own}_block"), every_other)
+
+        scanning = in_tiles(mixed.where("component != main"), "outsiders", "uses").alias("a")
+        met = scanning.join(in_tiles(mixed, "uses", "outsiders").alias("b"), ["key", "outsiders_block", "uses_block"])
+        once = F.expr("b.component = b.main OR a.component < b.component")
+        return _distinct_pairs(met.where(once & self._within_reach()))
 
     def _within_reach(self) -> Column:
         return self._similar(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
@@ -159,7 +166,7 @@ class JaccardJoin:
         n_common = "size(array_intersect(shared_a, shared_b)) AS n_common"
         measured = stage(both.selectExpr("a", "b", n_common, "size_a + size_b AS sizes"))
         similar = measured.where(self._similar(F.col("n_common"), F.col("sizes")))
-        return similar.selectExpr("a", "b", "bigint(n_common) AS n_common", "sizes - n_common AS n_union")
+        return stage(similar.selectExpr("a", "b", "bigint(n_common) AS n_common", "sizes - n_common AS n_union"))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -197,7 +204,7 @@ def cheapest_boundary(sets: DataFrame, n_documents: int) -> int:
         .collect()
     )
     sizes, saved = [0, *(size for _, size, _ in steps)], np.cumsum([0, *(saving for _, _, saving in steps)])
-    return sizes[saved.argmax()]
+    return max(zip(saved, sizes, strict=True))[1]
 
 
 def _costs(frequencies: np.ndarray, bounds: np.ndarray, n_documents: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +215,8 @@ def _costs(frequencies: np.ndarray, bounds: np.ndarray, n_documents: int) -> tup
     """
     rows, places = rows_of(bounds), np.arange(len(frequencies))
     others = frequencies - 1.0
-    scanning = (_ENTRY_COST + others) * (places + 1 < bounds[rows + 1])
+    in_short_prefix = (places + 1 < bounds[rows + 1]) | (places == bounds[rows])
+    scanning = (_ENTRY_COST + others) * in_short_prefix
 
     passages = run_bounds(64 * rows + np.log2(frequencies).astype(np.int64))
     passage_starts, so_far = passages[rows_of(passages)], np.cumsum(others) - others

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from rooftally.llm import jaccard
 from rooftally.llm.jaccard import JaccardJoin, cheapest_boundary, drop_near_duplicates, near_duplicate_components
 from rooftally.operators import skew
 from tests.llm.corpora import (
@@ -56,6 +57,7 @@ def join(spark):
 @pytest.mark.parametrize("boundary", [0, 7, 28, 500])
 def test_no_link_is_lost_at_any_boundary(join, monkeypatch, boundary):
     monkeypatch.setattr(join, "boundary", boundary)
+    monkeypatch.setattr(jaccard, "LIST_BLOCK", 5)
     representatives = set({members: doc_id for doc_id, members in reversed(SETS.items())}.values())
 
     assert sorted(join.links().collect()) == [link for link in LINKS if representatives.issuperset(link[:2])]
