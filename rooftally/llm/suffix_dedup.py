@@ -24,6 +24,7 @@ from rooftally.llm.texts import bytes_of, eight_bytes, whole_text, without_slice
 WINDOW_BYTES = 200
 
 _SHORTEST_ANCHOR = 8
+_SLAB_WINDOWS = 1 << 16
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -87,10 +88,16 @@ class SortedSuffixes(RepeatMethod):
         return np.bincount(classes, np.repeat(copies, windows)).take(classes) > 1
 
     def _minimisers(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Runs, np.ndarray]:
-        stretches = rolling_fingerprints(eight_bytes(data).copy(), self.anchor_length, covered=8)
-        runs = self.runs(stretches, bounds)
+        """The runs of windows with one minimiser, and its fingerprint. Even the longest text is hashed in slabs."""
+        slabs = []
+        for offset in range(0, len(data) + 1, _SLAB_WINDOWS):
+            slab = data[offset : offset + _SLAB_WINDOWS + self.window - 1]
+            stretches = rolling_fingerprints(eight_bytes(slab).copy(), self.anchor_length, covered=8)
+            row, first, windows, anchor = self.runs(stretches, np.clip(bounds - offset, 0, len(slab)))
+            slabs.append((row, first + offset, windows, anchor + offset, stretches[anchor]))
+        *runs, lowest = map(np.concatenate, zip(*slabs, strict=True))
         # The lowest hashes crowd together, so they are spread out again.
-        return runs, scramble(stretches[runs.anchor])
+        return Runs(*runs), scramble(lowest)
 
 
 def _method(window: int) -> SortedSuffixes:

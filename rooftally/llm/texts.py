@@ -65,10 +65,11 @@ def slices_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
 
 
 def without_slices(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """What remains of each text once the slices, which may overlap, are taken out."""
-    kept = np.ones(len(data), bool)
-    kept[ragged_range(starts, ends - starts)] = False
-    return binary_array(data[kept], bounds - np.searchsorted(np.flatnonzero(~kept), bounds))
+    """What remains of each text once some slices, which ascend and may overlap, are taken out."""
+    starts = np.maximum(starts, np.append(0, ends)[:-1])
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    return binary_array(data[kept], bounds - bounds_of(ends - starts)[np.searchsorted(ends, bounds, "right")])
 
 
 def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
