@@ -29,8 +29,8 @@ from rooftally.llm.range_coder import CorruptBlock, decode_block, encode_block
 from rooftally.llm.tasks import prepare_workers
 from rooftally.llm.texts import binary_array, bytes_of, chunks_of, whole_text
 from rooftally.operators.numbering import running_total
-from rooftally.plans.staging import lookup, pin, store
-from rooftally.plans.storage import join_path, require_replaceable
+from rooftally.plans.staging import lookup, pin
+from rooftally.plans.storage import join_path
 
 BLOCK_TOKENS = 1 << 21
 
@@ -99,7 +99,7 @@ class LibraryTokenizer(PieceEncoder):
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: PieceEncoder, end_id: int, block_tokens: int = BLOCK_TOKENS
 ) -> None:
-    """Write each text's ids and then ``end_id``, in place of token files that ``folder`` held before.
+    """Write each text's ids and then ``end_id``. A ``folder`` that already holds token files is refused.
 
     A null or empty text is just the end id. A block ends with the document that fills it, so a very long text
     makes a longer block. Rows that share an id are all written, ordered by text, and rows without one come last.
@@ -128,12 +128,11 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     blocks = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
-    require_replaceable(spark, join_path(folder, "blocks"))
     writer = blocks.mapInArrow(compress, from_arrow_schema(_BLOCKS)).write.options(**_FILE_OPTIONS)
-    writer.parquet(join_path(folder, "blocks"), mode="overwrite")
+    writer.parquet(join_path(folder, "blocks"))
 
     sizes = _stored_blocks(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
-    store(running_total(sizes, ["part"], F.col("part_tokens"), "part_start"), join_path(folder, "parts"))
+    running_total(sizes, ["part"], F.col("part_tokens"), "part_start").write.parquet(join_path(folder, "parts"))
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

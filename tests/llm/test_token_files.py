@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from rooftally.llm import queries
+from rooftally.llm import queries, token_files
 from rooftally.llm.range_coder import CorruptBlock, decode_block, encode_block
 from rooftally.llm.token_files import LibraryTokenizer, read_token_files, write_token_files
 from rooftally.session import session_settings
@@ -87,8 +89,27 @@ def test_awkward_documents_in_many_parts_and_blocks_and_then_none(spark, tmp_pat
     assert len(blocks) > len(blocks["part"].unique()) == 3
     assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == expected_documents(rows)
 
-    write_token_files(documents(spark, []), str(tmp_path), tokenizer, end_id=0)
-    assert read_token_files(spark, str(tmp_path)).collect() == []
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_token_files(documents(spark, []), str(tmp_path), tokenizer, end_id=0)
+    write_token_files(documents(spark, []), str(tmp_path / "none"), tokenizer, end_id=0)
+    assert read_token_files(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_a_task_that_fails_after_writing_some_blocks_doubles_none(spark, tmp_path, monkeypatch):
+    encoded = []
+
+    def encode_or_fail(ids):
+        encoded.append(len(ids))
+        if len(encoded) == 20 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a worker")
+        return encode_block(ids)
+
+    monkeypatch.setattr(token_files, "encode_block", encode_or_fail)
+    rows, tokenizer = [*enumerate(["two words"] * 60)], LibraryTokenizer(queries.tokenizer_path(queries.TOKENIZER_FILE))
+
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer, end_id=0, block_tokens=5)
+
+    assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == expected_documents(rows)
 
 
 def test_the_query_on_stored_documents(spark, data_dir):
