@@ -6,6 +6,17 @@ _LOWER_WORDS = _WORDS.format(
     text="translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 
+
+def _numbered(words: str) -> str:
+    return f"""
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS i
+        FROM (SELECT doc_id, {words} AS words FROM documents)"""
+
+
+def _next_words(count: int) -> str:
+    return f"ROWS BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
+
+
 EXACT_DUPLICATES = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = keep_id AS kept, text_sha256
@@ -28,9 +39,9 @@ FROM scores QUALIFY rank <= 5
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, words[i:i + 4] AS shingle
-    FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents), unnest(range(1, greatest(len(words) - 3, 2))) t(i)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i {_next_words(5)}) AS shingle
+    FROM ({_numbered(_LOWER_WORDS)})
+    QUALIFY i <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
@@ -46,16 +57,17 @@ SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reach USIN
 """
 
 REPEATED_WORD_WINDOWS = f"""
-WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
-repeated AS (
-    SELECT doc_id, i FROM texts, unnest(range(1, len(words) - 33)) t(i)
-    QUALIFY count(*) OVER (PARTITION BY md5(array_to_string(words[i:i + 34], ' '))) > 1
+WITH words AS ({_numbered(_PLAIN_WORDS)}),
+windows AS (
+    SELECT doc_id, i, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i {_next_words(35)}) AS passage
+    FROM words QUALIFY i + 34 <= n_words
+), repeated AS (
+    SELECT doc_id, i FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY i) AS rest
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts)
-    ANTI JOIN (SELECT doc_id, unnest(range(i, i + 35)) AS i FROM repeated) USING (doc_id, i) GROUP BY doc_id
+    FROM words ANTI JOIN (SELECT doc_id, unnest(range(i, i + 35)) AS i FROM repeated) USING (doc_id, i) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+SELECT doc_id, len({_PLAIN_WORDS}) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(rest, '')) AS kept_sha256
-FROM texts LEFT JOIN kept USING (doc_id)
+FROM documents LEFT JOIN kept USING (doc_id)
 """
