@@ -21,7 +21,7 @@ from rooftally.llm.queries import RANKS_FILE, read_table, tokenizer_path
 from rooftally.llm.suffix_dedup import strip_repeated_text
 from rooftally.llm.tasks import spare_name, stage
 from rooftally.llm.toxicity import drop_toxic, train_toxicity
-from rooftally.plans.staging import release, store, temporary_stages
+from rooftally.plans.staging import release, temporary_stages
 from rooftally.session import build_session
 
 
@@ -78,6 +78,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data", help="folder with the Parquet tables documents and labels")
-    parser.add_argument("output", help="folder for the table of sequences and their batches")
+    parser.add_argument("output", help="new folder for the table of sequences and their batches")
     options = parser.parse_args()
-    store(run(build_session(), options.data), options.output)
+    run(build_session(), options.data).write.parquet(options.output)
