@@ -40,7 +40,7 @@ def flatten_logs(logs: DataFrame) -> DataFrame:
     parsed = logs.dropDuplicates(["log_id"]).select(
         "log_id",
         seal.alias("seal"),
-        F.when(F.col("body").rlike(_MAY_QUOTE_AN_OBJECT), quoted).alias("quoted"),
+        F.when(F.col("body").contains("\\") & F.col("body").rlike(_MAY_QUOTE_AN_OBJECT), quoted).alias("quoted"),
         F.explode(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))).alias("parts"),
     )
     elements = parsed.where("size(parts) = 2 AND get(parts, 1).seal = seal").selectExpr(
