@@ -170,7 +170,8 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``token_ids`` and ``token_offsets``, the byte of the UTF-8 text at which each token begins.
 
     Each row is encoded by itself, whatever its id, and a null or empty text has no tokens. Nothing is special:
-    a string such as ``<|endoftext|>`` is ordinary text.
+    a string such as ``<|endoftext|>`` is ordinary text. A text of any length is encoded whole. Other columns stay
+    unless they bear one of the two new names, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

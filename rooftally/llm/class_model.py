@@ -105,7 +105,8 @@ class ClassBigramModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under word frequencies alone.
         Both are distributions over the training words and one unseen word. A null or empty text is its end token
-        alone, a row's id plays no part, and an empty table gives no rows.
+        alone, and the longest is scored whole. Ids and other columns play no part, so repeated texts tie. An empty
+        table gives no rows.
         """
         masses = self.pairs.sum(axis=0) + SMOOTHING * (self.class_sizes + (np.arange(len(self.pairs)) == RARE))
         smoothed = self.pairs + len(masses) * masses / masses.sum()

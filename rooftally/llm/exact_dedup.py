@@ -26,7 +26,7 @@ def mark_exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFram
 
     Of equal texts, the smallest id stays. Null and empty texts form one group. A row without an id stays only
     if no copy has one, and repeats of the staying row count towards the group and are all marked as kept.
-    An empty table gives no rows.
+    Texts of any length are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     digests = _digests(docs)
     matched = digests.join(F.broadcast(frequent_winners(digests, support)), "text_sha256", "left")

@@ -45,7 +45,8 @@ class JaccardJoin:
 
     A text without words, null included, has an empty set, which is linked with nothing. Neither is a row without
     an id. Rows that share an id are one node, with the links of all their texts. ``boundary``, the size of the
-    largest light set, is chosen by cost unless it is given; it never changes the result.
+    largest light set, is chosen by cost unless it is given; it never changes the result. A text of any length
+    counts whole, a pair exactly at the threshold is linked, other columns are ignored, and an empty table has no links.
     """
 
     def __init__(

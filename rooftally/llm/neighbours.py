@@ -35,7 +35,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, metric: str = "inner_p
 
     Rows without an id, without a vector or with a null or non-finite component take no part. Short and empty
     vectors are padded with zeros. Of rows that share an id, the smallest vector stands for it. A query has fewer
-    rows if there are fewer candidates, and an empty table gives none.
+    rows if there are fewer candidates, and an empty table gives none. Other columns are ignored.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive and the metric one of {', '.join(METRICS)}")

@@ -38,7 +38,7 @@ def plan_batches(
     can be short. Sequences are shuffled by hash, the same way whatever the partitioning.
 
     A long document becomes several sequences, and a null, zero or negative length one empty sequence. Repeated
-    rows and rows without an id each get their own slots. An empty table gives no rows.
+    rows and rows without an id each get their own slots. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("there must be a bucket, and the token budget must hold a sequence of the maximum length")

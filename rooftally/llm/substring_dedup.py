@@ -34,7 +34,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     cut), ``n_removed`` and ``removed``, the maximal spans of word positions, with exclusive ends.
 
     Every row is returned, with or without an id. A null text becomes empty, and a text shorter than a window
-    is never touched. Repeated rows are copies like any others. An empty table gives no rows.
+    is never touched. Repeated rows are copies like any others. The longest text is searched whole. Other columns
+    stay unless they bear a new one's name, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

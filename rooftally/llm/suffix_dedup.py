@@ -35,7 +35,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     remaining bytes, which may hold part of a character.
 
     Every row is returned, with or without an id. A null text is empty, and a text shorter than a window is
-    never touched. Repeated rows are copies like any others. An empty table gives no rows.
+    never touched. Repeated rows are copies like any others. The longest text is searched whole. Other columns
+    stay unless they bear a new one's name, and an empty table gives no rows.
     """
     return with_repeated_spans(docs, _method(window), "removed").withColumns(
         {

@@ -103,7 +103,7 @@ def write_token_files(
 
     A null or empty text is just the end id. A block ends with the document that fills it, so a very long text
     makes a longer block. Rows that share an id are all written, ordered by text, and rows without one come last.
-    An empty table gives files without blocks.
+    Other columns are ignored, and an empty table gives files without blocks.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

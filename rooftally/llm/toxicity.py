@@ -56,7 +56,8 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRE
     """Add ``score``, the probability that the text is toxic, and ``predicted``: 1 from ``threshold`` up, else 0.
 
     The score depends on the text alone, so copies tie. Null and empty texts get the score of a text with no
-    telling subword. Every row is returned, and an empty table gives none.
+    telling subword. Every word of even the longest text counts. Every row is returned with its other columns, of which
+    only an earlier ``score`` or ``predicted`` is replaced, and an empty table gives none.
     """
     scored = docs.withColumn("score", _probability(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
