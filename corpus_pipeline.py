@@ -1,7 +1,11 @@
 """From raw documents to training batches: filter, deduplicate in three ways, and pack.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the last return
-documents with the columns they were given. As a script, it takes the data folder and where to store the result:
+documents with the columns they were given, whatever their names and nulls. A null text counts as empty: one such
+document stays, and becomes a sequence of just the end token. Of equal or linked documents the smallest id stays, and of
+repeated rows one. Long texts are processed whole, and an empty table passes every stage empty.
+
+As a script, it takes the data folder and where to store the result:
 
     spark-submit --py-files rooftally.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
