@@ -237,12 +237,15 @@ def _compare(excerpts: DataFrame, method: RepeatMethod, groups: int) -> DataFram
 
 
 def _join_up(judged: DataFrame) -> DataFrame:
-    """Merge each document's spans. No two share a window, so ordering their starts orders their ends too."""
+    """Merge each document's spans. No two share a window, so ordering their starts orders their ends too.
+
+    The repeats of a row each cover all of it, and their spans collapse before the shuffle.
+    """
     pieces = judged.selectExpr("doc_id", "row_key", "start", "stretch", "explode(spans) AS span")
     span = F.expr("struct(start + span.start AS start, start + stretch + span.end AS end)")
     return stage(
         pieces.groupBy("doc_id", "row_key")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         .selectExpr(
             "doc_id",
             "row_key",

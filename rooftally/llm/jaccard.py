@@ -178,14 +178,18 @@ def near_duplicate_components(docs: DataFrame, width: int = SHINGLE_WORDS, perce
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Of each group of linked documents, one row with the smallest id, unchanged. Rows without an id all stay."""
-    followers = near_duplicate_components(docs, width, percent).where("doc_id != component_id")
-    place = spare_name(docs, "place")
-    return (
-        docs.join(followers.select(F.col("doc_id").alias(place)), F.col("doc_id") == F.col(place), "left_anti")
-        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-        .where(f"{place} = 1 OR doc_id IS NULL")
-        .drop(place)
-    )
+    with temporary_stages() as keep:
+        ids = near_duplicate_components(docs, width, percent).dropna().groupBy("doc_id", "component_id").count()
+        followers = keep(stage(ids.where("doc_id != component_id").select("doc_id")))
+        leaders_are_unique = ids.where("doc_id = component_id AND count > 1").isEmpty()
+
+    identified, spare = docs.where("doc_id IS NOT NULL"), spare_name(docs, "place")
+    if not leaders_are_unique:
+        # Spark applies a limit on the row number before the shuffle too, so one id may hold any share of the rows.
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        identified = identified.withColumn(spare, place).where(F.col(spare) == 1).drop(spare)
+    leaders = identified.join(followers.toDF(spare), F.col("doc_id") == F.col(spare), "left_anti")
+    return leaders.union(docs.where("doc_id IS NULL"))
 
 
 def cheapest_boundary(sets: DataFrame, n_documents: int) -> int:

@@ -69,7 +69,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, metric: str = "inner_p
 def _usable(table: DataFrame, number: str) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
     typed = table.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{number}>)")
-    return stage(typed.where(f"vec_id IS NOT NULL AND {finite}"))
+    by_id = typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id")
+    return stage(by_id.agg(F.min("embedding").alias("embedding")))
 
 
 def _measure(table: DataFrame) -> tuple[int, int, float]:
@@ -89,10 +90,6 @@ def _as_matrix(rows: pa.Table, dimensions: int, dtype: type) -> tuple[np.ndarray
     values, bounds = list_values(rows["embedding"].combine_chunks())
     ids, matrix = rows["vec_id"].to_numpy(), np.zeros((len(rows), dimensions), dtype)
     matrix[rows_of(bounds), ragged_range(0, np.diff(bounds))] = values
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort(matrix.T[::-1])
-        ids, first = np.unique(ids[order], return_index=True)
-        matrix = matrix[order[first]]
     return ids, matrix
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rooftally.llm.arrays import bounded_slices
 from rooftally.llm.texts import CHUNK_BYTES, whole_text
-from rooftally.plans.staging import materialize
+from rooftally.plans.staging import broadcast_if_small, materialize, pin
 from rooftally.plans.storage import scratch_path, write_bytes
 from rooftally.session import session_settings
 
@@ -29,6 +29,9 @@ MAX_SHARD_BYTES = 128 << 20
 # corpus, so that such a row stands for this much text and its overhead stays small.
 _BYTES_PER_SHARD_PAIR = 512
 
+# The repeats of one row may fill this share of a shard before they are dealt round all shards.
+_MAX_REPEATED_SHARE = 0.25
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -99,7 +102,7 @@ class Shards:
     """Documents dealt by hash into shards that each fit into one task's memory.
 
     The hash includes the id, so the copies of a text and the documents of a source spread over all shards, and
-    a retried task deals exactly as before.
+    a retried task deals exactly as before. A row that is itself repeated very often goes to all shards in turn.
     """
 
     docs: DataFrame
@@ -111,11 +114,18 @@ class Shards:
         spark = docs.sparkSession
         prepare_workers(spark)
         rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), whole_text().alias("text"))
-        size = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+        row_bytes = F.octet_length("text") + 32
+        weights = rows.groupBy("row_key").agg(
+            F.sum(row_bytes).alias("size"), (F.sum(row_bytes) - F.max(row_bytes)).alias("repeated")
+        )
+        size, most_repeated = weights.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("repeated"))).first()
         shard_bytes = min(max(math.isqrt(size * _BYTES_PER_SHARD_PAIR), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
         busy_cores = min(spark.sparkContext.defaultParallelism, 2 + 4 * size // CHUNK_BYTES)
         count = max(math.ceil(size / shard_bytes), busy_cores)
-        return cls(rows.withColumn("shard", F.pmod("row_key", F.lit(count)).cast("int")), count)
+        dealt = rows.withColumn("shard", F.pmod("row_key", F.lit(count)).cast("int"))
+        if most_repeated > (limit := _MAX_REPEATED_SHARE * shard_bytes):
+            dealt = _repeats_in_turn(dealt, weights.where(F.col("repeated") > limit).select("row_key"), count)
+        return cls(dealt, count)
 
     def group(self, rows: DataFrame, column: str = "shard") -> GroupedData:
         """Give each value of a column that counts up to the number of shards its own task."""
@@ -132,6 +142,22 @@ class Shards:
         return self.group(self.docs).cogroup(self.group(rows)).applyInArrow(function, from_arrow_schema(schema))
 
 
+def _repeats_in_turn(dealt: DataFrame, keys: DataFrame, n_shards: int) -> DataFrame:
+    """The same rows, with the repeats under some row keys spread evenly.
+
+    Nothing tells such rows apart, so they are counted where they are read, and each shard's share is made anew.
+    """
+    keys = broadcast_if_small(pin(keys))
+    counted = stage(dealt.join(keys, "row_key", "left_semi").groupBy(*dealt.columns).agg(F.count("*").alias("copies")))
+    spread = (
+        counted.selectExpr("*", f"explode(sequence(0, least(copies, {n_shards}) - 1)) AS turn")
+        .withColumn("shard", F.expr(f"int((shard + turn) % {n_shards})"))
+        .repartitionById(n_shards, "shard")
+        .selectExpr("*", f"explode(sequence(turn, copies - 1, {n_shards})) AS copy")
+    )
+    return dealt.join(keys, "row_key", "left_anti").unionByName(spread.select(*dealt.columns))
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:

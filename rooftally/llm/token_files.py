@@ -127,7 +127,8 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    blocks = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+    # Range boundaries must be short. With the opening of a text in them, they can still divide the rows of one id.
+    blocks = texts.repartitionByRange(order, F.left("text", F.lit(64))).sortWithinPartitions(order, "text")
     writer = blocks.mapInArrow(compress, from_arrow_schema(_BLOCKS)).write.options(**_FILE_OPTIONS)
     writer.parquet(join_path(folder, "blocks"))
 

@@ -34,17 +34,19 @@ def train_toxicity(
 
     Of each label, up to ``examples_per_label`` distinct whole texts with up to ``bytes_per_label`` in all are drawn
     by a hash of their id, and weighted so that the labels keep their true proportion. Labels that are null or match
-    no document are ignored. Unless both labels have examples, the model gives all texts the same score, which is
-    below the threshold if none is toxic.
+    no document are ignored, a repeated label counts once, and of rows that share an id the greatest text stands for
+    it. Unless both labels have examples, the model gives all texts the same score, which is below the threshold if
+    none is toxic.
     """
     ticket = F.xxhash64(F.col("doc_id").cast("long")).alias("ticket")
     usable = labels.select("doc_id", F.col("toxic").cast("int"), ticket).where("toxic IN (0, 1)")
     with temporary_stages():
-        known = stage(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        known = stage(usable.distinct().join(docs.select("doc_id").distinct(), "doc_id"))
         totals = dict(known.groupBy("toxic").count().collect())
         draws = (known.where(F.col("toxic") == label).orderBy("ticket").limit(examples_per_label) for label in (0, 1))
         drawn = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, draws)), "doc_id")
-        examples = _within_budget(drawn.withColumn("text", F.make_valid_utf8(whole_text())), bytes_per_label)
+        texts = drawn.groupBy("ticket", "toxic").agg(F.make_valid_utf8(F.max(whole_text())).alias("text"))
+        examples = _within_budget(texts, bytes_per_label)
 
     toxic = examples["toxic"].to_numpy()
     shares = np.array([totals.get(label, 0) for label in (0, 1)]) / max(sum(totals.values()), 1)
