@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import FingerprintIndex, bounds_of, list_array, list_values, rows_of, scramble
+from rooftally.llm.piece_cache import PieceCache
 from rooftally.llm.pretokenize import piece_bounds
 from rooftally.llm.tasks import chunked_call
 from rooftally.llm.texts import CHUNK_BYTES, as_bytes, binary_array, bytes_of, whole_text
@@ -36,29 +37,22 @@ class PieceEncoder(ABC):
 
     def __init__(self, cache_size: int) -> None:
         self._cache_size = cache_size
-        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, as a ragged array."""
         data, bounds = bytes_of(texts)
         cuts = piece_bounds(data, bounds)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids, id_bounds = bytes_of(self._recall(pieces.dictionary).take(pieces.indices))
+        ids, id_bounds = bytes_of(self._cache.recall(pieces.dictionary, self.merge).take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     @abstractmethod
     def merge(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, packed as 32-bit integers."""
 
-    def _recall(self, pieces: pa.Array) -> pa.Array:
-        known = pa.array(list(map(self._cache.get, as_bytes(pieces))), pa.binary())
-        missing = pieces.filter(known.is_null())
-        merged = self.merge(missing)
-        # Frequent pieces are met early, so a full cache keeps what it has.
-        short = np.flatnonzero(pc.binary_length(missing).to_numpy() <= _SHORT_PIECE_BYTES)
-        admitted = short[: self._cache_size - len(self._cache)]
-        self._cache.update(zip(as_bytes(missing.take(admitted)), as_bytes(merged.take(admitted)), strict=True))
-        return pc.replace_with_mask(known, known.is_null(), merged)
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._cache_size, _SHORT_PIECE_BYTES)
 
 
 class ByteBpe(PieceEncoder):

@@ -18,9 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rooftally.llm.arrays import bounds_of, rows_of
+from rooftally.llm.arrays import bounded_slices, bounds_of, rows_of
 from rooftally.llm.texts import binary_array
 
+# Whole texts are scanned in slabs of about this size, whose arrays stay in the processor's cache.
+_SLAB_BYTES = 1 << 17
+
 # EDGE lies between texts, BLANK is whitespace other than a space, and STMD to L are the contractions' letters.
 Kind = IntEnum("Kind", "EDGE SPACE BLANK DIGIT SYMBOL APOSTROPHE LETTER STMD RV E L", start=0)
 State = IntEnum("State", "CLOSED SPACE BLANK DIGITS SYMBOLS LETTERS QUOTE QUOTE_RV QUOTE_L", start=0)
@@ -47,6 +50,12 @@ _CONTRACTION_STEPS = {
 
 def piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The byte bounds of the pieces of a ragged array of UTF-8 texts. A byte that is not UTF-8 is a symbol."""
+    slabs = (bounds[texts.start : texts.stop + 1] for texts in bounded_slices(np.diff(bounds), _SLAB_BYTES))
+    starts = (slab[0] + _piece_starts(data[slab[0] : slab[-1]], slab - slab[0]) for slab in slabs)
+    return np.concatenate([*starts, [len(data)]])
+
+
+def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     kind_of, width_of = _character_tables()
     separated = np.insert(data, bounds, 0).tobytes().decode("utf-8", "surrogateescape")
     codepoints = np.frombuffer(separated.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.intp)
@@ -55,7 +64,7 @@ def piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     kinds[edges] = Kind.EDGE
     openers = _automaton().openers(kinds)
     edges_before = rows_of(np.searchsorted(openers, edges)) + 1
-    return np.append(positions[openers] - edges_before, len(data))
+    return positions[openers] - edges_before
 
 
 def _next_state(state: State, kind: Kind) -> State:

@@ -143,7 +143,7 @@ class _Mixture:
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets, found by taking the guesses' masses out, lowest first."""
         starts = self._starts.take(self._guesses) * self._scale
-        lower_mass = np.where(starts[0] <= starts[1], self._masses[0], self._masses[1])
+        lower_mass = self._masses[1] + (starts[0] <= starts[1]) * (self._masses[0] - self._masses[1])
         higher_mass = self._masses[0] + self._masses[1] - lower_mass
         for start, mass in ((np.minimum(*starts), lower_mass), (np.maximum(*starts), higher_mass)):
             targets = np.minimum(targets, np.maximum(targets - mass, start))
@@ -165,8 +165,11 @@ class _Mixture:
             self._refresh(step + 1)
 
         # A right guess gains confidence. A wrong one loses it, and is replaced once it has none.
-        missed = np.where(self._confidence > 0, self._entries - 1, symbols << 2)
-        self._memory.put(self._contexts, np.where(hits, self._entries + (self._confidence < 3), missed))
+        # Arithmetic is several times faster here than choosing by a mask, whose branches are unpredictable.
+        doubted = self._confidence == 0
+        guesses = self._guesses + doubted * (symbols - self._guesses)
+        change = (hits & (self._confidence < 3)).view(np.int8) - (~(hits | doubted)).view(np.int8)
+        self._memory.put(self._contexts, (guesses << 2) + self._confidence + change)
         self._contexts[1] = (self._contexts[0] * 40503 + index) & (1 << _ORDER_2_BITS) - 1
         self._contexts[0] = index + (1 << _ORDER_2_BITS)
         return low.astype(np.uint64), width.astype(np.uint64)

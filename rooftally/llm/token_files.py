@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rooftally.llm.arrays import bounds_of, list_array, list_values
 from rooftally.llm.bpe import ENCODING_CHUNK_BYTES, PieceEncoder, packed_rows
@@ -34,6 +35,11 @@ from rooftally.plans.storage import join_path
 
 BLOCK_TOKENS = 1 << 21
 
+# The library spends more on opening a word than on merging it. So it is given many pieces as one word, divided by a
+# control character that merges with nothing. These are that byte, and its spelling in a byte-level vocabulary.
+_DIVIDER, _DIVIDER_TOKEN = 0x01, "ā"
+_PIECES_PER_WORD = 64
+
 # Frames are compressed already, and a writer or reader holds one file's worth of them.
 _FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "maxRecordsPerFile": "16"}
 
@@ -70,14 +76,12 @@ class LibraryTokenizer(PieceEncoder):
 
     def merge(self, pieces: pa.Array) -> pa.Array:
         data, bounds = bytes_of(pieces)
-        # The library always cuts between a visible character and a space. Pieces that meet like that are
-        # handed over as one string, which it encodes much faster than many.
-        last, first = data[bounds[1:-1] - 1], data[bounds[1:-1]]
-        joins = 1 + np.flatnonzero((first == 0x20) & (last > 0x20) & (last < 0x7F))
-        strings = binary_array(data, np.delete(bounds, joins)).view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        return packed_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        data, bounds = np.insert(data, bounds[1:], _DIVIDER), bounds + np.arange(len(bounds))
+        words = binary_array(data, np.append(bounds[:-1:_PIECES_PER_WORD], len(data))).view(pa.string()).to_pylist()
+        rows = (self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids for word in words)
+        ids = np.fromiter(chain.from_iterable(rows), np.int32)
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return packed_rows(np.delete(ids, id_bounds[1:] - 1), id_bounds - np.arange(len(id_bounds)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,6 +89,8 @@ class LibraryTokenizer(PieceEncoder):
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._by_piece:
+            tokenizer.pre_tokenizer, tokenizer.post_processor = ByteLevel(add_prefix_space=False, use_regex=False), None
         return tokenizer
 
     @cached_property
@@ -181,10 +187,12 @@ def _in_blocks(tables: Iterator[pa.Table], block_tokens: int) -> Iterator[pa.Tab
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
     return (
         definition["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and model["type"] == "BPE"
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, options))
+        and [token for token in model["vocab"] if _DIVIDER_TOKEN in token] == [_DIVIDER_TOKEN]
         and all(token["special"] for token in definition["added_tokens"])
     )

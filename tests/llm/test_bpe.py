@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm import queries
 from rooftally.llm.bpe import ByteBpe, decode_documents, encode_documents
+from rooftally.llm.piece_cache import PieceCache
 from rooftally.llm.pretokenize import piece_bounds
 from rooftally.llm.texts import bytes_of
 from tests.llm.corpora import assert_extras_survive, awkward_rows, documents, in_any_order, stored_rows, unruly_rows
@@ -65,6 +66,22 @@ def test_any_texts(texts):
     assert_encodes_like_the_library(texts)
 
 
+@given(st.lists(st.lists(st.binary(max_size=2) | st.binary(max_size=6), unique=True), max_size=6), st.integers(0, 9))
+def test_a_bounded_cache_never_confuses_pieces_and_spares_those_it_holds(rounds, capacity):
+    cache, asked = PieceCache(capacity, max_piece_bytes=4), []
+
+    def doubled(pieces):
+        asked.append(len(pieces))
+        return pa.array([2 * piece for piece in pieces.to_pylist()], pa.binary())
+
+    everything = list({piece for pieces in rounds for piece in pieces} - {b""})
+    for pieces in [*rounds, everything]:
+        held = len(cache)
+        assert cache.recall(pa.array(pieces, pa.binary()), doubled).to_pylist() == [2 * piece for piece in pieces]
+
+    assert asked[-1] == len(everything) - held and len(cache) <= capacity
+
+
 def test_characters_from_all_of_unicode():
     characters = [chr(point) for point in [*range(0x3100), *range(0xE000, sys.maxunicode, 37)]]
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import sys
 import zlib
 from pathlib import Path
 
@@ -13,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from rooftally.llm import queries, token_files
+from rooftally.llm import pretokenize, queries, token_files
+from rooftally.llm.pretokenize import Kind
 from rooftally.llm.range_coder import CorruptBlock, decode_block, encode_block
 from rooftally.llm.token_files import LibraryTokenizer, read_token_files, write_token_files
 from rooftally.session import session_settings
@@ -79,6 +81,16 @@ def test_the_cache_never_changes_the_ids_of_the_library(name):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(name, texts)
 
 
+@pytest.mark.parametrize(("kind", "member"), [(Kind.LETTER, "a"), (Kind.DIGIT, "1"), (Kind.SYMBOL, "!")])
+def test_the_library_puts_every_character_into_the_same_class(kind, member):
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    members = member + "".join(map(chr, points[pretokenize._character_tables()[0][points] == kind]))
+
+    splitter = Tokenizer.from_file(queries.tokenizer_path(queries.TOKENIZER_FILE)).pre_tokenizer
+
+    assert len(splitter.pre_tokenize_str(members)) == 1
+
+
 def test_awkward_documents_in_many_parts_and_blocks_and_then_none(spark, tmp_path):
     rows, tokenizer = awkward_rows() + unruly_rows(), LibraryTokenizer(queries.tokenizer_path(queries.TOKENIZER_FILE))
 
