@@ -12,6 +12,9 @@ from rooftally.llm.arrays import run_bounds
 
 LEAF_SIZE = 128
 
+# A step opens one more node for every so many that a search has opened already.
+_NODES_PER_WIDENING = 4
+
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -25,7 +28,7 @@ class Metric(NamedTuple):
 METRICS = {
     "inner_product": Metric(
         lambda queries, points: queries @ points.T,
-        lambda queries, low, high: (queries * np.where(queries > 0, high, low)).sum(axis=1),
+        lambda queries, low, high: np.maximum(queries * low, queries * high).sum(axis=1),
     ),
     "euclidean": Metric(
         lambda queries, points: -np.square(queries[:, None] - points).sum(axis=2),
@@ -81,26 +84,28 @@ class KdTree:
     def improve(self, searches: Searches) -> int:
         """Add this tree's vectors to the searches, and return the number of scores that this took.
 
-        In each step every query opens the node of its frontier with the highest bound. It is finished when
-        that bound lies below its k-th best score.
+        In each step every query opens the nodes of its frontier with the highest bounds, and it is finished when
+        they all lie below its k-th best score. A search starts with one node a step and widens as it goes on, so
+        one that can prune little takes a logarithmic number of steps and scores its leaves in large products.
         """
         bound = METRICS[searches.metric].bound
         frontier = np.full((len(searches.ids), 2 * self._first_leaf), searches.nothing, self._points.dtype)
         frontier[:, 1] = bound(searches.points, self._low[1], self._high[1])
-        active, scored = np.arange(len(searches.ids)), 0
+        active, opened, scored = np.arange(len(searches.ids)), 0, 0
         while len(active):
-            nodes = frontier[active].argmax(axis=1)
-            bounds = frontier[active, nodes]
-            frontier[active, nodes] = searches.nothing
-            unfinished = (bounds > searches.nothing) & (bounds >= searches.best_scores[active, -1])
-            promising = unfinished & searches.would_enter(active, bounds, self._first_id[nodes])
+            width = min(1 + opened // _NODES_PER_WIDENING, self._first_leaf)
+            rows, nodes = np.repeat(active, width), np.argpartition(frontier[active], -width)[:, -width:].ravel()
+            bounds = frontier[rows, nodes]
+            frontier[rows, nodes] = searches.nothing
+            unfinished = (bounds > searches.nothing) & (bounds >= searches.best_scores[rows, -1])
+            promising = unfinished & searches.would_enter(rows, bounds, self._first_id[nodes])
             inner, leaves = promising & (nodes < self._first_leaf), promising & (nodes >= self._first_leaf)
-            rows = active[inner]
+            points = searches.points[rows[inner]]
             for children in (2 * nodes[inner], 2 * nodes[inner] + 1):
-                frontier[rows, children] = bound(searches.points[rows], self._low[children], self._high[children])
+                frontier[rows[inner], children] = bound(points, self._low[children], self._high[children])
             if leaves.any():
-                scored += self._scan(searches, active[leaves], nodes[leaves])
-            active = active[unfinished]
+                scored += self._scan(searches, rows[leaves], nodes[leaves])
+            active, opened = active[unfinished.reshape(-1, width).any(axis=1)], opened + width
         return scored
 
     def _scan(self, searches: Searches, rows: np.ndarray, leaves: np.ndarray) -> int:
@@ -108,10 +113,12 @@ class KdTree:
         rows, leaves = rows[order], leaves[order]
         entering, scored = [], 0
         for start, end in pairwise(run_bounds(leaves)):
-            visitors, own = rows[start:end, None], self._members[leaves[start]]
-            scores, ids = score(searches.points[visitors[:, 0]], self._points[own]), self.ids[own]
-            at, point = np.nonzero(searches.would_enter(visitors, scores, ids) & (searches.ids[visitors] != ids))
-            entering.append((visitors[at, 0], scores[at, point], ids[point]))
+            visitors, own = rows[start:end], self._members[leaves[start]]
+            scores, ids = score(searches.points[visitors], self._points[own]), self.ids[own]
+            at, point = np.divmod(np.flatnonzero(scores >= searches.best_scores[visitors, -1:]), len(ids))
+            found = queries, high_scores, ids = visitors[at], scores[at, point], ids[point]
+            enters = searches.would_enter(queries, high_scores, ids) & (searches.ids[queries] != ids)
+            entering.append([column[enters] for column in found])
             scored += scores.size
         searches.offer(*map(np.concatenate, zip(*entering, strict=True)))
         return scored

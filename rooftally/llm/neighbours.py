@@ -25,6 +25,10 @@ from rooftally.plans.staging import temporary_stages
 SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 16
 
+# A search keeps a bound for each query and node, so short vectors are limited by their number as well.
+SHARD_VECTORS = 1 << 16
+BLOCK_QUERIES = 1 << 11
+
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, metric: str = "inner_product") -> DataFrame:
     """For each query, the ``k`` vectors with the highest score: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -49,8 +53,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, metric: str = "inner_p
         (n_vectors, *extent), (n_queries, *query_extent) = _measure(vectors), _measure(queries)
         dimensions, magnitude = map(max, extent, query_extent)
         as_matrix = partial(_as_matrix, dimensions=dimensions, dtype=_exact_type(integral, dimensions, magnitude))
-        n_shards = max(math.ceil(n_vectors * dimensions / SHARD_COMPONENTS), spark.sparkContext.defaultParallelism)
-        n_blocks = max(math.ceil(n_queries * dimensions / BLOCK_COMPONENTS), 1)
+        per_shard = min(SHARD_COMPONENTS / dimensions, SHARD_VECTORS)
+        per_block = min(BLOCK_COMPONENTS / dimensions, BLOCK_QUERIES)
+        n_shards = max(math.ceil(n_vectors / per_shard), spark.sparkContext.defaultParallelism)
+        n_blocks = max(math.ceil(n_queries / per_block), 1)
 
         trees = _packed(vectors, n_shards, lambda rows: KdTree(*as_matrix(rows))).toDF("shard", "tree")
         blocks = _packed(queries, n_blocks, lambda rows: Searches(*as_matrix(rows), k, metric)).toDF("home", "block")
