@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.numbers import finite
 from rooftally.operators.outliers import is_outlier
 from rooftally.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
+from rooftally.operators.skew import lookup_by_name
 from rooftally.plans.staging import broadcast_if_small, local_frame, lookup, pin
 from rooftally.schemas import DOUBLE, INT, LONG, TEXT, schema
 
@@ -151,7 +152,7 @@ def box_statistics(df: DataFrame, value: str, by: Sequence[str], many_groups: bo
     values = df.select(*by, value).where(finite(number).isNotNull())
     outside = is_outlier(number, F.col("q1"), F.col("q3"))
     return (
-        lookup(values, group_quantiles(values, value, by, QUARTILES, many_groups), by)
+        lookup_by_name(values, group_quantiles(values, value, by, QUARTILES, many_groups), by, value)
         .groupBy(*by)
         .agg(
             *(F.first(name).alias(name) for name in ("n_values", *QUARTILES)),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.staging import broadcast_if_small, has_few_rows, pin
+from rooftally.plans.staging import broadcast_if_small, fits_broadcast, has_few_rows, lookup, pin
 
 HOT_KEY_ROWS = 100_000
 
@@ -43,6 +43,15 @@ def lookup_growing(
     return lookup_salted(df, table, keys, uses, unique)
 
 
+def lookup_by_name(df: DataFrame, table: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
+    """:func:`lookup_growing` for keys of any type, whose nulls match each other, in a table that is mostly small."""
+    if not keys or fits_broadcast(table) or has_few_rows(table):
+        return lookup(df, table, keys)
+    packed = {"_name_hash": F.xxhash64(*keys), "_name": F.struct(*keys)}
+    found = lookup_growing(df.withColumns(packed), table.withColumns(packed).drop(*keys), list(packed), unique)
+    return found.drop(*packed)
+
+
 def lookup_salted(df: DataFrame, table: DataFrame, keys: Sequence[str], uses: DataFrame, unique: str) -> DataFrame:
     """Left-join a stored ``table`` with one row per key, given a table of each key's ``uses`` in ``df``.
 

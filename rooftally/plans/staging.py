@@ -111,6 +111,11 @@ def has_few_rows(stored: DataFrame) -> bool:
     return stored.count() <= MAX_LOCAL_ROWS
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the session's threshold for broadcasting, which takes no job to find out."""
+    return _input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of ``df``, or None if it has too many rows or bytes to be held in one place.
 

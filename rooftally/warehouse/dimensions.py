@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import calendar_attributes
 from rooftally.operators.numbering import number_by_key, number_sorted
+from rooftally.operators.skew import lookup_by_name
 from rooftally.plans.concurrency import run_for_each
 from rooftally.plans.staging import append, localize, lookup, materialize, pin
 from rooftally.schemas import ROW_NO
@@ -66,9 +67,9 @@ def known_members(seen: DataFrame, stored: DataFrame, dimension: Dimension) -> D
 
 
 def with_keys(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Add to each row the surrogate key of the member that it names."""
+    """Add to each row, which has a ``row_no``, the surrogate key of the member that it names."""
     keys = members if members.isLocal() else members.select(dimension.key, *dimension.natural_key)
-    return lookup(rows, keys, dimension.natural_key)
+    return lookup_by_name(rows, keys, dimension.natural_key, ROW_NO)
 
 
 def settle_dimensions(

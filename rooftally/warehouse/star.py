@@ -14,7 +14,7 @@ from rooftally.operators.segments import label_luxury, luxury_thresholds
 from rooftally.operators.skew import lookup_growing
 from rooftally.operators.stacking import union_all
 from rooftally.plans.concurrency import run_for_each
-from rooftally.plans.staging import lasting
+from rooftally.plans.staging import fits_broadcast, lasting
 from rooftally.plans.storage import join_path
 from rooftally.sources.csv_files import read_csv, write_csv
 from rooftally.sources.tables import SEGMENTED_NAMES, STORED_NAMES, load_table
@@ -104,13 +104,17 @@ class Star:
         """Add the dimensions' attributes to any rows that carry their keys, such as facts or fact totals.
 
         No broadcast is forced; Spark broadcasts a dimension whose files are small enough. One that grows
-        with the facts may need a shuffle, so it is joined first, while the rows are still narrow, and
-        with its hot members salted. Totals have one row per key and need no salt.
+        with the facts may need a shuffle, so it is joined first, while the rows are still narrow. Its hot
+        members are salted, as are those of any other dimension that has outgrown a broadcast. Totals have
+        one row per key and need no salt.
         """
         for dimension in sorted(set(dimensions), key=lambda each: (not each.grows, each.table)):
             members, keys = self._attributes(dimension), self.join_keys(dimension)
             if dimension.grows and how == "left" and FACT_KEY in rows.columns:
                 rows = lookup_growing(rows, members, keys, FACT_KEY)
+            elif FACT_KEY in rows.columns and not fits_broadcast(members):
+                marked = lookup_growing(rows, members.withColumn("_matched", F.lit(True)), keys, FACT_KEY)
+                rows = (marked if how == "left" else marked.where("_matched")).drop("_matched")
             else:
                 rows = rows.join(members, keys, how)
         return rows

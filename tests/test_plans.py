@@ -14,6 +14,7 @@ from rooftally.etl import queries as etl
 from rooftally.etl import repeats
 from rooftally.etl.extract import normalize_feed
 from rooftally.operators import skew
+from rooftally.operators.distributions import box_statistics
 from rooftally.plans import staging, storage
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.workspace import DEFAULT_RUN_DATE
@@ -21,6 +22,9 @@ from rooftally.quality import queries as quality
 from rooftally.session import session_settings
 from rooftally.sources.feeds import RawFeeds
 from rooftally.warehouse import queries as warehouse
+from rooftally.warehouse.dimensions import with_keys
+from rooftally.warehouse.layout import CITY, FACTS, STANDING_LAYOUT
+from rooftally.warehouse.star import Star
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,6 +45,20 @@ def skewed(spark):
     return spark.range(0, 60_000, 1, 6).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 
+@pytest.fixture
+def unaided(spark, monkeypatch):
+    """A session that neither broadcasts nor splits hot keys by itself, in which a thousand rows are many."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
+    monkeypatch.setattr(staging, "MAX_LOCAL_ROWS", 1_000)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def largest_share(df):
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -173,6 +191,33 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, mon
     assert sum(sizes) == 60_000 and max(sizes) < 1.1 * 60_000 / 8
 
 
+def test_the_facts_of_a_hot_city_are_spread_when_cities_outgrow_a_broadcast(spark, skewed, unaided):
+    cities = spark.range(59_997).selectExpr("id AS city_id", "string(id) AS city", "'Spain' AS country")
+    star = Star(STANDING_LAYOUT, {CITY.table: cities, FACTS: skewed.toDF("fact_id", "city_id")}.get)
+
+    for facts, rows in ((star.wide(CITY), 60_000), (star.matched(CITY), 59_998)):
+        assert facts.selectExpr("count(*)", "count_if(city = string(city_id))").first() == (rows, 59_998)
+        assert largest_share(facts) < 1.1 / 8
+
+
+def test_listings_that_name_a_hot_city_are_spread_even_if_its_name_is_null(spark, skewed, unaided):
+    names = "string(nullif(key, 0)) AS city", "'Spain' AS country"
+    cities = spark.range(60_000).toDF("key").selectExpr("-key AS city_id", *names)
+
+    keyed = with_keys(skewed.selectExpr("id AS row_no", "key", *names), CITY, cities)
+
+    assert keyed.columns == ["row_no", "key", "city", "country", "city_id"]
+    assert keyed.where("city_id = -key").count() == 60_000
+    assert largest_share(keyed) < 1.1 / 8
+
+
+def test_box_statistics_salt_a_hot_group_among_many(skewed, plan_of, unaided):
+    boxes = box_statistics(skewed.selectExpr("key", "double(id) AS price"), "price", ["key"], many_groups=True)
+
+    assert "xxhash64(price" in plan_of(boxes)
+    assert min(boxes.collect()) == (0, 20_000, 14_999.25, 29_998.5, 44_997.75, 0, 59_997, 0)
+
+
 def test_stages_are_stored_in_the_shared_checkpoint_folder(spark):
     shared = storage.shared_folder(spark).removeprefix("file:")
 
