@@ -1,7 +1,7 @@
 """Cleaning: staged listings become unique, complete, plausible, labelled and pseudonymous.
 
 Each step is a function from listings to listings. :func:`run_cleaning` chains them with one shuffle of
-the rows, and takes the audit counts from the two writes that it makes anyway.
+the rows that may be repeats, and takes the audit counts from the two writes that it makes anyway.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from rooftally.domain import ALLOWED_SOURCES, FEEDS, LUXURY_QUANTILE, NOT_AVAILA
 from rooftally.etl.validate import in_range
 from rooftally.functions.listings import pseudonym
 from rooftally.functions.text import strip, title_case
-from rooftally.operators.dedup import keep_first
+from rooftally.operators.dedup import keep_first, split_off_singles
 from rooftally.operators.missing import fill_with_medians, null_non_finite
 from rooftally.operators.outliers import OUTER_QUARTILES, flags_from_quartiles
 from rooftally.operators.segments import label_luxury, thresholds_and_quantiles
-from rooftally.plans.staging import materialize, observed, spread_if_idle, temporary_stages
+from rooftally.plans.staging import has_small_input, materialize, observed, spread_if_idle, temporary_stages
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import (
     CATEGORY_COLUMNS,
@@ -148,16 +148,32 @@ def stored_price_index(workspace: Workspace) -> DataFrame:
 
 def _store_unique(listings: DataFrame, run_date: date) -> tuple[DataFrame, Mapping[str, int]]:
     """Deduplicate, finish all work on text, and store the result, which the statistics scan several times."""
-    first = first_per_listing(
-        strip_text(null_non_finite(spread_if_idle(listings.select(*LISTINGS.names), ROW_NO))),
-        _copies=F.count("*"),
-        _blanks=F.sum("blanks_fixed"),
-    )
+    first = _stripped_and_unique(listings.select(*LISTINGS.names))
     counted, intake = observed(first, staged=F.zeroifnull(F.sum("_copies")), blanks=F.zeroifnull(F.sum("_blanks")))
-    unique = materialize(title_case_names(fill_dates(fill_text(counted), run_date)).select(*LISTINGS.names))
+    tidy = title_case_names(fill_dates(fill_text(counted), run_date))
+    unique = materialize(tidy.select(*LISTINGS.names), compact=True)
     return unique, intake.get
 
 
+def _stripped_and_unique(listings: DataFrame) -> DataFrame:
+    """Each listing's first row, with the number of its ``_copies`` and of the ``_blanks`` in all of them.
+
+    Most listings occur once. In a large input it pays to find those first, so that they need not be shuffled.
+    """
+
+    def stripped(rows: DataFrame) -> DataFrame:
+        return strip_text(null_non_finite(spread_if_idle(rows, ROW_NO)))
+
+    def first(rows: DataFrame) -> DataFrame:
+        return first_per_listing(stripped(rows), _copies=F.count("*"), _blanks=F.sum("blanks_fixed"))
+
+    if has_small_input(listings):
+        return first(listings)
+    singles, others = split_off_singles(listings, [F.coalesce(strip(F.col(name)), F.lit("")) for name in LISTING_KEY])
+    own_counts = {"_copies": F.lit(1), "_blanks": F.col("blanks_fixed")}
+    return stripped(singles).withColumns(own_counts).unionByName(first(others))
+
+
 def _record_steps(audit: AuditLog, intake: Mapping[str, int], outflow: Mapping[str, int]) -> None:
     staged, unique, plausible, allowed = intake["staged"], intake["rows"], outflow["rows"], outflow["allowed"]
     outliers = {name: outflow[name] for name in LONG_TAILED_MEASURES}

@@ -162,14 +162,14 @@ def number_extracts(extracts: Sequence[DataFrame], workspace: Workspace) -> Data
 
 
 def save_extract(listings: DataFrame, name: str, workspace: Workspace) -> DataFrame:
-    """Store one feed's listings in ``extracts/<name>``, export them as CSV to ``raw/<name>`` and log the step.
+    """Store one feed's listings in ``extracts/<name>``, export them as gzipped CSV to ``raw/<name>`` and log the step.
 
     Later steps read the typed table, which is returned. The CSV would lose a town that is called 'None'.
     """
     counted, span = observed(listings, low=F.zeroifnull(F.min(ROW_NO)), high=F.zeroifnull(F.max(ROW_NO)))
     stored = store(counted, workspace.path(_AREA, name))
     write_note(workspace.spark, workspace.path(_AREA, name, _SPAN_NOTE), str([span.get["low"], span.get["high"]]))
-    rows = write_csv(stored, workspace.path("raw", name))
+    rows = write_csv(stored, workspace.path("raw", name), compact=True)
     workspace.audit.record(Phase.EXTRACT, name, rows, rows, "Mapped the feed to canonical listings")
     return stored
 

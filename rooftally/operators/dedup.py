@@ -10,6 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.plans.staging import lookup, pin
+
+# Repeated keys are marked among 2**26 bits, in lines of 32 longs. With every bit set this is still a small result.
+_MARK_LINES = 1 << 15
+_WORDS_PER_LINE = 32
+
 
 def drop_exact_repeats(df: DataFrame, order: str) -> DataFrame:
     """One row per combination of all columns but ``order``, with its lowest ``order`` and its ``copies``."""
@@ -28,6 +34,28 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str, **totals: Column)
     return _keep_one(df, keys, order, F.max_by, totals)
 
 
+def split_off_singles(df: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose key surely occurs once and all others, shuffling only hashes of the keys.
+
+    Each hash that repeats sets one bit in a table of bounded size. All rows of a repeated key find their bit set,
+    so deduplicating the others is exact. Singles that share a bit by chance are among the others too: about
+    1.5% of them for each million repeated keys. ``df`` is read three times and must give the same rows each time.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    place = {
+        "_line": F.pmod(F.shiftright("_hash", 32), F.lit(_MARK_LINES)),
+        "_word": F.pmod(F.shiftright("_hash", 6), F.lit(_WORDS_PER_LINE)).cast("byte"),
+        "_bit": F.expr("shiftleft(1L, int(_hash & 63))"),
+    }
+    repeated = hashed.groupBy("_hash").count().where("count > 1").withColumns(place)
+    words = repeated.groupBy("_line", "_word").agg(F.bit_or("_bit").alias("_bits"))
+    lines = words.groupBy("_line").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+
+    marked = lookup(hashed.withColumns(place), pin(lines), ["_line"])
+    single = F.expr("(coalesce(try_element_at(_words, _word), 0) & _bit) = 0")
+    return marked.where(single).select(*df.columns), marked.where(~single).select(*df.columns)
+
+
 def _keep_one(
     df: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column], totals: dict[str, Column]
 ) -> DataFrame:

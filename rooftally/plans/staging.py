@@ -35,6 +35,9 @@ _BYTES_WORTH_A_TASK = 256 << 10
 # Whatever the cluster's defaults, a stored table replaces all partitions and is marked as complete.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Zstandard writes listings in far fewer bytes than Spark's default codec.
+_COMPACT_CODEC = "zstd"
+
 _stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _measured_small: WeakSet[DataFrame] = WeakSet()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
@@ -43,7 +46,8 @@ _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table, in place of an earlier version of it, and return that table."""
     require_replaceable(df.sparkSession, path)
-    df.write.partitionBy(*partition_by).options(**_WHOLE_AND_MARKED).parquet(path, mode="overwrite")
+    writer = df.write.partitionBy(*partition_by).options(**_WHOLE_AND_MARKED)
+    writer.parquet(path, mode="overwrite", compression=_COMPACT_CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -57,10 +61,10 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.partitionBy(*partition_by).parquet(path, mode="append")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to the shared scratch folder."""
+def materialize(df: DataFrame, compact: bool = False) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to the shared scratch folder. ``compact`` spends CPU to save disk."""
     path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=_COMPACT_CODEC if compact else None)
     stage = df.sparkSession.read.schema(df.schema).parquet(path)
     _stage_paths[stage] = path
     _temporary.get([]).append(stage)
@@ -111,6 +115,11 @@ def has_few_rows(stored: DataFrame) -> bool:
     return stored.count() <= MAX_LOCAL_ROWS
 
 
+def has_small_input(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within the byte bound of a small result, which takes no job to find out."""
+    return _input_bytes(df) <= MAX_LOCAL_BYTES
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is within the session's threshold for broadcasting, which takes no job to find out."""
     return _input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -151,7 +160,7 @@ def pin(df: DataFrame) -> DataFrame:
         return df
     if df in _stage_paths:
         return localize(df) or df
-    if _input_bytes(df) <= MAX_LOCAL_BYTES:
+    if has_small_input(df):
         return localize(df) or materialize(df)
     stage = materialize(df)
     if local := localize(stage):

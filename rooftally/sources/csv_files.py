@@ -32,6 +32,9 @@ _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _SPLIT = ["_file", "_split"]
 _FILE_PATH = "_metadata.file_path"
 
+# A gzip file is read by one task, so each holds a bounded number of records.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "500000"}
+
 # A line that ends inside a quoted value. Only a quote at the start of a field opens one; 5" pipe is plain text.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 _LEAVES_VALUE_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
@@ -52,11 +55,11 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
     )
 
 
-def write_csv(df: DataFrame, folder: str) -> int:
-    """Write ``df`` in place of an earlier export and return its row count."""
+def write_csv(df: DataFrame, folder: str, compact: bool = False) -> int:
+    """Write ``df`` in place of an earlier export and return its row count. ``compact`` writes ``.csv.gz`` files."""
     require_replaceable(df.sparkSession, folder)
     counted, observation = observed(df)
-    csv_writer(counted).mode("overwrite").save(folder)
+    csv_writer(counted).options(**(_GZIP if compact else {})).mode("overwrite").save(folder)
     return observation.get["rows"]
 
 
@@ -193,7 +196,7 @@ def _numbered(records: DataFrame, file_order: Sequence[Column], name: str) -> Da
 
     The count within a task depends on how Spark happened to pack the splits, so it is stored before it is used.
     """
-    stored = materialize(records.withColumn("_sequence", F.monotonically_increasing_id()))
+    stored = materialize(records.withColumn("_sequence", F.monotonically_increasing_id()), compact=True)
     splits = stored.groupBy(*_SPLIT).agg(F.min("_sequence").alias("_first"), F.count("*").alias("_records"))
     offsets = pin(running_total(splits, [*file_order, "_split"], F.col("_records"), "_before"))
     number = F.expr("_before + _sequence - _first + 1").alias(name)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import gzip
 import math
 from datetime import date
 from itertools import combinations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -14,6 +16,8 @@ from rooftally.etl.job import StageFailed, run_etl
 from rooftally.etl.register import SalesRegister
 from rooftally.etl.repeats import same_home_clusters
 from rooftally.etl.validate import quarantine_invalid
+from rooftally.operators.dedup import keep_first
+from rooftally.plans import staging
 from rooftally.plans.workspace import Workspace
 from rooftally.schemas import BRITISH_REGISTER, LISTINGS
 from rooftally.sources.feeds import RawFeeds, read_listings
@@ -38,6 +42,45 @@ def test_a_register_record_gets_euros_and_typical_sizes_and_is_exported(spark, f
     assert rows_of(workspace.audit.read(), "phase", "source", "input_rows", "output_rows") == [("EXTRACT", "uk", 1, 1)]
 
 
+def test_an_extract_is_stored_and_exported_compressed(frame, workspace):
+    extract.save_extract(frame([listing(n) for n in range(1_000)], LISTINGS).coalesce(1), "spain", workspace)
+
+    (table,), (export,) = (Path(workspace.path(area, "spain")).glob("part-*") for area in ("extracts", "raw"))
+    text = gzip.decompress(export.read_bytes()).decode()
+    header, *records = text.splitlines()
+    assert header.split(",") == LISTINGS.names and len(records) == 1_000
+    assert export.stat().st_size < len(text) / 4
+    assert pq.read_metadata(table).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_cleaning_a_large_input_shuffles_only_its_repeats(spark, frame, tmp_path, monkeypatch):
+    repeats = [
+        listing(1_000, property_id=" ES_1\t", city=" "),
+        listing(-1, property_id="ES_2", source="Spanish Housing Dataset\xa0", price_eur=5.0),
+        listing(1_001, property_id=None),
+        listing(1_002, property_id=" "),
+    ]
+    singles = [listing(1_003, property_id="ES_3", source="UK Land Registry"), listing(1_004, city="", floor=math.inf)]
+    staged = frame([*map(listing, range(1_000)), *repeats, *singles], LISTINGS)
+    shuffled = []
+
+    def counting_keep_first(rows, *arguments, **totals):
+        shuffled.append(rows.count())
+        return keep_first(rows, *arguments, **totals)
+
+    def cleaned_and_logged(folder):
+        with Workspace(spark, str(tmp_path / folder)) as workspace:
+            clean = run_cleaning(staged, workspace)
+        return rows_of(clean), rows_of(workspace.audit.read(), "step_no", "input_rows", "output_rows", "flagged_values")
+
+    monkeypatch.setattr("rooftally.etl.clean.keep_first", counting_keep_first)
+    as_small = cleaned_and_logged("small")
+    monkeypatch.setattr(staging, "MAX_LOCAL_BYTES", 1_000)
+
+    assert cleaned_and_logged("large") == as_small
+    assert shuffled == [1_006, 6]
+
+
 def test_cleaning_steps_see_the_rows_that_their_order_gives_them(frame, workspace):
     staged = [
         listing(1, price_eur=100.0),

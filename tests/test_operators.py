@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators import dedup
 from rooftally.operators.components import connected_components
 from rooftally.operators.dedup import keep_first, keep_last
 from rooftally.operators.missing import fill_with_medians
@@ -76,6 +77,26 @@ def test_the_kept_row_is_whole_and_null_keys_are_equal(frame):
     assert rows_of(keep_last(df, ["key"], "n")) == [(3, None, 30.0), (4, "k", 20.0)]
 
 
+def test_singles_are_split_from_all_rows_of_repeated_keys(frame, either_size):
+    once = [(n, f"once {n}") for n in range(200)]
+    repeated = list(enumerate([None, None, *["hot"] * 50, *"abcabc"], 200))
+
+    singles, others = dedup.split_off_singles(frame(once + repeated, "n int, key string"), ["key"])
+
+    assert (rows_of(singles), rows_of(others)) == (once, repeated)
+
+
+def test_crowded_marks_lose_no_row_and_hide_no_repeat(frame, monkeypatch):
+    monkeypatch.setattr(dedup, "_MARK_LINES", 1)
+    monkeypatch.setattr(dedup, "_WORDS_PER_LINE", 2)
+    rows = list(enumerate([*range(300), *range(100)]))
+
+    singles, others = map(rows_of, dedup.split_off_singles(frame(rows, "n int, key int"), ["key"]))
+
+    assert sorted(singles + others) == rows
+    assert 0 < len(singles) < 200 and all(key >= 100 for _, key in singles)
+
+
 def test_medians_fill_each_column_by_itself(frame):
     df = frame([(1.0, None), (None, None), (4.0, None)], "a double, b double")
 
